@@ -37,6 +37,69 @@ from metrolens.plans.reports.profile import demographic_profile, housing_type_sh
 from metrolens.plans.sales.markets import listing_seasonality, market_heat_ranking
 from metrolens.plans.sales.sketches import approx_active_markets, approx_price_quantiles
 from metrolens.plans.sales.submarkets import submarket_price_premium, submarket_rollup, top_submarkets
+from metrolens.plans.steps.feeds import (
+    all_populations,
+    canonical_labor_areas,
+    download_metrics,
+    download_regions,
+    home_value_cells,
+    home_value_regions,
+    listed_regions,
+    mapped_regions,
+    metro_and_national_rates,
+    recent_metro_rates,
+    repaired_labor_lines,
+    report_permit_files,
+    reported_permit_units,
+    unadjusted_rate_lines,
+    usable_permit_files,
+)
+from metrolens.plans.steps.readings import (
+    iso_period_readings,
+    labor_period_readings,
+    labor_value_readings,
+    list_name_readings,
+    permit_date_readings,
+    permit_year_readings,
+    price_readings,
+    sales_name_readings,
+    sales_period_readings,
+    series_area_readings,
+)
+from metrolens.plans.steps.report import (
+    corrected_unemployment,
+    effective_multipliers,
+    floored_unemployment,
+    growth_wording,
+    income_wording,
+    latest_changes,
+    listed_profile_figures,
+    market_names,
+    market_spans,
+    monthly_permit_sums,
+    national_partners,
+    occupancy_figures,
+    price_drop_wording,
+    prices_newest_first,
+    profile_figures,
+    provisional_annual_permits,
+    rounded_supply,
+    snapshot_choices,
+    spreadsheet_report_sizes,
+)
+from metrolens.plans.steps.trends import (
+    dimension_counts,
+    home_values_with_permits,
+    home_values_with_rents,
+    home_values_with_unemployment,
+    housing_population,
+    lookup_population_flags,
+    metros_without_trends,
+    minimal_trends,
+    permit_metro_names,
+    stored_population_figures,
+    stored_region_lookup,
+)
 from metrolens.plans.trends.panels import housing_monthly, unemployment_monthly
 from metrolens.plans.trends.views import latest_scorecard, panel_population, trends_period_rollup, trends_with_sales
 from metrolens.plans.trends.warehouse import (
@@ -160,6 +223,63 @@ TOPICS = {
         stream_price_vs_nation,
         stream_arrival_monitor,
     ),
+    "steps": (
+        download_regions,
+        home_value_regions,
+        download_metrics,
+        home_value_cells,
+        mapped_regions,
+        listed_regions,
+        repaired_labor_lines,
+        unadjusted_rate_lines,
+        canonical_labor_areas,
+        recent_metro_rates,
+        metro_and_national_rates,
+        report_permit_files,
+        usable_permit_files,
+        reported_permit_units,
+        all_populations,
+        series_area_readings,
+        labor_value_readings,
+        labor_period_readings,
+        permit_date_readings,
+        permit_year_readings,
+        iso_period_readings,
+        sales_period_readings,
+        price_readings,
+        list_name_readings,
+        sales_name_readings,
+        profile_figures,
+        listed_profile_figures,
+        occupancy_figures,
+        effective_multipliers,
+        corrected_unemployment,
+        floored_unemployment,
+        growth_wording,
+        income_wording,
+        rounded_supply,
+        price_drop_wording,
+        market_spans,
+        market_names,
+        prices_newest_first,
+        snapshot_choices,
+        latest_changes,
+        national_partners,
+        monthly_permit_sums,
+        provisional_annual_permits,
+        spreadsheet_report_sizes,
+        home_values_with_rents,
+        home_values_with_unemployment,
+        home_values_with_permits,
+        minimal_trends,
+        permit_metro_names,
+        lookup_population_flags,
+        housing_population,
+        metros_without_trends,
+        dimension_counts,
+        stored_region_lookup,
+        stored_population_figures,
+    ),
 }
 
 JOBS = {job.__name__: job for jobs in TOPICS.values() for job in jobs}

@@ -14,6 +14,5 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
-    "enforceSchema": "false",
     "nullValue": "\0",
 }

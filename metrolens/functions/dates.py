@@ -22,14 +22,18 @@ def month_from_iso(text: Column) -> Column:
     return F.trunc(F.when(matches(day, _ISO_DATE), day).try_cast("date"), "month")
 
 
-def parse_period_date(text: Column) -> Column:
-    """A date written ``M/D/YYYY``, ``M/D/YY`` (1969 to 2068) or ``YYYY-MM-DD``, possibly padded."""
-    text = trimmed(text)
+def _year_first(text: Column) -> Column:
     year = F.substring_index(text, "/", -1)
     century = F.when(F.length(year) == 4, "").when(year >= _CENTURY_PIVOT, "19").otherwise("20")
     month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
     reordered = F.concat(century, year, F.lit("-"), month_and_day)
-    return F.when(matches(text, _SLASHED_DATE), reordered).when(matches(text, _ISO_DATE), text).try_cast("date")
+    return F.when(matches(text, _SLASHED_DATE), reordered).when(matches(text, _ISO_DATE), text)
+
+
+def parse_period_date(text: Column) -> Column:
+    """A date written ``M/D/YYYY``, ``M/D/YY`` (1969 to 2068) or ``YYYY-MM-DD``, possibly padded."""
+    # Padding is rare and trimming is slow, so only text that fails as it stands is trimmed.
+    return F.coalesce(_year_first(text), _year_first(trimmed(text))).try_cast("date")
 
 
 def _month_of(year: Column, digits: Column) -> Column:

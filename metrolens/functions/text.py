@@ -44,7 +44,10 @@ def parse_money(text: Column) -> Column:
     bare = F.replace(F.replace(trimmed(text), F.lit("$")), F.lit(","))
     # Decimal arithmetic keeps the thousands exact; places past the third never reach a whole dollar.
     amount = F.regexp_extract(bare, rf"\A(?={_UNSIGNED}K?\z)[0-9]+(?:\.[0-9]{{1,3}})?", 0)
-    return (amount.try_cast("decimal(15,3)") * F.when(bare.endswith("K"), 1000).otherwise(1)).cast("bigint")
+    dollars = (amount.try_cast("decimal(15,3)") * F.when(bare.endswith("K"), 1000).otherwise(1)).cast("bigint")
+    # Most prices are whole thousands, which need none of that.
+    thousands = F.substr(text, F.lit(2), F.length(text) - 2).try_cast("bigint")
+    return F.when(matches(text, rf"\${_COUNT}K"), thousands * 1000).otherwise(dollars)
 
 
 def strip_metro_suffix(name: Column) -> Column:

@@ -52,7 +52,7 @@ def fan_out(df: DataFrame, keep: Sequence[str | Column], variants: Iterable[Mapp
     return df.select(*keep, F.inline(F.array(*rows)))
 
 
-def with_parsed(df: DataFrame, name: str, value: Column) -> DataFrame:
+def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 
     Spark copies a plain column's expression into every later filter on it. It does not do so with

@@ -20,6 +20,11 @@ class Periods:
         """The years loaded from monthly permit files, the open year included."""
         return range(self.monthly_permits_from, self.open_year + 1)
 
+    @property
+    def permit_report_years(self) -> dict[str, range]:
+        """The years whose ``monthly`` and whose ``annual`` files make up the yearly permit report."""
+        return {"monthly": range(self.open_year, self.open_year + 1), "annual": self.closed_years}
+
     @property
     def closed_years(self) -> range:
         """The years reported from annual permit files."""

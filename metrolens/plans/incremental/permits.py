@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metrolens.periods import DEFAULT_PERIODS, Periods
+from metrolens.runtime import materialize
 from metrolens.schemas import WAREHOUSE_SCHEMAS
 from metrolens.sinks.incremental import BatchedTable
 from metrolens.sinks.outputs import Outputs
@@ -26,6 +27,7 @@ class PermitLoader:
 
     def __init__(self, feeds: Feeds, outputs: Outputs) -> None:
         self.feeds = feeds
+        self.files = materialize(feeds.permit_files(feeds.periods.monthly_permit_years))
         origin = StructType.fromDDL("file_path string, line_no bigint")
         rows = StructType([*origin, *WAREHOUSE_SCHEMAS["permits_monthly"]])
         self.claims = BatchedTable(feeds.spark, outputs.tables.path("permit_files_loaded"), origin[:1], "load_run")
@@ -48,15 +50,15 @@ class PermitLoader:
 
     def _ready_files(self, landed_before: dt.date | None) -> DataFrame:
         """The landed files whose year has a landed file for every earlier month."""
-        landed = permits.select_period_files(self.feeds.permit_files(), self.feeds.periods.monthly_permit_years)
-        if landed_before:
-            landed = landed.where(F.col("landed_at") < F.lit(landed_before))
+        landed = self.files.where(F.col("landed_at") < F.lit(landed_before)) if landed_before else self.files
         return permits.contiguous_months(landed, landed).select("file_path")
 
     def _load(self, number: int) -> None:
-        lines = self.feeds.permit_lines().join(self.claims.read_batch(number), "file_path", "left_semi")
+        claimed = self.claims.read_batch(number)
+        lines = self.feeds.permit_lines(monthly=permits.ALL_YEARS).join(claimed, "file_path", "left_semi")
         records = permits.accepted(permits.parse_permit_lines(lines))
-        self.rows.write_batch(number, permits.monthly_permits(records, self.feeds.crosswalk(), "file_path", "line_no"))
+        rows = permits.by_metro_and_month(records, self.feeds.crosswalk(), "file_path", "line_no")
+        self.rows.write_batch(number, rows)
 
 
 def permits_incremental_load(

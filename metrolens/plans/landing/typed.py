@@ -42,18 +42,14 @@ def permit_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines of the wrong width or without an area code stay, with that ``status`` and no values.
     """
-    parsed = permits.parse_permit_lines(Feeds(spark, data_dir).permit_lines())
+    parsed = Feeds(spark, data_dir).parsed_permits(monthly=permits.ALL_YEARS, annual=permits.ALL_YEARS)
     return permits.keep_reported_units(
         parsed, "file_path", "line_no", "grain", "year", "month_number", "status", "area_code", "area_name"
     )
 
 
-def sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the sales export with a canonical id, a month and a price in whole dollars.
-
-    What cannot be read becomes null; no row is dropped.
-    """
-    sales = Feeds(spark, data_dir).sales()
+def monthly_sales_figures(sales: DataFrame) -> DataFrame:
+    """The price, inventory and price drops of typed sales rows, with the nation's name filled in."""
     return sales.select(
         "row_id",
         "geo_id",
@@ -64,3 +60,11 @@ def sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
         "inventory",
         "price_drops",
     )
+
+
+def sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the sales export with a canonical id, a month and a price in whole dollars.
+
+    What cannot be read becomes null; no row is dropped.
+    """
+    return monthly_sales_figures(Feeds(spark, data_dir).sales())

@@ -13,8 +13,9 @@ from metrolens.plans.construction.monthly import monthly_units
 from metrolens.sources import labor
 from metrolens.sources.feeds import Feeds
 
-# Of the 24 month slots in the two overlapping years around a month, this many make a reliable trend.
-_MIN_TREND_SLOTS = 20
+# A month's trend is the mean over two overlapping years around it; a few of their slots may be empty.
+_TREND_SLOTS, _MIN_TREND_SLOTS = 24, 20
+_MIN_COMPLETE_YEARS = 5
 # A value this close to its earlier peak counts as having regained it.
 _NEAR_PEAK = 0.99
 
@@ -23,24 +24,25 @@ def seasonally_adjusted(series: DataFrame, value: str, name: str) -> DataFrame:
     """Add a positive monthly series without its calendar pattern, by multiplicative decomposition.
 
     A calendar month's factor is its median ratio to the centered yearly mean, so a one-off shock stays
-    in the series and out of the pattern. A series' factors multiply to 1.
+    in the series and out of the pattern. A mean with months missing still holds some of the pattern,
+    and is used only where complete ones are scarce. A series' factors multiply to 1.
     """
-    log_value = F.col("_log")
+    log_value, slots, season, share = F.col("_log"), F.col("_slots"), F.col("_season"), F.col("_share")
     years = [timeline().rangeBetween(-6, 5), timeline().rangeBetween(-5, 6)]
-    slots = sum(F.count(log_value).over(year) for year in years)
-    trend = F.when(slots >= _MIN_TREND_SLOTS, sum(F.sum(log_value).over(year) for year in years) / slots)
+    around = {
+        "_slots": sum(F.count(log_value).over(year) for year in years),
+        "_sum": sum(F.sum(log_value).over(year) for year in years),
+    }
+    deviation = log_value - F.col("_sum") / slots
+    complete, usable = F.when(slots == _TREND_SLOTS, deviation), F.when(slots >= _MIN_TREND_SLOTS, deviation)
     metro, same_month = Window.partitionBy("geo_id"), Window.partitionBy("geo_id", F.month("month"))
-    season, share = F.col("_season"), F.col("_share")
+    plenty = F.count(complete).over(same_month) >= _MIN_COMPLETE_YEARS
+    typical = F.when(plenty, F.median(complete).over(same_month)).otherwise(F.median(usable).over(same_month))
     centre = F.sum(season * share).over(metro) / F.sum(share).over(metro)
     return (
         series.withColumn("_log", F.log(value))
-        .withColumn("_deviation", log_value - trend)
-        .withColumns(
-            {
-                "_season": F.coalesce(F.median("_deviation").over(same_month), F.lit(0.0)),
-                "_share": 1 / F.count("*").over(same_month),
-            }
-        )
+        .withColumns(around)
+        .withColumns({"_season": F.coalesce(typical, F.lit(0.0)), "_share": 1 / F.count("*").over(same_month)})
         .select(*series.columns, F.exp(log_value - season + centre).alias(name))
     )
 
@@ -80,28 +82,26 @@ def market_phases(panel: DataFrame) -> DataFrame:
     """Each metro-month's ``phase``, from half a year's ``value_growth`` and the ``momentum`` of four signals.
 
     Accelerating values and more permits than a year ago each add a point of momentum; higher
-    unemployment and more supply each take one away.
+    unemployment and more supply each take one away. The last two lag the cycle, so a tie goes the way
+    of the values.
     """
     value, half_year_ago = F.col("home_value"), months_away("home_value", -6)
-    momentum = (
-        _direction(value / half_year_ago, half_year_ago / months_away("home_value", -12))
-        + _against_last_year("units", 6)
-        - _against_last_year("unemployment_rate", 3)
-        - _against_last_year("months_of_supply", 3)
-    )
+    acceleration = _direction(value / half_year_ago, half_year_ago / months_away("home_value", -12))
+    slack = _against_last_year("unemployment_rate", 3) + _against_last_year("months_of_supply", 3)
     signals = panel.select(
         *METRO_MONTH,
         (value / half_year_ago - 1).alias("value_growth"),
-        momentum.alias("momentum"),
+        (acceleration + _against_last_year("units", 6) - slack).alias("momentum"),
+        acceleration.alias("acceleration"),
         (value >= _NEAR_PEAK * F.max(value).over(timeline())).alias("at_peak"),
     )
     phase = (
         F.when(F.col("value_growth") < 0, "decline")
-        .when(F.col("momentum") < 0, "cooling")
+        .when(F.coalesce(F.nullifzero("momentum"), "acceleration") < 0, "cooling")
         .when(F.col("at_peak"), "boom")
         .otherwise("recovery")
     )
-    return signals.where(F.col("value_growth").isNotNull()).withColumn("phase", phase).drop("at_peak")
+    return signals.where(F.col("value_growth").isNotNull()).withColumn("phase", phase).drop("acceleration", "at_peak")
 
 
 def turning_points(phases: DataFrame, min_months: int) -> DataFrame:
@@ -128,9 +128,9 @@ def market_turning_points(
 ) -> DataFrame:
     """The months in which a metro shifted between boom, cooling, decline and recovery.
 
-    Values that fell over half a year mean *decline*. Otherwise a market is *cooling* if values, permits,
-    unemployment and supply on balance weaken, in *recovery* while below its earlier peak, and in a *boom*
-    at it. A signal that a metro lacks does not count, and a shift must last ``min_months``.
+    Values that fell over half a year mean *decline*. Otherwise a market is *cooling* if values,
+    permits, unemployment and supply on balance weaken. If they do not, it is in *recovery* while below its
+    earlier peak and in a *boom* at it. A missing signal does not count, and a shift must last ``min_months``.
     """
     feeds = Feeds(spark, data_dir, periods)
     signals = [monthly_units(feeds.monthly_permits()), feeds.current_rates(), feeds.current_sales("months_of_supply")]

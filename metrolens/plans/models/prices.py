@@ -65,7 +65,7 @@ def _learn_risk(outcomes: DataFrame) -> Column:
         array_to_vector(F.array(*_SIGNALS)).alias("features"), F.col("declined").cast("double").alias("label")
     )
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
-    weighted = [float(weight) * F.col(name) for weight, name in zip(model.coefficients.toArray(), _SIGNALS, strict=True)]
+    weighted = [F.col(name) * float(model.coefficients[place]) for place, name in enumerate(_SIGNALS)]
     return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
 
 

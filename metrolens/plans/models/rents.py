@@ -36,7 +36,7 @@ def rent_estimates(spark: SparkSession, data_dir: str, *, periods: Periods = DEF
     on missing ones. Metros that share a housing region share their rents and are not learned from.
     """
     feeds = Feeds(spark, data_dir, periods)
-    profiles = feeds.attributes().select("geo_id", F.log("medhinc_cy").alias("income"), F.log("totpop_cy").alias("size"))
+    profiles = feeds.attributes().selectExpr("geo_id", "ln(medhinc_cy) AS income", "ln(totpop_cy) AS size")
     panel = materialize(
         feeds.monthly("home_value", periods.housing_from)
         .where(~is_nation())

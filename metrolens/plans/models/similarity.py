@@ -58,17 +58,19 @@ def _fill_unused_segments(members: DataFrame, segments: int) -> DataFrame:
     return members
 
 
-def metro_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) -> DataFrame:
-    """The listed metros grouped into market types, each with its distance from its type's mean.
+def _k_means(points: DataFrame, segments: int) -> DataFrame:
+    """The best of several k-means runs, since a single one can settle on a poor grouping."""
+    # Spark's k-means fails unless its seeding finds enough distinct points; each step adds at least one.
+    if points.select("point").distinct().limit(segments + 1).count() <= segments:
+        return points.withColumn("segment", F.lit(0))
+    settings = {"k": segments, "initSteps": segments, "maxIter": 50, "tol": 5e-3}
+    runs = [KMeans(featuresCol="point", predictionCol="segment", seed=seed, **settings) for seed in range(_STARTS)]
+    models = run_together(points.sparkSession, *[partial(run.fit, points) for run in runs])
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+
 
-    Uses the best of several k-means runs, since a single one can settle on a poor grouping.
-    """
+def metro_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) -> DataFrame:
+    """The listed metros grouped into market types by k-means, each with its distance from its type's mean."""
     points = materialize(demographic_points(Feeds(spark, data_dir).metro_attributes()))
-    if points.isEmpty():
-        members = points.withColumn("segment", F.lit(0))
-    else:
-        runs = [KMeans(featuresCol="point", predictionCol="segment", k=segments, maxIter=50, seed=seed) for seed in range(_STARTS)]
-        models = run_together(spark, *[partial(run.fit, points) for run in runs])
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        members = _fill_unused_segments(best.transform(points), segments)
+    members = _fill_unused_segments(_k_means(points, segments), segments)
     return _with_distance(members).select(F.col("id").alias("geo_id"), "segment", "distance")

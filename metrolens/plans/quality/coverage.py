@@ -80,7 +80,7 @@ def permit_file_calendar(spark: SparkSession, data_dir: str, *, periods: Periods
         .agg(F.count_if(ok).alias("record_count"), F.count_if(~ok).alias("rejected_count"))
     )
     return (
-        permits.delivery_calendar(feeds.table("permit_lines"), **years)
+        permits.delivery_calendar(feeds.permit_files(**years), **years)
         .join(lines, ["grain", "period_start"], "left")
         .select("grain", "period_start", "file_count", "record_count", "rejected_count", "status")
         .fillna(0)

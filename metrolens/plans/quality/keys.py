@@ -72,7 +72,7 @@ def crosswalk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds(spark, data_dir)
     codes = {
         "labor": feeds.labor_records().select("area_code"),
-        "permits": permits.accepted(permits.parse_permit_lines(feeds.permit_lines())).select("area_code"),
+        "permits": permits.accepted(feeds.parsed_permits(permits.ALL_YEARS, permits.ALL_YEARS)).select("area_code"),
         "sales": feeds.table("sales_export").select(F.col("table_id").alias("area_code")),
     }
     usage = union_labelled(codes, "feed").groupBy("feed", "area_code").count()

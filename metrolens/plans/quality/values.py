@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metrolens.functions.numbers import array_median, row_total
 from metrolens.functions.text import parse_number
 from metrolens.operators.panel import METRO_MONTH
-from metrolens.operators.rows import fan_out
+from metrolens.operators.rows import fan_out, with_once
 from metrolens.operators.series import months_away, timeline
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.schemas import PERMIT_COLUMNS
@@ -50,9 +50,7 @@ def sale_price_outliers(
     before = F.collect_list(price).over(timeline().rangeBetween(-reach, -1))
     after = F.collect_list(price).over(timeline().rangeBetween(1, reach))
     return (
-        Feeds(spark, data_dir)
-        .current_prices()
-        .withColumn("neighbours", F.sort_array(F.concat(before, after)))
+        with_once(Feeds(spark, data_dir).current_prices(), "neighbours", F.sort_array(F.concat(before, after)))
         .select(
             *METRO_MONTH,
             price,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from metrolens.operators.geography import NATION, filter_geographies, is_nation, restrict_to_metros
 from metrolens.operators.rows import fan_out, union_labelled
 from metrolens.periods import DEFAULT_PERIODS, Periods
-from metrolens.plans.reports.market import changes_report, price_report, supply_report
+from metrolens.plans.reports.market import changes_report, price_report, reported_columns, supply_report
 from metrolens.plans.reports.profile import display_profiles
 from metrolens.runtime import materialize
 from metrolens.schemas import PERMIT_COLUMNS
@@ -26,7 +26,7 @@ def market_report(feeds: Feeds, geo_ids: Collection[str] | None = None) -> dict[
     with_nation = metros.unionByName(feeds.spark.range(1).select(F.lit(NATION).alias("geo_id")))
     # Three datasets share these rows, which leave out all the smaller areas: parse them once.
     sales = filter_geographies(feeds.dated_sales(), geo_ids, with_nation=True)
-    sales = materialize(restrict_to_metros(sales, with_nation).drop("region_name", "period_begin", "loaded_at"))
+    sales = materialize(reported_columns(restrict_to_metros(sales, with_nation)))
     attributes = restrict_to_metros(feeds.attributes(), metros)
     return {
         "demographics": display_profiles(attributes, feeds.table("rate_multipliers")),

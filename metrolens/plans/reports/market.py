@@ -4,20 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrolens.functions.display import format_percent, format_signed_change
 from metrolens.functions.numbers import round_half_even
 from metrolens.operators.geography import filter_geographies, is_nation, join_national
 from metrolens.operators.panel import METRO_MONTH
-from metrolens.operators.rows import top_rows
+from metrolens.operators.rows import tag_rows, top_rows
+from metrolens.runtime import broadcast_if_small, materialize
 from metrolens.schemas import STATED_CHANGES
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources.feeds import Feeds
 
 # The snapshot shows a market's newest row, the one before it and the twelfth before it.
 SNAPSHOT_OFFSETS = (0, 1, 12)
+_SPARE_ROWS = 4
+
+
+def reported_columns(sales: DataFrame) -> DataFrame:
+    """Typed sales rows without the columns that no report shows."""
+    raw = ("table_id", "period_begin", "median_sale_price", "parent_metro_code")
+    return sales.drop(*raw, "region_name", "inventory", "loaded_at")
 
 
 def sort_recent_first(rows: DataFrame) -> DataFrame:
@@ -36,17 +44,23 @@ def snapshot_periods(dated: DataFrame, offsets: Sequence[int] = SNAPSHOT_OFFSETS
 
     Offsets count rows, not months, so gaps and repeats shift them. Adds ``periods_back``, the smallest
     offset that falls in the row's month, and ``is_latest``, which is true for the newest row alone.
+
+    Only each market's newest few rows are shuffled. If a chosen month repeats so often that it runs past
+    them, a join fetches the rest of it.
     """
-    newest_first = [F.desc("month"), F.desc("row_id")]
-    recent = top_rows(dated.select(*METRO_MONTH, "row_id"), ["geo_id"], newest_first, max(offsets) + 1)
+    depth = max(offsets) + 1 + _SPARE_ROWS
     offset = F.col("position") - 1
-    months = (
-        recent.where(offset.isin(*offsets))
-        .groupBy(*METRO_MONTH)
-        .agg(F.min(offset).alias("periods_back"), F.max(F.when(offset == 0, F.col("row_id"))).alias("latest_row"))
+    periods_back = F.min(F.when(offset.isin(*offsets), offset)).over(Window.partitionBy(*METRO_MONTH))
+    chosen = materialize(
+        top_rows(dated, ["geo_id"], [F.desc("month"), F.desc("row_id")], depth)
+        .withColumns({"periods_back": periods_back, "is_latest": offset == 0})
+        .where(F.col("periods_back").isNotNull())
     )
-    chosen = dated.join(months, METRO_MONTH)
-    return chosen.withColumn("is_latest", F.col("row_id").eqNullSafe(F.col("latest_row"))).drop("latest_row")
+    cut_off = chosen.where(F.col("position") == depth).selectExpr(*METRO_MONTH, "periods_back", "row_id AS last_kept")
+    if cut_off.isEmpty():
+        return chosen.drop("position")
+    rest = dated.join(broadcast_if_small(cut_off), METRO_MONTH).where(F.col("row_id") < F.col("last_kept"))
+    return chosen.drop("position").unionByName(tag_rows(rest.drop("last_kept"), is_latest=False))
 
 
 def latest_row_changes(snapshot: DataFrame) -> DataFrame:
@@ -69,7 +83,8 @@ def latest_row_changes(snapshot: DataFrame) -> DataFrame:
 
 def changes_report(dated: DataFrame) -> DataFrame:
     """The snapshot of every market but the nation, newest first."""
-    return sort_recent_first(latest_row_changes(snapshot_periods(dated.where(~is_nation()))))
+    markets = reported_columns(dated).where(~is_nation())
+    return sort_recent_first(latest_row_changes(snapshot_periods(markets)))
 
 
 def national_comparison(dated: DataFrame, value: Column) -> DataFrame:

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metrolens.operators.geography import filter_geographies, remap_geo_ids
 from metrolens.periods import DEFAULT_PERIODS, Periods
-from metrolens.runtime import run_together
+from metrolens.runtime import materialize, run_together
 from metrolens.sinks.outputs import Outputs
+from metrolens.sources import permits
 from metrolens.sources.feeds import Feeds
-from metrolens.sources.permits import delivery_calendar, rejected
 
 
 def permits_annual(
@@ -31,20 +31,16 @@ def permits_annual(
     lines are recorded as findings.
     """
     feeds, outputs = Feeds(spark, data_dir, periods), Outputs(spark, output_dir)
-    years = {"monthly": range(periods.open_year, periods.open_year + 1), "annual": periods.closed_years}
-
-    def write_report() -> DataFrame:
-        rows = feeds.annual_permits()
-        if canonical_ids:
-            rows = remap_geo_ids(rows, feeds.crosswalk(), "permits")
-        return outputs.write_report("buildingpermits", filter_geographies(rows, geo_ids))
-
-    def quarantine_lines() -> None:
-        outputs.record_finding("rejected_report_permit_lines", rejected(feeds.parsed_permits(**years)))
-
-    def report_periods() -> None:
-        calendar = delivery_calendar(feeds.table("permit_lines"), **years)
-        outputs.record_finding("unused_report_periods", calendar.where(F.col("status") != "used"))
-
-    report, _, _ = run_together(spark, write_report, quarantine_lines, report_periods)
+    years = periods.permit_report_years
+    parsed, files = permits.parsed_once(feeds.parsed_permits(**years)), materialize(feeds.permit_files(**years))
+    rows = permits.annual_permits(parsed, files)
+    if canonical_ids:
+        rows = remap_geo_ids(rows, feeds.crosswalk(), "permits")
+    unused = permits.delivery_calendar(files, **years).where("status != 'used'")
+    report, _, _ = run_together(
+        spark,
+        partial(outputs.write_report, "buildingpermits", filter_geographies(rows, geo_ids)),
+        partial(outputs.record_finding, "rejected_report_permit_lines", permits.rejected(parsed)),
+        partial(outputs.record_finding, "unused_report_periods", unused),
+    )
     return report

@@ -42,15 +42,15 @@ def occupancy_rates(variables: DataFrame) -> DataFrame:
 
 
 def apply_multiplier(variables: DataFrame, multipliers: DataFrame) -> DataFrame:
-    """Correct ``unemployment_rate`` by the metro's multiplier and floor it to one place; null without one."""
-    adjusted = floor_to_places(F.col("unemployment_rate") * F.col("multiplier"), 1)
+    """Correct ``unemployment_rate`` by the metro's multiplier; without one it becomes null."""
     matched = variables.join(metro_multipliers(multipliers), "geo_id", "left")
-    return matched.withColumn("unemployment_rate", adjusted).drop("multiplier")
+    return matched.withColumn("unemployment_rate", F.col("unemployment_rate") * F.col("multiplier")).drop("multiplier")
 
 
 def display_profiles(attributes: DataFrame, multipliers: DataFrame) -> DataFrame:
     """One profile per geography, with its rates and income as display text."""
-    figures = apply_multiplier(occupancy_rates(profile_variables(attributes)), multipliers)
+    corrected = apply_multiplier(occupancy_rates(profile_variables(attributes)), multipliers)
+    figures = corrected.withColumn("unemployment_rate", floor_to_places(F.col("unemployment_rate"), 1))
     percentages = (*_OCCUPANCY, "population_growth", "unemployment_rate")
     return figures.select(
         "geo_id",

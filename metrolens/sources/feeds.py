@@ -12,11 +12,12 @@ from metrolens.operators import geography, panel
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.schemas import INPUT_SCHEMAS
 from metrolens.sources import demographics, housing, labor, permits, sales
+from metrolens.sources.permits import NO_YEARS
 
 # The tables that are costly to parse, each with a column that spreads its rows evenly.
 _SPREAD_BY = {"labor_lines": "line_no", "permit_lines": "line_no", "sales_export": "row_id"}
 _MIN_BYTES_PER_TASK = 128 * 1024
-_MAX_SPREAD_BYTES = 64 * 1024 * 1024
+_MAX_SPREAD_BYTES = 16 * 1024 * 1024
 
 
 class Feeds:
@@ -146,35 +147,31 @@ class Feeds:
 
     # Permits
 
-    def permit_lines(self) -> DataFrame:
-        """The lines of all permit files, with the period of their file."""
-        return permits.permit_file_lines(self.table("permit_lines"))
+    def permit_lines(self, monthly: range | None = NO_YEARS, annual: range | None = NO_YEARS) -> DataFrame:
+        """The lines of the monthly and the annual permit files of the given years."""
+        return permits.select_period_files(self.table("permit_lines"), monthly, annual)
 
-    def parsed_permits(self, monthly: range = range(0), annual: range = range(0)) -> DataFrame:
-        """The records and rejected lines of the monthly and the annual files of the given years."""
-        return permits.parse_permit_lines(permits.select_period_files(self.permit_lines(), monthly, annual))
+    def permit_files(self, monthly: range | None = NO_YEARS, annual: range | None = NO_YEARS) -> DataFrame:
+        """Those files, each with its period and the time it ``landed_at``."""
+        return permits.delivered_files(self.permit_lines(monthly, annual))
 
-    def canonical_permits(self, monthly: range = range(0), annual: range = range(0)) -> DataFrame:
-        """The records of the given years' files with their canonical ``geo_id``, whatever months are missing."""
+    def parsed_permits(self, monthly: range | None = NO_YEARS, annual: range | None = NO_YEARS) -> DataFrame:
+        """Their records and rejected lines."""
+        return permits.parse_permit_lines(self.permit_lines(monthly, annual))
+
+    def canonical_permits(self, monthly: range | None = NO_YEARS, annual: range | None = NO_YEARS) -> DataFrame:
+        """Their records with the canonical ``geo_id``, whatever months are missing."""
         return permits.canonical(permits.accepted(self.parsed_permits(monthly, annual)), self.crosswalk())
 
     def monthly_permits(self) -> DataFrame:
         """Permits per metro-month, up to each year's first month without a file."""
-        records = permits.accepted(self.parsed_permits(monthly=self.periods.monthly_permit_years))
-        return permits.monthly_permits(permits.contiguous_months(records, self.permit_files()), self.crosswalk())
+        years = self.periods.monthly_permit_years
+        return permits.monthly_permits(self.parsed_permits(years), self.permit_files(years), self.crosswalk())
 
     def annual_permits(self) -> DataFrame:
         """Permits per area and year: closed years from annual files, the open year summed to date."""
-        open_year = range(self.periods.open_year, self.periods.open_year + 1)
-        closed = permits.accepted(self.parsed_permits(annual=self.periods.closed_years))
-        months = permits.accepted(self.parsed_permits(monthly=open_year))
-        to_date = permits.sum_year_to_date(permits.contiguous_months(months, self.permit_files()))
-        return permits.union_history_ytd(closed, to_date)
-
-    def permit_files(self) -> DataFrame:
-        """One row per permit file, with its period and the time it ``landed_at``."""
-        files = self.table("permit_lines").groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
-        return permits.permit_file_lines(files)
+        years = self.periods.permit_report_years
+        return permits.annual_permits(self.parsed_permits(**years), self.permit_files(**years))
 
     # Demographics
 

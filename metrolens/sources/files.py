@@ -5,8 +5,8 @@ Every reader takes a folder and includes its subfolders.
 
 from __future__ import annotations
 
+import csv
 import re
-from collections import defaultdict
 from collections.abc import Iterable
 from urllib.parse import unquote
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from metrolens import filesystem
 from metrolens.csv_dialect import CSV_READ_OPTIONS
-from metrolens.operators.rows import project_columns, union_batches
+from metrolens.operators.rows import quoted, union_batches
 from metrolens.runtime import materialize
 from metrolens.schemas import HOUSING_TYPE_VARIABLES, INPUT_SCHEMAS, conform_schema, require_columns
 from metrolens.sources.housing import METRO_FILE_MARK
@@ -68,22 +68,24 @@ def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
 def scan_csv_layouts(spark: SparkSession, folder: str, names: str = "*") -> list[DataFrame]:
     """The CSV files whose name fits ``names``, as text, in one DataFrame per distinct header.
 
-    One scan over files with different headers would put values under the wrong columns. The listing
-    collected here has one row per file, like Spark's own.
+    One scan over files with different headers would put values under the wrong columns. What is
+    collected here is the list of files, which Spark holds for any scan anyway.
     """
     starts = _reader(spark, names).text(folder).where(F.col("_metadata.file_block_start") == 0)
     lines = starts.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("serial"))
-    files = defaultdict(list)
-    for path, header in sorted(lines.groupBy("file_path").agg(F.md5(F.min_by("value", "serial"))).collect()):
-        files[header].append(re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(path)))
-    if not files:
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "serial").alias("header"))
+    layouts = sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
+    if not layouts:
         raise FileNotFoundError(f"No CSV files named {names} in {folder}")
 
-    def scan(paths: list[str]) -> DataFrame:
-        rows = spark.read.options(**CSV_READ_OPTIONS).csv(paths).select("*", *_provenance(spark, folder))
-        return project_columns(rows, rename={heading: column_name(heading) for heading in rows.columns})
+    def scan(header: str, paths: list[str]) -> DataFrame:
+        headings = next(csv.reader([header]))
+        columns = [column_name(heading) or f"unnamed_{place}" for place, heading in enumerate(headings)]
+        literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(path)) for path in paths]
+        reader = spark.read.schema(", ".join(f"{quoted(name)} string" for name in columns))
+        return reader.options(**CSV_READ_OPTIONS).csv(literal_paths).select("*", *_provenance(spark, folder))
 
-    return [scan(paths) for paths in files.values()]
+    return [scan(header, paths) for header, paths in layouts]
 
 
 def scan_csv_table(spark: SparkSession, folder: str, table: str, optional: Iterable[str] = ()) -> DataFrame:

@@ -46,16 +46,18 @@ def metro_series(download: DataFrame, min_year: int = dt.MINYEAR) -> DataFrame:
 
     Unwanted years are never read, and joins on these rows move one row per region, not one per cell.
     """
-    names = download.columns
-    require_columns(names, ["region_id", "region_name", "file_name"], "The housing download")
-    months = month_columns(names, min_year)
+    types = dict(download.dtypes)
+    require_columns(types, ["region_id", "region_name", "file_name"], "The housing download")
+    months = month_columns(types, min_year)
     dates = ", ".join(f"DATE '{month}'" for month in months.values())
-    amounts = ", ".join(f"try_cast({quoted(name)} AS double)" for name in months)
+    amounts = ", ".join(
+        quoted(name) if types[name] == "double" else f"try_cast({quoted(name)} AS double)" for name in months
+    )
     return download.selectExpr(
         "region_id",
         "region_name",
         "file_name",
-        "state_name" if "state_name" in names else "CAST(NULL AS string) AS state_name",
+        "state_name" if "state_name" in types else "CAST(NULL AS string) AS state_name",
         f"CAST(array({dates}) AS array<date>) AS month",
         f"CAST(array({amounts}) AS array<double>) AS amount",
     ).where(F.col("file_name").contains(METRO_FILE_MARK))
@@ -76,7 +78,9 @@ def name_metric_by_file(df: DataFrame, marks: Mapping[str, str] = METRIC_FILE_MA
 
 def metro_cells(download: DataFrame, lookup: DataFrame, min_year: int = dt.MINYEAR) -> DataFrame:
     """Every cell of the metro files, once under each metro that its region maps to."""
-    return unpivot_months(translate_region_ids(metro_series(download, min_year), lookup))
+    # Spark takes a packed row for a narrow one and would broadcast a download many times its size limit.
+    packed = metro_series(download, min_year).hint("merge")
+    return unpivot_months(translate_region_ids(packed, lookup))
 
 
 def monthly_means(cells: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from metrolens.functions.numbers import round_half_even
 from metrolens.functions.text import is_blank, matches, parse_number, strip_metro_suffix, trimmed
 from metrolens.operators.geography import NATION, remap_geo_ids, restrict_to_metros
 from metrolens.operators.panel import METRO_MONTH, filter_min_year
-from metrolens.operators.rows import tag_rows, with_parsed
+from metrolens.operators.rows import tag_rows, with_once
 
 # The codes in a series id: its third character, and its last two.
 UNADJUSTED, ADJUSTED = "U", "S"
@@ -21,7 +21,9 @@ _LACKING_FOOTNOTES = "n/a"
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    return with_parsed(lines, "fields", F.split("line_text", "\t", len(_FIELDS)))
+    """Add ``series_id`` and all ``fields``. The id comes first, so lines of unwanted series are never split."""
+    identified = with_once(lines, "series_id", trimmed(F.substring_index("line_text", "\t", 1)))
+    return with_once(identified, "fields", F.split("line_text", "\t", len(_FIELDS)))
 
 
 def _field(name: str) -> Column:
@@ -50,7 +52,7 @@ def repair_short_rows(split: DataFrame) -> DataFrame:
 def labor_records(lines: DataFrame) -> DataFrame:
     """One typed row per line with at least four fields and a plausible year. Works on streams too."""
     records = repair_short_rows(_split(lines).where(_is_record())).withColumns(
-        {"series_id": _field("series_id"), "year": _field("year").try_cast("int"), "period": _field("period")}
+        {"year": _field("year").try_cast("int"), "period": _field("period")}
     )
     return records.select(
         "file_path",
@@ -71,7 +73,7 @@ def labor_records(lines: DataFrame) -> DataFrame:
 
 def stray_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither records, headers nor blank."""
-    explained = _is_record() | (_field("series_id") == "series_id") | is_blank(F.col("line_text"))
+    explained = _is_record() | (F.col("series_id") == "series_id") | is_blank(F.col("line_text"))
     return _split(lines).where(~explained).select("file_path", "line_no", "line_text")
 
 

@@ -8,58 +8,63 @@ from pyspark.sql import functions as F
 from metrolens.functions.dates import MONTH_DIGITS, month_from_survey, year_start
 from metrolens.functions.text import is_blank, matches, parse_count, trimmed
 from metrolens.operators.geography import remap_geo_ids
-from metrolens.operators.rows import top_rows, with_parsed
+from metrolens.operators.rows import top_rows, with_once
+from metrolens.runtime import materialize
 from metrolens.schemas import PERMIT_COLUMNS
 
 MONTHLY, ANNUAL = "monthly", "annual"
+ALL_YEARS, NO_YEARS = None, range(0)
 
 # Building sizes, each with the way the files' first header row spells it.
 BUILDING_SIZES = {"1unit": "1-unit", "2unit": "2-units", "3to4unit": "3-4 units", "5plus": "5+ units"}
 # The heading under which each column is found once the two header rows are fused.
 _TEXT_HEADINGS = {"survey_date": "Date Survey", "area_code": "Code CBSA", "area_name": "Name CBSA"}
-_COUNT_HEADINGS = {
-    **{f"permit_{size}": f"Units {text} rep" for size, text in BUILDING_SIZES.items()},
-    **{f"estimated_{size}": f"Units {text}" for size, text in BUILDING_SIZES.items()},
-}
+_REPORTED_HEADINGS = {f"permit_{size}": f"Units {text} rep" for size, text in BUILDING_SIZES.items()}
+_ESTIMATED_HEADINGS = {f"estimated_{size}": f"Units {text}" for size, text in BUILDING_SIZES.items()}
+_COUNT_HEADINGS = _REPORTED_HEADINGS | _ESTIMATED_HEADINGS
 _PADDING = " " * 5
 
 
-def permit_file_lines(lines: DataFrame) -> DataFrame:
-    """Keep the rows of permit files and add the ``grain``, ``year`` and ``month_number`` in their names.
+def select_period_files(df: DataFrame, monthly: range | None = NO_YEARS, annual: range | None = NO_YEARS) -> DataFrame:
+    """Keep the rows of the monthly and the annual files of the given years, judging by ``file_path``.
 
     Monthly files are named like ``ma1401c.txt`` and annual ones like ``ma2014a.txt``.
     """
-    name = F.substring_index("file_path", "/", -1)
+    short_years = ["[0-9]{2}"] if monthly is ALL_YEARS else [f"{y % 100:02}" for y in monthly if y // 100 == 20]
+    full_years = ["[0-9]{4}"] if annual is ALL_YEARS else [f"{y:04}" for y in annual]
+    endings = {f"(?:{MONTH_DIGITS})c": short_years, "a": full_years}
+    periods = "|".join(f"(?:{'|'.join(years)}){ending}" for ending, years in endings.items() if years)
+    wanted = matches(F.substring_index("file_path", "/", -1), rf"ma(?:{periods})\.txt")
+    return df.where(wanted if periods else F.lit(False))
+
+
+def with_file_period(files: DataFrame) -> DataFrame:
+    """Add the ``grain``, ``year`` and ``month_number`` in the names of selected files."""
+    name = F.col("_name")
     monthly = name.endswith("c.txt")
 
     def digits(start: int, length: int) -> Column:
         return F.substring(name, start, length).try_cast("int")
 
-    return lines.where(matches(name, rf"ma(?:[0-9]{{2}}(?:{MONTH_DIGITS})c|[0-9]{{4}}a)\.txt")).withColumns(
-        {
-            "grain": F.when(monthly, MONTHLY).otherwise(ANNUAL),
-            "year": F.when(monthly, digits(3, 2) + 2000).otherwise(digits(3, 4)),
-            "month_number": F.when(monthly, digits(5, 2)),
-        }
-    )
-
-
-def select_period_files(lines: DataFrame, monthly: range = range(0), annual: range = range(0)) -> DataFrame:
-    """Keep the monthly files of the years in ``monthly`` and the annual files of those in ``annual``."""
+    period = {
+        "grain": F.when(monthly, MONTHLY).otherwise(ANNUAL),
+        "year": F.when(monthly, digits(3, 2) + 2000).otherwise(digits(3, 4)),
+        "month_number": F.when(monthly, digits(5, 2)),
+    }
+    return with_once(files, "_name", F.substring_index("file_path", "/", -1)).withColumns(period).drop("_name")
 
-    def chosen(grain: str, years: range) -> Column:
-        return (F.col("grain") == grain) & F.col("year").isin(list(years))
 
-    return lines.where(chosen(MONTHLY, monthly) | chosen(ANNUAL, annual))
+def delivered_files(lines: DataFrame) -> DataFrame:
+    """One row per file among the selected lines, with its period and the time it ``landed_at``."""
+    return with_file_period(lines.groupBy("file_path").agg(F.min("landed_at").alias("landed_at")))
 
 
-def contiguous_months(df: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Drop the monthly rows of ``df`` that lie past the first month of their year without a file.
+def contiguous_months(df: DataFrame, files: DataFrame) -> DataFrame:
+    """Drop the monthly rows of ``df`` that lie past the first month of their year that ``files`` lacks.
 
-    ``delivered`` has at least one row per file. Annual rows pass. Two-digit years bound the broadcast
-    to 1,200 months.
+    Annual rows pass. Two-digit years bound the broadcast to 1,200 months.
     """
-    months = delivered.where(F.col("grain") == MONTHLY).select("year", "month_number").distinct()
+    months = files.where(F.col("grain") == MONTHLY).select("year", "month_number").distinct()
     place = F.row_number().over(Window.partitionBy("year").orderBy("month_number"))
     after_gap = months.withColumn("place", place).where(F.col("place") != F.col("month_number"))
     return df.join(F.broadcast(after_gap), ["year", "month_number"], "left_anti").select(*df.columns)
@@ -70,7 +75,7 @@ def _fields(text: Column) -> Column:
 
 
 def _layouts(content: DataFrame) -> DataFrame:
-    """Per file: where its headers end, how many fields a line has, and the index of each known column."""
+    """Per file: its period, where its headers end, how many fields a line has, and each known column's index."""
     headers = top_rows(content.select("file_path", "line_no", "line_text"), ["file_path"], ["line_no"], 2)
     rows = headers.groupBy("file_path").agg(
         F.max("line_no").alias("header_end"),
@@ -87,14 +92,14 @@ def _layouts(content: DataFrame) -> DataFrame:
         for name, heading in (_TEXT_HEADINGS | _COUNT_HEADINGS).items()
     ]
     headed = rows.withColumn("headings", F.transform("lower", fused))
-    return headed.selectExpr("file_path", "header_end", "size(headings) AS width", *indexes)
+    return with_file_period(headed.selectExpr("file_path", "header_end", "size(headings) AS width", *indexes))
 
 
 def parse_permit_lines(lines: DataFrame) -> DataFrame:
-    """Type every line below its own file's headers, given rows from ``permit_file_lines``.
+    """Type every line below its own file's headers, given rows from ``select_period_files``.
 
-    ``status`` is ``ok``, ``wrong_width`` or ``no_area``; the parsed columns are null unless it is ``ok``.
-    Only the headers are gathered per file, so a huge file is still parsed by many tasks.
+    ``status`` is ``ok``, ``wrong_width`` or ``no_area``; an ``ok`` line has the parsed columns and any
+    other its ``line_text``. Only headers are gathered per file, so a huge file is parsed by many tasks.
     """
     content = lines.where(~is_blank(F.col("line_text")))
     body = content.join(_layouts(content), "file_path").where(F.col("line_no") > F.col("header_end"))
@@ -108,10 +113,10 @@ def parse_permit_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     ok = F.col("status") == "ok"
-    split = with_parsed(body, "fields", _fields(F.col("line_text")))
-    return with_parsed(split, "status", status).select(
-        *lines.columns,
-        "status",
+    split = with_once(body, "fields", _fields(F.col("line_text")))
+    return with_once(split, "status", status).select(
+        *["file_path", "line_no", "grain", "year", "month_number", "status"],
+        F.when(~ok, F.col("line_text")).alias("line_text"),
         *[F.when(ok, trimmed(field(name))).alias(name) for name in _TEXT_HEADINGS],
         *[F.when(ok, parse_count(field(name))).alias(name) for name in _COUNT_HEADINGS],
     )
@@ -127,6 +132,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != "ok").select("file_path", "line_no", "status", "line_text")
 
 
+def parsed_once(parsed: DataFrame) -> DataFrame:
+    """Store parsed lines, less their estimates, for a job that needs both the records and the rejects."""
+    return materialize(parsed.drop(*_ESTIMATED_HEADINGS))
+
+
 def canonical(records: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Add each record's canonical area code as ``geo_id``."""
     return remap_geo_ids(records, crosswalk, "permits", source="area_code")
@@ -142,7 +152,7 @@ def permit_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in PERMIT_COLUMNS]
 
 
-def monthly_permits(records: DataFrame, crosswalk: DataFrame, *leading: str) -> DataFrame:
+def by_metro_and_month(records: DataFrame, crosswalk: DataFrame, *leading: str) -> DataFrame:
     """Records of monthly files under canonical ids. An unreadable date gives a null month."""
     return keep_reported_units(
         canonical(records, crosswalk),
@@ -153,6 +163,11 @@ def monthly_permits(records: DataFrame, crosswalk: DataFrame, *leading: str) ->
     )
 
 
+def monthly_permits(parsed: DataFrame, files: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Permits per metro-month from monthly files, up to each year's first month without a file."""
+    return by_metro_and_month(contiguous_months(accepted(parsed), files), crosswalk)
+
+
 def sum_year_to_date(records: DataFrame) -> DataFrame:
     """Sum monthly records per area and year, under the name in the area's earliest record."""
     first_name = F.min_by("area_name", F.struct("month_number", "file_path", "line_no"))
@@ -170,21 +185,27 @@ def union_history_ytd(annual: DataFrame, year_to_date: DataFrame) -> DataFrame:
     )
 
 
+def annual_permits(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """Permits per area and year: annual files as they are, monthly ones summed up to the first missing month."""
+    records = accepted(parsed)
+    months = contiguous_months(records.where(F.col("grain") == MONTHLY), files)
+    return union_history_ytd(records.where(F.col("grain") == ANNUAL), sum_year_to_date(months))
+
+
 def period_start() -> Column:
     """The first day of the month or year that a row's file covers."""
     return F.make_date("year", F.coalesce("month_number", F.lit(1)), F.lit(1)).alias("period_start")
 
 
-def delivery_calendar(lines: DataFrame, monthly: range = range(0), annual: range = range(0)) -> DataFrame:
+def delivery_calendar(files: DataFrame, monthly: range = NO_YEARS, annual: range = NO_YEARS) -> DataFrame:
     """One row per expected period, with its ``file_count`` and ``status``: used, missing or after_gap."""
-    spark = lines.sparkSession
+    spark = files.sparkSession
     months = spark.range(monthly.start * 12, monthly.stop * 12, numPartitions=1).selectExpr(
         f"'{MONTHLY}' AS grain", "make_date(int(id DIV 12), int(id % 12) + 1, 1) AS period_start"
     )
     years = spark.range(annual.start, annual.stop, numPartitions=1).selectExpr(
         f"'{ANNUAL}' AS grain", "make_date(int(id), 1, 1) AS period_start"
     )
-    files = select_period_files(permit_file_lines(lines.select("file_path").distinct()), monthly, annual)
     counts = files.groupBy("grain", period_start()).agg(F.count("*").alias("file_count"))
     missing = F.col("file_count").isNull()
     year_so_far = Window.partitionBy("grain", F.year("period_start")).orderBy("period_start")

@@ -10,7 +10,7 @@ from metrolens.functions.numbers import finite
 from metrolens.functions.text import parse_money
 from metrolens.operators.geography import NATION, remap_geo_ids
 from metrolens.operators.panel import METRO_MONTH
-from metrolens.operators.rows import keep_latest, with_parsed
+from metrolens.operators.rows import keep_latest, with_once
 
 # The export's own id for the nation, and its region types.
 EXPORT_NATION = "1400"
@@ -29,7 +29,7 @@ def sales_month() -> Column:
 
 def parse_sales(export: DataFrame) -> DataFrame:
     """Add ``month`` and ``price`` to the export's rows and turn NaN into null. Works on streams too."""
-    return with_parsed(export, "month", sales_month()).withColumns(
+    return with_once(export, "month", sales_month()).withColumns(
         {"price": parse_money(F.col("median_sale_price")), **{name: finite(F.col(name)) for name in _DOUBLES}}
     )
 

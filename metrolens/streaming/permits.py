@@ -51,7 +51,7 @@ def stream_permit_totals(
         parts = tag_rows(records, records=1, batch=number).withColumn("latest_month", permits.period_start())
         totals.merge(_sum_up(parts), _add_once)
 
-    arriving = permits.permit_file_lines(feeds.stream("permit_lines", files_per_batch))
-    monthly = arriving.where(F.col("grain") == permits.MONTHLY).drop("landed_at")
+    arriving = feeds.stream("permit_lines", files_per_batch).drop("landed_at")
+    monthly = permits.select_period_files(arriving, monthly=permits.ALL_YEARS)
     catch_up(monthly.writeStream.foreachBatch(add), outputs, "permit_totals")
     return totals.read().drop("batch")

@@ -112,28 +112,32 @@ def stream_price_vs_nation(
     rows in flight share one month, so metros are spread over ``lanes`` and the nation is copied to each.
     """
     outputs = Outputs(spark, output_dir)
-    # Counting from the epoch keeps every day at 24 hours, whatever the session's time zone.
-    arrived = F.expr("timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', loaded_at))")
-    rows = _arriving_rows(Feeds(spark, data_dir), files_per_batch).withColumn("arrived", arrived)
+    rows = _arriving_rows(Feeds(spark, data_dir), files_per_batch)
+    arrived = F.col("loaded_at").cast("timestamp_ltz")
     metros = rows.where((F.col("region_type") == sales.METRO) & ~is_nation()).select(
         "row_id",
         *METRO_MONTH,
         F.col("price").alias("market_value"),
-        "arrived",
+        "loaded_at",
+        arrived.alias("arrived"),
         F.pmod(F.hash("row_id"), F.lit(lanes)).alias("lane"),
     )
     nation = rows.where(is_nation()).select(
         F.col("row_id").alias("national_row_id"),
         "month",
         F.col("price").alias("national_value"),
-        F.col("arrived").alias("nation_arrived"),
+        F.col("loaded_at").alias("nation_loaded_at"),
+        arrived.alias("nation_arrived"),
         F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
     )
-    reach = F.expr(f"INTERVAL {int(max_days_apart) * 24} HOURS")
+    # Watermarks need zoned times, whose days vary in length. Those bound the state with a day to spare,
+    # and the times as loaded decide the pairs.
+    reach, state_reach = (F.expr(f"INTERVAL {days:d} DAYS") for days in (max_days_apart, max_days_apart + 1))
     pairs = (
         metros.withWatermark("arrived", "1 day")
         .join(nation.withWatermark("nation_arrived", "1 day"), ["month", "lane"])
-        .where(F.col("nation_arrived").between(F.col("arrived") - reach, F.col("arrived") + reach))
+        .where(F.col("nation_arrived").between(F.col("arrived") - state_reach, F.col("arrived") + state_reach))
+        .where(F.abs(F.col("nation_loaded_at") - F.col("loaded_at")) <= reach)
         .select("row_id", "national_row_id", *METRO_MONTH, "market_value", "national_value")
     )
     path = outputs.tables.path("price_vs_nation")
