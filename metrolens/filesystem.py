@@ -44,11 +44,11 @@ def marker_is_raised(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).getLen() > 0
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes in the file at ``path``; ``None`` for a folder."""
+def size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files and of bytes at or below ``path``."""
     system, location = _locate(spark, path)
-    status = system.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def depth(spark: SparkSession, path: str) -> int:

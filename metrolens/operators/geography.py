@@ -11,6 +11,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrolens.operators.skew import as_lookup
 from metrolens.runtime import broadcast_if_small
 
 NATION = "99999"
@@ -57,9 +58,10 @@ def remap_geo_ids(
 
 def restrict_to_metros(df: DataFrame, metros: DataFrame, take_name: bool = False) -> DataFrame:
     """Keep the rows whose ``geo_id`` is in ``metros``, optionally under the name given there."""
+    lookup = as_lookup(metros, "geo_id")
     if take_name:
-        return df.drop("geo_name").join(metros.select("geo_id", "geo_name"), "geo_id")
-    return df.join(metros.select("geo_id"), "geo_id", "left_semi").select(*df.columns)
+        return df.drop("geo_name").join(lookup.select("geo_id", "geo_name"), "geo_id")
+    return df.join(lookup, "geo_id", "left_semi").select(*df.columns)
 
 
 def filter_geographies(df: DataFrame, ids: Collection[str] | None, with_nation: bool = False) -> DataFrame:

@@ -1,19 +1,19 @@
 """Joins that assemble the metro-by-month panel.
 
-Rows are matched on metro and month together, which spreads a dominant metro over its months.
-Repeated keys multiply on purpose; the quality jobs report them.
+Repeated keys multiply on purpose; the quality jobs report them. A metro-month that a feed repeats more
+than ``rows_per_task`` times is spread over several tasks, as ``join_repeated`` describes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.operators.geography import distinct_geographies, restrict_to_metros
+from metrolens.operators.skew import ROWS_PER_TASK, as_lookup, join_repeated
 
 METRO_MONTH = ["geo_id", "month"]
 
@@ -23,29 +23,42 @@ def filter_min_year(df: DataFrame, year: int) -> DataFrame:
     return df.where(F.col("month") >= dt.date(year, 1, 1))
 
 
-def merge_metrics(anchor: DataFrame, others: Iterable[DataFrame]) -> DataFrame:
+def merge_metrics(
+    anchor: DataFrame, others: Iterable[DataFrame], rows_per_task: int | None = ROWS_PER_TASK
+) -> DataFrame:
     """Attach further metrics to the anchor, which decides the rows that exist and their names."""
-    return reduce(lambda panel, other: panel.join(other.drop("geo_name"), METRO_MONTH, "left"), others, anchor)
+    for other in others:
+        anchor = join_repeated(anchor, other.drop("geo_name"), METRO_MONTH, "left", rows_per_task)
+    return anchor
 
 
-def join_unemployment(housing: DataFrame, unemployment: DataFrame) -> DataFrame:
+def merge_series(anchor: DataFrame, *others: DataFrame) -> DataFrame:
+    """Attach series that have at most one row per metro-month, so that no key can be crowded."""
+    return merge_metrics(anchor, others, rows_per_task=None)
+
+
+def join_unemployment(
+    housing: DataFrame, unemployment: DataFrame, rows_per_task: int | None = ROWS_PER_TASK
+) -> DataFrame:
     """Add the unemployment rate, keeping only the metro-months that both sides have."""
-    return housing.join(unemployment.select(*METRO_MONTH, "unemployment_rate"), METRO_MONTH)
+    return join_repeated(housing, unemployment.drop("geo_name"), METRO_MONTH, "inner", rows_per_task)
 
 
-def join_permits(panel: DataFrame, permits: DataFrame) -> DataFrame:
+def join_permits(panel: DataFrame, permits: DataFrame, rows_per_task: int | None = ROWS_PER_TASK) -> DataFrame:
     """Add the permit counts. A month without permits gets nulls, never zeros."""
-    return merge_metrics(panel, [permits])
+    return merge_metrics(panel, [permits], rows_per_task)
 
 
-def build_trends(housing: DataFrame, unemployment: DataFrame, permits: DataFrame) -> DataFrame:
+def build_trends(
+    housing: DataFrame, unemployment: DataFrame, permits: DataFrame, rows_per_task: int | None = ROWS_PER_TASK
+) -> DataFrame:
     """The trends panel: housing and unemployment per metro-month, with permits where known."""
-    return join_permits(join_unemployment(housing, unemployment), permits)
+    return join_permits(join_unemployment(housing, unemployment, rows_per_task), permits, rows_per_task)
 
 
 def build_geo_lookup(housing: DataFrame, unemployment: DataFrame) -> DataFrame:
     """The ids and names that the trends panel holds, found without building its rows."""
-    covered = unemployment.select(*METRO_MONTH).distinct()
+    covered = as_lookup(unemployment.select(*METRO_MONTH).distinct(), "geo_id")
     return distinct_geographies(housing.join(covered, METRO_MONTH, "left_semi"))
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metrolens.operators.geography import beside_nation, is_nation
 from metrolens.operators.slices import SLICE, attach_summaries, boundary_rows, with_slices
 from metrolens.runtime import materialize
 
@@ -68,6 +69,14 @@ def with_rank(df: DataFrame, name: str, by: Sequence[str], value: Column, identi
     return ranked.select(*df.columns, (F.col("rows_below") + 1).cast("int").alias(name))
 
 
+def rank_beside_nation(df: DataFrame, name: str, period: str, measure: str, descending: bool = False) -> DataFrame:
+    """Rank the metros of each period by ``measure``, and add the nation's as ``national_<measure>``."""
+    # The nation passes through as a group of its own, which saves computing ``df`` again for it.
+    value = -F.col(measure) if descending else F.col(measure)
+    ranked = with_rank(df.withColumn("_national", is_nation()), name, [period, "_national"], value).drop("_national")
+    return beside_nation(ranked.where(~is_nation()), ranked.where(is_nation()), period, measure)
+
+
 def median_from_standing(value: Column) -> Column:
     """An aggregate over rows from ``with_standing``: the exact median of the value they were ranked by."""
 

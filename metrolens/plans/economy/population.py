@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolens.operators.geography import beside_nation, is_nation
-from metrolens.operators.ranking import with_rank
+from metrolens.operators.ranking import rank_beside_nation
 from metrolens.operators.series import previous_year
 from metrolens.sources.feeds import Feeds
 
@@ -21,6 +20,5 @@ def yearly_growth(population: DataFrame) -> DataFrame:
 def population_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed metro's yearly population growth beside the nation's, ranked from the fastest."""
     growth = yearly_growth(Feeds(spark, data_dir).population())
-    ranked = with_rank(growth.where(~is_nation()), "growth_rank", ["year"], -F.col("growth_ratio"))
-    compared = beside_nation(ranked, growth.where(is_nation()), "year", "growth_ratio")
-    return compared.select(*growth.columns, "national_growth_ratio", "growth_rank")
+    ranked = rank_beside_nation(growth, "growth_rank", "year", "growth_ratio", descending=True)
+    return ranked.select(*growth.columns, "national_growth_ratio", "growth_rank")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolens.operators.geography import beside_nation, is_nation, translate_region_ids
+from metrolens.operators.geography import is_nation, translate_region_ids
 from metrolens.operators.panel import METRO_MONTH
-from metrolens.operators.ranking import with_rank
+from metrolens.operators.ranking import rank_beside_nation, with_rank
 from metrolens.operators.series import latest_value
 from metrolens.schemas import POPULATION_VARIABLES
 from metrolens.sources.feeds import Feeds
@@ -25,9 +25,8 @@ def price_to_rent(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(feeds.monthly("average_rent"), METRO_MONTH)
         .select(*METRO_MONTH, (F.col("home_value") / (12 * F.col("average_rent"))).alias("price_to_rent"))
     )
-    ranked = with_rank(ratios.where(~is_nation()), "month_rank", ["month"], F.col("price_to_rent"))
-    compared = beside_nation(ranked, ratios.where(is_nation()), "month", "price_to_rent")
-    return compared.select(*ranked.columns, "national_price_to_rent")
+    ranked = rank_beside_nation(ratios, "month_rank", "month", "price_to_rent")
+    return ranked.select(*ratios.columns, "month_rank", "national_price_to_rent")
 
 
 def affordability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

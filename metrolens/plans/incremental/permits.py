@@ -11,12 +11,17 @@ from pyspark.sql.types import StructType
 
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.runtime import materialize
-from metrolens.schemas import WAREHOUSE_SCHEMAS
+from metrolens.schemas import INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
 from metrolens.sinks.incremental import BatchedTable
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import permits
 from metrolens.sources.feeds import Feeds
 
+_PERMITS = WAREHOUSE_SCHEMAS["permits_monthly"]
+_LINES = INPUT_SCHEMAS["permit_lines"]
+_CLAIMS = StructType([_LINES["file_path"], _LINES["landed_at"]])
+_ROWS = StructType([_LINES["file_path"], _LINES["line_no"], *_PERMITS])
+
 
 class PermitLoader:
     """Appends newly landed files to ``permits_loaded`` and lists them in ``permit_files_loaded``.
@@ -28,10 +33,8 @@ class PermitLoader:
     def __init__(self, feeds: Feeds, outputs: Outputs) -> None:
         self.feeds = feeds
         self.files = materialize(feeds.permit_files(feeds.periods.monthly_permit_years))
-        origin = StructType.fromDDL("file_path string, line_no bigint")
-        rows = StructType([*origin, *WAREHOUSE_SCHEMAS["permits_monthly"]])
-        self.claims = BatchedTable(feeds.spark, outputs.tables.path("permit_files_loaded"), origin[:1], "load_run")
-        self.rows = BatchedTable(feeds.spark, outputs.tables.path("permits_loaded"), rows, "load_run")
+        self.claims = BatchedTable(feeds.spark, outputs.tables.path("permit_files_loaded"), _CLAIMS, "load_run")
+        self.rows = BatchedTable(feeds.spark, outputs.tables.path("permits_loaded"), _ROWS, "load_run")
 
     def run(self, number: int | None = None, landed_before: dt.date | None = None) -> None:
         """Load what is new and ready. Without a ``number``, the run takes the next free one."""
@@ -45,18 +48,19 @@ class PermitLoader:
 
     def read(self) -> DataFrame:
         """The loaded rows, each with its file, line and run."""
-        columns = WAREHOUSE_SCHEMAS["permits_monthly"].fieldNames()
-        return self.rows.read().select("file_path", "line_no", "load_run", *columns)
+        return self.rows.read().select("file_path", "line_no", "load_run", *_PERMITS.fieldNames())
 
     def _ready_files(self, landed_before: dt.date | None) -> DataFrame:
         """The landed files whose year has a landed file for every earlier month."""
         landed = self.files.where(F.col("landed_at") < F.lit(landed_before)) if landed_before else self.files
-        return permits.contiguous_months(landed, landed).select("file_path")
+        return permits.contiguous_months(landed, landed).select(*_CLAIMS.fieldNames())
 
     def _load(self, number: int) -> None:
         claimed = self.claims.read_batch(number)
-        lines = self.feeds.permit_lines(monthly=permits.ALL_YEARS).join(claimed, "file_path", "left_semi")
-        records = permits.accepted(permits.parse_permit_lines(lines))
+        # The scan can skip everything that landed before the oldest claimed file.
+        (oldest,) = claimed.agg(F.min("landed_at").cast("date")).first()
+        recent = self.feeds.permit_lines(monthly=permits.ALL_YEARS).where(F.col("landed_at") >= F.lit(oldest))
+        records = permits.accepted(permits.parse_permit_lines(recent, only_files=claimed))
         rows = permits.by_metro_and_month(records, self.feeds.crosswalk(), "file_path", "line_no")
         self.rows.write_batch(number, rows)
 

@@ -63,8 +63,7 @@ def sales_upsert(
     """
     feeds, outputs = Feeds(spark, data_dir), Outputs(spark, output_dir)
     sales, table = feeds.sales(), CurrentSales(feeds, outputs)
-    undated = sales.where(~is_dated()).select("row_id", "loaded_at", "table_id", "period_begin")
-    outputs.record_finding("undated_sales", undated)
+    outputs.record_finding("undated_sales", sales.where(~is_dated()).drop("geo_id", "month", "price"))
 
     loaded_at = F.col("loaded_at")
     is_later = loaded_at >= F.lit(deliveries_from)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metrolens import filesystem
 from metrolens.operators.geography import restrict_to_metros
 from metrolens.operators.panel import METRO_MONTH, build_trends
 from metrolens.operators.rows import tag_rows
+from metrolens.operators.skew import as_lookup
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.runtime import materialize
 from metrolens.schemas import WAREHOUSE_SCHEMAS
@@ -22,7 +22,8 @@ _SCHEMA = StructType(list(WAREHOUSE_SCHEMAS["market_trends"])).add("refreshed",
 
 
 def _replace_metro_months(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    return stored.join(rebuilt.select(*METRO_MONTH).distinct(), METRO_MONTH, "left_anti").unionByName(rebuilt)
+    replaced = as_lookup(rebuilt.select(*METRO_MONTH).distinct(), "geo_id")
+    return stored.join(replaced, METRO_MONTH, "left_anti").unionByName(rebuilt)
 
 
 def trends_incremental_refresh(
@@ -38,16 +39,16 @@ def trends_incremental_refresh(
     lines, is_addendum = feeds.table("labor_lines"), F.col("file_path").endswith(ADDENDUM_SUFFIX)
     permits = materialize(feeds.monthly_permits())
 
-    def merge(housing: DataFrame, unemployment: DataFrame, refreshed: bool) -> None:
-        rows = tag_rows(build_trends(housing, unemployment, permits), refreshed=refreshed)
-        table.merge(rows.withColumn("year", F.year("month")), _replace_metro_months)
+    def merge(rows: DataFrame, refreshed: bool) -> None:
+        table.merge(tag_rows(rows, refreshed=refreshed).withColumn("year", F.year("month")), _replace_metro_months)
 
-    if not filesystem.exists(spark, table.path):
-        merge(feeds.housing(), feeds.replacing(labor_lines=lines.where(~is_addendum)).unemployment(), refreshed=False)
+    if not table.exists():
+        merge(feeds.replacing(labor_lines=lines.where(~is_addendum)).trends(permits), refreshed=False)
 
     addenda = feeds.replacing(labor_lines=lines.where(is_addendum)).rate_records()
     touched = materialize(addenda.select(*METRO_MONTH).distinct())
-    touched_metros = feeds.replacing(metro_list=restrict_to_metros(feeds.table("metro_list"), touched))
-    rates = touched_metros.unemployment().join(touched, METRO_MONTH, "left_semi")
-    merge(touched_metros.housing(), rates, refreshed=True)
+    narrowed = feeds.replacing(metro_list=restrict_to_metros(feeds.table("metro_list"), touched))
+    rates = narrowed.unemployment().join(touched, METRO_MONTH, "left_semi")
+    rows_per_task = feeds.rows_per_task("labor_lines", "permit_lines")
+    merge(build_trends(narrowed.housing(), rates, permits, rows_per_task), refreshed=True)
     return table.read().drop("year")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrolens.operators.geography import is_nation
-from metrolens.operators.panel import METRO_MONTH, merge_metrics
+from metrolens.operators.panel import METRO_MONTH, merge_series
 from metrolens.operators.series import months_away, timeline, with_run_id
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.plans.construction.monthly import monthly_units
@@ -134,5 +134,5 @@ def market_turning_points(
     """
     feeds = Feeds(spark, data_dir, periods)
     signals = [monthly_units(feeds.monthly_permits()), feeds.current_rates(), feeds.current_sales("months_of_supply")]
-    panel = merge_metrics(feeds.monthly("home_value").where(~is_nation()), signals)
+    panel = merge_series(feeds.monthly("home_value").where(~is_nation()), *signals)
     return turning_points(market_phases(panel), min_months)

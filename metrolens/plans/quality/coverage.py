@@ -44,7 +44,7 @@ def coverage_counts(spark: SparkSession, data_dir: str, *, periods: Periods = DE
     feeds = Feeds(spark, data_dir, periods)
     stages = {
         "list": feeds.table("metro_list"),
-        "housing": feeds.housing_anchor(),
+        "housing": feeds.listed_cells(),
         "unemployment": feeds.unemployment(),
         "trends": feeds.geo_lookup(),
         "population": feeds.metro_attributes(with_nation=True),

@@ -12,6 +12,7 @@ from metrolens.functions.numbers import round_half_even
 from metrolens.operators.geography import filter_geographies, is_nation, join_national
 from metrolens.operators.panel import METRO_MONTH
 from metrolens.operators.rows import tag_rows, top_rows
+from metrolens.operators.skew import as_lookup
 from metrolens.runtime import broadcast_if_small, materialize
 from metrolens.schemas import STATED_CHANGES
 from metrolens.sinks.outputs import Outputs
@@ -59,7 +60,7 @@ def snapshot_periods(dated: DataFrame, offsets: Sequence[int] = SNAPSHOT_OFFSETS
     cut_off = chosen.where(F.col("position") == depth).selectExpr(*METRO_MONTH, "periods_back", "row_id AS last_kept")
     if cut_off.isEmpty():
         return chosen.drop("position")
-    rest = dated.join(broadcast_if_small(cut_off), METRO_MONTH).where(F.col("row_id") < F.col("last_kept"))
+    rest = materialize(dated.join(broadcast_if_small(cut_off), METRO_MONTH).where(F.col("row_id") < F.col("last_kept")))
     return chosen.drop("position").unionByName(tag_rows(rest.drop("last_kept"), is_latest=False))
 
 
@@ -90,7 +91,8 @@ def changes_report(dated: DataFrame) -> DataFrame:
 def national_comparison(dated: DataFrame, value: Column) -> DataFrame:
     """``value`` of each market row beside that of each national row of its month, newest first."""
     values = dated.select(*METRO_MONTH, "row_id", value.alias("market_value"))
-    pairs = join_national(values, {"market_value": "national_value"}).join(market_name(dated), "geo_id")
+    names = as_lookup(market_name(dated), "geo_id")
+    pairs = join_national(values, {"market_value": "national_value"}).join(names, "geo_id")
     return sort_recent_first(pairs).select("geo_id", "geo_name", "month", "market_value", "national_value")
 
 

@@ -13,6 +13,7 @@ from metrolens.operators.panel import METRO_MONTH
 from metrolens.operators.ranking import median_from_standing, with_standing
 from metrolens.operators.rows import top_rows
 from metrolens.operators.series import months_away
+from metrolens.operators.skew import as_lookup
 from metrolens.sources.feeds import Feeds
 from metrolens.sources.sales import submarket_rows
 
@@ -48,8 +49,9 @@ def submarket_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds(spark, data_dir)
     prices = feeds.current_prices(*_PLACEMENT)
     metro_prices = prices.selectExpr("geo_id AS metro_id", "month", "price AS metro_price")
-    ranked = with_standing(submarket_rows(prices, feeds.crosswalk()), _SIBLINGS, F.col("price"))
-    return ranked.join(metro_prices, ["metro_id", "month"], "left").select(
+    areas = submarket_rows(prices, feeds.crosswalk())
+    compared = areas.join(as_lookup(metro_prices, "metro_id"), ["metro_id", "month"], "left")
+    return with_standing(compared, _SIBLINGS, F.col("price")).select(
         *METRO_MONTH,
         "metro_id",
         "region_type",

@@ -1,4 +1,4 @@
--- uses: monthly_amounts
-SELECT geo_id, month, homes.amount AS home_value, rents.amount AS average_rent
-FROM (FROM monthly_amounts WHERE metric = 'home_value') homes
-LEFT JOIN (FROM monthly_amounts WHERE metric = 'average_rent') rents USING (geo_id, month)
+-- uses: listed_home_values, metro_cells
+SELECT h.*, rents.amount AS average_rent
+FROM listed_home_values h
+LEFT JOIN (FROM metro_cells WHERE metric = 'average_rent') rents USING (geo_id, month)

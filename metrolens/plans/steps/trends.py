@@ -14,21 +14,22 @@ from metrolens.sources.feeds import Feeds
 
 
 def home_values_with_rents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every mapped metro's mean home value with its mean rent, for all years, listed or not."""
+    """The listed metros' home values with each rent of the same month."""
     feeds = Feeds(spark, data_dir)
-    return panel.merge_metrics(feeds.monthly("home_value"), [feeds.monthly("average_rent")])
+    rents = feeds.listed_cells("average_rent")
+    return panel.merge_metrics(feeds.listed_cells(), [rents], feeds.rows_per_task("rents_wide"))
 
 
 def home_values_with_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed metros' home values in the months that also have an unemployment rate."""
     feeds = Feeds(spark, data_dir)
-    return panel.join_unemployment(feeds.housing_anchor(), feeds.unemployment())
+    return panel.join_unemployment(feeds.listed_cells(), feeds.unemployment(), feeds.rows_per_task("labor_lines"))
 
 
 def home_values_with_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed metros' home values with their month's permits, whether or not unemployment is known."""
     feeds = Feeds(spark, data_dir)
-    return panel.join_permits(feeds.housing_anchor(), feeds.monthly_permits())
+    return panel.join_permits(feeds.listed_cells(), feeds.monthly_permits(), feeds.rows_per_task("permit_lines"))
 
 
 def minimal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def lookup_population_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def housing_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly population of the metros that have home values, under the names of that download."""
     feeds = Feeds(spark, data_dir)
-    return panel.restrict_population(feeds.population(), distinct_geographies(feeds.housing_anchor()))
+    return panel.restrict_population(feeds.population(), distinct_geographies(feeds.listed_cells()))
 
 
 def metros_without_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from metrolens.functions.numbers import row_total
 from metrolens.operators.geography import is_nation, restrict_to_metros
-from metrolens.operators.panel import METRO_MONTH, build_trends, merge_metrics, restrict_population
+from metrolens.operators.panel import METRO_MONTH, build_trends, merge_series, restrict_population
 from metrolens.operators.rows import fan_out
 from metrolens.operators.series import latest_value
+from metrolens.operators.skew import as_lookup
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.schemas import PERMIT_COLUMNS
 from metrolens.sources.feeds import Feeds
@@ -32,7 +33,7 @@ def trends_with_sales(spark: SparkSession, data_dir: str, *, periods: Periods =
     trends = feeds.trends()
     sales = feeds.current_sales("price", "inventory", "price_drops")
     return (
-        merge_metrics(trends, [sales])
+        merge_series(trends, as_lookup(sales, "geo_id"))
         .withColumn("year", F.year("month"))
         .join(feeds.population().drop("geo_name"), ["geo_id", "year"], "left")
         .select(*trends.columns, F.col("price").alias("median_sale_price"), "inventory", "price_drops", "population")
@@ -65,7 +66,7 @@ def trends_period_rollup(spark: SparkSession, data_dir: str, *, periods: Periods
     }
     grains = [{"grain": F.lit(grain), "period_start": start} for grain, start in starts.items()]
     return (
-        fan_out(build_trends(merge_metrics(homes, [rents]), rates, units), ["*"], grains)
+        fan_out(build_trends(merge_series(homes, rents), rates, units, rows_per_task=None), ["*"], grains)
         .groupBy("geo_id", "grain", "period_start")
         .agg(
             F.count("*").cast("int").alias("months"),

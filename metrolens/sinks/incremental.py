@@ -23,7 +23,8 @@ def partition_values(df: DataFrame, column: str) -> list:
 def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty one if nothing has been written there yet."""
     if not filesystem.exists(spark, path):
-        return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+        nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return spark.range(0).select(*nothing).limit(0)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
@@ -32,38 +33,51 @@ class MergedTable:
 
     New partitions are first written beside the table and then copied over the old ones. A marker is
     raised during the copy; if a run stops there, the next use of the table repeats the copy first.
+    The first merge has nothing to protect and writes directly; under its marker, the table counts as absent.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str) -> None:
         self.spark, self.path, self.schema, self.partition = spark, path, schema, partition
-        self._staged = f"{path}.staged"
-        self._copying = f"{path}.copying"
+        self._staged, self._creating, self._copying = (
+            f"{path}.work/{name}" for name in ("staged", "creating", "copying")
+        )
+
+    def exists(self) -> bool:
+        """Whether a first merge has ended."""
+        return filesystem.exists(self.spark, self.path) and not filesystem.marker_is_raised(self.spark, self._creating)
 
     def read(self) -> DataFrame:
         """The table; empty before the first merge."""
         if filesystem.marker_is_raised(self.spark, self._copying):
             self._publish()
-        return read_if_written(self.spark, self.path, self.schema)
+        stored = read_if_written(self.spark, self.path, self.schema)
+        return stored if self.exists() else stored.limit(0)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` touches by ``combine(their stored rows, changes)``.
 
-        ``combine`` must leave a row in each of them, and must change nothing when applied again.
+        ``combine`` must not empty a partition, and must change nothing when applied again.
         """
-        changes = materialize(changes)
-        touched = partition_values(changes, self.partition)
-        if not touched:
+        if not self.exists():
+            filesystem.set_marker(self.spark, self._creating)
+            self._write(combine(self.read(), changes), overwrite="static")
+            filesystem.set_marker(self.spark, self._creating, raised=False)
             return
-        merged = combine(self.read().where(F.col(self.partition).isin(touched)), changes)
-        merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._staged)
-        filesystem.set_marker(self.spark, self._copying)
-        self._publish()
+        changes = materialize(changes)
+        if touched := partition_values(changes, self.partition):
+            merged = combine(self.read().where(F.col(self.partition).isin(touched)), changes)
+            merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._staged)
+            filesystem.set_marker(self.spark, self._copying)
+            self._publish()
 
     def _publish(self) -> None:
-        writer = self.spark.read.schema(self.schema).parquet(self._staged).write.partitionBy(self.partition)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._write(self.spark.read.schema(self.schema).parquet(self._staged), overwrite="dynamic")
         filesystem.set_marker(self.spark, self._copying, raised=False)
 
+    def _write(self, rows: DataFrame, overwrite: str) -> None:
+        writer = rows.select(*self.schema.fieldNames()).write.option("partitionOverwriteMode", overwrite)
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+
 
 class BatchedTable:
     """A table that grows by numbered batches, each in a folder of its own.
@@ -90,7 +104,7 @@ class BatchedTable:
     def write_batch(self, batch: int, df: DataFrame, partition: str | None = None) -> None:
         """Store a batch, optionally partitioned further."""
         folder = f"{self.path}/{self.batch_column}={batch}"
-        df.write.parquet(folder, mode="overwrite", partitionBy=partition)
+        df.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy=partition)
         filesystem.set_marker(self.spark, f"{folder}/_COMPLETE")
 
     def append_unseen(self, batch: int, df: DataFrame, partition: str | None = None) -> None:
@@ -99,7 +113,7 @@ class BatchedTable:
         With a ``partition`` column, only the earlier rows in the partitions of ``df`` are read.
         """
         rows, earlier = df.distinct(), self.read_before(batch)
-        if partition:
+        if partition and batch > 0:
             rows = materialize(rows)
             earlier = earlier.where(F.col(partition).isin(partition_values(rows, partition)))
         same_row = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in df.columns]

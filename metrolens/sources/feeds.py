@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from metrolens import filesystem
 from metrolens.operators import geography, panel
+from metrolens.operators.skew import ROWS_PER_TASK
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.schemas import INPUT_SCHEMAS
 from metrolens.sources import demographics, housing, labor, permits, sales
@@ -18,6 +19,7 @@ from metrolens.sources.permits import NO_YEARS
 _SPREAD_BY = {"labor_lines": "line_no", "permit_lines": "line_no", "sales_export": "row_id"}
 _MIN_BYTES_PER_TASK = 128 * 1024
 _MAX_SPREAD_BYTES = 16 * 1024 * 1024
+_ONE_TASKS_BYTES = 128 * 1024 * 1024
 
 
 class Feeds:
@@ -57,19 +59,28 @@ class Feeds:
         """Whether the table was supplied."""
         return name in self._tables or filesystem.exists(self.spark, self._path(name))
 
+    def rows_per_task(self, *tables: str) -> int | None:
+        """The limit for joins with rows from these tables; ``None`` if one task could take each of them whole."""
+        paths = [self._path(name) for name in tables if self.has(name)]
+        small = all(
+            filesystem.exists(self.spark, path) and filesystem.size(self.spark, path)[1] <= _ONE_TASKS_BYTES
+            for path in paths
+        )
+        return None if small else ROWS_PER_TASK
+
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
     def _spread(self, name: str, df: DataFrame) -> DataFrame:
-        """Share out one small file, which has too few row groups to keep the cores busy.
+        """Share out a small table that has too few files to keep the cores busy.
 
-        Folders and large files split well by themselves and are never shuffled for this.
+        Larger tables split well by themselves and are never shuffled for this.
         """
-        size = filesystem.file_size(self.spark, self._path(name)) if name in _SPREAD_BY else None
-        if size is None or size > _MAX_SPREAD_BYTES:
+        if name not in _SPREAD_BY:
             return df
+        files, size = filesystem.size(self.spark, self._path(name))
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
-        return df.repartition(tasks, _SPREAD_BY[name]) if tasks > 1 else df
+        return df.repartition(tasks, _SPREAD_BY[name]) if size <= _MAX_SPREAD_BYTES and files < tasks else df
 
     # Geography
 
@@ -107,19 +118,18 @@ class Feeds:
         """One metric with one positive value per metro-month, in a column of the metric's name."""
         return housing.monthly_means(self.cells(metric, min_year), metric)
 
-    def housing_anchor(self) -> DataFrame:
-        """The metros, months and names of the housing panel, without joining the further metrics."""
-        return self._housing_panel({"home_value": self.table(housing.METRIC_TABLES["home_value"])})
+    def listed_cells(self, metric: str = "home_value") -> DataFrame:
+        """One metric's cells for the listed metros and the years in scope."""
+        download = self.table(housing.METRIC_TABLES[metric])
+        return housing.listed_metric(download, metric, self.region_lookup(), self.metros(), self.periods.housing_from)
 
     def housing(self) -> DataFrame:
         """The housing panel of the listed metros. A metric that was not supplied is null."""
-        downloads = self.downloads()
-        absent = {metric: F.lit(None).cast("double") for metric in housing.METRIC_TABLES if metric not in downloads}
-        filled = self._housing_panel(downloads).withColumns(absent)
-        return filled.select(*panel.METRO_MONTH, "geo_name", *housing.METRIC_TABLES)
-
-    def _housing_panel(self, downloads: dict[str, DataFrame]) -> DataFrame:
-        return housing.housing_panel(downloads, self.region_lookup(), self.metros(), self.periods.housing_from)
+        supplied = self.downloads()
+        anchor, *others = [self.listed_cells(metric) for metric in supplied]
+        merged = panel.merge_metrics(anchor, others, self.rows_per_task(*housing.METRIC_TABLES.values()))
+        absent = {metric: F.lit(None).cast("double") for metric in housing.METRIC_TABLES if metric not in supplied}
+        return merged.withColumns(absent).select(*panel.METRO_MONTH, "geo_name", *housing.METRIC_TABLES)
 
     # Labor
 
@@ -207,10 +217,12 @@ class Feeds:
 
     # Trends
 
-    def trends(self) -> DataFrame:
-        """The trends panel, straight from the feeds."""
-        return panel.build_trends(self.housing(), self.unemployment(), self.monthly_permits())
+    def trends(self, monthly_permits: DataFrame | None = None) -> DataFrame:
+        """The trends panel, with permits from the files unless already loaded ones are given."""
+        loaded = self.monthly_permits() if monthly_permits is None else monthly_permits
+        rows_per_task = self.rows_per_task("labor_lines", "permit_lines")
+        return panel.build_trends(self.housing(), self.unemployment(), loaded, rows_per_task)
 
     def geo_lookup(self) -> DataFrame:
         """The ids and names in the trends panel."""
-        return panel.build_geo_lookup(self.housing_anchor(), self.unemployment())
+        return panel.build_geo_lookup(self.listed_cells(), self.unemployment())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from metrolens.functions.dates import MONTH_DIGITS
 from metrolens.functions.numbers import finite
 from metrolens.operators.geography import restrict_to_metros, translate_region_ids
-from metrolens.operators.panel import METRO_MONTH, merge_metrics
+from metrolens.operators.panel import METRO_MONTH
 from metrolens.operators.rows import quoted
 from metrolens.schemas import require_columns
 
@@ -88,15 +88,7 @@ def monthly_means(cells: DataFrame, name: str) -> DataFrame:
     return cells.where(F.col("amount") > 0).groupBy(*METRO_MONTH).agg(F.avg("amount").alias(name))
 
 
-def housing_panel(
-    downloads: Mapping[str, DataFrame], lookup: DataFrame, metros: DataFrame, min_year: int
-) -> DataFrame:
-    """A column per metric for the listed metros. The first download supplies the rows and the names."""
-    listed_lookup = restrict_to_metros(lookup, metros)
-    anchor, *others = [
-        metro_cells(download, listed_lookup, min_year).select(
-            *METRO_MONTH, F.col("region_name").alias("geo_name"), F.col("amount").alias(metric)
-        )
-        for metric, download in downloads.items()
-    ]
-    return merge_metrics(anchor, others)
+def listed_metric(download: DataFrame, name: str, lookup: DataFrame, metros: DataFrame, min_year: int) -> DataFrame:
+    """The listed metros' cells of one download in the column ``name``, under the download's own names."""
+    cells = metro_cells(download, restrict_to_metros(lookup, metros), min_year)
+    return cells.select(*METRO_MONTH, F.col("region_name").alias("geo_name"), F.col("amount").alias(name))

@@ -9,6 +9,7 @@ from metrolens.functions.dates import MONTH_DIGITS, month_from_survey, year_star
 from metrolens.functions.text import is_blank, matches, parse_count, trimmed
 from metrolens.operators.geography import remap_geo_ids
 from metrolens.operators.rows import top_rows, with_once
+from metrolens.operators.skew import as_lookup
 from metrolens.runtime import materialize
 from metrolens.schemas import PERMIT_COLUMNS
 
@@ -95,14 +96,17 @@ def _layouts(content: DataFrame) -> DataFrame:
     return with_file_period(headed.selectExpr("file_path", "header_end", "size(headings) AS width", *indexes))
 
 
-def parse_permit_lines(lines: DataFrame) -> DataFrame:
+def parse_permit_lines(lines: DataFrame, only_files: DataFrame | None = None) -> DataFrame:
     """Type every line below its own file's headers, given rows from ``select_period_files``.
 
     ``status`` is ``ok``, ``wrong_width`` or ``no_area``; an ``ok`` line has the parsed columns and any
     other its ``line_text``. Only headers are gathered per file, so a huge file is parsed by many tasks.
     """
     content = lines.where(~is_blank(F.col("line_text")))
-    body = content.join(_layouts(content), "file_path").where(F.col("line_no") > F.col("header_end"))
+    layouts = _layouts(content)
+    if only_files is not None:
+        layouts = as_lookup(layouts, "file_path").join(only_files, "file_path", "left_semi")
+    body = content.join(as_lookup(layouts, "file_path"), "file_path").where(F.col("line_no") > F.col("header_end"))
 
     def field(name: str) -> Column:
         return F.get("fields", f"{name}_index")

@@ -46,8 +46,8 @@ def stream_permit_totals(
 
     def add(lines: DataFrame, number: int) -> None:
         counted.append_unseen(number, lines.select("file_path"))
-        fresh = lines.join(counted.read_batch(number), "file_path", "left_semi")
-        records = permits.canonical(permits.accepted(permits.parse_permit_lines(fresh)), feeds.crosswalk())
+        parsed = permits.parse_permit_lines(lines, only_files=counted.read_batch(number))
+        records = permits.canonical(permits.accepted(parsed), feeds.crosswalk())
         parts = tag_rows(records, records=1, batch=number).withColumn("latest_month", permits.period_start())
         totals.merge(_sum_up(parts), _add_once)
 

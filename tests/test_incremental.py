@@ -110,3 +110,13 @@ def test_a_trends_refresh_survives_a_stop_and_a_repeat(spark, messy_dir, output_
     assert {row.refreshed for row in refreshed.collect()} == {True, False}
     again = trends_incremental_refresh(spark, messy_dir, output_dir)
     assert_matches_sql(again, sql_definition("trends_incremental_refresh"), messy_dir)
+
+
+def test_a_first_merge_that_was_stopped_counts_as_not_begun(spark, output_dir):
+    rows = spark.createDataFrame([("a", 2019), ("b", 2020)], "key string, year int")
+    table = MergedTable(spark, output_dir, rows.schema, "year")
+    with stopped(MergedTable, "_write", after=True):
+        table.merge(rows.where("key = 'a'"), add_new_rows)
+    assert not table.exists() and table.read().isEmpty()
+    table.merge(rows.where("key = 'b'"), add_new_rows)
+    assert_rows(table.read(), [("b", 2020)])
