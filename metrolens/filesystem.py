@@ -44,11 +44,14 @@ def marker_is_raised(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).getLen() > 0
 
 
-def size(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files and of bytes at or below ``path``."""
+def file_sizes(spark: SparkSession, path: str, limit: int) -> list[int] | None:
+    """The bytes in each file at or below ``path``; ``None`` as soon as they pass ``limit`` in total."""
     system, location = _locate(spark, path)
-    summary = system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    files, sizes = system.listFiles(location, True), []
+    while limit >= 0 and files.hasNext():
+        sizes.append(files.next().getLen())
+        limit -= sizes[-1]
+    return sizes if limit >= 0 else None
 
 
 def depth(spark: SparkSession, path: str) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from metrolens.operators.panel import METRO_MONTH
 from metrolens.operators.rows import keep_latest
 from metrolens.operators.versions import version_history
+from metrolens.runtime import materialize, run_together
 from metrolens.sinks.incremental import MergedTable, partition_values
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources.feeds import Feeds
@@ -17,16 +19,12 @@ from metrolens.sources.sales import ARRIVAL_ORDER, is_dated
 
 
 def _figures(sales: DataFrame) -> DataFrame:
-    return sales.where(is_dated()).select(
-        *METRO_MONTH,
-        "row_id",
-        "loaded_at",
-        F.col("price").alias("median_sale_price"),
-        "months_of_supply",
-        "new_listings",
-        "inventory",
-        F.year("month").alias("year"),
-    )
+    measures = ("price", "months_of_supply", "new_listings", "inventory")
+    return sales.where(is_dated()).select(*METRO_MONTH, "row_id", "loaded_at", *measures)
+
+
+def _as_stored(sales: DataFrame) -> DataFrame:
+    return _figures(sales).withColumnRenamed("price", "median_sale_price").withColumn("year", F.year("month"))
 
 
 def _newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -37,12 +35,12 @@ class CurrentSales:
     """The stored table ``current_sales``: one row per region and month, partitioned by year."""
 
     def __init__(self, feeds: Feeds, outputs: Outputs) -> None:
-        schema = _figures(feeds.sales()).schema
+        schema = _as_stored(feeds.sales()).schema
         self._table = MergedTable(feeds.spark, outputs.tables.path("current_sales"), schema, "year")
 
     def merge(self, delivery: DataFrame) -> None:
         """Merge typed sales rows in. The later arrival wins whole, so order and repetition do not matter."""
-        self._table.merge(_figures(delivery), _newest)
+        self._table.merge(_as_stored(delivery), _newest)
 
     def read(self) -> DataFrame:
         """The current figures."""
@@ -63,14 +61,16 @@ def sales_upsert(
     """
     feeds, outputs = Feeds(spark, data_dir), Outputs(spark, output_dir)
     sales, table = feeds.sales(), CurrentSales(feeds, outputs)
-    outputs.record_finding("undated_sales", sales.where(~is_dated()).drop("geo_id", "month", "price"))
-
-    loaded_at = F.col("loaded_at")
-    is_later = loaded_at >= F.lit(deliveries_from)
-    table.merge(sales.where(~is_later))
-    quarters = feeds.table("sales_export").where(is_later).select(F.trunc(loaded_at, "quarter").alias("start"))
-    for start in sorted(partition_values(quarters, "start")):
-        table.merge(sales.where(is_later & (loaded_at >= F.lit(start)) & (loaded_at < F.add_months(F.lit(start), 3))))
+    is_later = F.col("loaded_at") >= F.lit(deliveries_from)
+    later = _figures(sales.where(is_later)).withColumn("quarter", F.trunc("loaded_at", "quarter"))
+    deliveries, _, _ = run_together(
+        spark,
+        partial(materialize, later),
+        partial(table.merge, sales.where(~is_later)),
+        partial(outputs.record_finding, "undated_sales", sales.where(~is_dated()).drop("geo_id", "month", "price")),
+    )
+    for quarter in sorted(partition_values(deliveries, "quarter")):
+        table.merge(deliveries.where(F.col("quarter") == quarter))
     return table.read()
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from metrolens.operators.checks import coverage_gaps, reconcile_counts
 from metrolens.operators.geography import region_pairs, translate_region_ids, unmatched_keys
-from metrolens.operators.panel import METRO_MONTH, filter_min_year
+from metrolens.operators.panel import METRO_MONTH, build_geo_lookup, filter_min_year
 from metrolens.operators.rows import union_labelled
 from metrolens.operators.series import find_gaps
 from metrolens.periods import DEFAULT_PERIODS, Periods
+from metrolens.runtime import materialize
 from metrolens.sources import housing, labor, permits
 from metrolens.sources.feeds import Feeds
 
@@ -24,13 +25,14 @@ def unmatched_metros(spark: SparkSession, data_dir: str, *, periods: Periods = D
     feeds = Feeds(spark, data_dir, periods)
     regions, listed = housing.metro_series(feeds.table("home_values_wide")), feeds.table("metro_list")
     recent_rates = filter_min_year(feeds.rate_records(), periods.labor_from)
-    rates = labor.union_national(recent_rates, feeds.national_observations())
+    rates = materialize(labor.union_national(recent_rates, feeds.national_observations()).select(*METRO_MONTH))
     lost = {
         "housing_unmapped": unmatched_keys(regions, region_pairs(feeds.region_lookup()), "region_id"),
         "housing_unlisted": unmatched_keys(translate_region_ids(regions, feeds.region_lookup()), listed),
         "unemployment_unlisted": unmatched_keys(rates, listed),
     }
-    one_sided = coverage_gaps({"trends": feeds.geo_lookup(), "population": feeds.population()}).select(
+    trends, populated = build_geo_lookup(feeds.listed_cells(), rates), feeds.metro_attributes(with_nation=True)
+    one_sided = coverage_gaps({"trends": trends, "population": populated}).select(
         F.when(F.col("missing_from") == "population", "trends_without_population")
         .otherwise("population_without_trends")
         .alias("finding"),
@@ -42,11 +44,12 @@ def unmatched_metros(spark: SparkSession, data_dir: str, *, periods: Periods = D
 def coverage_counts(spark: SparkSession, data_dir: str, *, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """How many metros each stage of the trends build holds, compared with the stage it should match."""
     feeds = Feeds(spark, data_dir, periods)
+    unemployment = materialize(feeds.unemployment().select(*METRO_MONTH))
     stages = {
         "list": feeds.table("metro_list"),
         "housing": feeds.listed_cells(),
-        "unemployment": feeds.unemployment(),
-        "trends": feeds.geo_lookup(),
+        "unemployment": unemployment,
+        "trends": build_geo_lookup(feeds.listed_cells(), unemployment),
         "population": feeds.metro_attributes(with_nation=True),
         "permits": feeds.monthly_permits(),
     }

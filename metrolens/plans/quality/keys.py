@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from metrolens.functions.text import trimmed
 from metrolens.operators.chains import resolve_chains
 from metrolens.operators.checks import repeated_keys
-from metrolens.operators.geography import distinct_keys, region_pairs
+from metrolens.operators.geography import distinct_geographies, distinct_keys, region_pairs
 from metrolens.operators.panel import METRO_MONTH
 from metrolens.operators.rows import union_labelled
 from metrolens.periods import DEFAULT_PERIODS, Periods
+from metrolens.runtime import materialize
 from metrolens.schemas import PERMIT_COLUMNS
 from metrolens.sources import housing, permits
 from metrolens.sources.feeds import Feeds
@@ -54,11 +55,13 @@ def misfits(table: DataFrame) -> DataFrame:
 def declared_schema_check(spark: SparkSession, data_dir: str, *, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """The values of the four warehouse tables that a SQL database would cut, round or refuse."""
     feeds = Feeds(spark, data_dir, periods)
+    monthly_permits = materialize(feeds.monthly_permits())
+    trends = materialize(feeds.trends(loaded_permits=monthly_permits))
     tables = {
-        "market_trends": feeds.trends(),
-        "permits_monthly": feeds.monthly_permits(),
+        "market_trends": trends,
+        "permits_monthly": monthly_permits,
         "population_yearly": feeds.population(),
-        "geo_lookup": feeds.geo_lookup(),
+        "geo_lookup": distinct_geographies(trends),
     }
     return union_labelled({name: misfits(table) for name, table in tables.items()}, "table_name")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metrolens.operators.geography import filter_geographies, remap_geo_ids
 from metrolens.periods import DEFAULT_PERIODS, Periods
-from metrolens.runtime import materialize, run_together
+from metrolens.runtime import run_together
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import permits
 from metrolens.sources.feeds import Feeds
@@ -32,7 +32,7 @@ def permits_annual(
     """
     feeds, outputs = Feeds(spark, data_dir, periods), Outputs(spark, output_dir)
     years = periods.permit_report_years
-    parsed, files = permits.parsed_once(feeds.parsed_permits(**years)), materialize(feeds.permit_files(**years))
+    parsed, files = feeds.staged_permits(**years)
     rows = permits.annual_permits(parsed, files)
     if canonical_ids:
         rows = remap_geo_ids(rows, feeds.crosswalk(), "permits")

@@ -55,7 +55,8 @@ def listed_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repaired_labor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labor records that lacked their last field, as padded."""
-    return Feeds(spark, data_dir).labor_records().where("repaired").select(*_LINE, "series_id", "amount", "footnotes")
+    repaired = labor.short_records(Feeds(spark, data_dir).table("labor_lines"))
+    return repaired.select(*_LINE, "series_id", "amount", "footnotes")
 
 
 def unadjusted_rate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources.feeds import Feeds
 from metrolens.sources.housing import metro_series
+from metrolens.sources.labor import short_records
 
 
 def report_housing_coverage(feeds: Feeds, outputs: Outputs) -> None:
@@ -21,7 +22,7 @@ def report_housing_coverage(feeds: Feeds, outputs: Outputs) -> None:
 
 def report_short_labor_lines(feeds: Feeds, outputs: Outputs) -> None:
     """Record the labor lines that lacked their last field and were padded."""
-    repaired = feeds.labor_records().where("repaired")
+    repaired = short_records(feeds.table("labor_lines"))
     outputs.record_finding("short_labor_lines", repaired.select("file_path", "line_no", "series_id"))
 
 

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One metro can dominate a feed: split its join partitions even if that costs a shuffle.
@@ -17,6 +19,9 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line behind every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state grows with the number of metros, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+import operator
+import string
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
+from metrolens.operators.rows import union_batches
 from metrolens.runtime import materialize
 
 
+def checked_name(name: str) -> str:
+    """A table name that is safe in a path and in SQL; anything but a plain word is refused."""
+    if not name.isidentifier():
+        raise ValueError(f"Not a table name: {name!r}")
+    return name
+
+
 class TableStore(ABC):
     """A place for named tables."""
 
@@ -37,10 +49,8 @@ class ParquetStore(TableStore):
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
-        """The table's folder. Names that could point anywhere else are refused."""
-        if not name.isidentifier():
-            raise ValueError(f"Not a table name: {name!r}")
-        return f"{self.root}/{name}"
+        """The table's folder."""
+        return f"{self.root}/{checked_name(name)}"
 
     def overwrite_table(self, name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(self.path(name))
@@ -58,23 +68,23 @@ class CatalogStore(TableStore):
         self.database = database
 
     def overwrite_table(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").saveAsTable(f"{self.database}.{name}")
+        df.write.mode("overwrite").saveAsTable(f"{self.database}.{checked_name(name)}")
         return self._load(name)
 
     def _load(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{name}")
+        return self.spark.table(f"{self.database}.{checked_name(name)}")
 
 
 class JdbcStore(TableStore):
     """Tables in a SQL database. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
 
-    ``connections`` limits how many tasks write at once, to spare the database.
+    A table is read and written by up to ``connections`` tasks at once.
     """
 
     _ATTEMPTS = 3
 
     def __init__(
-        self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 8
+        self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 6
     ) -> None:
         super().__init__(spark)
         self._options = {"url": url, "batchsize": "10000", "fetchsize": "10000", **(options or {})}
@@ -88,9 +98,9 @@ class JdbcStore(TableStore):
         """
         rows = materialize(df)
         expected = rows.count()
-        writer = rows.coalesce(self._connections).write.format("jdbc").options(**self._options, dbtable=name)
+        writer = rows.coalesce(self._connections).write.format("jdbc").options(**self._options)
         for _ in range(self._ATTEMPTS):
-            writer.mode("overwrite").save()
+            writer.option("dbtable", checked_name(name)).mode("overwrite").save()
             if self._row_count(name) == expected:
                 return self._load(name)
         raise RuntimeError(f"Table {name} does not hold the {expected} rows that were written to it.")
@@ -99,7 +109,18 @@ class JdbcStore(TableStore):
         return self.spark.read.format("jdbc").options(**self._options)
 
     def _row_count(self, name: str) -> int:
-        return self._reader().option("query", f"SELECT COUNT(*) AS row_count FROM {name}").load().first()[0]
+        return self._reader().option("query", f"SELECT COUNT(*) AS row_total FROM {name}").load().first()[0]
 
     def _load(self, name: str) -> DataFrame:
-        return self._reader().option("dbtable", name).load()
+        """The table, in one query per set of last digits if it has a text ``geo_id``.
+
+        Spark's own parallel reads need a numeric column, which the lookup tables do not have.
+        """
+        table = self._reader().option("dbtable", checked_name(name)).load()
+        ways = min(self._connections - 1, len(string.digits))
+        if ("geo_id", "string") not in table.dtypes or not ways:
+            return table
+        geo_id = F.col("geo_id")
+        shares = [reduce(operator.or_, map(geo_id.endswith, string.digits[start::ways])) for start in range(ways)]
+        rest = geo_id.isNull() | ~reduce(operator.or_, shares)
+        return union_batches(table.where(share) for share in [*shares, rest])

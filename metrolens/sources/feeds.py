@@ -11,12 +11,13 @@ from metrolens import filesystem
 from metrolens.operators import geography, panel
 from metrolens.operators.skew import ROWS_PER_TASK
 from metrolens.periods import DEFAULT_PERIODS, Periods
+from metrolens.runtime import materialize, run_together
 from metrolens.schemas import INPUT_SCHEMAS
 from metrolens.sources import demographics, housing, labor, permits, sales
 from metrolens.sources.permits import NO_YEARS
 
-# The tables that are costly to parse, each with a column that spreads its rows evenly.
-_SPREAD_BY = {"labor_lines": "line_no", "permit_lines": "line_no", "sales_export": "row_id"}
+# The tables that are costly to parse, each with a number that short runs of its rows share.
+_RUNS = {"labor_lines": "line_no DIV 512", "permit_lines": "line_no DIV 4", "sales_export": "row_id DIV 512"}
 _MIN_BYTES_PER_TASK = 128 * 1024
 _MAX_SPREAD_BYTES = 16 * 1024 * 1024
 _ONE_TASKS_BYTES = 128 * 1024 * 1024
@@ -61,26 +62,27 @@ class Feeds:
 
     def rows_per_task(self, *tables: str) -> int | None:
         """The limit for joins with rows from these tables; ``None`` if one task could take each of them whole."""
-        paths = [self._path(name) for name in tables if self.has(name)]
-        small = all(
-            filesystem.exists(self.spark, path) and filesystem.size(self.spark, path)[1] <= _ONE_TASKS_BYTES
-            for path in paths
-        )
+        small = all(self._file_sizes(name, _ONE_TASKS_BYTES) is not None for name in tables if self.has(name))
         return None if small else ROWS_PER_TASK
 
+    def _file_sizes(self, name: str, limit: int) -> list[int] | None:
+        path = self._path(name)
+        return filesystem.file_sizes(self.spark, path, limit) if filesystem.exists(self.spark, path) else None
+
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
     def _spread(self, name: str, df: DataFrame) -> DataFrame:
         """Share out a small table that has too few files to keep the cores busy.
 
+        Neighbouring rows stay together, as they describe the same region and can be aggregated early.
         Larger tables split well by themselves and are never shuffled for this.
         """
-        if name not in _SPREAD_BY:
+        sizes = self._file_sizes(name, _MAX_SPREAD_BYTES) if name in _RUNS else None
+        if not sizes:
             return df
-        files, size = filesystem.size(self.spark, self._path(name))
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
-        return df.repartition(tasks, _SPREAD_BY[name]) if size <= _MAX_SPREAD_BYTES and files < tasks else df
+        tasks = min(self.spark.sparkContext.defaultParallelism, sum(sizes) // _MIN_BYTES_PER_TASK)
+        return df.repartition(tasks, F.expr(_RUNS[name])) if tasks > len(sizes) else df
 
     # Geography
 
@@ -169,6 +171,14 @@ class Feeds:
         """Their records and rejected lines."""
         return permits.parse_permit_lines(self.permit_lines(monthly, annual))
 
+    def staged_permits(self, monthly: range | None = NO_YEARS, annual: range | None = NO_YEARS) -> list[DataFrame]:
+        """The parsed lines, less their estimates, and the files, stored for a job that uses both repeatedly."""
+        return run_together(
+            self.spark,
+            lambda: materialize(self.parsed_permits(monthly, annual).drop(*permits.ESTIMATED_HEADINGS)),
+            lambda: materialize(self.permit_files(monthly, annual)),
+        )
+
     def canonical_permits(self, monthly: range | None = NO_YEARS, annual: range | None = NO_YEARS) -> DataFrame:
         """Their records with the canonical ``geo_id``, whatever months are missing."""
         return permits.canonical(permits.accepted(self.parsed_permits(monthly, annual)), self.crosswalk())
@@ -217,11 +227,17 @@ class Feeds:
 
     # Trends
 
-    def trends(self, monthly_permits: DataFrame | None = None) -> DataFrame:
-        """The trends panel, with permits from the files unless already loaded ones are given."""
-        loaded = self.monthly_permits() if monthly_permits is None else monthly_permits
-        rows_per_task = self.rows_per_task("labor_lines", "permit_lines")
-        return panel.build_trends(self.housing(), self.unemployment(), loaded, rows_per_task)
+    def housing_with_unemployment(self) -> DataFrame:
+        """The rows of the trends panel before permits are added."""
+        return panel.join_unemployment(self.housing(), self.unemployment(), self.rows_per_task("labor_lines"))
+
+    def trends(self, base: DataFrame | None = None, loaded_permits: DataFrame | None = None) -> DataFrame:
+        """The trends panel. Either half can be supplied: ``housing_with_unemployment`` or the monthly permits."""
+        return panel.join_permits(
+            self.housing_with_unemployment() if base is None else base,
+            self.monthly_permits() if loaded_permits is None else loaded_permits,
+            self.rows_per_task("permit_lines"),
+        )
 
     def geo_lookup(self) -> DataFrame:
         """The ids and names in the trends panel."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from metrolens import filesystem
 from metrolens.csv_dialect import CSV_READ_OPTIONS
-from metrolens.operators.rows import quoted, union_batches
+from metrolens.operators.rows import project_columns, quoted, union_batches
 from metrolens.runtime import materialize
 from metrolens.schemas import HOUSING_TYPE_VARIABLES, INPUT_SCHEMAS, conform_schema, require_columns
 from metrolens.sources.housing import METRO_FILE_MARK
@@ -61,7 +61,9 @@ def _numbered(scanned: DataFrame, name: str, per_file: bool) -> DataFrame:
 
 def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all text files, each with its ``file_path``, ``line_no`` and the file's ``landed_at``."""
-    lines = _reader(spark).text(folder).select(F.col("value").alias("line_text"), *_provenance(spark, folder))
+    # Only a line feed ends a line: a stray carriage return is padding, and must not cut a record in two.
+    scanned = _reader(spark).text(folder, lineSep="\n")
+    lines = scanned.select(F.col("value").alias("line_text"), *_provenance(spark, folder))
     return _numbered(lines, "line_no", per_file=True).select("file_path", "line_no", "line_text", "landed_at")
 
 
@@ -79,11 +81,11 @@ def scan_csv_layouts(spark: SparkSession, folder: str, names: str = "*") -> list
         raise FileNotFoundError(f"No CSV files named {names} in {folder}")
 
     def scan(header: str, paths: list[str]) -> DataFrame:
-        headings = next(csv.reader([header]))
-        columns = [column_name(heading) or f"unnamed_{place}" for place, heading in enumerate(headings)]
+        headings = [text or f"unnamed_{place}" for place, text in enumerate(next(csv.reader([header])))]
         literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(path)) for path in paths]
-        reader = spark.read.schema(", ".join(f"{quoted(name)} string" for name in columns))
-        return reader.options(**CSV_READ_OPTIONS).csv(literal_paths).select("*", *_provenance(spark, folder))
+        reader = spark.read.schema(", ".join(f"{quoted(heading)} string" for heading in headings))
+        rows = reader.options(**CSV_READ_OPTIONS).csv(literal_paths).select("*", *_provenance(spark, folder))
+        return project_columns(rows, rename={heading: column_name(heading) for heading in headings})
 
     return [scan(header, paths) for header, paths in layouts]
 

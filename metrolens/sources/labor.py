@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metrolens.functions.dates import month_from_iso, month_from_period
 from metrolens.functions.numbers import round_half_even
-from metrolens.functions.text import is_blank, matches, parse_number, strip_metro_suffix, trimmed
+from metrolens.functions.text import is_blank, parse_number, strip_metro_suffix, trimmed
 from metrolens.operators.geography import NATION, remap_geo_ids, restrict_to_metros
 from metrolens.operators.panel import METRO_MONTH, filter_min_year
 from metrolens.operators.rows import tag_rows, with_once
@@ -18,6 +18,9 @@ RATE, UNEMPLOYED, EMPLOYED, LABOR_FORCE = "03", "04", "05", "06"
 
 _FIELDS = ("series_id", "year", "period", "value", "footnotes")
 _LACKING_FOOTNOTES = "n/a"
+# A record has at least four fields, the second being a year. A header starts with the first field's name.
+_RECORD = r"\A[^\t]*\t[ \r\n]*(?:19|20)[0-9]{2}[ \r\n]*\t[^\t]*\t"
+_HEADER = r"\A[ \r\n]*series_id[ \r\n]*\t"
 
 
 def _split(lines: DataFrame) -> DataFrame:
@@ -30,10 +33,6 @@ def _field(name: str) -> Column:
     return trimmed(F.get("fields", _FIELDS.index(name)))
 
 
-def _is_record() -> Column:
-    return (F.size("fields") >= len(_FIELDS) - 1) & matches(_field("year"), "(?:19|20)[0-9]{2}")
-
-
 def series_geo_id(series_id: Column) -> Column:
     """The area code inside a series id such as ``LAUMT482642000000003``: characters 8 to 12."""
     return F.substring(series_id, 8, 5)
@@ -51,7 +50,7 @@ def repair_short_rows(split: DataFrame) -> DataFrame:
 
 def labor_records(lines: DataFrame) -> DataFrame:
     """One typed row per line with at least four fields and a plausible year. Works on streams too."""
-    records = repair_short_rows(_split(lines).where(_is_record())).withColumns(
+    records = repair_short_rows(_split(lines.where(F.col("line_text").rlike(_RECORD)))).withColumns(
         {"year": _field("year").try_cast("int"), "period": _field("period")}
     )
     return records.select(
@@ -71,10 +70,15 @@ def labor_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def short_records(lines: DataFrame) -> DataFrame:
+    """The records that lack their last field, found without parsing the others."""
+    return labor_records(lines.where(F.col("line_text").rlike(rf"{_RECORD}[^\t]*\z")))
+
+
 def stray_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither records, headers nor blank."""
-    explained = _is_record() | (F.col("series_id") == "series_id") | is_blank(F.col("line_text"))
-    return _split(lines).where(~explained).select("file_path", "line_no", "line_text")
+    text = F.col("line_text")
+    return lines.where(~(text.rlike(_RECORD) | text.rlike(_HEADER) | is_blank(text)))
 
 
 def in_series(measure: str = RATE, seasonal: str = UNADJUSTED) -> Column:

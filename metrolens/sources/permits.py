@@ -10,7 +10,6 @@ from metrolens.functions.text import is_blank, matches, parse_count, trimmed
 from metrolens.operators.geography import remap_geo_ids
 from metrolens.operators.rows import top_rows, with_once
 from metrolens.operators.skew import as_lookup
-from metrolens.runtime import materialize
 from metrolens.schemas import PERMIT_COLUMNS
 
 MONTHLY, ANNUAL = "monthly", "annual"
@@ -21,8 +20,8 @@ BUILDING_SIZES = {"1unit": "1-unit", "2unit": "2-units", "3to4unit": "3-4 units"
 # The heading under which each column is found once the two header rows are fused.
 _TEXT_HEADINGS = {"survey_date": "Date Survey", "area_code": "Code CBSA", "area_name": "Name CBSA"}
 _REPORTED_HEADINGS = {f"permit_{size}": f"Units {text} rep" for size, text in BUILDING_SIZES.items()}
-_ESTIMATED_HEADINGS = {f"estimated_{size}": f"Units {text}" for size, text in BUILDING_SIZES.items()}
-_COUNT_HEADINGS = _REPORTED_HEADINGS | _ESTIMATED_HEADINGS
+ESTIMATED_HEADINGS = {f"estimated_{size}": f"Units {text}" for size, text in BUILDING_SIZES.items()}
+_COUNT_HEADINGS = _REPORTED_HEADINGS | ESTIMATED_HEADINGS
 _PADDING = " " * 5
 
 
@@ -136,11 +135,6 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != "ok").select("file_path", "line_no", "status", "line_text")
 
 
-def parsed_once(parsed: DataFrame) -> DataFrame:
-    """Store parsed lines, less their estimates, for a job that needs both the records and the rejects."""
-    return materialize(parsed.drop(*_ESTIMATED_HEADINGS))
-
-
 def canonical(records: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Add each record's canonical area code as ``geo_id``."""
     return remap_geo_ids(records, crosswalk, "permits", source="area_code")

@@ -131,13 +131,13 @@ def stream_price_vs_nation(
         F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
     )
     # Watermarks need zoned times, whose days vary in length. Those bound the state with a day to spare,
-    # and the times as loaded decide the pairs.
+    # and the times as loaded decide the pairs, in an equation so that Spark seeks no watermark in it.
     reach, state_reach = (F.expr(f"INTERVAL {days:d} DAYS") for days in (max_days_apart, max_days_apart + 1))
     pairs = (
         metros.withWatermark("arrived", "1 day")
         .join(nation.withWatermark("nation_arrived", "1 day"), ["month", "lane"])
         .where(F.col("nation_arrived").between(F.col("arrived") - state_reach, F.col("arrived") + state_reach))
-        .where(F.abs(F.col("nation_loaded_at") - F.col("loaded_at")) <= reach)
+        .where(F.greatest(F.abs(F.col("nation_loaded_at") - F.col("loaded_at")), reach) == reach)
         .select("row_id", "national_row_id", *METRO_MONTH, "market_value", "national_value")
     )
     path = outputs.tables.path("price_vs_nation")

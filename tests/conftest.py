@@ -17,10 +17,12 @@ from tests.messy_feeds import messy_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
+    # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {jvm_options}",
         "spark.sql.warehouse.dir": str(home / "catalog"),
         "spark.ui.showConsoleProgress": "false",
     }

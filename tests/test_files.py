@@ -50,10 +50,10 @@ def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_p
     names = ["drop 1/a+b%.txt", "c.txt"]
     for name in names:
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_text("".join(f"line {number}\r\n" for number in range(1, 801)))
+        (folder / name).write_text("".join(f"line\r{number}\n" for number in range(1, 801)))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = files.scan_text_lines(spark, str(folder)).drop("landed_at")
-    assert_rows(lines, [(name, number, f"line {number}") for name in names for number in range(1, 801)])
+    assert_rows(lines, [(name, number, f"line\r{number}") for name in names for number in range(1, 801)])
 
 
 def test_each_download_keeps_its_own_months(spark, tmp_path):

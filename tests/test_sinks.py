@@ -80,3 +80,13 @@ def test_concurrent_actions_keep_their_order_and_raise_their_failures(spark):
     assert run_together(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_a_database_table_is_read_whole_by_several_filtered_queries(spark, capsys):
+    ids = [(geo_id,) for geo_id in [*map(str, range(100, 125)), "100", "0A20B", "", "5 ", None]]
+    database = JdbcStore(spark, f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true", connections=4)
+    stored = database.overwrite_table("metros", spark.createDataFrame(ids, "geo_id string"))
+    assert_rows(stored, ids)
+    stored.explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "JDBCRelation" in line]
+    assert len(scans) == 4 and all("StringEndsWith" in scan for scan in scans)

@@ -8,6 +8,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from metrolens.definitions import sql_definition
 from metrolens.sinks.incremental import BatchedTable, MergedTable
@@ -87,7 +88,7 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, tmp_path,
     assert_matches_sql(job(spark, data_dir, output_dir, files_per_batch=1), sql_definition(job.__name__), data_dir)
 
 
-def test_pairs_with_the_nation_are_found_across_batches_and_restarts(spark, tmp_path, output_dir):
+def test_pairs_with_the_nation_span_restarts_and_old_rows_leave_the_state(spark, tmp_path, output_dir):
     tables = messy_tables()
     data_dir = write_feeds(tmp_path, **(tables | {"sales_export": None}))
     for delivery in by_arrival(tables["sales_export"]):
@@ -95,6 +96,10 @@ def test_pairs_with_the_nation_are_found_across_batches_and_restarts(spark, tmp_
         pairs = stream_price_vs_nation(spark, data_dir, output_dir)
     assert_matches_sql(pairs, sql_definition("stream_price_vs_nation"), data_dir)
 
+    progress = Outputs(spark, output_dir).progress_path("price_vs_nation")
+    waiting = spark.read.format("statestore").option("joinSide", "left").load(progress)
+    assert waiting.agg(F.min("value.loaded_at")).first()[0] > dt.datetime(2020, 1, 1)
+
 
 def test_days_between_partners_have_24_hours_across_a_clock_change(spark, tmp_path):
     start, limit = dt.datetime(2020, 2, 20), dt.timedelta(days=45)
