@@ -1,7 +1,12 @@
 """All jobs, by topic and by name."""
 
 from metrolens.plans.construction.monthly import permits_trailing_year, permits_ytd_change
-from metrolens.plans.construction.yearly import permit_history_restated, permit_reporting_share, permits_per_capita
+from metrolens.plans.construction.yearly import (
+    housing_supply_gap,
+    permit_history_restated,
+    permit_reporting_share,
+    permits_per_capita,
+)
 from metrolens.plans.economy.population import population_growth
 from metrolens.plans.economy.unemployment import (
     state_unemployment,
@@ -11,7 +16,7 @@ from metrolens.plans.economy.unemployment import (
 from metrolens.plans.housing.history import home_value_drawdown, home_value_trend_fit, housing_growth, rent_gap_fill
 from metrolens.plans.housing.valuation import affordability_ranking, price_to_rent, weighted_state_values
 from metrolens.plans.incremental.permits import permits_incremental_load
-from metrolens.plans.incremental.sales import sales_revision_history, sales_upsert
+from metrolens.plans.incremental.sales import sales_revision_history, sales_revision_impact, sales_upsert
 from metrolens.plans.incremental.trends import trends_incremental_refresh
 from metrolens.plans.landing.ingest import ingest_landed_files
 from metrolens.plans.landing.typed import housing_metrics_long, labor_observations, permit_records, sales_monthly
@@ -20,8 +25,14 @@ from metrolens.plans.models.cycles import market_turning_points, unemployment_se
 from metrolens.plans.models.home_values import growth_drivers, home_value_forecast, permit_price_lead_lag
 from metrolens.plans.models.prices import constant_mix_price_index, price_decline_risk
 from metrolens.plans.models.rents import rent_estimates
-from metrolens.plans.models.similarity import metro_segments, peer_metros
-from metrolens.plans.quality.coverage import coverage_counts, permit_file_calendar, series_gaps, unmatched_metros
+from metrolens.plans.models.similarity import metro_segments, peer_growth_comparison, peer_metros
+from metrolens.plans.quality.coverage import (
+    coverage_counts,
+    feed_freshness,
+    permit_file_calendar,
+    series_gaps,
+    unmatched_metros,
+)
 from metrolens.plans.quality.keys import (
     crosswalk_audit,
     declared_schema_check,
@@ -29,7 +40,13 @@ from metrolens.plans.quality.keys import (
     region_lookup_suggestions,
     retired_code_resolution,
 )
-from metrolens.plans.quality.values import permits_annual_vs_monthly, sale_price_outliers, sales_change_audit
+from metrolens.plans.quality.values import (
+    home_values_vs_sale_prices,
+    labor_rate_audit,
+    permits_annual_vs_monthly,
+    sale_price_outliers,
+    sales_change_audit,
+)
 from metrolens.plans.reports.export import market_report_export, single_metro_report
 from metrolens.plans.reports.market import market_changes, median_price_comparison, supply_comparison
 from metrolens.plans.reports.permits import permits_annual
@@ -157,6 +174,7 @@ TOPICS = {
         coverage_counts,
         series_gaps,
         permit_file_calendar,
+        feed_freshness,
         duplicate_keys,
         declared_schema_check,
         crosswalk_audit,
@@ -165,6 +183,8 @@ TOPICS = {
         sales_change_audit,
         sale_price_outliers,
         permits_annual_vs_monthly,
+        labor_rate_audit,
+        home_values_vs_sale_prices,
     ),
     "housing": (
         housing_growth,
@@ -179,6 +199,7 @@ TOPICS = {
         permits_trailing_year,
         permits_ytd_change,
         permits_per_capita,
+        housing_supply_gap,
         permit_reporting_share,
         permit_history_restated,
     ),
@@ -207,12 +228,14 @@ TOPICS = {
         price_decline_risk,
         rent_estimates,
         peer_metros,
+        peer_growth_comparison,
         metro_segments,
     ),
     "incremental": (
         permits_incremental_load,
         sales_upsert,
         sales_revision_history,
+        sales_revision_impact,
         trends_incremental_refresh,
     ),
     "streaming": (

@@ -51,6 +51,7 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.add_argument("--output", required=needs_output, help="the folder to write to")
     parser.add_argument("--save", choices=REPORT_FORMATS, help="also write the result to OUTPUT/reports/JOB")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     for keyword in _keywords(job):
         if keyword.annotation == "Periods":
             for field in dataclasses.fields(Periods):
@@ -88,11 +89,11 @@ def _argument(spark: SparkSession, keyword: inspect.Parameter, options: argparse
     return getattr(options, keyword.name)
 
 
-def _list_jobs() -> None:
+def _job_list() -> str:
+    lines = []
     for topic, jobs in TOPICS.items():
-        print(topic)
-        for job in jobs:
-            print(f"  {job.__name__:34}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+        lines += [topic, *(f"  {job.__name__:34}{inspect.getdoc(job).splitlines()[0]}" for job in jobs)]
+    return "".join(f"{line}\n" for line in lines).replace("``", "")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -100,13 +101,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
     if options.job == "list":
-        _list_jobs()
+        print(_job_list(), end="")
         return
     if options.save and not options.output:
         parser.error("--save needs --output")
 
     logging.basicConfig(format="%(levelname)s %(message)s")
-    spark, job = build_session(), JOBS[options.job]
+    settings = {key: value for key, _, value in (setting.partition("=") for setting in options.conf)}
+    spark, job = build_session(settings=settings), JOBS[options.job]
     keywords = {keyword.name: _argument(spark, keyword, options) for keyword in _keywords(job)}
     if "output_dir" in inspect.signature(job).parameters:
         keywords["output_dir"] = options.output

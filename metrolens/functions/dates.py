@@ -16,10 +16,16 @@ _SLASHED_DATE = f"[0-9]{{1,2}}/[0-9]{{1,2}}/(?:{_YEAR}|[0-9]{{2}})"
 _CENTURY_PIVOT = "69"
 
 
-def month_from_iso(text: Column) -> Column:
-    """The month of text that starts with a valid ``YYYY-MM-DD``. Whatever follows is ignored."""
+def starts_with_date(text: Column) -> Column:
+    """Whether ``text`` starts with a valid date ``YYYY-MM-DD``."""
     day = F.substring(text, 1, 10)
-    return F.trunc(F.when(matches(day, _ISO_DATE), day).try_cast("date"), "month")
+    return matches(day, _ISO_DATE) & day.try_cast("date").isNotNull()
+
+
+def month_from_iso(text: Column) -> Column:
+    """The month of text that starts with ``YYYY-MM``. Whatever follows is ignored."""
+    start = F.substring(text, 1, 7)
+    return F.when(matches(start, f"{_YEAR}-(?:{MONTH_DIGITS})"), start.try_cast("date"))
 
 
 def _year_first(text: Column) -> Column:

@@ -24,6 +24,11 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def matches_padded(text: Column, pattern: str) -> Column:
+    """Whether ``text`` fits a regular expression once trimmed."""
+    return matches(text, f"{_PADDING}(?:{pattern}){_PADDING}")
+
+
 def is_blank(text: Column) -> Column:
     """Whether ``text`` is null or empty once trimmed."""
     return text.isNull() | matches(text, _PADDING)
@@ -31,12 +36,12 @@ def is_blank(text: Column) -> Column:
 
 def parse_count(text: Column) -> Column:
     """One to twelve digits, possibly padded, as a bigint."""
-    return F.when(matches(text, f"{_PADDING}{_COUNT}{_PADDING}"), text.try_cast("bigint"))
+    return F.when(matches_padded(text, _COUNT), text.try_cast("bigint"))
 
 
 def parse_number(text: Column) -> Column:
     """A plain decimal such as ``-4.25``, possibly padded, as a double. No exponents, no ``NaN``."""
-    return F.when(matches(text, f"{_PADDING}-?{_UNSIGNED}{_PADDING}"), text.try_cast("double"))
+    return F.when(matches_padded(text, f"-?{_UNSIGNED}"), text.try_cast("double"))
 
 
 def parse_money(text: Column) -> Column:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolens.functions.numbers import row_total
+from metrolens.functions.numbers import positive, row_total
 from metrolens.operators.chains import resolve_chains
-from metrolens.operators.geography import remap_geo_ids
+from metrolens.operators.geography import is_nation, remap_geo_ids
 from metrolens.operators.rows import fan_out
 from metrolens.operators.series import previous_year
 from metrolens.periods import DEFAULT_PERIODS, Periods
+from metrolens.plans.economy.population import yearly_growth
 from metrolens.schemas import PERMIT_COLUMNS
 from metrolens.sources.feeds import Feeds
 from metrolens.sources.permits import BUILDING_SIZES, accepted, permit_sums
@@ -40,6 +41,31 @@ def permits_per_capita(spark: SparkSession, data_dir: str, *, periods: Periods =
     )
 
 
+def housing_supply_gap(spark: SparkSession, data_dir: str, *, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+    """Each metro's new households less the units it permitted: positive where building fell short.
+
+    Covers the closed years with both figures. Residents gained are turned into households by the
+    metro's present number of residents per occupied unit.
+    """
+    feeds = Feeds(spark, data_dir, periods)
+    household_size = positive(F.col("totpop_cy")) / positive(F.col("owner_cy") + F.col("renter_cy"))
+    sizes = feeds.attributes().select("geo_id", household_size.alias("household_size")).dropna()
+    return (
+        feeds.canonical_permits(annual=periods.closed_years)
+        .groupBy("geo_id", "year")
+        .agg(F.sum(row_total(PERMIT_COLUMNS)).alias("units"))
+        .join(yearly_growth(feeds.population().where(~is_nation())), ["geo_id", "year"])
+        .join(sizes, "geo_id")
+        .groupBy("geo_id")
+        .agg(
+            F.count("*").cast("int").alias("years"),
+            (F.sum("net_change") / F.max("household_size")).alias("new_households"),
+            F.sum("units").alias("permit_units"),
+        )
+        .withColumn("shortfall", F.col("new_households") - F.col("permit_units"))
+    )
+
+
 def permit_reporting_share(spark: SparkSession, data_dir: str, *, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """How much of the estimated construction was actually reported, per metro, year and building size.
 

@@ -48,7 +48,7 @@ def state_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
     is_unemployed, is_force = labor.in_series(labor.UNEMPLOYED), labor.in_series(labor.LABOR_FORCE)
     records = labor.monthly_records(feeds.labor_records().where(is_unemployed | is_force), feeds.crosswalk())
     metros = records.groupBy(*METRO_MONTH).agg(
-        labor.current_record(is_unemployed, "amount")["amount"].alias("unemployed"),
+        labor.current_amount(is_unemployed).alias("unemployed"),
         labor.current_record(is_force, "amount", "state_code").alias("force"),
     )
     return (

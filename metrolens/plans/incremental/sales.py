@@ -82,3 +82,23 @@ def sales_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dated = Feeds(spark, data_dir).dated_sales().withColumn("median_sale_price", F.col("price"))
     return version_history(dated, METRO_MONTH, ["median_sale_price", "inventory"], *ARRIVAL_ORDER)
+
+
+def sales_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, how many prices changed after they were first published, by how much and how late.
+
+    This tells a reader of the market report how far to trust its newest month.
+    """
+    arrival = F.struct(*ARRIVAL_ORDER)
+    priced = Feeds(spark, data_dir).dated_sales().where(F.col("price") > 0)
+    regions = priced.groupBy(*METRO_MONTH).agg(
+        F.abs(F.max_by("price", arrival) / F.min_by("price", arrival) - 1).alias("change"),
+        F.datediff(F.max("loaded_at"), F.min("loaded_at")).alias("days"),
+    )
+    revised = F.col("change") > 0
+    return regions.groupBy("month").agg(
+        F.count("*").alias("regions"),
+        F.count_if(revised).alias("revised_regions"),
+        F.avg(F.when(revised, 100 * F.col("change"))).alias("mean_revision_pct"),
+        F.max(F.when(revised, F.col("days"))).alias("max_revision_days"),
+    )

@@ -59,7 +59,7 @@ def unemployment_seasonal_adjustment(spark: SparkSession, data_dir: str, *, min_
     rates = (
         labor.monthly_records(records, feeds.crosswalk())
         .groupBy(*METRO_MONTH)
-        .agg(*[labor.current_record(kind, "amount")["amount"].alias(name) for name, kind in kinds.items()])
+        .agg(*[labor.current_amount(kind).alias(name) for name, kind in kinds.items()])
         .where(F.col("unemployment_rate") > 0)
         .withColumn("months", F.count("*").over(Window.partitionBy("geo_id")))
         .where(F.col("months") >= min_months)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from metrolens.operators.neighbours import nearest_neighbours
 from metrolens.operators.regression import standardized
+from metrolens.operators.series import latest_value, months_away
 from metrolens.runtime import materialize, run_together
 from metrolens.sources.feeds import Feeds
 
@@ -38,6 +39,24 @@ def peer_metros(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFr
     return nearest_neighbours(points, len(_FEATURES), count).withColumnRenamed("id", "geo_id")
 
 
+def peer_growth_comparison(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+    """Each metro's latest yearly home-value growth beside the mean of its peers in that same month.
+
+    For a small or unusual metro, its peers are a fairer yardstick than the nation.
+    """
+    values = Feeds(spark, data_dir).monthly("home_value")
+    ratio = F.col("home_value") / months_away("home_value", -12)
+    growth = values.select("geo_id", "month", ratio.alias("year_ratio")).dropna()
+    return (
+        latest_value(growth, "year_ratio")
+        .withColumnRenamed("year_ratio_month", "month")
+        .join(peer_metros(spark, data_dir, count=count), "geo_id")
+        .join(growth.toDF("peer_id", "month", "peer_ratio"), ["peer_id", "month"], "left")
+        .groupBy("geo_id", "month", "year_ratio")
+        .agg(F.count("peer_ratio").cast("int").alias("peers"), F.avg("peer_ratio").alias("peer_year_ratio"))
+    )
+
+
 def _with_distance(members: DataFrame) -> DataFrame:
     """Add each point's distance from the mean of its segment."""
     axes = range(len(_FEATURES))
@@ -59,14 +78,21 @@ def _fill_unused_segments(members: DataFrame, segments: int) -> DataFrame:
 
 
 def _k_means(points: DataFrame, segments: int) -> DataFrame:
-    """The best of several k-means runs, since a single one can settle on a poor grouping."""
+    """The best of several k-means runs, since a single one can settle on a poor grouping.
+
+    Segments are numbered from the smallest metros to the largest, so that they keep their numbers from run to run.
+    """
     # Spark's k-means fails unless its seeding finds enough distinct points; each step adds at least one.
     if points.select("point").distinct().limit(segments + 1).count() <= segments:
         return points.withColumn("segment", F.lit(0))
     settings = {"k": segments, "initSteps": segments, "maxIter": 50, "tol": 5e-3}
     runs = [KMeans(featuresCol="point", predictionCol="segment", seed=seed, **settings) for seed in range(_STARTS)]
     models = run_together(points.sparkSession, *[partial(run.fit, points) for run in runs])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    centres = best.clusterCenters()
+    small_to_large = sorted(range(len(centres)), key=lambda segment: tuple(centres[segment]))
+    renumbered = F.array_position(F.lit(small_to_large), F.col("segment")).cast("int") - 1
+    return best.transform(points).withColumn("segment", renumbered)
 
 
 def metro_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) -> DataFrame:

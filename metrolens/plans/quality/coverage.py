@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from metrolens.functions.dates import month_index
 from metrolens.operators.checks import coverage_gaps, reconcile_counts
-from metrolens.operators.geography import region_pairs, translate_region_ids, unmatched_keys
+from metrolens.operators.geography import region_pairs, restrict_to_metros, translate_region_ids, unmatched_keys
 from metrolens.operators.panel import METRO_MONTH, build_geo_lookup, filter_min_year
 from metrolens.operators.rows import union_labelled
 from metrolens.operators.series import find_gaps
@@ -88,3 +89,26 @@ def permit_file_calendar(spark: SparkSession, data_dir: str, *, periods: Periods
         .select("grain", "period_start", "file_count", "record_count", "rejected_count", "status")
         .fillna(0)
     )
+
+
+def feed_freshness(spark: SparkSession, data_dir: str, *, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+    """For each feed, how many listed metros end in each month, and how far that is behind the feed's newest.
+
+    Unlike a gap inside a series, a series that has stopped leaves stale figures in the reports.
+    """
+    feeds = Feeds(spark, data_dir, periods)
+    observed = {metric: feeds.cells(metric).where(F.col("amount").isNotNull()) for metric in feeds.downloads()}
+    observed |= {
+        "unemployment_rate": feeds.current_rates(),
+        "permits": feeds.monthly_permits(),
+        "sales": feeds.dated_sales(),
+    }
+    months = union_labelled({name: df.select(*METRO_MONTH) for name, df in observed.items()}, "feed").dropna()
+    ends = months.groupBy("feed", "geo_id").agg(F.max("month").alias("last_month"))
+    last = month_index(F.col("last_month"))
+    return (
+        restrict_to_metros(ends, feeds.metros())
+        .groupBy("feed", "last_month")
+        .agg(F.count("*").alias("metros"))
+        .withColumn("months_behind", F.max(last).over(Window.partitionBy("feed")) - last)
+    )

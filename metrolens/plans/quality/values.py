@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolens.functions.numbers import array_median, row_total
+from metrolens.functions.numbers import array_median, positive, row_total
 from metrolens.functions.text import parse_number
 from metrolens.operators.panel import METRO_MONTH
+from metrolens.operators.regression import correlation
 from metrolens.operators.rows import fan_out, with_once
 from metrolens.operators.series import months_away, timeline
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.schemas import PERMIT_COLUMNS
+from metrolens.sources import labor
 from metrolens.sources.feeds import Feeds
 from metrolens.sources.permits import ANNUAL, MONTHLY
 
@@ -73,3 +75,41 @@ def permits_annual_vs_monthly(spark: SparkSession, data_dir: str, *, periods: Pe
         F.coalesce(F.bit_count(months_seen), F.lit(0)).alias("months_present"),
     )
     return totals.withColumn("difference", F.col("annual_units") - F.col("monthly_units"))
+
+
+def labor_rate_audit(spark: SparkSession, data_dir: str, *, tolerance: float = 0.1) -> DataFrame:
+    """The unemployment rates that lie over ``tolerance`` points from the feed's own counts.
+
+    This happens when a revision replaces the rate but not the counts, or the reverse.
+    """
+    feeds = Feeds(spark, data_dir)
+    measures = {"stated_rate": labor.RATE, "unemployed": labor.UNEMPLOYED, "labor_force": labor.LABOR_FORCE}
+    current = [labor.current_amount(labor.in_series(code)).alias(name) for name, code in measures.items()]
+    return (
+        labor.monthly_records(feeds.labor_records(), feeds.crosswalk())
+        .groupBy(*METRO_MONTH)
+        .agg(*current)
+        .withColumn("computed_rate", 100 * F.col("unemployed") / positive(F.col("labor_force")))
+        .where(F.round(F.abs(F.col("stated_rate") - F.col("computed_rate")), 6) > tolerance)
+    )
+
+
+def home_values_vs_sale_prices(spark: SparkSession, data_dir: str, *, min_months: int = 24) -> DataFrame:
+    """How well each metro's home values agree with its sale prices, in level and in movement.
+
+    The two feeds reach a metro by different lookups. A ``typical_ratio`` far from 1 suggests that one
+    of them points at the wrong place.
+    """
+    feeds = Feeds(spark, data_dir)
+    return (
+        feeds.monthly("home_value")
+        .join(feeds.current_prices(), METRO_MONTH)
+        .withColumns({"log_value": F.log("home_value"), "log_price": F.log("price")})
+        .groupBy("geo_id")
+        .agg(
+            F.count("*").cast("int").alias("months"),
+            F.median(F.col("price") / F.col("home_value")).alias("typical_ratio"),
+            correlation("log_value", "log_price").alias("correlation"),
+        )
+        .where(F.col("months") >= min_months)
+    )

@@ -73,6 +73,7 @@ def single_metro_report(
     not listed gets empty datasets.
     """
     report = market_report(Feeds(spark, data_dir, periods), [geo_id])
+    report["buildingpermits"] = materialize(report["buildingpermits"]).orderBy("year")
     written = Outputs(spark, output_dir).write_report_tables(report, file_format)
 
     def chart(dataset: str, period: str, series: dict[str, str]) -> DataFrame:

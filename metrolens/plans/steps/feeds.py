@@ -55,7 +55,7 @@ def listed_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repaired_labor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labor records that lacked their last field, as padded."""
-    repaired = labor.short_records(Feeds(spark, data_dir).table("labor_lines"))
+    repaired = Feeds(spark, data_dir).labor_records().where("repaired")
     return repaired.select(*_LINE, "series_id", "amount", "footnotes")
 
 

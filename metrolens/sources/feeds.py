@@ -1,88 +1,21 @@
-"""The input tables of one data folder, and the cleaned views of them that jobs share."""
+"""The cleaned views of the feeds that jobs share."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrolens import filesystem
 from metrolens.operators import geography, panel
-from metrolens.operators.skew import ROWS_PER_TASK
-from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.runtime import materialize, run_together
-from metrolens.schemas import INPUT_SCHEMAS
 from metrolens.sources import demographics, housing, labor, permits, sales
 from metrolens.sources.permits import NO_YEARS
+from metrolens.sources.tables import InputTables
 
-# The tables that are costly to parse, each with a number that short runs of its rows share.
-_RUNS = {"labor_lines": "line_no DIV 512", "permit_lines": "line_no DIV 4", "sales_export": "row_id DIV 512"}
-_MIN_BYTES_PER_TASK = 128 * 1024
-_MAX_SPREAD_BYTES = 16 * 1024 * 1024
-_ONE_TASKS_BYTES = 128 * 1024 * 1024
-
-
-class Feeds:
-    """Lazy DataFrames over a folder of ``<table>.parquet`` inputs, each a file or a folder of files.
-
-    A keyword argument replaces the table of that name, say by a lookup read from a database.
-    """
-
-    def __init__(
-        self, spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS, **tables: DataFrame
-    ) -> None:
-        self.spark = spark
-        self.data_dir = data_dir.rstrip("/")
-        self.periods = periods
-        self._tables = tables
-
-    def table(self, name: str) -> DataFrame:
-        """An input table as stored, in its declared layout if it has one."""
-        if name not in self._tables:
-            reader = self.spark.read.schema(INPUT_SCHEMAS[name]) if name in INPUT_SCHEMAS else self.spark.read
-            self._tables[name] = self._spread(name, reader.parquet(self._path(name)))
-        return self._tables[name]
-
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """An input table as a stream of its Parquet files, oldest first."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
-
-    def replacing(self, **tables: DataFrame) -> Feeds:
-        """The same feeds with some tables replaced."""
-        return Feeds(self.spark, self.data_dir, self.periods, **(self._tables | tables))
-
-    def has(self, name: str) -> bool:
-        """Whether the table was supplied."""
-        return name in self._tables or filesystem.exists(self.spark, self._path(name))
-
-    def rows_per_task(self, *tables: str) -> int | None:
-        """The limit for joins with rows from these tables; ``None`` if one task could take each of them whole."""
-        small = all(self._file_sizes(name, _ONE_TASKS_BYTES) is not None for name in tables if self.has(name))
-        return None if small else ROWS_PER_TASK
-
-    def _file_sizes(self, name: str, limit: int) -> list[int] | None:
-        path = self._path(name)
-        return filesystem.file_sizes(self.spark, path, limit) if filesystem.exists(self.spark, path) else None
-
-    def _path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
-
-    def _spread(self, name: str, df: DataFrame) -> DataFrame:
-        """Share out a small table that has too few files to keep the cores busy.
-
-        Neighbouring rows stay together, as they describe the same region and can be aggregated early.
-        Larger tables split well by themselves and are never shuffled for this.
-        """
-        sizes = self._file_sizes(name, _MAX_SPREAD_BYTES) if name in _RUNS else None
-        if not sizes:
-            return df
-        tasks = min(self.spark.sparkContext.defaultParallelism, sum(sizes) // _MIN_BYTES_PER_TASK)
-        return df.repartition(tasks, F.expr(_RUNS[name])) if tasks > len(sizes) else df
+
+class Feeds(InputTables):
+    """The input tables together with their typed, canonical and deduplicated views."""
 
     # Geography
 

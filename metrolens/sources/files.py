@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from metrolens import filesystem
 from metrolens.csv_dialect import CSV_READ_OPTIONS
 from metrolens.operators.rows import project_columns, quoted, union_batches
+from metrolens.operators.skew import as_lookup
 from metrolens.runtime import materialize
 from metrolens.schemas import HOUSING_TYPE_VARIABLES, INPUT_SCHEMAS, conform_schema, require_columns
 from metrolens.sources.housing import METRO_FILE_MARK
@@ -46,17 +47,17 @@ def _provenance(spark: SparkSession, folder: str) -> list[Column]:
     ]
 
 
-def _numbered(scanned: DataFrame, name: str, per_file: bool) -> DataFrame:
-    """Number freshly scanned rows from 1 in file order, within each file or across all of them.
+def _numbered(scanned: DataFrame, name: str, within: Column) -> DataFrame:
+    """Number freshly scanned rows in file order, starting from 1 for each value of ``within``.
 
     Only one row per block of a file is sorted, so a huge file is still read by many tasks.
     """
     block = ["landed_at", "file_path", "file_block"]
-    rows = materialize(scanned.withColumn("_serial", F.monotonically_increasing_id()))
-    blocks = rows.groupBy(*block).agg(F.count("*").alias("rows"), F.max("_serial").alias("last_serial"))
-    so_far = (Window.partitionBy("file_path") if per_file else Window).orderBy(*block)
+    rows = materialize(scanned.withColumns({"_serial": F.monotonically_increasing_id(), "_within": within}))
+    blocks = rows.groupBy("_within", *block).agg(F.count("*").alias("rows"), F.max("_serial").alias("last_serial"))
+    so_far = Window.partitionBy("_within").orderBy(*block)
     shifts = blocks.select(*block, (F.sum("rows").over(so_far) - F.col("last_serial")).alias("_shift"))
-    return rows.join(shifts, block).withColumn(name, F.col("_serial") + F.col("_shift"))
+    return rows.join(as_lookup(shifts, "file_path"), block).withColumn(name, F.col("_serial") + F.col("_shift"))
 
 
 def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +65,8 @@ def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     # Only a line feed ends a line: a stray carriage return is padding, and must not cut a record in two.
     scanned = _reader(spark).text(folder, lineSep="\n")
     lines = scanned.select(F.col("value").alias("line_text"), *_provenance(spark, folder))
-    return _numbered(lines, "line_no", per_file=True).select("file_path", "line_no", "line_text", "landed_at")
+    numbered = _numbered(lines, "line_no", within=F.col("file_path"))
+    return numbered.select("file_path", "line_no", "line_text", "landed_at")
 
 
 def scan_csv_layouts(spark: SparkSession, folder: str, names: str = "*") -> list[DataFrame]:
@@ -130,7 +132,7 @@ def scan_sales_export(spark: SparkSession, folder: str) -> DataFrame:
         layouts.append(rows if "region_name" in rows.columns else rows.withColumnRenamed("region", "region_name"))
     export = union_batches(layouts)
     if not all("row_id" in rows.columns for rows in layouts):
-        export = _numbered(export, "row_id", per_file=False)
+        export = _numbered(export, "row_id", within=F.lit("export"))
     typed = conform_schema(export, schema, _OPTIONAL_SALES_COLUMNS)
     return typed.withColumn("loaded_at", F.coalesce("loaded_at", "landed_at")).select(*schema.fieldNames())
 

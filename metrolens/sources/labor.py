@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrolens.functions.dates import month_from_iso, month_from_period
+from metrolens.functions.dates import month_from_iso, month_from_period, starts_with_date
 from metrolens.functions.numbers import round_half_even
-from metrolens.functions.text import is_blank, parse_number, strip_metro_suffix, trimmed
+from metrolens.functions.text import is_blank, matches_padded, parse_number, strip_metro_suffix, trimmed
 from metrolens.operators.geography import NATION, remap_geo_ids, restrict_to_metros
 from metrolens.operators.panel import METRO_MONTH, filter_min_year
 from metrolens.operators.rows import tag_rows, with_once
@@ -18,19 +18,18 @@ RATE, UNEMPLOYED, EMPLOYED, LABOR_FORCE = "03", "04", "05", "06"
 
 _FIELDS = ("series_id", "year", "period", "value", "footnotes")
 _LACKING_FOOTNOTES = "n/a"
-# A record has at least four fields, the second being a year. A header starts with the first field's name.
-_RECORD = r"\A[^\t]*\t[ \r\n]*(?:19|20)[0-9]{2}[ \r\n]*\t[^\t]*\t"
-_HEADER = r"\A[ \r\n]*series_id[ \r\n]*\t"
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    """Add ``series_id`` and all ``fields``. The id comes first, so lines of unwanted series are never split."""
-    identified = with_once(lines, "series_id", trimmed(F.substring_index("line_text", "\t", 1)))
-    return with_once(identified, "fields", F.split("line_text", "\t", len(_FIELDS)))
+    return with_once(lines, "fields", F.split("line_text", "\t", len(_FIELDS)))
 
 
 def _field(name: str) -> Column:
-    return trimmed(F.get("fields", _FIELDS.index(name)))
+    return F.get("fields", _FIELDS.index(name))
+
+
+def _is_record() -> Column:
+    return (F.size("fields") >= len(_FIELDS) - 1) & matches_padded(_field("year"), "(?:19|20)[0-9]{2}")
 
 
 def series_geo_id(series_id: Column) -> Column:
@@ -42,7 +41,7 @@ def repair_short_rows(split: DataFrame) -> DataFrame:
     """Add ``footnotes`` to split lines. A line that lacks this last field is padded and ``repaired``."""
     return split.withColumns(
         {
-            "footnotes": F.coalesce(_field("footnotes"), F.lit(_LACKING_FOOTNOTES)),
+            "footnotes": F.coalesce(trimmed(_field("footnotes")), F.lit(_LACKING_FOOTNOTES)),
             "repaired": F.size("fields") < len(_FIELDS),
         }
     )
@@ -50,9 +49,9 @@ def repair_short_rows(split: DataFrame) -> DataFrame:
 
 def labor_records(lines: DataFrame) -> DataFrame:
     """One typed row per line with at least four fields and a plausible year. Works on streams too."""
-    records = repair_short_rows(_split(lines.where(F.col("line_text").rlike(_RECORD)))).withColumns(
-        {"year": _field("year").try_cast("int"), "period": _field("period")}
-    )
+    records = repair_short_rows(_split(lines).where(_is_record())).withColumn("year", _field("year").try_cast("int"))
+    for name in ("series_id", "period"):
+        records = with_once(records, name, trimmed(_field(name)))
     return records.select(
         "file_path",
         "line_no",
@@ -64,21 +63,16 @@ def labor_records(lines: DataFrame) -> DataFrame:
         "year",
         "period",
         month_from_period(F.col("year"), F.col("period")).alias("month"),
-        parse_number(F.get("fields", _FIELDS.index("value"))).alias("amount"),
+        parse_number(_field("value")).alias("amount"),
         "footnotes",
         "repaired",
     )
 
 
-def short_records(lines: DataFrame) -> DataFrame:
-    """The records that lack their last field, found without parsing the others."""
-    return labor_records(lines.where(F.col("line_text").rlike(rf"{_RECORD}[^\t]*\z")))
-
-
 def stray_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither records, headers nor blank."""
-    text = F.col("line_text")
-    return lines.where(~(text.rlike(_RECORD) | text.rlike(_HEADER) | is_blank(text)))
+    is_header = trimmed(_field("series_id")) == "series_id"
+    return _split(lines).where(~(_is_record() | is_header | is_blank(F.col("line_text")))).drop("fields")
 
 
 def in_series(measure: str = RATE, seasonal: str = UNADJUSTED) -> Column:
@@ -104,20 +98,23 @@ def current_record(condition: Column, *columns: str) -> Column:
     return F.max(F.when(condition, F.struct("file_path", "line_no", *columns)))
 
 
+def current_amount(condition: Column) -> Column:
+    """An aggregate: the value of the current record meeting ``condition``, even if that is null."""
+    return current_record(condition, "amount")["amount"]
+
+
 def current_rates(rates: DataFrame) -> DataFrame:
     """From monthly rate records, each metro-month's rate after revisions, where it has one."""
-    rate = current_record(F.lit(True), "amount")["amount"].alias("unemployment_rate")
+    rate = current_amount(F.lit(True)).alias("unemployment_rate")
     return rates.groupBy(*METRO_MONTH).agg(rate).where(F.col("unemployment_rate").isNotNull())
 
 
 def national_observations(lines: DataFrame) -> DataFrame:
     """The lines of the national download that start with a date, whatever preamble surrounds them."""
     text = F.col("line_text")
-    return lines.select(
-        "line_no",
-        month_from_iso(text).alias("month"),
-        parse_number(F.get(F.split(text, ","), 1)).alias("amount"),
-    ).where(F.col("month").isNotNull())
+    return lines.where(starts_with_date(text)).select(
+        "line_no", month_from_iso(text).alias("month"), parse_number(F.get(F.split(text, ","), 1)).alias("amount")
+    )
 
 
 def union_national(rates: DataFrame, observations: DataFrame) -> DataFrame:

@@ -100,6 +100,7 @@ def parse_permit_lines(lines: DataFrame, only_files: DataFrame | None = None) ->
 
     ``status`` is ``ok``, ``wrong_width`` or ``no_area``; an ``ok`` line has the parsed columns and any
     other its ``line_text``. Only headers are gathered per file, so a huge file is parsed by many tasks.
+    ``only_files`` limits the result to the ``file_path`` values in it.
     """
     content = lines.where(~is_blank(F.col("line_text")))
     layouts = _layouts(content)
@@ -118,7 +119,12 @@ def parse_permit_lines(lines: DataFrame, only_files: DataFrame | None = None) ->
     ok = F.col("status") == "ok"
     split = with_once(body, "fields", _fields(F.col("line_text")))
     return with_once(split, "status", status).select(
-        *["file_path", "line_no", "grain", "year", "month_number", "status"],
+        "file_path",
+        "line_no",
+        "grain",
+        "year",
+        "month_number",
+        "status",
         F.when(~ok, F.col("line_text")).alias("line_text"),
         *[F.when(ok, trimmed(field(name))).alias(name) for name in _TEXT_HEADINGS],
         *[F.when(ok, parse_count(field(name))).alias(name) for name in _COUNT_HEADINGS],

@@ -29,8 +29,8 @@ def rates_with_prior_year(rates: DataFrame) -> DataFrame:
         fan_out(rates, ["geo_id", "file_path", "line_no", "amount"], roles)
         .groupBy(*METRO_MONTH)
         .agg(
-            labor.current_record(F.col("own"), "amount")["amount"].alias("unemployment_rate"),
-            labor.current_record(~F.col("own"), "amount")["amount"].alias("prior_year_rate"),
+            labor.current_amount(F.col("own")).alias("unemployment_rate"),
+            labor.current_amount(~F.col("own")).alias("prior_year_rate"),
         )
     )
 

@@ -29,8 +29,10 @@ TEXT_EXAMPLES = {
         "Beta, MA Micropolitan Statistical Area": "Beta, MA Micropolitan Statistical Area",
     },
     series_geo_id: {"LAUMT482642000000003": "26420", "LAUMT4826": "26", "LAU": ""},
-    dates.month_from_iso: dict.fromkeys(["2020-06-30", "2020-06-01 00:00:00,5.2"], JUNE)
-    | dict.fromkeys(["2020-06-31", "2020-6-1", " 2020-06-01", "202006", "0000-01-01", None]),
+    dates.starts_with_date: dict.fromkeys(["2020-06-30", "2020-06-01 00:00:00,5.2"], True)
+    | dict.fromkeys(["2020-06-31", "2020-06", "2020-6-1", " 2020-06-01", "202006", "0000-01-01"], False),
+    dates.month_from_iso: dict.fromkeys(["2020-06", "2020-06-30", "2020-06-01 00:00:00,5.2"], JUNE)
+    | dict.fromkeys(["2020-13", "2020-6-1", " 2020-06-01", "202006", "0000-01-01", None]),
     dates.parse_period_date: dict.fromkeys(["6/1/20", "06/01/2020", "2020-06-01", "\t6/1/2020 "], JUNE)
     | {"1/2/69": dt.date(1969, 1, 2), "1/2/68": dt.date(2068, 1, 2), "2/29/00": dt.date(2000, 2, 29)}
     | dict.fromkeys(["2/29/2019", "13/1/2020", "0/1/2020", "1/1/199", "2020-6-1", "2020-06-01 00:00", "", None]),
