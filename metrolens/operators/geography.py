@@ -11,7 +11,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrolens.operators.skew import as_lookup
+from metrolens.operators.skew import SALT, as_lookup
 from metrolens.runtime import broadcast_if_small
 
 NATION = "99999"
@@ -49,11 +49,13 @@ def remap_geo_ids(
 ) -> DataFrame:
     """Set ``target`` to the canonical form of the code in ``source``.
 
-    A code that the crosswalk lists for ``feed`` is replaced whole and once; any other stays.
+    A code that the crosswalk lists for ``feed`` is replaced whole and once; any other stays. If the two
+    tables were ``salted``, the salt is matched as well.
     """
-    pairs = crosswalk.where(F.col("feed") == feed).selectExpr("old_id AS _old_id", "new_id AS _new_id")
-    matched = df.join(pairs, F.col(source) == F.col("_old_id"), "left")
-    return matched.withColumn(target, F.coalesce("_new_id", source)).drop("_old_id", "_new_id")
+    salt = [SALT] if SALT in crosswalk.columns else []
+    pairs = crosswalk.where(F.col("feed") == feed).selectExpr("old_id AS _code", "new_id AS _new_id", *salt)
+    matched = df.withColumn("_code", F.col(source)).join(pairs, ["_code", *salt], "left")
+    return matched.withColumn(target, F.coalesce("_new_id", source)).drop("_code", "_new_id", *salt)
 
 
 def restrict_to_metros(df: DataFrame, metros: DataFrame, take_name: bool = False) -> DataFrame:

@@ -11,6 +11,7 @@ from metrolens.operators.rows import with_once
 from metrolens.runtime import materialize
 
 ROWS_PER_TASK = 1_000_000
+SALT = "_salt"
 
 
 def as_lookup(df: DataFrame, key: str) -> DataFrame:
@@ -22,6 +23,12 @@ def as_lookup(df: DataFrame, key: str) -> DataFrame:
     return with_once(df, key, F.col(key))
 
 
+def salted(rows: DataFrame, lookup: DataFrame, row_number: str, ways: int) -> tuple[DataFrame, DataFrame]:
+    """Deal ``rows`` over so many values of ``SALT``, and copy ``lookup`` to each, for a shuffle join on it too."""
+    copies = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    return rows.withColumn(SALT, F.pmod(F.hash(row_number), F.lit(ways))), copies.hint("merge")
+
+
 def join_repeated(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, rows_per_task: int | None = ROWS_PER_TASK
 ) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from metrolens.functions.dates import month_index
 from metrolens.functions.numbers import clamped
-from metrolens.operators.geography import is_nation, region_pairs
+from metrolens.operators.geography import distinct_keys, is_nation, region_pairs
 from metrolens.operators.panel import METRO_MONTH
 from metrolens.operators.regression import least_squares, standardized
+from metrolens.operators.skew import as_lookup
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.runtime import materialize
 from metrolens.sources.feeds import Feeds
@@ -25,7 +26,8 @@ _LARGEST_LOG = 50.0
 
 def _metros_sharing_a_region(lookup: DataFrame) -> DataFrame:
     pairs = region_pairs(lookup)
-    return pairs.join(pairs.groupBy("region_id").count().where(F.col("count") > 1), "region_id", "left_semi")
+    shared = pairs.groupBy("region_id").count().where(F.col("count") > 1)
+    return distinct_keys(pairs.join(as_lookup(shared, "region_id"), "region_id", "left_semi"))
 
 
 def rent_estimates(spark: SparkSession, data_dir: str, *, periods: Periods = DEFAULT_PERIODS) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from metrolens.functions.text import trimmed
 from metrolens.operators.chains import resolve_chains
 from metrolens.operators.checks import repeated_keys
-from metrolens.operators.geography import distinct_geographies, distinct_keys, region_pairs
+from metrolens.operators.geography import distinct_geographies, distinct_keys, region_pairs, unmatched_keys
 from metrolens.operators.panel import METRO_MONTH
-from metrolens.operators.rows import union_labelled
+from metrolens.operators.rows import tag_rows, union_batches, union_labelled
+from metrolens.operators.skew import as_lookup
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.runtime import materialize
 from metrolens.schemas import PERMIT_COLUMNS
@@ -78,13 +79,19 @@ def crosswalk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "permits": permits.accepted(feeds.parsed_permits(permits.ALL_YEARS, permits.ALL_YEARS)).select("area_code"),
         "sales": feeds.table("sales_export").select(F.col("table_id").alias("area_code")),
     }
-    usage = union_labelled(codes, "feed").groupBy("feed", "area_code").count()
+    usage = materialize(union_labelled(codes, "feed").groupBy("feed", "area_code").count())
     pairs = feeds.crosswalk().where(F.col("feed").isin(*codes))
-    return (
-        pairs.join(usage.toDF("feed", "old_id", "old_rows"), ["feed", "old_id"], "left")
+    # Any number of codes can share a target, so each target is looked up once.
+    targets = (
+        pairs.select("feed", "new_id")
+        .distinct()
         .join(usage.toDF("feed", "new_id", "new_rows"), ["feed", "new_id"], "left")
         .join(pairs.selectExpr("feed", "old_id AS new_id", "true AS chained"), ["feed", "new_id"], "left")
         .join(feeds.metros().selectExpr("geo_id AS new_id", "true AS target_listed"), "new_id", "left")
+    )
+    return (
+        pairs.join(usage.toDF("feed", "old_id", "old_rows"), ["feed", "old_id"], "left")
+        .join(as_lookup(targets, "new_id"), ["feed", "new_id"])
         .select("feed", "old_id", "new_id", "old_rows", "new_rows", "target_listed", "chained")
         .fillna({"old_rows": 0, "new_rows": 0, "target_listed": False, "chained": False})
     )
@@ -112,15 +119,12 @@ def region_lookup_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     mapped = distinct_keys(region_pairs(feeds.region_lookup()), "region_id")
     regions = housing.metro_series(feeds.table("home_values_wide")).where(F.col("region_id").isNotNull())
     unmapped = regions.select("region_id", "region_name").distinct().join(mapped, "region_id", "left_anti")
-    matches = (
+    matches = materialize(
         _places(unmapped, "region_id", F.col("region_name"))
         .distinct()
         .join(_places(feeds.metros(), "geo_id", F.col("geo_name")), ["city", "state"])
         .select("region_id", "geo_id")
     )
     counts = matches.groupBy("region_id").agg(F.count("*").alias("candidates"))
-    return (
-        distinct_keys(unmapped, "region_id")
-        .join(matches.join(counts, "region_id"), "region_id", "left")
-        .fillna({"candidates": 0})
-    )
+    without_match = tag_rows(unmatched_keys(unmapped, counts, "region_id"), candidates=0)
+    return union_batches([matches.join(as_lookup(counts, "region_id"), "region_id"), without_match])

@@ -53,8 +53,7 @@ def labor_records(lines: DataFrame) -> DataFrame:
     for name in ("series_id", "period"):
         records = with_once(records, name, trimmed(_field(name)))
     return records.select(
-        "file_path",
-        "line_no",
+        *[name for name in lines.columns if name != "line_text"],
         "series_id",
         F.substring("series_id", 3, 1).alias("seasonal_code"),
         F.substring("series_id", 6, 2).alias("state_code"),

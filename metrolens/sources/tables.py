@@ -46,7 +46,7 @@ class InputTables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        return self._spread(name, reader.parquet(f"{self.data_dir}/{{{name}.parquet}}"))
 
     def replacing(self, **tables: DataFrame) -> Self:
         """The same inputs with some tables replaced."""
@@ -56,9 +56,13 @@ class InputTables:
         """Whether the table was supplied."""
         return name in self._tables or filesystem.exists(self.spark, self._path(name))
 
+    def fits(self, name: str, limit: int) -> bool:
+        """Whether the table's files are known to hold at most ``limit`` bytes."""
+        return self._file_sizes(name, limit) is not None
+
     def rows_per_task(self, *tables: str) -> int | None:
         """The limit for joins with rows from these tables; ``None`` if one task could take each of them whole."""
-        small = all(self._file_sizes(name, _ONE_TASKS_BYTES) is not None for name in tables if self.has(name))
+        small = all(self.fits(name, _ONE_TASKS_BYTES) for name in tables if self.has(name))
         return None if small else ROWS_PER_TASK
 
     def _file_sizes(self, name: str, limit: int) -> list[int] | None:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from metrolens.operators.geography import restrict_to_metros
 from metrolens.operators.panel import METRO_MONTH
 from metrolens.operators.rows import fan_out
+from metrolens.runtime import materialize
 from metrolens.sinks.incremental import MergedTable
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import labor
 from metrolens.sources.feeds import Feeds
-from metrolens.streaming.running import catch_up
+from metrolens.streaming.running import catch_up, stream_with_crosswalk
 
 
 def rates_with_prior_year(rates: DataFrame) -> DataFrame:
@@ -55,8 +56,8 @@ def stream_unemployment_alerts(
     A revision corrects or withdraws an alert however late it comes. Returns the alerts that stand.
     """
     feeds, outputs = Feeds(spark, data_dir), Outputs(spark, output_dir)
-    records = labor.filter_labor_series(labor.labor_records(feeds.stream("labor_lines", files_per_batch)))
-    rates = restrict_to_metros(labor.monthly_records(records, feeds.crosswalk()), feeds.metros())
+    lines, crosswalk = stream_with_crosswalk(feeds, "labor_lines", "line_no", files_per_batch)
+    rates = labor.monthly_records(labor.filter_labor_series(labor.labor_records(lines)), crosswalk)
     rise = F.round(F.col("unemployment_rate") - F.col("prior_year_rate"), 6)
     verdicts = rates_with_prior_year(rates).withColumns(
         {"active": F.coalesce(rise >= min_rise, F.lit(False)), "year": F.year("month")}
@@ -64,7 +65,7 @@ def stream_unemployment_alerts(
     table = MergedTable(spark, outputs.tables.path("unemployment_alerts"), verdicts.schema, "year")
 
     def merge(changed: DataFrame, _: int) -> None:
-        table.merge(changed, _apply_verdicts)
+        table.merge(restrict_to_metros(materialize(changed), feeds.metros()), _apply_verdicts)
 
     catch_up(verdicts.writeStream.outputMode("update").foreachBatch(merge), outputs, "unemployment_alerts")
     return table.read().where("active").drop("active", "year")

@@ -1,10 +1,30 @@
-"""Running a stream up to the end of what has arrived."""
+"""Opening a feed as a stream, and running it up to the end of what has arrived."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from metrolens.operators.skew import salted
 from metrolens.sinks.outputs import Outputs
+from metrolens.sources.feeds import Feeds
+
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+_SALT_WAYS = 256
+
+
+def stream_with_crosswalk(
+    feeds: Feeds, table: str, row_number: str, files_per_batch: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """A table's stream and the crosswalk, ready to be joined even if one code dominates the stream.
+
+    Stateful streams run without adaptive execution, so a crosswalk too large to broadcast is salted.
+    """
+    arriving = feeds.stream(table, files_per_batch)
+    if feeds.fits("geo_crosswalk", MAX_BROADCAST_BYTES):
+        return arriving, F.broadcast(feeds.crosswalk())
+    return salted(arriving, feeds.crosswalk(), row_number, _SALT_WAYS)
 
 
 def catch_up(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:

@@ -11,15 +11,15 @@ from metrolens.sinks.incremental import BatchedTable, MergedTable, read_if_writt
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import sales
 from metrolens.sources.feeds import Feeds
-from metrolens.streaming.running import catch_up
+from metrolens.streaming.running import catch_up, stream_with_crosswalk
 
 _SNAPSHOT_PRICES = {"price": 0, "prior_month_price": 1, "prior_year_price": 12}
 _SNAPSHOT_BUCKETS = 8
 
 
 def _arriving_rows(feeds: Feeds, files_per_batch: int | None) -> DataFrame:
-    arriving = feeds.stream("sales_export", files_per_batch)
-    return sales.typed_sales(arriving, feeds.crosswalk()).where(sales.is_dated())
+    arriving, crosswalk = stream_with_crosswalk(feeds, "sales_export", "row_id", files_per_batch)
+    return sales.typed_sales(arriving, crosswalk).where(sales.is_dated())
 
 
 def stream_sales_dedup(

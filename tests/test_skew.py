@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from metrolens.catalog import JOBS
 from metrolens.definitions import sql_definition
 from metrolens.operators.geography import listed_metros, restrict_to_metros
 from metrolens.operators.panel import build_trends, merge_metrics
@@ -71,3 +72,9 @@ def test_trends_are_the_same_when_every_repeat_is_salted(spark, messy_dir):
     housing = merge_metrics(anchor, others, rows_per_task=1)
     trends = build_trends(housing, feeds.unemployment(), feeds.monthly_permits(), rows_per_task=1)
     assert_matches_sql(trends, sql_definition("market_trends"), messy_dir)
+
+
+@pytest.mark.parametrize("job", ["stream_price_vs_nation", "stream_unemployment_alerts"])
+def test_streams_are_the_same_with_a_crosswalk_too_large_to_broadcast(spark, messy_dir, monkeypatch, job):
+    monkeypatch.setattr("metrolens.streaming.running.MAX_BROADCAST_BYTES", 0)
+    assert_matches_sql(JOBS[job](spark, messy_dir), sql_definition(job), messy_dir)
