@@ -13,7 +13,7 @@ from metrolens.sinks.incremental import MergedTable
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import labor
 from metrolens.sources.feeds import Feeds
-from metrolens.streaming.running import catch_up, stream_with_crosswalk
+from metrolens.streaming.running import catch_up_with_state, stream_with_crosswalk
 
 
 def rates_with_prior_year(rates: DataFrame) -> DataFrame:
@@ -67,5 +67,5 @@ def stream_unemployment_alerts(
     def merge(changed: DataFrame, _: int) -> None:
         table.merge(restrict_to_metros(materialize(changed), feeds.metros()), _apply_verdicts)
 
-    catch_up(verdicts.writeStream.outputMode("update").foreachBatch(merge), outputs, "unemployment_alerts")
+    catch_up_with_state(verdicts.writeStream.outputMode("update").foreachBatch(merge), outputs, "unemployment_alerts")
     return table.read().where("active").drop("active", "year")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import threading
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from metrolens.operators.skew import salted
 from metrolens.sinks.outputs import Outputs
@@ -12,6 +14,9 @@ from metrolens.sources.feeds import Feeds
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 _SALT_WAYS = 256
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_CLUSTER_PARTITIONS = 1000
+_SETTINGS_LOCK = threading.Lock()
 
 
 def stream_with_crosswalk(
@@ -27,9 +32,40 @@ def stream_with_crosswalk(
     return salted(arriving, feeds.crosswalk(), row_number, _SALT_WAYS)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """About one per core. Each costs files in every batch, and unlike in batch jobs they are never merged.
+
+    The number is fixed when a stream first starts, so a cluster gets room to grow.
+    """
+    context = spark.sparkContext
+    useful = max(context.defaultParallelism, 1 if context.master.startswith("local") else _MIN_CLUSTER_PARTITIONS)
+    return min(useful, int(spark.conf.get(_PARTITIONS)))
+
+
 def catch_up(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
     """Process all unprocessed input in as many batches as the source asks for, then stop."""
-    query = writer.option("checkpointLocation", outputs.progress_path(name)).trigger(availableNow=True).start()
+    _finish(_start(writer, outputs, name))
+
+
+def catch_up_with_state(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
+    """The same for a stream that keeps state, in a fitting number of partitions."""
+    settings = outputs.spark.conf
+    # A query copies the session's settings as it starts, so the change is undone right away.
+    with _SETTINGS_LOCK:
+        usual = settings.get(_PARTITIONS)
+        settings.set(_PARTITIONS, _state_partitions(outputs.spark))
+        try:
+            query = _start(writer, outputs, name)
+        finally:
+            settings.set(_PARTITIONS, usual)
+    _finish(query)
+
+
+def _start(writer: DataStreamWriter, outputs: Outputs, name: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", outputs.progress_path(name)).trigger(availableNow=True).start()
+
+
+def _finish(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:

@@ -11,7 +11,7 @@ from metrolens.sinks.incremental import BatchedTable, MergedTable, read_if_writt
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import sales
 from metrolens.sources.feeds import Feeds
-from metrolens.streaming.running import catch_up, stream_with_crosswalk
+from metrolens.streaming.running import catch_up, catch_up_with_state, stream_with_crosswalk
 
 _SNAPSHOT_PRICES = {"price": 0, "prior_month_price": 1, "prior_year_price": 12}
 _SNAPSHOT_BUCKETS = 8
@@ -141,7 +141,7 @@ def stream_price_vs_nation(
         .select("row_id", "national_row_id", *METRO_MONTH, "market_value", "national_value")
     )
     path = outputs.tables.path("price_vs_nation")
-    catch_up(pairs.writeStream.format("parquet").option("path", path), outputs, "price_vs_nation")
+    catch_up_with_state(pairs.writeStream.format("parquet").option("path", path), outputs, "price_vs_nation")
     return read_if_written(spark, path, pairs.schema)
 
 
@@ -173,5 +173,5 @@ def stream_arrival_monitor(
     def replace(all_days: DataFrame, _: int) -> None:
         outputs.tables.overwrite_table("sales_arrivals", all_days)
 
-    catch_up(days.writeStream.outputMode("complete").foreachBatch(replace), outputs, "sales_arrivals")
+    catch_up_with_state(days.writeStream.outputMode("complete").foreachBatch(replace), outputs, "sales_arrivals")
     return read_if_written(spark, outputs.tables.path("sales_arrivals"), days.schema)

@@ -131,3 +131,11 @@ def test_a_permit_file_that_is_delivered_again_counts_once(spark, tmp_path):
     deliver(data_dir, "permit_lines", lines)
     totals = stream_permit_totals(spark, data_dir, files_per_batch=1)
     assert_rows(totals, [("1", 2020, 1, month(2020, 1), 1, 2, 3, None)])
+
+
+def test_state_is_not_split_as_finely_as_batch_shuffles(spark, messy_dir, output_dir):
+    with configured(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        stream_arrival_monitor(spark, messy_dir, output_dir)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    stores = Path(Outputs(spark, output_dir).progress_path("sales_arrivals"), "state", "0").glob("[0-9]*")
+    assert len(list(stores)) == spark.sparkContext.defaultParallelism
