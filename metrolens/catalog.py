@@ -138,18 +138,18 @@ from metrolens.streaming.sales import (
 
 TOPICS = {
     "trends": (
+        market_trends,
+        warehouse_refresh,
         housing_monthly,
         unemployment_monthly,
-        panel_population,
-        trends_with_sales,
-        trends_period_rollup,
-        latest_scorecard,
         permits_monthly,
         population_yearly,
         geo_lookup,
-        market_trends,
-        warehouse_refresh,
         sql_database_publish,
+        panel_population,
+        trends_with_sales,
+        trends_period_rollup,
+        latest_scorecard,
     ),
     "reports": (
         market_report_export,
