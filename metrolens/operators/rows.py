@@ -76,7 +76,7 @@ def top_rows(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 
-    Spark applies the limit on both sides of the shuffle, so no task receives a whole group.
+    Spark applies a limit of up to 1,000 on both sides of the shuffle, so no task receives a whole group.
     """
     number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn(position, number).where(F.col(position) <= count)

@@ -37,17 +37,18 @@ class Feeds(InputTables):
 
     # Housing
 
+    def download(self, metric: str) -> DataFrame:
+        """A metric's wide table. Only home values are required; another that was not supplied is empty."""
+        name = housing.METRIC_TABLES[metric]
+        return self.table(name) if self.has(name) else self.table(housing.METRIC_TABLES["home_value"]).limit(0)
+
     def downloads(self) -> dict[str, DataFrame]:
-        """The wide table of each supplied metric. Only the first, home values, is required."""
-        return {
-            metric: self.table(name)
-            for place, (metric, name) in enumerate(housing.METRIC_TABLES.items())
-            if place == 0 or self.has(name)
-        }
+        """The wide table of each metric."""
+        return {metric: self.download(metric) for metric in housing.METRIC_TABLES}
 
     def cells(self, metric: str, min_year: int = dt.MINYEAR) -> DataFrame:
         """One metric's cells under their metros, listed or not."""
-        return housing.metro_cells(self.table(housing.METRIC_TABLES[metric]), self.region_lookup(), min_year)
+        return housing.metro_cells(self.download(metric), self.region_lookup(), min_year)
 
     def monthly(self, metric: str, min_year: int = dt.MINYEAR) -> DataFrame:
         """One metric with one positive value per metro-month, in a column of the metric's name."""
@@ -55,16 +56,13 @@ class Feeds(InputTables):
 
     def listed_cells(self, metric: str = "home_value") -> DataFrame:
         """One metric's cells for the listed metros and the years in scope."""
-        download = self.table(housing.METRIC_TABLES[metric])
+        download = self.download(metric)
         return housing.listed_metric(download, metric, self.region_lookup(), self.metros(), self.periods.housing_from)
 
     def housing(self) -> DataFrame:
         """The housing panel of the listed metros. A metric that was not supplied is null."""
-        supplied = self.downloads()
-        anchor, *others = [self.listed_cells(metric) for metric in supplied]
-        merged = panel.merge_metrics(anchor, others, self.rows_per_task(*housing.METRIC_TABLES.values()))
-        absent = {metric: F.lit(None).cast("double") for metric in housing.METRIC_TABLES if metric not in supplied}
-        return merged.withColumns(absent).select(*panel.METRO_MONTH, "geo_name", *housing.METRIC_TABLES)
+        anchor, *others = [self.listed_cells(metric) for metric in housing.METRIC_TABLES]
+        return panel.merge_metrics(anchor, others, self.rows_per_task(*housing.METRIC_TABLES.values()))
 
     # Labor
 

@@ -57,6 +57,15 @@ def test_median_is_exact_across_slices(spark):
     assert_rows(ranked.groupBy("team").agg(median_from_standing(F.col("value"))), expected)
 
 
+def test_standing_survives_the_loss_of_all_shuffle_files(spark):
+    df = spark.createDataFrame(skewed_rows(), "geo_id string, team string, value int")
+    ranked = with_standing(df, ["team"], F.col("value"), slices=23)
+    before = ranked.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(ranked.select("*"), before)
+
+
 def test_slices_split_a_single_repeated_value(spark):
     copies = spark.range(8000).selectExpr("'hot' AS team", "5 AS value", "id")
     sizes = with_slices(copies, ["team", "value", "id"], 8).groupBy(SLICE).count()

@@ -13,11 +13,12 @@ from metrolens.periods import Periods
 from metrolens.plans.landing.ingest import ingest_landed_files
 from metrolens.plans.landing.typed import labor_observations
 from metrolens.plans.trends.panels import housing_monthly
+from metrolens.plans.trends.views import latest_scorecard
 from metrolens.plans.trends.warehouse import market_trends, sql_database_publish, warehouse_refresh
 from metrolens.schemas import INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
 from metrolens.sinks.outputs import Outputs
 from metrolens.sinks.stores import CatalogStore, JdbcStore, ParquetStore
-from tests.building import PERMIT_HEADERS, month, permit_line
+from tests.building import PERMIT_HEADERS, download, month, permit_line, write_feeds
 from tests.comparing import assert_rows
 
 JANUARY, FEBRUARY = month(2014, 1), month(2014, 2)
@@ -133,6 +134,12 @@ def test_trends_can_be_rebuilt_from_the_stored_staging_tables(spark, data_dir, r
     assert set(Path(refreshed.tables.path("permits_monthly")).iterdir()) == staged
 
 
+def test_analyses_do_without_a_rent_download(spark, tmp_path):
+    tables = {"home_values_wide": [download("r", "A", {JANUARY: 5.0})], "rents_wide": None, "price_cuts_wide": None}
+    data_dir = write_feeds(tmp_path, metro_list=[("1", "A")], region_lookup=[("r", "1")], **tables)
+    assert_rows(latest_scorecard(spark, data_dir).select("geo_id", "home_value", "average_rent"), [("1", 5.0, None)])
+
+
 def test_first_year_is_a_setting(spark, data_dir):
     assert housing_monthly(spark, data_dir, periods=Periods(housing_from=2013)).count() == 6
 
@@ -162,7 +169,7 @@ def test_warehouse_can_live_in_the_catalog(spark, data_dir):
 def test_publishing_reads_the_databases_lookup_and_replaces_its_tables(spark, data_dir, tmp_path):
     url = f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true"
     database = JdbcStore(spark, url)
-    database.overwrite_table("region_lookup", spark.createDataFrame([("26420", "501")], ["geo_id", "region_id"]))
+    database.overwrite_table("region_lookup", spark.createDataFrame([("26420", 501)], ["Geo_ID", "Region_ID"]))
     database.overwrite_table("market_trends", spark.range(5))
     assert ("market_trends", 2, 1, 2014, 2014) in sql_database_publish(spark, data_dir, database=database).collect()
 
