@@ -14,7 +14,7 @@ from metrolens.operators.rows import tag_rows, with_once
 
 # The codes in a series id: its third character, and its last two.
 UNADJUSTED, ADJUSTED = "U", "S"
-RATE, UNEMPLOYED, EMPLOYED, LABOR_FORCE = "03", "04", "05", "06"
+RATE, UNEMPLOYED, LABOR_FORCE = "03", "04", "06"
 
 _FIELDS = ("series_id", "year", "period", "value", "footnotes")
 _LACKING_FOOTNOTES = "n/a"

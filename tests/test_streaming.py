@@ -101,6 +101,18 @@ def test_pairs_with_the_nation_span_restarts_and_old_rows_leave_the_state(spark,
     assert waiting.agg(F.min("value.loaded_at")).first()[0] > dt.datetime(2020, 1, 1)
 
 
+def test_a_stream_resumes_after_its_crosswalk_outgrows_a_broadcast(spark, tmp_path, output_dir, monkeypatch):
+    tables = messy_tables()
+    data_dir = write_feeds(tmp_path, **(tables | {"labor_lines": None}))
+    first, second, third = shuffled(tables["labor_lines"])
+    deliver(data_dir, "labor_lines", first)
+    stream_unemployment_alerts(spark, data_dir, output_dir)
+    monkeypatch.setattr("metrolens.streaming.running.MAX_BROADCAST_BYTES", 0)
+    deliver(data_dir, "labor_lines", second + third)
+    alerts = stream_unemployment_alerts(spark, data_dir, output_dir)
+    assert_matches_sql(alerts, sql_definition("stream_unemployment_alerts"), data_dir)
+
+
 def test_days_between_partners_have_24_hours_across_a_clock_change(spark, tmp_path):
     start, limit = dt.datetime(2020, 2, 20), dt.timedelta(days=45)
     arrivals = [start + limit, start + limit + dt.timedelta(seconds=1), start - limit]
