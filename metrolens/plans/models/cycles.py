@@ -18,6 +18,8 @@ _TREND_SLOTS, _MIN_TREND_SLOTS = 24, 20
 _MIN_COMPLETE_YEARS = 5
 # A value this close to its earlier peak counts as having regained it.
 _NEAR_PEAK = 0.99
+# Values that grow by less than this in half a year stand still.
+_REAL_GROWTH = 0.005
 
 
 def seasonally_adjusted(series: DataFrame, value: str, name: str) -> DataFrame:
@@ -97,6 +99,7 @@ def market_phases(panel: DataFrame) -> DataFrame:
     )
     phase = (
         F.when(F.col("value_growth") < 0, "decline")
+        .when(F.col("value_growth") < _REAL_GROWTH, "cooling")
         .when(F.coalesce(F.nullifzero("momentum"), "acceleration") < 0, "cooling")
         .when(F.col("at_peak"), "boom")
         .otherwise("recovery")
@@ -128,9 +131,10 @@ def market_turning_points(
 ) -> DataFrame:
     """The months in which a metro shifted between boom, cooling, decline and recovery.
 
-    Values that fell over half a year mean *decline*. Otherwise a market is *cooling* if values,
-    permits, unemployment and supply on balance weaken. If they do not, it is in *recovery* while below its
-    earlier peak and in a *boom* at it. A missing signal does not count, and a shift must last ``min_months``.
+    Values that fell over half a year mean *decline*. Otherwise a market is *cooling* if its values stand
+    still, or if values, permits, unemployment and supply on balance weaken. Any other is growing: in *recovery*
+    while below its earlier peak and in a *boom* at it. A missing signal does not count, and a shift must last
+    ``min_months``.
     """
     feeds = Feeds(spark, data_dir, periods)
     signals = [monthly_units(feeds.monthly_permits()), feeds.current_rates(), feeds.current_sales("months_of_supply")]

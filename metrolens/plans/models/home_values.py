@@ -83,11 +83,11 @@ def home_value_forecast(
 ) -> DataFrame:
     """Each metro's home value forecast for the months after ``origin``, beside what happened.
 
-    The forecast is a damped trend. Its slope is a recency-weighted mean of the metro's monthly log
+    The forecast is a damped trend. Its slope is a recency-weighted mean of all the metro's monthly log
     changes up to the origin, drawn toward that of all metros the shorter its own history is.
     """
     origin = origin.replace(day=1)
-    values = Feeds(spark, data_dir).monthly("home_value", origin.year - 2)
+    values = Feeds(spark, data_dir).monthly("home_value")
     age, log_value = month_index(F.lit(origin)) - month_index(F.col("month")), F.log("home_value")
     change = (log_value - F.lag(log_value).over(timeline())) / (F.lag(age).over(timeline()) - age)
     weight = F.when(F.col("change").isNotNull(), F.pow(F.lit(_MEMORY), age))

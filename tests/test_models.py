@@ -217,6 +217,18 @@ def test_turning_points_follow_a_full_cycle(spark):
     assert turns[3].month == month(2000, first_fall)
 
 
+def test_a_market_that_stands_still_is_no_boom(spark):
+    columns = ["geo_id", "month", "home_value", "units", "unemployment_rate", "months_of_supply"]
+    panel = spark.createDataFrame([("a", month(2015, step), 100.0, 5, 4.0, 3.0) for step in range(39)], columns)
+    assert_rows(market_phases(panel).groupBy("phase").count(), [("cooling", 33)])
+
+
+def test_old_history_moves_a_forecast(spark, tmp_path):
+    cells = {month(2016, number): 100.0 + number for number in range(1, 13)} | {month(2019, 6): 150.0}
+    data_dir = write_feeds(tmp_path, region_lookup=[("r", "1")], home_values_wide=[download("r", "A", cells)])
+    assert all(row.forecast > 150.5 for row in home_value_forecast(spark, data_dir).collect())
+
+
 def test_each_turning_point_continues_from_the_one_before(spark, messy_dir):
     turns = frame(market_turning_points(spark, messy_dir)).sort_values(["geo_id", "month"])
     before = turns.groupby("geo_id").phase.shift()
