@@ -19,6 +19,17 @@ from metrolens.session import build_session
 from metrolens.sinks.outputs import REPORT_FORMATS, Outputs
 from metrolens.sinks.stores import CatalogStore, JdbcStore, TableStore
 
+
+class _Pairs(argparse.Action):
+    """Reads ``KEY=VALUE`` arguments as a mapping whose values have the type in ``const``."""
+
+    def __call__(self, parser, options, pairs, flag=None) -> None:
+        try:
+            setattr(options, self.dest, {key: self.const(value) for key, value in (pair.split("=") for pair in pairs)})
+        except ValueError:
+            parser.error(f"{flag} takes pairs of the form {self.metavar}")
+
+
 # How an option is read, by the annotation of its keyword argument.
 _OPTION_TYPES = {
     "str": {},
@@ -29,6 +40,7 @@ _OPTION_TYPES = {
     "dt.date": {"type": dt.date.fromisoformat},
     "Sequence[dt.date]": {"type": dt.date.fromisoformat, "nargs": "*"},
     "Collection[str] | None": {"nargs": "+"},
+    "Mapping[str, int] | None": {"nargs": "+", "action": _Pairs, "const": int, "metavar": "NAME=NUMBER"},
 }
 
 
@@ -60,6 +72,8 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
             place = parser.add_mutually_exclusive_group(required=keyword.default is keyword.empty)
             place.add_argument("--jdbc", metavar="FILE", help="a JSON file with the database's url and JDBC options")
             place.add_argument("--catalog-database", metavar="NAME", help="a database of the Spark catalog")
+            pairs = {"nargs": "+", "action": _Pairs, "const": str, "metavar": "NAME=OWN"}
+            parser.add_argument("--names", help="the store's own name for any TABLE or TABLE.COLUMN", **pairs)
         else:
             _add_option(parser, keyword.name, keyword.annotation, keyword.default)
 
@@ -77,8 +91,8 @@ def build_parser() -> argparse.ArgumentParser:
 def _store(spark: SparkSession, options: argparse.Namespace) -> TableStore | None:
     if options.jdbc:
         settings = json.loads(Path(options.jdbc).read_text(encoding="utf-8"))
-        return JdbcStore(spark, settings.pop("url"), settings)
-    return CatalogStore(spark, options.catalog_database) if options.catalog_database else None
+        return JdbcStore(spark, settings.pop("url"), settings, names=options.names)
+    return CatalogStore(spark, options.catalog_database, options.names) if options.catalog_database else None
 
 
 def _argument(spark: SparkSession, keyword: inspect.Parameter, options: argparse.Namespace) -> object:

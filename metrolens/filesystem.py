@@ -44,14 +44,21 @@ def marker_is_raised(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).getLen() > 0
 
 
-def file_sizes(spark: SparkSession, path: str, limit: int) -> list[int] | None:
-    """The bytes in each file at or below ``path``; ``None`` as soon as they pass ``limit`` in total."""
+def holds_at_most(spark: SparkSession, path: str, limit: int) -> bool:
+    """Whether the files at or below ``path`` have at most ``limit`` bytes. The listing stops once they have more."""
     system, location = _locate(spark, path)
-    files, sizes = system.listFiles(location, True), []
+    files = system.listFiles(location, True)
     while limit >= 0 and files.hasNext():
-        sizes.append(files.next().getLen())
-        limit -= sizes[-1]
-    return sizes if limit >= 0 else None
+        limit -= files.next().getLen()
+    return limit >= 0
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, where nothing may lie yet."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def depth(spark: SparkSession, path: str) -> int:

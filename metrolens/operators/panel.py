@@ -1,19 +1,19 @@
 """Joins that assemble the metro-by-month panel.
 
-Repeated keys multiply on purpose; the quality jobs report them. A metro-month that a feed repeats more
-than ``rows_per_task`` times is spread over several tasks, as ``join_repeated`` describes.
+Repeated keys multiply on purpose; the quality jobs report them. A metro-month that gives more than
+``rows_per_task`` rows is spread over several tasks, as ``join_all_repeated`` describes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.operators.geography import distinct_geographies, restrict_to_metros
-from metrolens.operators.skew import ROWS_PER_TASK, as_lookup, join_repeated
+from metrolens.operators.skew import ROWS_PER_TASK, as_lookup, join_all_repeated
 
 METRO_MONTH = ["geo_id", "month"]
 
@@ -23,37 +23,39 @@ def filter_min_year(df: DataFrame, year: int) -> DataFrame:
     return df.where(F.col("month") >= dt.date(year, 1, 1))
 
 
-def merge_metrics(
-    anchor: DataFrame, others: Iterable[DataFrame], rows_per_task: int | None = ROWS_PER_TASK
-) -> DataFrame:
+def merge_metrics(anchor: DataFrame, others: Iterable[DataFrame], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Attach further metrics to the anchor, which decides the rows that exist and their names."""
-    for other in others:
-        anchor = join_repeated(anchor, other.drop("geo_name"), METRO_MONTH, "left", rows_per_task)
-    return anchor
+    return _attach(anchor, [(other, "left") for other in others], rows_per_task)
 
 
 def merge_series(anchor: DataFrame, *others: DataFrame) -> DataFrame:
     """Attach series that have at most one row per metro-month, so that no key can be crowded."""
-    return merge_metrics(anchor, others, rows_per_task=None)
+    for other in others:
+        anchor = anchor.join(other.drop("geo_name"), METRO_MONTH, "left")
+    return anchor
 
 
-def join_unemployment(
-    housing: DataFrame, unemployment: DataFrame, rows_per_task: int | None = ROWS_PER_TASK
-) -> DataFrame:
+def join_unemployment(housing: DataFrame, unemployment: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Add the unemployment rate, keeping only the metro-months that both sides have."""
-    return join_repeated(housing, unemployment.drop("geo_name"), METRO_MONTH, "inner", rows_per_task)
+    return _attach(housing, [(unemployment, "inner")], rows_per_task)
 
 
-def join_permits(panel: DataFrame, permits: DataFrame, rows_per_task: int | None = ROWS_PER_TASK) -> DataFrame:
+def join_permits(panel: DataFrame, permits: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Add the permit counts. A month without permits gets nulls, never zeros."""
     return merge_metrics(panel, [permits], rows_per_task)
 
 
 def build_trends(
-    housing: DataFrame, unemployment: DataFrame, permits: DataFrame, rows_per_task: int | None = ROWS_PER_TASK
+    metrics: Sequence[DataFrame], unemployment: DataFrame, permits: DataFrame, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """The trends panel: housing and unemployment per metro-month, with permits where known."""
-    return join_permits(join_unemployment(housing, unemployment, rows_per_task), permits, rows_per_task)
+    """The trends panel: ``merge_metrics``, ``join_unemployment`` and ``join_permits`` with one count of the keys."""
+    anchor, *others = metrics
+    joins = [*[(other, "left") for other in others], (unemployment, "inner"), (permits, "left")]
+    return _attach(anchor, joins, rows_per_task)
+
+
+def _attach(anchor: DataFrame, joins: Sequence[tuple[DataFrame, str]], rows_per_task: int) -> DataFrame:
+    return join_all_repeated(anchor, [(df.drop("geo_name"), how) for df, how in joins], METRO_MONTH, rows_per_task)
 
 
 def build_geo_lookup(housing: DataFrame, unemployment: DataFrame) -> DataFrame:

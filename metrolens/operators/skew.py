@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrolens.operators.rows import with_once
-from metrolens.runtime import materialize
+from metrolens.operators.rows import union_batches, with_once
+from metrolens.runtime import broadcast_if_small
 
 ROWS_PER_TASK = 1_000_000
 SALT = "_salt"
@@ -30,27 +32,70 @@ def salted(rows: DataFrame, lookup: DataFrame, row_number: str, ways: int) -> tu
 
 
 def join_repeated(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, rows_per_task: int | None = ROWS_PER_TASK
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """An inner or left join that salts every key with more than ``rows_per_task`` rows in ``right``.
+    """An inner or left join in which no task has to produce much more than ``rows_per_task`` rows of one key."""
+    return join_all_repeated(left, [(right, how)], keys, rows_per_task)
 
-    Adaptive execution can split neither the right side of a left join nor the later joins of a chain on
-    the same keys. Finding the crowded keys takes a pass over ``right``; ``None`` skips it, for a side
-    that is known to be small or unique. They are broadcast, as each stands for a task's worth of rows.
+
+def join_all_repeated(
+    first: DataFrame, others: Sequence[tuple[DataFrame, str]], keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """A chain of inner and left joins on the same keys, with every key split by the size of its output.
+
+    Adaptive execution sees only the bytes that go into a join, and can split neither the right side of a left join
+    nor the later joins of a chain. So the keys alone are counted first, and only the crowded ones are stored. Each
+    gets a grid with an axis per table: a row takes one place on its own axis, and is copied along the others.
     """
-    if rows_per_task is None:
-        return left.join(right, list(keys), how)
-    numbered = materialize(right.dropna(subset=list(keys)).withColumn("_serial", F.monotonically_increasing_id()))
-    needs = numbered.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_lanes"))
-    crowded = materialize(needs.where(F.col("_lanes") > 1))
+    keys, sides = list(keys), [first, *(side for side, _ in others)]
+    crowded = broadcast_if_small(_crowded_keys(sides, keys, rows_per_task))
+
+    def chain(parts: Sequence[DataFrame], on: list[str]) -> DataFrame:
+        joined = parts[0]
+        for part, (_, how) in zip(parts[1:], others, strict=True):
+            joined = joined.join(part, on, how)
+        return joined
+
     if crowded.isEmpty():
-        return left.join(numbered.drop("_serial"), list(keys), how)
+        return chain(sides, keys)
+    ordinary = chain([side.join(crowded, keys, "left_anti") for side in sides], keys)
+    # Cells are tiny until they are joined, so their tasks are fixed in number lest they be merged again.
+    cell, tasks = [*keys, "_lanes", "_cell"], int(first.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    gridded = [_on_grid(side.join(crowded, keys), axis).repartition(tasks, *cell) for axis, side in enumerate(sides)]
+    cells = chain(gridded, cell)
+    copies = [F.col(f"_copies_{axis}") for axis in range(len(sides))]
+    # A cell that happens to get no row of a table must not pass for a missing match.
+    genuine = reduce(operator.and_, [own.isNotNull() | (F.col("_lanes")[axis] == 0) for axis, own in enumerate(copies)])
+    repeats = F.sequence(F.lit(1), reduce(operator.mul, [F.coalesce(own, F.lit(1)) for own in copies]))
+    return ordinary.unionByName(cells.where(genuine).select("*", F.explode(repeats)).select(*ordinary.columns))
+
+
+def _crowded_keys(sides: Sequence[DataFrame], keys: list[str], rows_per_task: int) -> DataFrame:
+    """The keys whose counts multiply to more than the limit, with their ``_lanes`` per table: 0 where it has none."""
+    labelled = union_batches(side.select(*keys, F.lit(axis).alias("_axis")) for axis, side in enumerate(sides))
+    counts = F.array(*[F.count_if(F.col("_axis") == axis) for axis in range(len(sides))])
+    output = F.aggregate("_counts", F.lit(1.0), lambda product, count: product * F.greatest(count, F.lit(1)))
+    counted = labelled.dropna().groupBy(*keys).agg(counts.alias("_counts")).withColumn("_output", output)
+    # Raising all counts to one power shares the tasks out so that the most repeated table is cut most.
+    power = 1 - F.log(F.lit(float(rows_per_task))) / F.log("_output")
+    lanes = F.transform("_counts", lambda count: F.ceil(F.pow(count, power)))
+    return counted.where(F.col("_output") > rows_per_task).select(*keys, lanes.alias("_lanes"))
+
+
+def _on_grid(rows: DataFrame, axis: int) -> DataFrame:
+    """One table's rows in every ``_cell`` that they belong to.
+
+    Equal rows travel as one with their number of copies, which are dealt out from a lane that their hash picks.
+    So the salt depends on the rows alone, and a retried task repeats it.
+    """
+    lanes, count, turn = F.col("_lanes")[axis], F.col("_count"), F.col("_turn")
 
-    def with_lanes(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(crowded), list(keys), "left").fillna({"_lanes": 1})
+    def cells(axes: Column) -> Column:
+        return F.aggregate(axes, F.lit(1).cast("long"), lambda product, own: product * F.greatest(own, F.lit(1)))
 
-    copied = with_lanes(left).withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
-    dealt = with_lanes(numbered).withColumn("_lane", F.pmod(F.xxhash64("_serial"), "_lanes")).drop("_lanes")
-    # A lane that happens to get no row must not pass for a missing match.
-    genuine = (F.col("_lanes") == 1) | F.col("_serial").isNotNull()
-    return copied.join(dealt, [*keys, "_lane"], how).where(genuine).drop("_lane", "_lanes", "_serial")
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_count"))
+    dealt = distinct.withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least(count, lanes) - 1)))
+    copied = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.floor(cells(F.col("_lanes")) / lanes) - 1)))
+    lane, stride = (F.pmod(F.xxhash64(*rows.columns), lanes) + turn) % lanes, cells(F.slice("_lanes", 1, axis))
+    cell = F.col("_other") % stride + (F.floor(F.col("_other") / stride) * lanes + lane) * stride
+    return copied.select(*rows.columns, cell.alias("_cell"), F.ceil((count - turn) / lanes).alias(f"_copies_{axis}"))

@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
 class Periods:
-    """First years per feed, and the open year, whose permits so far exist only as monthly files."""
+    """First years per feed, and the open year, whose permits so far exist only as monthly files.
+
+    With ``stop_at_missing_month``, a month without any permit file holds back the rest of its year.
+    ``population_variables`` gives the year of each variable that holds a population; by default ``tspop10_cy``
+    and its successors stand for the years from 2010 on, and ``totpop_cy`` for the open year.
+    """
 
     housing_from: int = 2014
     labor_from: int = 2012
     monthly_permits_from: int = 2014
     annual_permits_from: int = 2003
     open_year: int = 2020
+    stop_at_missing_month: bool = True
+    population_variables: Mapping[str, int] | None = None
+
+    @property
+    def population_years(self) -> Mapping[str, int]:
+        """The demographic variables that hold a population, each with its year."""
+        history = {f"tspop{year % 100}_cy": year for year in range(2010, self.open_year)}
+        return self.population_variables or history | {"totpop_cy": self.open_year}
 
     @property
     def monthly_permit_years(self) -> range:

@@ -9,7 +9,6 @@ from metrolens.operators.geography import is_nation, translate_region_ids
 from metrolens.operators.panel import METRO_MONTH
 from metrolens.operators.ranking import rank_beside_nation, with_rank
 from metrolens.operators.series import latest_value
-from metrolens.schemas import POPULATION_VARIABLES
 from metrolens.sources.feeds import Feeds
 from metrolens.sources.housing import metro_series
 
@@ -54,12 +53,12 @@ def affordability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_state_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's monthly home value: the mean over its metros, weighted by that year's population."""
     feeds = Feeds(spark, data_dir)
-    regions = translate_region_ids(metro_series(feeds.table("home_values_wide")), feeds.region_lookup())
+    regions = translate_region_ids(metro_series(feeds.download("home_value")), feeds.region_lookup())
     states = regions.groupBy("geo_id").agg(F.min("state_name").alias("state_name")).dropna()
     weight = F.col("population")
     weights = feeds.population().where(~is_nation() & (weight > 0)).join(states, "geo_id")
     return (
-        feeds.monthly("home_value", min(POPULATION_VARIABLES.values()))
+        feeds.monthly("home_value", min(feeds.periods.population_years.values()))
         .withColumn("year", F.year("month"))
         .join(weights, ["geo_id", "year"])
         .groupBy("state_name", "month")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from metrolens.operators.skew import as_lookup
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.runtime import materialize
 from metrolens.schemas import INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
@@ -53,14 +54,16 @@ class PermitLoader:
     def _ready_files(self, landed_before: dt.date | None) -> DataFrame:
         """The landed files whose year has a landed file for every earlier month."""
         landed = self.files.where(F.col("landed_at") < F.lit(landed_before)) if landed_before else self.files
-        return permits.contiguous_months(landed, landed).select(*_CLAIMS.fieldNames())
+        ready = permits.contiguous_months(landed, landed, self.feeds.periods.stop_at_missing_month)
+        return ready.select(*_CLAIMS.fieldNames())
 
     def _load(self, number: int) -> None:
         claimed = self.claims.read_batch(number)
         # The scan can skip everything that landed before the oldest claimed file.
         (oldest,) = claimed.agg(F.min("landed_at").cast("date")).first()
         recent = self.feeds.permit_lines(monthly=permits.ALL_YEARS).where(F.col("landed_at") >= F.lit(oldest))
-        records = permits.accepted(permits.parse_permit_lines(recent, only_files=claimed))
+        layouts = as_lookup(permits.file_layouts(recent).join(claimed, "file_path", "left_semi"), "file_path")
+        records = permits.accepted(permits.parse_permit_lines(recent, layouts))
         rows = permits.by_metro_and_month(records, self.feeds.crosswalk(), "file_path", "line_no")
         self.rows.write_batch(number, rows)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metrolens.operators.geography import restrict_to_metros
-from metrolens.operators.panel import METRO_MONTH, join_unemployment
+from metrolens.operators.panel import METRO_MONTH, build_trends
 from metrolens.operators.rows import tag_rows
 from metrolens.operators.skew import as_lookup
 from metrolens.periods import DEFAULT_PERIODS, Periods
@@ -39,16 +39,15 @@ def trends_incremental_refresh(
     lines, is_addendum = feeds.table("labor_lines"), F.col("file_path").endswith(ADDENDUM_SUFFIX)
     permits = materialize(feeds.monthly_permits())
 
-    def merge(base: DataFrame, refreshed: bool) -> None:
-        rows = tag_rows(feeds.trends(base, permits), refreshed=refreshed)
-        table.merge(rows.withColumn("year", F.year("month")), _replace_metro_months)
+    def merge(trends: DataFrame, refreshed: bool) -> None:
+        table.merge(tag_rows(trends, refreshed=refreshed).withColumn("year", F.year("month")), _replace_metro_months)
 
     if not table.exists():
-        merge(feeds.replacing(labor_lines=lines.where(~is_addendum)).housing_with_unemployment(), refreshed=False)
+        merge(feeds.replacing(labor_lines=lines.where(~is_addendum)).trends(permits), refreshed=False)
 
     addenda = feeds.replacing(labor_lines=lines.where(is_addendum)).rate_records()
     touched = materialize(addenda.select(*METRO_MONTH).distinct())
     narrowed = feeds.replacing(metro_list=restrict_to_metros(feeds.table("metro_list"), touched))
     rates = narrowed.unemployment().join(touched, METRO_MONTH, "left_semi")
-    merge(join_unemployment(narrowed.housing(), rates, feeds.rows_per_task("labor_lines")), refreshed=True)
+    merge(build_trends(narrowed.listed_metrics(), rates, permits), refreshed=True)
     return table.read().drop("year")

@@ -1,4 +1,4 @@
-"""Turning a folder of downloads into the input tables that all other jobs read."""
+"""Turning a folder of downloads, sorted by feed, into the input tables that all other jobs read."""
 
 from __future__ import annotations
 
@@ -6,68 +6,112 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metrolens import filesystem
-from metrolens.operators.rows import union_batches, union_labelled
-from metrolens.runtime import run_together
+from metrolens.operators.rows import tag_rows, union_labelled
+from metrolens.periods import DEFAULT_PERIODS, Periods
+from metrolens.runtime import materialize, run_together
+from metrolens.schemas import HOUSING_TYPE_VARIABLES, INPUT_SCHEMAS, attributes_schema, conform_schema, failed_casts
+from metrolens.sinks.landing import AppendOnlyTables
+from metrolens.sinks.outputs import Outputs
 from metrolens.sources import files, housing
 from metrolens.sources.crosswalk import standard_crosswalk
+from metrolens.sources.tables import table_path
 
-_FILE_MARKS = {**housing.METRIC_FILE_MARKS, "price_cut": "price_cut_share"}
+# The subfolder and the table of each feed that arrives delivery by delivery, and of each that is kept whole.
+GROWING_FEEDS = {"labor": "labor_lines", "permits": "permit_lines", "sales": "sales_export"}
+WHOLE_FEEDS = {
+    "housing": housing.PACKED_TABLE,
+    "national_rate": "national_rate_lines",
+    "demographics": "geo_attributes",
+    **{name: name for name in ("metro_list", "region_lookup", "rate_multipliers", "geo_crosswalk")},
+}
+_SEEN = "feed string, part_path string, landed_at timestamp_ntz, bytes bigint, load_run int"
 
 
-def _housing_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The downloads sorted into one wide table per metric, aligned by month heading."""
-    parts: dict[str, list[DataFrame]] = {}
-    for download in files.scan_wide_metrics(spark, folder):
-        months = housing.month_columns(download.columns)
-        typed = download.selectExpr(
-            *[f"try_cast({name} AS double) AS {name}" if name in months else name for name in download.columns]
-        )
-        named = housing.name_metric_by_file(typed, _FILE_MARKS)
-        for (metric,) in named.select("metric").distinct().collect():
-            parts.setdefault(metric, []).append(named.where(F.col("metric") == metric).drop("metric"))
-    return {table: union_batches(parts[metric]) for metric, table in housing.METRIC_TABLES.items() if metric in parts}
+class _Landing:
+    """The readers of a landing folder. They gather the values that could not be typed in ``failures``."""
 
+    def __init__(self, spark: SparkSession, root: str, periods: Periods, multiline: bool) -> None:
+        self.spark, self.root, self.periods, self.multiline = spark, root.rstrip("/"), periods, multiline
+        self.failures: dict[str, DataFrame] = {}
 
-def ingest_landed_files(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
-    """Replace the input tables in ``output_dir`` by the downloads in ``landing_dir``, and count their rows.
+    def whole(self, feed: str) -> DataFrame:
+        folder = f"{self.root}/{feed}"
+        if feed == "national_rate":
+            return files.scan_national_series(self.spark, folder)
+        if feed == "housing":
+            rows = materialize(files.scan_wide_metrics(self.spark, folder, self.multiline))
+            self.failures[feed] = rows.select("file_path", F.inline("unreadable"))
+            return rows.drop("file_path", "unreadable").withColumn("metric", housing.stored_metric(F.col("file_name")))
+        schema = attributes_schema(self.periods.population_years) if feed == "demographics" else INPUT_SCHEMAS[feed]
+        text = files.csv_text(files.CsvFiles(self.spark, folder, self.multiline), schema, HOUSING_TYPE_VARIABLES)
+        self.failures[feed] = failed_casts(text, schema, "file_path")
+        return conform_schema(text, schema).drop("file_path")
 
-    ``landing_dir`` has a subfolder per feed: ``housing``, ``labor``, ``national_rate``, ``permits``,
-    ``sales``, ``demographics``, ``metro_list``, ``region_lookup``, ``rate_multipliers`` and
-    ``geo_crosswalk``. A feed without one is left as it is, except that a crosswalk that exists nowhere
-    is filled with the standard replacements.
-    """
-    readers = {
-        "labor": ("labor_lines", files.scan_labor_series),
-        "national_rate": ("national_rate_lines", files.scan_national_series),
-        "permits": ("permit_lines", files.scan_permit_files),
-        "sales": ("sales_export", files.scan_sales_export),
-        "demographics": ("geo_attributes", files.scan_attributes),
-        "metro_list": ("metro_list", files.scan_metro_dimension),
-    }
-    for name in ("region_lookup", "rate_multipliers", "geo_crosswalk"):
-        readers[name] = (name, partial(files.scan_csv_table, table=name))
-
-    # All feeds are opened before anything is written, so that a bad download replaces no table.
-    landed = filesystem.child_names(spark, landing_dir)
-    scans = {
-        table: partial(scan, spark, f"{landing_dir}/{feed}")
-        for feed, (table, scan) in readers.items()
-        if feed in landed
+    def delivery(self, feed: str, parts: DataFrame, tables: AppendOnlyTables) -> DataFrame:
+        folder, schema = f"{self.root}/{feed}", INPUT_SCHEMAS[GROWING_FEEDS[feed]]
+        if feed != "sales":
+            return (files.scan_labor_series if feed == "labor" else files.scan_permit_files)(self.spark, folder, parts)
+        (last_row_id,) = tables.read(GROWING_FEEDS[feed], schema).agg(F.max("row_id")).first()
+        export = files.CsvFiles(self.spark, folder, self.multiline, parts)
+        text = materialize(files.sales_export_text(export, last_row_id or 0))
+        self.failures[feed] = failed_casts(text, schema, "file_path")
+        return files.typed_sales_export(text)
+
+
+def _new_deliveries(landing: _Landing, feeds: list[str], tables: AppendOnlyTables) -> tuple[dict, DataFrame]:
+    """The rows of unseen files by table, their list among them, and the seen files that have changed since."""
+    seen, same = tables.read("ingested_files", StructType.fromDDL(_SEEN)), ["feed", "part_path"]
+    listed = union_labelled({feed: files.list_parts(landing.spark, f"{landing.root}/{feed}") for feed in feeds}, "feed")
+    unseen = materialize(listed.join(seen, same, "left_anti"))
+    changed = listed.join(seen, same, "left_semi").join(seen, [*same, "bytes", "landed_at"], "left_anti")
+    rows = {
+        GROWING_FEEDS[feed]: landing.delivery(feed, unseen.where(F.col("feed") == feed).drop("feed"), tables)
+        for (feed,) in unseen.select("feed").distinct().collect()
     }
-    tables = dict(zip(scans, run_together(spark, *scans.values()), strict=True))
-    if "housing" in landed:
-        tables |= _housing_tables(spark, f"{landing_dir}/housing")
-    if not tables:
+    return rows and rows | {"ingested_files": tag_rows(unseen, load_run=tables.next_run)}, changed
+
+
+def ingest_landed_files(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    *,
+    periods: Periods = DEFAULT_PERIODS,
+    multiline: bool = True,
+) -> DataFrame:
+    """Bring the input tables in ``output_dir`` up to date with the downloads in ``landing_dir``, and count their rows.
+
+    ``landing_dir`` has a subfolder per feed, and a feed without one is left as it is. Of ``labor``, ``permits`` and
+    ``sales``, only files that were not seen before are read, and appended: stored rows and their ``row_id`` stay,
+    so streams see each row once. ``housing``, ``national_rate``, ``demographics``, ``metro_list``,
+    ``region_lookup``, ``rate_multipliers`` and ``geo_crosswalk`` are downloaded or edited whole, and so replaced.
+    A crosswalk that exists nowhere is filled with the standard replacements.
+
+    Values that cannot be typed, and seen files that have changed since, are recorded as findings. Turn
+    ``multiline`` off if no CSV field holds a line break; large files are then read by many tasks.
+    """
+    landed = [feed for feed in filesystem.child_names(spark, landing_dir) if feed in GROWING_FEEDS | WHOLE_FEEDS]
+    if not landed:
         raise FileNotFoundError(f"No feed folders in {landing_dir}")
-    if "geo_crosswalk" not in tables and not filesystem.exists(spark, f"{output_dir}/geo_crosswalk.parquet"):
-        tables["geo_crosswalk"] = standard_crosswalk(spark)
+    landing, tables = _Landing(spark, landing_dir, periods, multiline), AppendOnlyTables(spark, output_dir)
 
-    def store(name: str) -> DataFrame:
-        path = f"{output_dir}/{name}.parquet"
-        tables[name].write.mode("overwrite").parquet(path)
-        return spark.read.schema(tables[name].schema).parquet(path).agg(F.count("*").alias("row_count"))
+    # All feeds are opened before anything is written, so that a bad download changes no table.
+    scans = {WHOLE_FEEDS[feed]: partial(landing.whole, feed) for feed in landed if feed in WHOLE_FEEDS}
+    whole, findings = dict(zip(scans, run_together(spark, *scans.values()), strict=True)), {}
+    if "geo_crosswalk" not in whole and not filesystem.exists(spark, table_path(output_dir, "geo_crosswalk")):
+        whole["geo_crosswalk"] = standard_crosswalk(spark)
+    writes = [partial(rows.write.parquet, table_path(output_dir, name), "overwrite") for name, rows in whole.items()]
+    if growing := [feed for feed in landed if feed in GROWING_FEEDS]:
+        delivered, findings["changed_files"] = _new_deliveries(landing, growing, tables)
+        writes += [partial(tables.append, tables.next_run, delivered)] if delivered else []
+    if landing.failures:
+        findings["failed_casts"] = union_labelled(landing.failures, "feed")
 
-    counts = run_together(spark, *[partial(store, name) for name in tables])
-    return union_labelled(dict(zip(tables, counts, strict=True)), "table_name")
+    record = Outputs(spark, output_dir).record_finding
+    run_together(spark, *writes, *[partial(record, name, rows) for name, rows in findings.items()])
+    names, size = [*whole, *map(GROWING_FEEDS.get, growing)], F.count("*").alias("row_count")
+    counts = {name: spark.read.parquet(table_path(output_dir, name)).agg(size) for name in names}
+    return union_labelled(counts, "table_name")

@@ -24,7 +24,7 @@ def unmatched_metros(spark: SparkSession, data_dir: str, *, periods: Periods = D
     and population tables can each hold metros that the other lacks.
     """
     feeds = Feeds(spark, data_dir, periods)
-    regions, listed = housing.metro_series(feeds.table("home_values_wide")), feeds.table("metro_list")
+    regions, listed = housing.metro_series(feeds.download("home_value")), feeds.table("metro_list")
     recent_rates = filter_min_year(feeds.rate_records(), periods.labor_from)
     rates = materialize(labor.union_national(recent_rates, feeds.national_observations()).select(*METRO_MONTH))
     lost = {
@@ -78,13 +78,12 @@ def permit_file_calendar(spark: SparkSession, data_dir: str, *, periods: Periods
     feeds = Feeds(spark, data_dir, periods)
     years = {"monthly": periods.monthly_permit_years, "annual": periods.closed_years}
     ok = F.col("status") == "ok"
-    lines = (
-        feeds.parsed_permits(**years)
-        .groupBy("grain", permits.period_start())
-        .agg(F.count_if(ok).alias("record_count"), F.count_if(~ok).alias("rejected_count"))
+    parsed, files = feeds.read_permits(**years)
+    lines = parsed.groupBy("grain", permits.period_start()).agg(
+        F.count_if(ok).alias("record_count"), F.count_if(~ok).alias("rejected_count")
     )
     return (
-        permits.delivery_calendar(feeds.permit_files(**years), **years)
+        permits.delivery_calendar(files, **years, stop_at_gap=periods.stop_at_missing_month)
         .join(lines, ["grain", "period_start"], "left")
         .select("grain", "period_start", "file_count", "record_count", "rejected_count", "status")
         .fillna(0)

@@ -117,7 +117,7 @@ def region_lookup_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feeds = Feeds(spark, data_dir)
     mapped = distinct_keys(region_pairs(feeds.region_lookup()), "region_id")
-    regions = housing.metro_series(feeds.table("home_values_wide")).where(F.col("region_id").isNotNull())
+    regions = housing.metro_series(feeds.download("home_value")).where(F.col("region_id").isNotNull())
     unmapped = regions.select("region_id", "region_name").distinct().join(mapped, "region_id", "left_anti")
     matches = materialize(
         _places(unmapped, "region_id", F.col("region_name"))

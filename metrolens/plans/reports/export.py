@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from metrolens.operators.rows import fan_out, union_labelled
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.plans.reports.market import changes_report, price_report, reported_columns, supply_report
 from metrolens.plans.reports.profile import display_profiles
-from metrolens.runtime import materialize
+from metrolens.runtime import materialize, run_together
 from metrolens.schemas import PERMIT_COLUMNS
 from metrolens.sinks.outputs import Outputs
+from metrolens.sinks.stores import TableStore, stored_inputs
 from metrolens.sources.feeds import Feeds
 
 DEFAULT_METRO = "26420"
@@ -25,15 +27,20 @@ def market_report(feeds: Feeds, geo_ids: Collection[str] | None = None) -> dict[
     metros = filter_geographies(feeds.metros().where(~is_nation()), geo_ids).select("geo_id")
     with_nation = metros.unionByName(feeds.spark.range(1).select(F.lit(NATION).alias("geo_id")))
     # Three datasets share these rows, which leave out all the smaller areas: parse them once.
-    sales = filter_geographies(feeds.dated_sales(), geo_ids, with_nation=True)
-    sales = materialize(reported_columns(restrict_to_metros(sales, with_nation)))
+    sales, permits = run_together(
+        feeds.spark,
+        lambda: materialize(reported_columns(restrict_to_metros(feeds.market_sales(geo_ids), with_nation))),
+        lambda: feeds.annual_permits(geo_ids),
+    )
+    reports = [partial(report, sales) for report in (changes_report, price_report, supply_report)]
+    changes, prices, supply = run_together(feeds.spark, *reports)
     attributes = restrict_to_metros(feeds.attributes(), metros)
     return {
         "demographics": display_profiles(attributes, feeds.table("rate_multipliers")),
-        "marketchanges": changes_report(sales),
-        "mediansales": price_report(sales),
-        "monthsofsupply": supply_report(sales),
-        "buildingpermits": restrict_to_metros(feeds.annual_permits(), metros),
+        "marketchanges": changes,
+        "mediansales": prices,
+        "monthsofsupply": supply,
+        "buildingpermits": restrict_to_metros(permits, metros),
     }
 
 
@@ -44,13 +51,14 @@ def market_report_export(
     *,
     periods: Periods = DEFAULT_PERIODS,
     file_format: str = "parquet",
+    store: TableStore | None = None,
 ) -> DataFrame:
     """Write the five report datasets for all listed metros, and count each metro's rows in each.
 
     The counts are taken from the written files; a metro that a feed lacks shows 0 there. Running
-    again replaces the datasets.
+    again replaces the datasets. The ``rate_multipliers`` are those of the ``store`` if it has any.
     """
-    feeds = Feeds(spark, data_dir, periods)
+    feeds = Feeds(spark, data_dir, periods, **stored_inputs(store, "rate_multipliers"))
     written = Outputs(spark, output_dir).write_report_tables(market_report(feeds), file_format)
     sources = {**written, "metro_list": feeds.metros().where(~is_nation())}
     rows = union_labelled({name: df.select("geo_id") for name, df in sources.items()}, "source")
@@ -66,13 +74,14 @@ def single_metro_report(
     geo_id: str = DEFAULT_METRO,
     periods: Periods = DEFAULT_PERIODS,
     file_format: str = "csv",
+    store: TableStore | None = None,
 ) -> DataFrame:
     """Write the five report datasets for one metro, and return the series for its charts.
 
     The charts show price and supply beside the nation's, and permits by building size. A metro that is
-    not listed gets empty datasets.
+    not listed gets empty datasets. The ``rate_multipliers`` are those of the ``store`` if it has any.
     """
-    report = market_report(Feeds(spark, data_dir, periods), [geo_id])
+    report = market_report(Feeds(spark, data_dir, periods, **stored_inputs(store, "rate_multipliers")), [geo_id])
     report["buildingpermits"] = materialize(report["buildingpermits"]).orderBy("year")
     written = Outputs(spark, output_dir).write_report_tables(report, file_format)
 

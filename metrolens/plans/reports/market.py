@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 
 from metrolens.functions.display import format_percent, format_signed_change
 from metrolens.functions.numbers import round_half_even
-from metrolens.operators.geography import filter_geographies, is_nation, join_national
+from metrolens.operators.geography import is_nation, join_national
 from metrolens.operators.panel import METRO_MONTH
-from metrolens.operators.rows import tag_rows, top_rows
+from metrolens.operators.rows import top_rows
 from metrolens.operators.skew import as_lookup
-from metrolens.runtime import broadcast_if_small, materialize
+from metrolens.runtime import materialize
 from metrolens.schemas import STATED_CHANGES
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources.feeds import Feeds
 
 # The snapshot shows a market's newest row, the one before it and the twelfth before it.
 SNAPSHOT_OFFSETS = (0, 1, 12)
-_SPARE_ROWS = 4
+_ROWS_PER_RUN = 1_000_000
 
 
 def reported_columns(sales: DataFrame) -> DataFrame:
@@ -46,22 +46,18 @@ def snapshot_periods(dated: DataFrame, offsets: Sequence[int] = SNAPSHOT_OFFSETS
     Offsets count rows, not months, so gaps and repeats shift them. Adds ``periods_back``, the smallest
     offset that falls in the row's month, and ``is_latest``, which is true for the newest row alone.
 
-    Only each market's newest few rows are shuffled. If a chosen month repeats so often that it runs past
-    them, a join fetches the rest of it.
+    The sales are read once. A row is dropped at once if enough newer ones stand in its own run of the export, so
+    few rows are shuffled, and a much-repeated month is shared by as many tasks as it fills runs.
     """
-    depth = max(offsets) + 1 + _SPARE_ROWS
-    offset = F.col("position") - 1
-    periods_back = F.min(F.when(offset.isin(*offsets), offset)).over(Window.partitionBy(*METRO_MONTH))
-    chosen = materialize(
-        top_rows(dated, ["geo_id"], [F.desc("month"), F.desc("row_id")], depth)
-        .withColumns({"periods_back": periods_back, "is_latest": offset == 0})
-        .where(F.col("periods_back").isNotNull())
+    depth, offset = max(offsets) + 1, F.col("position") - 1
+    in_run = Window.partitionBy("geo_id", F.expr(f"row_id DIV {_ROWS_PER_RUN}")).orderBy(F.desc("month"))
+    recent = materialize(dated.withColumn("rank", F.rank().over(in_run)).where(F.col("rank") <= depth).drop("rank"))
+    newest = top_rows(recent.select(*METRO_MONTH, "row_id"), ["geo_id"], [F.desc("month"), F.desc("row_id")], depth)
+    months = newest.where(offset.isin(*offsets)).groupBy(*METRO_MONTH).agg(
+        F.min(offset).alias("periods_back"), F.max(F.when(offset == 0, F.col("row_id"))).alias("latest_row")
     )
-    cut_off = chosen.where(F.col("position") == depth).selectExpr(*METRO_MONTH, "periods_back", "row_id AS last_kept")
-    if cut_off.isEmpty():
-        return chosen.drop("position")
-    rest = materialize(dated.join(broadcast_if_small(cut_off), METRO_MONTH).where(F.col("row_id") < F.col("last_kept")))
-    return chosen.drop("position").unionByName(tag_rows(rest.drop("last_kept"), is_latest=False))
+    chosen = recent.join(as_lookup(months, "geo_id"), METRO_MONTH)
+    return materialize(chosen.withColumn("is_latest", F.expr("row_id <=> latest_row")).drop("latest_row"))
 
 
 def latest_row_changes(snapshot: DataFrame) -> DataFrame:
@@ -106,8 +102,10 @@ def supply_report(dated: DataFrame) -> DataFrame:
     return national_comparison(dated, round_half_even(F.col("months_of_supply")))
 
 
-def _dated_sales(spark: SparkSession, data_dir: str, geo_ids: Collection[str] | None) -> DataFrame:
-    return filter_geographies(Feeds(spark, data_dir).dated_sales(), geo_ids, with_nation=True)
+def _parsed_once(spark: SparkSession, data_dir: str, geo_ids: Collection[str] | None, measure: str) -> DataFrame:
+    """The few columns of a comparison, stored: the nation, the names and the sort each pass over them."""
+    dated = Feeds(spark, data_dir).market_sales(geo_ids)
+    return materialize(dated.select(*METRO_MONTH, "row_id", "parent_metro_region", measure))
 
 
 def market_changes(
@@ -117,7 +115,7 @@ def market_changes(
 
     A market with a short history shows the periods it has.
     """
-    report = changes_report(_dated_sales(spark, data_dir, geo_ids))
+    report = changes_report(Feeds(spark, data_dir).market_sales(geo_ids))
     return Outputs(spark, output_dir).write_report("marketchanges", report)
 
 
@@ -125,7 +123,7 @@ def median_price_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, geo_ids: Collection[str] | None = None
 ) -> DataFrame:
     """Write the ``mediansales`` report: each market's median sale price beside the nation's, by month."""
-    report = price_report(_dated_sales(spark, data_dir, geo_ids))
+    report = price_report(_parsed_once(spark, data_dir, geo_ids, "price"))
     return Outputs(spark, output_dir).write_report("mediansales", report)
 
 
@@ -133,5 +131,5 @@ def supply_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, geo_ids: Collection[str] | None = None
 ) -> DataFrame:
     """Write the ``monthsofsupply`` report: each market's months of supply beside the nation's, by month."""
-    report = supply_report(_dated_sales(spark, data_dir, geo_ids))
+    report = supply_report(_parsed_once(spark, data_dir, geo_ids, "months_of_supply"))
     return Outputs(spark, output_dir).write_report("monthsofsupply", report)

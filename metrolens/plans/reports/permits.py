@@ -27,16 +27,16 @@ def permits_annual(
     """Write the ``buildingpermits`` report: permitted units per metro and year.
 
     Closed years come from annual files. The open year is the sum of its monthly files up to the first
-    missing one. Area codes stay as written unless ``canonical_ids`` is set. Missing files and rejected
-    lines are recorded as findings.
+    missing one, or of all of them if ``stop_at_missing_month`` is off. Area codes stay as written unless
+    ``canonical_ids`` is set. Missing files and rejected lines are recorded as findings.
     """
     feeds, outputs = Feeds(spark, data_dir, periods), Outputs(spark, output_dir)
-    years = periods.permit_report_years
+    years, stop_at_gap = periods.permit_report_years, periods.stop_at_missing_month
     parsed, files = feeds.staged_permits(**years)
-    rows = permits.annual_permits(parsed, files)
+    rows = permits.annual_permits(parsed, files, stop_at_gap)
     if canonical_ids:
         rows = remap_geo_ids(rows, feeds.crosswalk(), "permits")
-    unused = permits.delivery_calendar(files, **years).where("status != 'used'")
+    unused = permits.delivery_calendar(files, **years, stop_at_gap=stop_at_gap).where("status != 'used'")
     report, _, _ = run_together(
         spark,
         partial(outputs.write_report, "buildingpermits", filter_geographies(rows, geo_ids)),

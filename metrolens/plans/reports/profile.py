@@ -13,6 +13,7 @@ from metrolens.operators.geography import beside_nation, filter_geographies
 from metrolens.operators.rows import label_variables
 from metrolens.schemas import HOUSING_TYPE_VARIABLES
 from metrolens.sinks.outputs import Outputs
+from metrolens.sinks.stores import TableStore, stored_inputs
 from metrolens.sources.demographics import metro_multipliers, national_attributes
 from metrolens.sources.feeds import Feeds
 
@@ -63,10 +64,18 @@ def display_profiles(attributes: DataFrame, multipliers: DataFrame) -> DataFrame
 
 
 def demographic_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, geo_ids: Collection[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    geo_ids: Collection[str] | None = None,
+    store: TableStore | None = None,
 ) -> DataFrame:
-    """Write the ``demographics`` report: population, growth, occupancy, unemployment and income per metro."""
-    feeds = Feeds(spark, data_dir)
+    """Write the ``demographics`` report: population, growth, occupancy, unemployment and income per metro.
+
+    The ``rate_multipliers`` are those of the ``store`` if it has any.
+    """
+    feeds = Feeds(spark, data_dir, **stored_inputs(store, "rate_multipliers"))
     attributes = filter_geographies(feeds.metro_attributes(), geo_ids)
     profiles = display_profiles(attributes, feeds.table("rate_multipliers"))
     return Outputs(spark, output_dir).write_report("demographics", profiles)

@@ -15,7 +15,7 @@ _LINE = ("file_path", "line_no")
 
 
 def _without_months(download: DataFrame, *also: str) -> DataFrame:
-    return project_columns(download, drop=[*housing.month_columns(download.columns), *also])
+    return project_columns(download, drop=[*housing.month_columns(download.columns), "month", "amount", *also])
 
 
 def download_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def download_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def home_value_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What identifies each row of the home-value downloads, without the optional columns."""
-    return _without_months(Feeds(spark, data_dir).table("home_values_wide"), "size_rank", "region_type", "state_name")
+    return _without_months(Feeds(spark, data_dir).download("home_value"), "size_rank", "region_type", "state_name")
 
 
 def download_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +36,14 @@ def download_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def home_value_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metro home-value downloads with a row per region and month."""
-    series = housing.metro_series(Feeds(spark, data_dir).table("home_values_wide"))
+    series = housing.metro_series(Feeds(spark, data_dir).download("home_value"))
     return housing.unpivot_months(series.select("region_id", "month", "amount"))
 
 
 def mapped_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the metro home-value downloads that the lookup places, with their metros."""
     feeds = Feeds(spark, data_dir)
-    placed = translate_region_ids(housing.metro_series(feeds.table("home_values_wide")), feeds.region_lookup())
+    placed = translate_region_ids(housing.metro_series(feeds.download("home_value")), feeds.region_lookup())
     return placed.select("region_id", "region_name", "geo_id")
 
 
@@ -103,4 +103,5 @@ def reported_permit_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_populations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly population of every geography, before the metro list is applied."""
-    return demographics.unpivot_years(Feeds(spark, data_dir).attributes())
+    feeds = Feeds(spark, data_dir)
+    return demographics.unpivot_years(feeds.attributes(), feeds.periods.population_years)

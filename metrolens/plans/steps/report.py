@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.functions import display, numbers
-from metrolens.operators.geography import filter_geographies, is_nation, join_national
+from metrolens.operators.geography import is_nation, join_national
 from metrolens.operators.panel import METRO_MONTH
 from metrolens.operators.rows import tag_rows, union_labelled
 from metrolens.plans.reports import market, profile
-from metrolens.plans.reports.export import market_report
+from metrolens.plans.reports.export import DEFAULT_METRO, market_report
 from metrolens.schemas import STATED_CHANGES
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import demographics, permits
@@ -79,9 +79,11 @@ def price_drop_wording(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sales_figure(spark, data_dir, "price_drops_yoy", display.format_signed_change(F.col("price_drops_yoy")))
 
 
-def market_spans(spark: SparkSession, data_dir: str, *, geo_ids: Collection[str] | None = None) -> DataFrame:
-    """The months and rows that a report on ``geo_ids`` can draw on, the nation's included; all by default."""
-    rows = filter_geographies(Feeds(spark, data_dir).dated_sales(), geo_ids, with_nation=True)
+def market_spans(
+    spark: SparkSession, data_dir: str, *, geo_ids: Collection[str] | None = (DEFAULT_METRO,)
+) -> DataFrame:
+    """The months and rows that a report on ``geo_ids`` can draw on, the nation's included."""
+    rows = Feeds(spark, data_dir).market_sales(geo_ids)
     return rows.groupBy("geo_id").agg(
         F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count("*").alias("row_count")
     )

@@ -14,7 +14,7 @@ from metrolens.sources.housing import metro_series
 
 def report_housing_coverage(feeds: Feeds, outputs: Outputs) -> None:
     """Record the metros that only the list or only the home-value download has."""
-    downloaded = translate_region_ids(metro_series(feeds.table("home_values_wide")), feeds.region_lookup())
+    downloaded = translate_region_ids(metro_series(feeds.download("home_value")), feeds.region_lookup())
     gaps = coverage_gaps({"metro_list": feeds.table("metro_list"), "downloads": downloaded})
     outputs.record_finding("housing_coverage_gaps", gaps)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from metrolens.functions.numbers import row_total
 from metrolens.operators.geography import is_nation, restrict_to_metros
-from metrolens.operators.panel import METRO_MONTH, build_trends, merge_series, restrict_population
+from metrolens.operators.panel import METRO_MONTH, merge_series, restrict_population
 from metrolens.operators.rows import fan_out
 from metrolens.operators.series import latest_value
 from metrolens.operators.skew import as_lookup
@@ -66,7 +66,7 @@ def trends_period_rollup(spark: SparkSession, data_dir: str, *, periods: Periods
     }
     grains = [{"grain": F.lit(grain), "period_start": start} for grain, start in starts.items()]
     return (
-        fan_out(build_trends(merge_series(homes, rents), rates, units, rows_per_task=None), ["*"], grains)
+        fan_out(merge_series(homes.join(rates, METRO_MONTH), rents, units), ["*"], grains)
         .groupBy("geo_id", "grain", "period_start")
         .agg(
             F.count("*").cast("int").alias("months"),

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PERMIT_COLUMNS = ("permit_1unit", "permit_2unit", "permit_3to4unit", "permit_5plus")
+from metrolens.functions.text import is_blank
+from metrolens.periods import DEFAULT_PERIODS
 
-# The demographic variable that holds each year's population.
-POPULATION_VARIABLES = {**{f"tspop{year % 100}_cy": year for year in range(2010, 2020)}, "totpop_cy": 2020}
+PERMIT_COLUMNS = ("permit_1unit", "permit_2unit", "permit_3to4unit", "permit_5plus")
 
 # The demographic variables that give the percentage of housing units in each type of building.
 HOUSING_TYPE_VARIABLES = {
@@ -50,12 +50,13 @@ INPUT_SCHEMAS = {
     "geo_attributes": _schema(
         std_geography_id=_TEXT,
         std_geography_name=_TEXT,
-        **dict.fromkeys([*POPULATION_VARIABLES, "owner_cy", "renter_cy", "vacant_cy", "tothu_cy"], _LONG),
+        **dict.fromkeys([*DEFAULT_PERIODS.population_years, "owner_cy", "renter_cy", "vacant_cy", "tothu_cy"], _LONG),
         **dict.fromkeys(["popgrw10cy", "unemprt_cy", "medhinc_cy", *HOUSING_TYPE_VARIABLES], _DOUBLE),
     ),
     "labor_lines": _schema(file_path=_TEXT, line_no=_LONG, line_text=_TEXT),
     "national_rate_lines": _schema(line_no=_LONG, line_text=_TEXT),
     "permit_lines": _schema(file_path=_TEXT, line_no=_LONG, line_text=_TEXT, landed_at=_TIME),
+    "download_lines": _schema(file_path=_TEXT, line_no=_LONG, line_text=_TEXT, landed_at=_TIME),
     "sales_export": _schema(
         row_id=_LONG,
         **dict.fromkeys(["table_id", "region_type", "region_name", "parent_metro_region"], _TEXT),
@@ -83,6 +84,12 @@ WAREHOUSE_SCHEMAS = {
 }
 
 
+def attributes_schema(population_variables: Iterable[str]) -> T.StructType:
+    """The layout of ``geo_attributes``, extended by any further population variables."""
+    declared = {field.name: field.dataType for field in INPUT_SCHEMAS["geo_attributes"]}
+    return _schema(**(declared | dict.fromkeys(population_variables, _LONG)))
+
+
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job cannot do without."""
 
@@ -106,3 +113,15 @@ def conform_schema(df: DataFrame, schema: T.StructType, optional: Iterable[str]
         for field in schema
     ]
     return df.select(*typed, *[name for name in present if name not in declared])
+
+
+def failed_casts(df: DataFrame, schema: T.StructType, *keys: str) -> DataFrame:
+    """The texts that ``conform_schema`` would turn into null: ``keys``, the ``column_name`` and the ``raw_text``."""
+
+    def failure(field: T.StructField) -> Column:
+        text = F.col(field.name).cast("string")
+        lost = text.try_cast(field.dataType).isNull() & ~is_blank(text)
+        return F.when(lost, F.struct(F.lit(field.name).alias("column_name"), text.alias("raw_text")))
+
+    typed = [field for field in schema if field.name in df.columns]
+    return df.select(*keys, F.inline(F.array_compact(F.array(*map(failure, typed)))))

@@ -1,10 +1,11 @@
 """Parquet tables that change a little at a time and survive a stop at any moment.
 
-Both kinds are plain partitioned Parquet to their readers, and expect one writer at a time.
+All kinds are plain partitioned Parquet to their readers, and expect one writer at a time.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from pyspark.sql.types import StructType
 from metrolens import filesystem
 from metrolens.runtime import materialize
 
+# The id that Spark gives to all files of one write.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
+
 
 def partition_values(df: DataFrame, column: str) -> list:
     """The partitions that ``df`` has rows for: calendar periods or buckets, so a short list."""
@@ -48,8 +52,7 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The table; empty before the first merge."""
-        if filesystem.marker_is_raised(self.spark, self._copying):
-            self._publish()
+        self._recover()
         stored = read_if_written(self.spark, self.path, self.schema)
         return stored if self.exists() else stored.limit(0)
 
@@ -65,9 +68,15 @@ class MergedTable:
             return
         changes = materialize(changes)
         if touched := partition_values(changes, self.partition):
-            merged = combine(self.read().where(F.col(self.partition).isin(touched)), changes)
-            merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._staged)
-            filesystem.set_marker(self.spark, self._copying)
+            self._replace_partitions(combine(self.read().where(F.col(self.partition).isin(touched)), changes))
+
+    def _replace_partitions(self, rows: DataFrame) -> None:
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._staged)
+        filesystem.set_marker(self.spark, self._copying)
+        self._publish()
+
+    def _recover(self) -> None:
+        if filesystem.marker_is_raised(self.spark, self._copying):
             self._publish()
 
     def _publish(self) -> None:
@@ -79,6 +88,37 @@ class MergedTable:
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
 
 
+class AppendedTable(MergedTable):
+    """A table that takes changes as new files, so that a batch costs what it holds, and is compacted now and then."""
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows and leave all stored files as they are. After a stop, some of the rows may be there already."""
+        self._recover()
+        grouped = rows.select(*self.schema.fieldNames()).hint("rebalance", self.partition)
+        grouped.write.parquet(self.path, mode="append", partitionBy=self.partition)
+
+    def append_unseen(self, rows: DataFrame) -> None:
+        """Add the distinct rows that are not stored yet, reading only their partitions; null equals null."""
+        rows = materialize(rows.distinct())
+        stored = self.read().where(F.col(self.partition).isin(partition_values(rows, self.partition)))
+        same_row = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in rows.columns]
+        self.append(rows.alias("new").join(stored.alias("old"), same_row, "left_anti"))
+
+    def compact(self, max_appends: int, resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Replace the partitions that more than ``max_appends`` writes have added to by ``resolve(their rows)``."""
+        due = [
+            folder.partition("=")[2]
+            for folder in filesystem.child_names(self.spark, self.path)
+            if folder.startswith(f"{self.partition}=") and self._appends(folder) > max_appends
+        ]
+        if due:
+            rows = resolve(self.read().where(F.col(self.partition).cast("string").isin(due)))
+            self._replace_partitions(rows.hint("rebalance", self.partition))
+
+    def _appends(self, folder: str) -> int:
+        return len(set(_WRITE_ID.findall(" ".join(filesystem.child_names(self.spark, f"{self.path}/{folder}")))))
+
+
 class BatchedTable:
     """A table that grows by numbered batches, each in a folder of its own.
 
@@ -107,19 +147,6 @@ class BatchedTable:
         df.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy=partition)
         filesystem.set_marker(self.spark, f"{folder}/_COMPLETE")
 
-    def append_unseen(self, batch: int, df: DataFrame, partition: str | None = None) -> None:
-        """Store as a batch the distinct rows of ``df`` that no earlier batch has; null equals null.
-
-        With a ``partition`` column, only the earlier rows in the partitions of ``df`` are read.
-        """
-        rows, earlier = df.distinct(), self.read_before(batch)
-        if partition and batch > 0:
-            rows = materialize(rows)
-            earlier = earlier.where(F.col(partition).isin(partition_values(rows, partition)))
-        same_row = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in df.columns]
-        unseen = rows.alias("new").join(earlier.alias("old"), same_row, "left_anti")
-        self.write_batch(batch, unseen, partition)
-
     def complete_batches(self) -> set[int]:
         """The numbers of the batches that were written to their end."""
         prefix = f"{self.batch_column}="

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-import operator
-import string
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from contextlib import closing
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from metrolens.operators.rows import union_batches
+from metrolens import filesystem
+from metrolens.operators.rows import quoted
 from metrolens.runtime import materialize
+from metrolens.schemas import INPUT_SCHEMAS, conform_schema
+
+KEY, KEY_WIDTH = "geo_id", 10
+# Metro codes lie between these numbers, which is used only to balance the ranges of a parallel read.
+_FIRST_CODE, _LAST_CODE = 10_000, 50_000
+# The databases that rename a table by other than the usual statement.
+_RENAMES = {"derby": "RENAME TABLE {} TO {}", "db2": "RENAME TABLE {} TO {}", "sqlserver": "EXEC sp_rename {}, {}"}
 
 
 def checked_name(name: str) -> str:
@@ -23,56 +31,100 @@ def checked_name(name: str) -> str:
 
 
 class TableStore(ABC):
-    """A place for named tables."""
+    """A place for named tables.
+
+    ``names`` gives the store's own name for any table, as in ``{"region_lookup": "my_regions"}``, and for any
+    column, as in ``{"region_lookup.geo_id": "metro"}``. Callers always see the library's names.
+    """
 
-    def __init__(self, spark: SparkSession) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, names: Mapping[str, str] | None = None) -> None:
+        self.spark, self._names = spark, dict(names or {})
 
-    @abstractmethod
     def overwrite_table(self, name: str, df: DataFrame) -> DataFrame:
         """Create the table, or replace its columns and rows, and return it as stored."""
-
-    @abstractmethod
-    def _load(self, name: str) -> DataFrame:
-        """The whole table."""
+        columns = self._columns(name)
+        own = df.toDF(*[columns.get(column, column) for column in df.columns])
+        return self._translated(name, self._replace(self._table(name), own, columns.get(KEY, KEY)))
 
     def scan_table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Read a table, whole or by column."""
-        return self._load(name).select(*(columns or ["*"]))
+        stored = self._load(self._table(name), self._columns(name).get(KEY, KEY))
+        return self._translated(name, stored).select(*(columns or ["*"]))
+
+    def provides(self, name: str) -> bool:
+        """Whether the table exists, or has been given a name and so is expected to."""
+        return name in self._names or self._exists(self._table(name))
+
+    def _table(self, name: str) -> str:
+        return checked_name(self._names.get(name, name))
+
+    def _columns(self, name: str) -> dict[str, str]:
+        return {key.removeprefix(f"{name}."): own for key, own in self._names.items() if key.startswith(f"{name}.")}
+
+    def _translated(self, name: str, stored: DataFrame) -> DataFrame:
+        usual = {own.lower(): column for column, own in self._columns(name).items()}
+        return stored.toDF(*[usual.get(own.lower(), own) for own in stored.columns])
+
+    @abstractmethod
+    def _replace(self, table: str, df: DataFrame, key: str) -> DataFrame:
+        """Write a table under the store's own names. ``key`` names the metro id, if it has one."""
+
+    @abstractmethod
+    def _load(self, table: str, key: str) -> DataFrame:
+        """The whole table, under the store's own names."""
+
+    @abstractmethod
+    def _exists(self, table: str) -> bool:
+        """Whether there is such a table."""
+
+
+def stored_inputs(store: TableStore | None, *names: str) -> dict[str, DataFrame]:
+    """Those of the named input tables that the store provides, each read once, to use in place of a folder's."""
+    schemas = {name: INPUT_SCHEMAS[name] for name in names if store and store.provides(name)}
+    return {
+        name: materialize(conform_schema(store.scan_table(name, schema.fieldNames()), schema))
+        for name, schema in schemas.items()
+    }
 
 
 class ParquetStore(TableStore):
     """One folder of Parquet files per table, under a common root."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark)
+    def __init__(self, spark: SparkSession, root: str, names: Mapping[str, str] | None = None) -> None:
+        super().__init__(spark, names)
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
         """The table's folder."""
-        return f"{self.root}/{checked_name(name)}"
+        return f"{self.root}/{self._table(name)}"
 
-    def overwrite_table(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+    def _replace(self, table: str, df: DataFrame, key: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{self.root}/{table}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{table}")
+
+    def _load(self, table: str, key: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{table}")
 
-    def _load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def _exists(self, table: str) -> bool:
+        return filesystem.exists(self.spark, f"{self.root}/{table}")
 
 
 class CatalogStore(TableStore):
     """Tables in an existing database of the session's catalog."""
 
-    def __init__(self, spark: SparkSession, database: str) -> None:
-        super().__init__(spark)
+    def __init__(self, spark: SparkSession, database: str, names: Mapping[str, str] | None = None) -> None:
+        super().__init__(spark, names)
         self.database = database
 
-    def overwrite_table(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").saveAsTable(f"{self.database}.{checked_name(name)}")
-        return self._load(name)
+    def _replace(self, table: str, df: DataFrame, key: str) -> DataFrame:
+        df.write.mode("overwrite").saveAsTable(f"{self.database}.{table}")
+        return self._load(table, key)
 
-    def _load(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{checked_name(name)}")
+    def _load(self, table: str, key: str) -> DataFrame:
+        return self.spark.table(f"{self.database}.{table}")
+
+    def _exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
 
 class JdbcStore(TableStore):
@@ -84,43 +136,87 @@ class JdbcStore(TableStore):
     _ATTEMPTS = 3
 
     def __init__(
-        self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 6
+        self,
+        spark: SparkSession,
+        url: str,
+        options: Mapping[str, str] | None = None,
+        connections: int = 6,
+        names: Mapping[str, str] | None = None,
     ) -> None:
-        super().__init__(spark)
-        self._options = {"url": url, "batchsize": "10000", "fetchsize": "10000", **(options or {})}
-        self._connections = connections
+        super().__init__(spark, names)
+        self._url, self._connections = url, connections
+        self._options = {"batchsize": "10000", "fetchsize": "10000"} | {k: str(v) for k, v in (options or {}).items()}
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
 
-    def overwrite_table(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace the table, then check its size.
+    def _replace(self, table: str, df: DataFrame, key: str) -> DataFrame:
+        """Fill a staging table and swap it in, so that the old table stays whole and readable if the write fails.
 
-        Rows are computed before the old table is dropped. A task whose executor is lost just after
-        committing runs again and inserts its rows twice; the table is then written anew.
+        A metro id without nulls is declared as ``VARCHAR`` and indexed; Derby refuses nulls from Spark in one.
         """
-        rows = materialize(df)
-        expected = rows.count()
-        writer = rows.coalesce(self._connections).write.format("jdbc").options(**self._options)
+        rows, suffix = materialize(df), uuid.uuid4().hex[:8]
+        staging, former = f"{table}_new_{suffix}", f"{table}_old_{suffix}"
+        ids = F.col(quoted(key)) if (key, "string") in rows.dtypes else None
+        expected, known, widest = rows.agg(F.count("*"), F.count(F.lit(ids)), F.max(F.length(F.lit(ids)))).first()
+        writer = rows.coalesce(self._connections).write.mode("overwrite")
+        if has_key := ids is not None and known == expected:
+            writer = writer.option("createTableColumnTypes", f"{quoted(key)} VARCHAR({max(KEY_WIDTH, widest or 0)})")
+        try:
+            self._fill(writer, staging, expected)
+            if has_key:
+                self._execute(f"CREATE INDEX {table}_{suffix} ON {staging} ({self._dialect.quoteIdentifier(key)})")
+            rename = _RENAMES.get(self._url.split(":")[1], "ALTER TABLE {} RENAME TO {}").format
+            swap = [rename(staging, table)]
+            if self._exists(table):
+                swap = [rename(table, former), *swap, f"DROP TABLE {former}"]
+            self._execute(*swap)
+        finally:
+            if self._exists(staging):
+                self._execute(f"DROP TABLE {staging}")
+        return self._load(table, key)
+
+    def _fill(self, writer: DataFrameWriter, table: str, expected: int) -> None:
+        """A task whose executor is lost just after committing inserts its rows twice; all is then written anew."""
         for _ in range(self._ATTEMPTS):
-            writer.option("dbtable", checked_name(name)).mode("overwrite").save()
-            if self._row_count(name) == expected:
-                return self._load(name)
-        raise RuntimeError(f"Table {name} does not hold the {expected} rows that were written to it.")
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._options)
-
-    def _row_count(self, name: str) -> int:
-        return self._reader().option("query", f"SELECT COUNT(*) AS row_total FROM {name}").load().first()[0]
-
-    def _load(self, name: str) -> DataFrame:
-        """The table, in one query per set of last digits if it has a text ``geo_id``.
-
-        Spark's own parallel reads need a numeric column, which the lookup tables do not have.
-        """
-        table = self._reader().option("dbtable", checked_name(name)).load()
-        ways = min(self._connections - 1, len(string.digits))
-        if ("geo_id", "string") not in table.dtypes or not ways:
-            return table
-        geo_id = F.col("geo_id")
-        shares = [reduce(operator.or_, map(geo_id.endswith, string.digits[start::ways])) for start in range(ways)]
-        rest = geo_id.isNull() | ~reduce(operator.or_, shares)
-        return union_batches(table.where(share) for share in [*shares, rest])
+            writer.jdbc(self._url, table, properties=self._options)
+            if self._row_count(table) == expected:
+                return
+        raise RuntimeError(f"Table {table} does not hold the {expected} rows that were written to it.")
+
+    def _row_count(self, table: str) -> int:
+        counted = f"(SELECT COUNT(*) AS row_total FROM {table}) counted"
+        return self.spark.read.jdbc(self._url, counted, properties=self._options).first()[0]
+
+    def _load(self, table: str, key: str) -> DataFrame:
+        """The table, in one query per range of metro ids if the database can compare those."""
+        whole = self.spark.read.jdbc(self._url, table, properties=self._options)
+        comparable = (field for field in whole.schema if "CHAR" in field.metadata.get("jdbcClientType", "").upper())
+        name = next((field.name for field in comparable if field.name.lower() == key.lower()), None)
+        if not name or self._connections < 2:
+            return whole
+        column, step = self._dialect.quoteIdentifier(name), (_LAST_CODE - _FIRST_CODE) // self._connections
+        cuts = [f"'{_FIRST_CODE + step * place}'" for place in range(1, self._connections)]
+        inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        ranges = [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+        return self.spark.read.jdbc(self._url, table, predicates=ranges, properties=self._options)
+
+    def _exists(self, table: str) -> bool:
+        with closing(self._connect()) as connection:
+            about, place = connection.getMetaData(), (connection.getCatalog(), connection.getSchema())
+            return any(about.getTables(*place, name, None).next() for name in {table, table.upper(), table.lower()})
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements in one transaction, as far as the database has transactions for them."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _connect(self):
+        java = self.spark._jvm
+        settings = java.PythonUtils.toScalaMap({"url": self._url, "dbtable": "unused", **self._options})
+        options = java.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        return self._dialect.createConnectionFactory(options).apply(-1)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.functions.numbers import finite
 from metrolens.operators.geography import NATION, is_nation, restrict_to_metros
 from metrolens.operators.rows import label_variables, project_columns, tag_rows
-from metrolens.schemas import POPULATION_VARIABLES
 
 # The attribute feed's own id for the nation, and its name for the metro level.
 ATTRIBUTES_NATION = "102001"
@@ -35,10 +36,10 @@ def enrich_geographies(metros: DataFrame, attributes: DataFrame, with_nation: bo
     return only_metros.unionByName(national_attributes(attributes))
 
 
-def unpivot_years(attributes: DataFrame) -> DataFrame:
-    """One row per geography and population year. A missing figure keeps its row."""
+def unpivot_years(attributes: DataFrame, years: Mapping[str, int]) -> DataFrame:
+    """One row per geography and population variable in ``years``. A missing figure keeps its row."""
     ids = ["geo_id", "geo_name"]
-    long = label_variables(attributes, POPULATION_VARIABLES, ids).unpivot(ids, None, "year", "population")
+    long = label_variables(attributes, years, ids).unpivot(ids, None, "year", "population")
     return long.select("geo_id", F.col("year").cast("int"), "geo_name", "population")
 
 

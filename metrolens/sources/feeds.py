@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.operators import geography, panel
-from metrolens.runtime import materialize, run_together
+from metrolens.runtime import broadcast_if_small, materialize
 from metrolens.sources import demographics, housing, labor, permits, sales
+from metrolens.sources.files import MAX_BROADCAST_FILES, column_name
 from metrolens.sources.permits import NO_YEARS
 from metrolens.sources.tables import InputTables
 
@@ -37,14 +40,26 @@ class Feeds(InputTables):
 
     # Housing
 
+    @cached_property
+    def metrics(self) -> dict[str, list[str]]:
+        """Each housing metric's column name, with the names that it is stored under. The standard ones come first."""
+        metrics = {metric: [metric] for metric in housing.METRIC_TABLES}
+        if self.has(housing.PACKED_TABLE):
+            stored = self.table(housing.PACKED_TABLE).select("metric").distinct()
+            for (metric,) in sorted(stored.where(~F.col("metric").isin(*metrics)).collect()):
+                metrics.setdefault(column_name(metric.removesuffix(".csv")), []).append(metric)
+        return metrics
+
     def download(self, metric: str) -> DataFrame:
-        """A metric's wide table. Only home values are required; another that was not supplied is empty."""
+        """A metric's rows, wide or packed. Only home values are required; another that was not supplied is empty."""
+        if self.has(housing.PACKED_TABLE):
+            return self.table(housing.PACKED_TABLE).where(F.col("metric").isin(self.metrics[metric])).drop("metric")
         name = housing.METRIC_TABLES[metric]
         return self.table(name) if self.has(name) else self.table(housing.METRIC_TABLES["home_value"]).limit(0)
 
     def downloads(self) -> dict[str, DataFrame]:
-        """The wide table of each metric."""
-        return {metric: self.download(metric) for metric in housing.METRIC_TABLES}
+        """The rows of each metric."""
+        return {metric: self.download(metric) for metric in self.metrics}
 
     def cells(self, metric: str, min_year: int = dt.MINYEAR) -> DataFrame:
         """One metric's cells under their metros, listed or not."""
@@ -59,10 +74,14 @@ class Feeds(InputTables):
         download = self.download(metric)
         return housing.listed_metric(download, metric, self.region_lookup(), self.metros(), self.periods.housing_from)
 
+    def listed_metrics(self) -> list[DataFrame]:
+        """Those cells for every metric, the home values first."""
+        return [self.listed_cells(metric) for metric in self.metrics]
+
     def housing(self) -> DataFrame:
-        """The housing panel of the listed metros. A metric that was not supplied is null."""
-        anchor, *others = [self.listed_cells(metric) for metric in housing.METRIC_TABLES]
-        return panel.merge_metrics(anchor, others, self.rows_per_task(*housing.METRIC_TABLES.values()))
+        """The housing panel of the listed metros. A standard metric that was not supplied is null."""
+        anchor, *others = self.listed_metrics()
+        return panel.merge_metrics(anchor, others)
 
     # Labor
 
@@ -98,31 +117,42 @@ class Feeds(InputTables):
         """Those files, each with its period and the time it ``landed_at``."""
         return permits.delivered_files(self.permit_lines(monthly, annual))
 
+    def read_permits(
+        self, monthly: range | None = NO_YEARS, annual: range | None = NO_YEARS, areas: Collection[str] | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Their parsed lines and their list, from one pass for the headers and one for the rest.
+
+        With ``areas``, lines that mention none of these codes are left out.
+        """
+        lines = self.permit_lines(monthly, annual)
+        layouts = broadcast_if_small(permits.file_layouts(lines), MAX_BROADCAST_FILES)
+        return permits.parse_permit_lines(permits.mentioning(lines, areas), layouts), layouts
+
     def parsed_permits(self, monthly: range | None = NO_YEARS, annual: range | None = NO_YEARS) -> DataFrame:
         """Their records and rejected lines."""
-        return permits.parse_permit_lines(self.permit_lines(monthly, annual))
-
-    def staged_permits(self, monthly: range | None = NO_YEARS, annual: range | None = NO_YEARS) -> list[DataFrame]:
-        """The parsed lines, less their estimates, and the files, stored for a job that uses both repeatedly."""
-        return run_together(
-            self.spark,
-            lambda: materialize(self.parsed_permits(monthly, annual).drop(*permits.ESTIMATED_HEADINGS)),
-            lambda: materialize(self.permit_files(monthly, annual)),
-        )
+        return self.read_permits(monthly, annual)[0]
+
+    def staged_permits(
+        self, monthly: range | None = NO_YEARS, annual: range | None = NO_YEARS, areas: Collection[str] | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Like ``read_permits``, with the lines stored, less their estimates, for a job that uses them repeatedly."""
+        parsed, files = self.read_permits(monthly, annual, areas)
+        return materialize(parsed.drop(*permits.ESTIMATED_HEADINGS)), files
 
     def canonical_permits(self, monthly: range | None = NO_YEARS, annual: range | None = NO_YEARS) -> DataFrame:
         """Their records with the canonical ``geo_id``, whatever months are missing."""
         return permits.canonical(permits.accepted(self.parsed_permits(monthly, annual)), self.crosswalk())
 
     def monthly_permits(self) -> DataFrame:
-        """Permits per metro-month, up to each year's first month without a file."""
-        years = self.periods.monthly_permit_years
-        return permits.monthly_permits(self.parsed_permits(years), self.permit_files(years), self.crosswalk())
+        """Permits per metro-month, by default up to each year's first month without a file."""
+        parsed, files = self.read_permits(self.periods.monthly_permit_years)
+        return permits.monthly_permits(parsed, files, self.crosswalk(), self.periods.stop_at_missing_month)
 
-    def annual_permits(self) -> DataFrame:
+    def annual_permits(self, areas: Collection[str] | None = None) -> DataFrame:
         """Permits per area and year: closed years from annual files, the open year summed to date."""
-        years = self.periods.permit_report_years
-        return permits.annual_permits(self.parsed_permits(**years), self.permit_files(**years))
+        parsed, files = self.staged_permits(**self.periods.permit_report_years, areas=areas)
+        rows = permits.annual_permits(parsed, files, self.periods.stop_at_missing_month)
+        return geography.filter_geographies(rows, areas)
 
     # Demographics
 
@@ -136,7 +166,7 @@ class Feeds(InputTables):
 
     def population(self) -> DataFrame:
         """Yearly population of the listed metros and the nation."""
-        return demographics.unpivot_years(self.metro_attributes(with_nation=True))
+        return demographics.unpivot_years(self.metro_attributes(with_nation=True), self.periods.population_years)
 
     # Sales
 
@@ -148,6 +178,19 @@ class Feeds(InputTables):
         """The sales rows with a region and a month, superseded ones included."""
         return self.sales().where(sales.is_dated())
 
+    def market_sales(self, geo_ids: Collection[str] | None) -> DataFrame:
+        """The dated rows of the given markets and the nation; of all markets for ``None``.
+
+        The ids are first mapped back to the export's own codes, so that the scan itself can skip other regions.
+        """
+        if geo_ids is None:
+            return self.dated_sales()
+        wanted = [*geo_ids, geography.NATION]
+        aliases = self.crosswalk().where((F.col("feed") == "sales") & F.col("new_id").isin(wanted)).collect()
+        codes = sorted({*wanted, sales.EXPORT_NATION, *(alias.old_id for alias in aliases)})
+        narrowed = self.replacing(sales_export=self.table("sales_export").where(F.col("table_id").isin(codes)))
+        return geography.filter_geographies(narrowed.dated_sales(), geo_ids, with_nation=True)
+
     def current_sales(self, *columns: str) -> DataFrame:
         """The given columns of the newest row per region and month."""
         return sales.current_rows(self.dated_sales(), *columns).drop(*sales.ARRIVAL_ORDER)
@@ -158,17 +201,10 @@ class Feeds(InputTables):
 
     # Trends
 
-    def housing_with_unemployment(self) -> DataFrame:
-        """The rows of the trends panel before permits are added."""
-        return panel.join_unemployment(self.housing(), self.unemployment(), self.rows_per_task("labor_lines"))
-
-    def trends(self, base: DataFrame | None = None, loaded_permits: DataFrame | None = None) -> DataFrame:
-        """The trends panel. Either half can be supplied: ``housing_with_unemployment`` or the monthly permits."""
-        return panel.join_permits(
-            self.housing_with_unemployment() if base is None else base,
-            self.monthly_permits() if loaded_permits is None else loaded_permits,
-            self.rows_per_task("permit_lines"),
-        )
+    def trends(self, loaded_permits: DataFrame | None = None) -> DataFrame:
+        """The trends panel, optionally with monthly permits that were loaded before."""
+        monthly = self.monthly_permits() if loaded_permits is None else loaded_permits
+        return panel.build_trends(self.listed_metrics(), self.unemployment(), monthly)
 
     def geo_lookup(self) -> DataFrame:
         """The ids and names in the trends panel."""

@@ -6,7 +6,7 @@ import datetime as dt
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.functions.dates import MONTH_DIGITS
@@ -26,6 +26,8 @@ METRIC_TABLES = {
 METRO_FILE_MARK = "Metro_"
 METRIC_FILE_MARKS = {"zhvi": "home_value", "ZORI": "average_rent"}
 UNNAMED_METRIC = "value"
+# The one table in which the ingest jobs keep all metrics, each row packed with its own download's months.
+PACKED_TABLE = "housing_downloads"
 
 # A month heading as downloaded (2014-01-31) or as stored (m2014_01_31). Its day means nothing.
 _MONTH_HEADING = re.compile(rf"m?([0-9]{{4}})[-_]({MONTH_DIGITS})")
@@ -41,28 +43,40 @@ def month_columns(names: Iterable[str], min_year: int = dt.MINYEAR) -> dict[str,
     }
 
 
-def metro_series(download: DataFrame, min_year: int = dt.MINYEAR) -> DataFrame:
-    """The rows of metro files, with their month columns packed into arrays ``month`` and ``amount``.
+def metro_series(download: DataFrame, min_year: int = dt.MINYEAR, *keep: str) -> DataFrame:
+    """The rows of metro files, with the cells from ``min_year`` on packed into arrays ``month`` and ``amount``.
 
-    Unwanted years are never read, and joins on these rows move one row per region, not one per cell.
+    ``download`` has a column per month, of which unwanted years are never read, or is packed already.
     """
     types = dict(download.dtypes)
     require_columns(types, ["region_id", "region_name", "file_name"], "The housing download")
-    months = month_columns(types, min_year)
-    dates = ", ".join(f"DATE '{month}'" for month in months.values())
-    amounts = ", ".join(
-        quoted(name) if types[name] == "double" else f"try_cast({quoted(name)} AS double)" for name in months
-    )
+    if "month" in types:
+        dates = f"filter(month, day -> year(day) >= {min_year:d})"
+        amounts = f"filter(amount, (cell, place) -> year(month[place]) >= {min_year:d})"
+    else:
+        months = month_columns(types, min_year)
+        days = ", ".join(f"DATE '{month}'" for month in months.values())
+        cells = ", ".join(
+            quoted(name) if types[name] == "double" else f"try_cast({quoted(name)} AS double)" for name in months
+        )
+        dates, amounts = f"CAST(array({days}) AS array<date>)", f"CAST(array({cells}) AS array<double>)"
     return download.selectExpr(
+        *keep,
         "region_id",
         "region_name",
         "file_name",
         "state_name" if "state_name" in types else "CAST(NULL AS string) AS state_name",
-        f"CAST(array({dates}) AS array<date>) AS month",
-        f"CAST(array({amounts}) AS array<double>) AS amount",
+        f"{dates} AS month",
+        f"{amounts} AS amount",
     ).where(F.col("file_name").contains(METRO_FILE_MARK))
 
 
+def stored_metric(file_name: Column) -> Column:
+    """The metric under which a download is stored: a standard one if its name has the mark, else that whole name."""
+    marks = {**METRIC_FILE_MARKS, "price_cut": "price_cut_share"}
+    return F.coalesce(*[F.when(file_name.contains(mark), metric) for mark, metric in marks.items()], file_name)
+
+
 def unpivot_months(series: DataFrame) -> DataFrame:
     """One row per packed row and month. Empty cells stay, and NaN becomes null."""
     ids = [name for name in series.columns if name not in ("month", "amount")]
@@ -78,9 +92,8 @@ def name_metric_by_file(df: DataFrame, marks: Mapping[str, str] = METRIC_FILE_MA
 
 def metro_cells(download: DataFrame, lookup: DataFrame, min_year: int = dt.MINYEAR) -> DataFrame:
     """Every cell of the metro files, once under each metro that its region maps to."""
-    # Spark takes a packed row for a narrow one and would broadcast a download many times its size limit.
-    packed = metro_series(download, min_year).hint("merge")
-    return unpivot_months(translate_region_ids(packed, lookup))
+    # Joined as stored, a region is one row without dates, and Spark knows the true size of either side.
+    return unpivot_months(metro_series(translate_region_ids(download, lookup), min_year, "geo_id"))
 
 
 def monthly_means(cells: DataFrame, name: str) -> DataFrame:

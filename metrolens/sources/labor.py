@@ -11,12 +11,14 @@ from metrolens.functions.text import is_blank, matches_padded, parse_number, str
 from metrolens.operators.geography import NATION, remap_geo_ids, restrict_to_metros
 from metrolens.operators.panel import METRO_MONTH, filter_min_year
 from metrolens.operators.rows import tag_rows, with_once
+from metrolens.operators.skew import as_lookup
 
 # The codes in a series id: its third character, and its last two.
 UNADJUSTED, ADJUSTED = "U", "S"
 RATE, UNEMPLOYED, LABOR_FORCE = "03", "04", "06"
 
 _FIELDS = ("series_id", "year", "period", "value", "footnotes")
+HEADINGS = (*_FIELDS[:-1], "footnote_codes")
 _LACKING_FOOTNOTES = "n/a"
 
 
@@ -28,8 +30,38 @@ def _field(name: str) -> Column:
     return F.get("fields", _FIELDS.index(name))
 
 
-def _is_record() -> Column:
-    return (F.size("fields") >= len(_FIELDS) - 1) & matches_padded(_field("year"), "(?:19|20)[0-9]{2}")
+def _is_record(fields: Column | str = "fields") -> Column:
+    year = F.get(fields, _FIELDS.index("year"))
+    return (F.size(fields) >= len(_FIELDS) - 1) & matches_padded(year, "(?:19|20)[0-9]{2}")
+
+
+def usual_line(fields: Column, headings: Column) -> Column:
+    """The fields of a line in the usual order, found by their file's headings; null if it lacks a needed one."""
+    *needed, footnotes = [F.get(fields, F.array_position(headings, name).cast("int") - 1) for name in HEADINGS]
+    # A field that stood last may hold surplus tabs, which must not shift the others.
+    line = F.concat_ws("\t", *[F.translate(field, "\t", " ") for field in needed], footnotes)
+    return F.when(F.forall(F.array(*needed), F.isnotnull), line)
+
+
+def in_usual_order(lines: DataFrame) -> DataFrame:
+    """Rewrite the lines of the files whose header names the needed fields in another order, or among others.
+
+    A line of such a file that is too short loses its tabs, so that it cannot pass for a record.
+    """
+    header = F.replace(F.min_by("line_text", "line_no"), F.lit("\ufeff"))
+    headings = F.transform(F.split(header, "\t"), trimmed).alias("headings")
+    files = lines.where(~is_blank(F.col("line_text"))).groupBy("file_path").agg(headings)
+    needed = F.lit(list(HEADINGS[:-1]))
+    unusual = files.where((F.size(F.array_except(needed, "headings")) == 0) & (F.slice("headings", 1, 4) != needed))
+    reordered = usual_line(F.split("line_text", F.lit("\t"), F.size("headings")), F.col("headings"))
+    text = F.when(F.col("headings").isNotNull(), F.coalesce(reordered, F.translate("line_text", "\t", " ")))
+    joined = lines.join(as_lookup(unusual, "file_path"), "file_path", "left")
+    return joined.withColumn("line_text", F.coalesce(text, "line_text")).select(*lines.columns)
+
+
+def is_record(line: Column) -> Column:
+    """Whether a line in the usual order is a labor record."""
+    return _is_record(F.split(line, "\t", len(_FIELDS)))
 
 
 def series_geo_id(series_id: Column) -> Column:

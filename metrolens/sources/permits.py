@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,11 +62,13 @@ def delivered_files(lines: DataFrame) -> DataFrame:
     return with_file_period(lines.groupBy("file_path").agg(F.min("landed_at").alias("landed_at")))
 
 
-def contiguous_months(df: DataFrame, files: DataFrame) -> DataFrame:
+def contiguous_months(df: DataFrame, files: DataFrame, enabled: bool = True) -> DataFrame:
     """Drop the monthly rows of ``df`` that lie past the first month of their year that ``files`` lacks.
 
-    Annual rows pass. Two-digit years bound the broadcast to 1,200 months.
+    Annual rows pass, and all rows do unless ``enabled``. Two-digit years bound the broadcast to 1,200 months.
     """
+    if not enabled:
+        return df
     months = files.where(F.col("grain") == MONTHLY).select("year", "month_number").distinct()
     place = F.row_number().over(Window.partitionBy("year").orderBy("month_number"))
     after_gap = months.withColumn("place", place).where(F.col("place") != F.col("month_number"))
@@ -74,13 +79,17 @@ def _fields(text: Column) -> Column:
     return F.split(F.replace(text, F.lit(_PADDING)), ",")
 
 
-def _layouts(content: DataFrame) -> DataFrame:
-    """Per file: its period, where its headers end, how many fields a line has, and each known column's index."""
-    headers = top_rows(content.select("file_path", "line_no", "line_text"), ["file_path"], ["line_no"], 2)
-    rows = headers.groupBy("file_path").agg(
-        F.max("line_no").alias("header_end"),
-        _fields(F.min_by("line_text", "line_no")).alias("upper"),
-        _fields(F.max_by("line_text", "line_no")).alias("lower"),
+def file_layouts(lines: DataFrame) -> DataFrame:
+    """Per file: its period, where its headers end, how many fields a line has, and each known column's index.
+
+    A file of blank lines has a row too, so this is also the list of the files that were delivered.
+    """
+    marked = lines.select("file_path", "line_no", "line_text", is_blank(F.col("line_text")).alias("blank"))
+    place = F.when(~F.col("blank"), F.col("line_no"))
+    rows = top_rows(marked, ["file_path"], ["blank", "line_no"], 2).groupBy("file_path").agg(
+        F.max(place).alias("header_end"),
+        _fields(F.min_by("line_text", place)).alias("upper"),
+        _fields(F.max_by("line_text", place)).alias("lower"),
     )
 
     def fused(lower: Column, index: Column) -> Column:
@@ -95,18 +104,23 @@ def _layouts(content: DataFrame) -> DataFrame:
     return with_file_period(headed.selectExpr("file_path", "header_end", "size(headings) AS width", *indexes))
 
 
-def parse_permit_lines(lines: DataFrame, only_files: DataFrame | None = None) -> DataFrame:
+def mentioning(lines: DataFrame, area_codes: Collection[str] | None) -> DataFrame:
+    """Drop, before they are split, the lines that cannot be records of these areas. ``None`` keeps everything."""
+    if area_codes is None:
+        return lines
+    return lines.where(F.col("line_text").rlike("|".join(map(re.escape, area_codes))))
+
+
+def parse_permit_lines(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Type every line below its own file's headers, given rows from ``select_period_files``.
 
     ``status`` is ``ok``, ``wrong_width`` or ``no_area``; an ``ok`` line has the parsed columns and any
     other its ``line_text``. Only headers are gathered per file, so a huge file is parsed by many tasks.
-    ``only_files`` limits the result to the ``file_path`` values in it.
+    ``layouts`` from ``file_layouts`` spare that pass, and limit the result to their files.
     """
+    layouts = as_lookup(file_layouts(lines), "file_path") if layouts is None else layouts
     content = lines.where(~is_blank(F.col("line_text")))
-    layouts = _layouts(content)
-    if only_files is not None:
-        layouts = as_lookup(layouts, "file_path").join(only_files, "file_path", "left_semi")
-    body = content.join(as_lookup(layouts, "file_path"), "file_path").where(F.col("line_no") > F.col("header_end"))
+    body = content.join(layouts, "file_path").where(F.col("line_no") > F.col("header_end"))
 
     def field(name: str) -> Column:
         return F.get("fields", f"{name}_index")
@@ -167,9 +181,9 @@ def by_metro_and_month(records: DataFrame, crosswalk: DataFrame, *leading: str)
     )
 
 
-def monthly_permits(parsed: DataFrame, files: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Permits per metro-month from monthly files, up to each year's first month without a file."""
-    return by_metro_and_month(contiguous_months(accepted(parsed), files), crosswalk)
+def monthly_permits(parsed: DataFrame, files: DataFrame, crosswalk: DataFrame, stop_at_gap: bool = True) -> DataFrame:
+    """Permits per metro-month from monthly files, by default up to each year's first month without a file."""
+    return by_metro_and_month(contiguous_months(accepted(parsed), files, stop_at_gap), crosswalk)
 
 
 def sum_year_to_date(records: DataFrame) -> DataFrame:
@@ -189,10 +203,10 @@ def union_history_ytd(annual: DataFrame, year_to_date: DataFrame) -> DataFrame:
     )
 
 
-def annual_permits(parsed: DataFrame, files: DataFrame) -> DataFrame:
-    """Permits per area and year: annual files as they are, monthly ones summed up to the first missing month."""
+def annual_permits(parsed: DataFrame, files: DataFrame, stop_at_gap: bool = True) -> DataFrame:
+    """Permits per area and year: annual files as they are, monthly ones summed, by default up to the first gap."""
     records = accepted(parsed)
-    months = contiguous_months(records.where(F.col("grain") == MONTHLY), files)
+    months = contiguous_months(records.where(F.col("grain") == MONTHLY), files, stop_at_gap)
     return union_history_ytd(records.where(F.col("grain") == ANNUAL), sum_year_to_date(months))
 
 
@@ -201,7 +215,9 @@ def period_start() -> Column:
     return F.make_date("year", F.coalesce("month_number", F.lit(1)), F.lit(1)).alias("period_start")
 
 
-def delivery_calendar(files: DataFrame, monthly: range = NO_YEARS, annual: range = NO_YEARS) -> DataFrame:
+def delivery_calendar(
+    files: DataFrame, monthly: range = NO_YEARS, annual: range = NO_YEARS, stop_at_gap: bool = True
+) -> DataFrame:
     """One row per expected period, with its ``file_count`` and ``status``: used, missing or after_gap."""
     spark = files.sparkSession
     months = spark.range(monthly.start * 12, monthly.stop * 12, numPartitions=1).selectExpr(
@@ -213,6 +229,7 @@ def delivery_calendar(files: DataFrame, monthly: range = NO_YEARS, annual: range
     counts = files.groupBy("grain", period_start()).agg(F.count("*").alias("file_count"))
     missing = F.col("file_count").isNull()
     year_so_far = Window.partitionBy("grain", F.year("period_start")).orderBy("period_start")
-    status = F.when(missing, "missing").when(F.bool_or(missing).over(year_so_far), "after_gap").otherwise("used")
+    held_back = F.bool_or(missing).over(year_so_far) & F.lit(stop_at_gap)
+    status = F.when(missing, "missing").when(held_back, "after_gap").otherwise("used")
     expected = months.unionByName(years).join(counts, ["grain", "period_start"], "left")
     return expected.withColumn("status", status).fillna(0, ["file_count"])

@@ -5,18 +5,15 @@ from __future__ import annotations
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metrolens import filesystem
-from metrolens.operators.skew import ROWS_PER_TASK
 from metrolens.periods import DEFAULT_PERIODS, Periods
-from metrolens.schemas import INPUT_SCHEMAS
+from metrolens.schemas import INPUT_SCHEMAS, attributes_schema
 
-# The tables that are costly to parse, each with a number that short runs of its rows share.
-_RUNS = {"labor_lines": "line_no DIV 512", "permit_lines": "line_no DIV 4", "sales_export": "row_id DIV 512"}
-_MIN_BYTES_PER_TASK = 128 * 1024
-_MAX_SPREAD_BYTES = 16 * 1024 * 1024
-_ONE_TASKS_BYTES = 128 * 1024 * 1024
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps an input table."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 class InputTables:
@@ -31,55 +28,33 @@ class InputTables:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.periods = periods
-        self._tables = tables
+        self._replaced, self._tables = tables, dict(tables)
+        self._schemas = INPUT_SCHEMAS | {"geo_attributes": attributes_schema(periods.population_years)}
 
     def table(self, name: str) -> DataFrame:
         """An input table as stored, in its declared layout if it has one."""
         if name not in self._tables:
-            reader = self.spark.read.schema(INPUT_SCHEMAS[name]) if name in INPUT_SCHEMAS else self.spark.read
-            self._tables[name] = self._spread(name, reader.parquet(self._path(name)))
+            reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
+            self._tables[name] = reader.parquet(table_path(self.data_dir, name))
         return self._tables[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream of its Parquet files, oldest first."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        reader = self.spark.readStream.schema(self._schemas[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-        return self._spread(name, reader.parquet(f"{self.data_dir}/{{{name}.parquet}}"))
+        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
     def replacing(self, **tables: DataFrame) -> Self:
         """The same inputs with some tables replaced."""
-        return type(self)(self.spark, self.data_dir, self.periods, **(self._tables | tables))
+        return type(self)(self.spark, self.data_dir, self.periods, **(self._replaced | tables))
 
     def has(self, name: str) -> bool:
         """Whether the table was supplied."""
-        return name in self._tables or filesystem.exists(self.spark, self._path(name))
+        return name in self._tables or filesystem.exists(self.spark, table_path(self.data_dir, name))
 
     def fits(self, name: str, limit: int) -> bool:
-        """Whether the table's files are known to hold at most ``limit`` bytes."""
-        return self._file_sizes(name, limit) is not None
-
-    def rows_per_task(self, *tables: str) -> int | None:
-        """The limit for joins with rows from these tables; ``None`` if one task could take each of them whole."""
-        small = all(self.fits(name, _ONE_TASKS_BYTES) for name in tables if self.has(name))
-        return None if small else ROWS_PER_TASK
-
-    def _file_sizes(self, name: str, limit: int) -> list[int] | None:
-        path = self._path(name)
-        return filesystem.file_sizes(self.spark, path, limit) if filesystem.exists(self.spark, path) else None
-
-    def _path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
-
-    def _spread(self, name: str, df: DataFrame) -> DataFrame:
-        """Share out a small table that has too few files to keep the cores busy.
-
-        Neighbouring rows stay together, as they describe the same region and can be aggregated early.
-        Larger tables split well by themselves and are never shuffled for this.
-        """
-        sizes = self._file_sizes(name, _MAX_SPREAD_BYTES) if name in _RUNS else None
-        if not sizes:
-            return df
-        tasks = min(self.spark.sparkContext.defaultParallelism, sum(sizes) // _MIN_BYTES_PER_TASK)
-        return df.repartition(tasks, F.expr(_RUNS[name])) if tasks > len(sizes) else df
+        """Whether the table's files are known to hold at most ``limit`` bytes. A replaced table has no known size."""
+        path = table_path(self.data_dir, name)
+        return name not in self._replaced and self.has(name) and filesystem.holds_at_most(self.spark, path, limit)

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolens.operators.geography import restrict_to_metros
 from metrolens.operators.panel import METRO_MONTH
 from metrolens.operators.rows import fan_out
+from metrolens.operators.skew import SALT
 from metrolens.runtime import materialize
 from metrolens.sinks.incremental import MergedTable
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import labor
 from metrolens.sources.feeds import Feeds
-from metrolens.streaming.running import catch_up_with_state, stream_with_crosswalk
+from metrolens.streaming.running import catch_up_with_state, ready_to_join, stream_with_crosswalk
 
 
 def rates_with_prior_year(rates: DataFrame) -> DataFrame:
@@ -50,14 +50,18 @@ def stream_unemployment_alerts(
     *,
     files_per_batch: int | None = None,
     min_rise: float = 2.0,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep ``unemployment_alerts`` current: listed metros whose rate rose ``min_rise`` points in a year.
 
-    A revision corrects or withdraws an alert however late it comes. Returns the alerts that stand.
+    A revision corrects or withdraws an alert however late it comes. Only listed metros are kept in the state,
+    so one that is listed later is followed from then on. Returns the alerts that stand.
     """
     feeds, outputs = Feeds(spark, data_dir), Outputs(spark, output_dir)
     lines, crosswalk = stream_with_crosswalk(feeds, "labor_lines", "line_no", files_per_batch)
     rates = labor.monthly_records(labor.filter_labor_series(labor.labor_records(lines)), crosswalk)
+    rates, listed = ready_to_join(feeds, rates, feeds.metros().select("geo_id"), "metro_list", "line_no")
+    rates = rates.join(listed, listed.columns).drop(SALT)
     rise = F.round(F.col("unemployment_rate") - F.col("prior_year_rate"), 6)
     verdicts = rates_with_prior_year(rates).withColumns(
         {"active": F.coalesce(rise >= min_rise, F.lit(False)), "year": F.year("month")}
@@ -65,7 +69,8 @@ def stream_unemployment_alerts(
     table = MergedTable(spark, outputs.tables.path("unemployment_alerts"), verdicts.schema, "year")
 
     def merge(changed: DataFrame, _: int) -> None:
-        table.merge(restrict_to_metros(materialize(changed), feeds.metros()), _apply_verdicts)
+        table.merge(materialize(changed), _apply_verdicts)
 
-    catch_up_with_state(verdicts.writeStream.outputMode("update").foreachBatch(merge), outputs, "unemployment_alerts")
+    writer = verdicts.writeStream.outputMode("update").foreachBatch(merge)
+    catch_up_with_state(writer, outputs, "unemployment_alerts", state_partitions)
     return table.read().where("active").drop("active", "year")

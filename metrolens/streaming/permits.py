@@ -6,30 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metrolens.operators.rows import tag_rows
+from metrolens.operators.rows import keep_latest, tag_rows, union_batches
+from metrolens.operators.skew import as_lookup
+from metrolens.runtime import materialize
 from metrolens.schemas import PERMIT_COLUMNS
-from metrolens.sinks.incremental import BatchedTable, MergedTable
+from metrolens.sinks.incremental import BatchedTable, MergedTable, partition_values
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import permits
 from metrolens.sources.feeds import Feeds
 from metrolens.streaming.running import catch_up
 
 _COUNTS = ", ".join(f"{name} bigint" for name in PERMIT_COLUMNS)
-_TOTALS = f"geo_id string, year int, records bigint, latest_month date, {_COUNTS}, batch bigint"
+_TOTALS = f"geo_id string, year int, records bigint, latest_month date, {_COUNTS}"
+_LINES = "file_path string, line_no bigint, line_text string, period_start date"
 
 
-def _sum_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("geo_id", "year").agg(
-        F.sum("records").alias("records"),
-        F.max("latest_month").alias("latest_month"),
-        *permits.permit_sums(),
-        F.max("batch").cast("bigint").alias("batch"),
+def _sum_up(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy(*keys, "geo_id", "year").agg(
+        F.sum("records").alias("records"), F.max("latest_month").alias("latest_month"), *permits.permit_sums()
     )
 
 
-def _add_once(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Add a batch's sums, except to totals that already include this batch from before a stop."""
-    return _sum_up(stored.unionByName(arrived.join(stored, ["geo_id", "year", "batch"], "left_anti")))
+def _file_sums(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Each file's sums per metro. One more row, without a metro, stands for the file even if it has no record."""
+    layouts = materialize(permits.file_layouts(lines))
+    records = permits.canonical(permits.accepted(permits.parse_permit_lines(lines, layouts)), crosswalk)
+    parts = union_batches([tag_rows(records, records=1), layouts.select("file_path", "year", "month_number")])
+    return _sum_up(parts.withColumn("latest_month", permits.period_start()), "file_path")
+
+
+def _newest_sums(versions: DataFrame) -> DataFrame:
+    newest = as_lookup(versions.groupBy("file_path").agg(F.max("batch").alias("batch")), "file_path")
+    return versions.join(newest, ["file_path", "batch"], "left_semi")
 
 
 def stream_permit_totals(
@@ -37,21 +45,29 @@ def stream_permit_totals(
 ) -> DataFrame:
     """Keep ``permit_totals`` current: each metro's permitted units per year, as monthly files land.
 
-    A permit file must arrive whole, since it is read by its own headers. A late file counts in full,
-    and one that is delivered again under the same path does not count twice.
+    A file's lines may arrive over any batches and in any order. They are kept, each file that a batch touches is
+    read anew from all of its lines so far, and its new sums replace its old ones. So lines wait for their headers,
+    a late file counts in full, and a line that is delivered again counts once.
     """
     feeds, outputs = Feeds(spark, data_dir), Outputs(spark, output_dir)
-    totals = MergedTable(spark, outputs.tables.path("permit_totals"), StructType.fromDDL(_TOTALS), "year")
-    counted = BatchedTable(spark, outputs.tables.path("permit_files_counted"), StructType.fromDDL("file_path string"))
+    path, schema = outputs.tables.path, StructType.fromDDL
+    received = BatchedTable(spark, path("permit_lines_received"), schema(_LINES))
+    sums = BatchedTable(spark, path("permit_file_sums"), schema(f"file_path string, {_TOTALS}"))
+    totals = MergedTable(spark, path("permit_totals"), schema(_TOTALS), "year")
 
-    def add(lines: DataFrame, number: int) -> None:
-        counted.append_unseen(number, lines.select("file_path"))
-        parsed = permits.parse_permit_lines(lines, only_files=counted.read_batch(number))
-        records = permits.canonical(permits.accepted(parsed), feeds.crosswalk())
-        parts = tag_rows(records, records=1, batch=number).withColumn("latest_month", permits.period_start())
-        totals.merge(_sum_up(parts), _add_once)
+    def add(batch: DataFrame, number: int) -> None:
+        dated = permits.with_file_period(batch).select(*batch.columns, permits.period_start())
+        received.write_batch(number, dated, partition="period_start")
+        touched = materialize(received.read_batch(number).select("file_path", "period_start").distinct())
+        months = partition_values(touched, "period_start")
+        so_far = received.read().where(F.col("period_start").isin(months))
+        lines = so_far.join(touched, "file_path", "left_semi").select(*batch.columns)
+        lines = materialize(keep_latest(lines, ["file_path", "line_no"], ["line_text"]))
+        sums.write_batch(number, _file_sums(lines, feeds.crosswalk()), partition="year")
+        versions = sums.read().where(F.col("year").isin({month.year for month in months}))
+        totals.merge(_sum_up(_newest_sums(versions)), lambda _, recounted: recounted)
 
     arriving = feeds.stream("permit_lines", files_per_batch).drop("landed_at")
     monthly = permits.select_period_files(arriving, monthly=permits.ALL_YEARS)
     catch_up(monthly.writeStream.foreachBatch(add), outputs, "permit_totals")
-    return totals.read().drop("batch")
+    return totals.read().where(F.col("geo_id").isNotNull())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -15,31 +15,26 @@ from metrolens.sources.feeds import Feeds
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 _SALT_WAYS = 256
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_MIN_CLUSTER_PARTITIONS = 1000
 _SETTINGS_LOCK = threading.Lock()
 
 
-def stream_with_crosswalk(
-    feeds: Feeds, table: str, row_number: str, files_per_batch: int | None
+def ready_to_join(
+    feeds: Feeds, arriving: DataFrame, lookup: DataFrame, table: str, row_number: str
 ) -> tuple[DataFrame, DataFrame]:
-    """A table's stream and the crosswalk, ready to be joined even if one code dominates the stream.
+    """A stream and a lookup made from ``table``, ready to be joined even if one code dominates the stream.
 
-    Stateful streams run without adaptive execution, so a crosswalk too large to broadcast is salted.
+    Stateful streams run without adaptive execution, so a lookup too large to broadcast is salted.
     """
-    arriving = feeds.stream(table, files_per_batch)
-    if feeds.fits("geo_crosswalk", MAX_BROADCAST_BYTES):
-        return arriving, F.broadcast(feeds.crosswalk())
-    return salted(arriving, feeds.crosswalk(), row_number, _SALT_WAYS)
-
+    if feeds.fits(table, MAX_BROADCAST_BYTES):
+        return arriving, F.broadcast(lookup)
+    return salted(arriving, lookup, row_number, _SALT_WAYS)
 
-def _state_partitions(spark: SparkSession) -> int:
-    """About one per core. Each costs files in every batch, and unlike in batch jobs they are never merged.
 
-    The number is fixed when a stream first starts, so a cluster gets room to grow.
-    """
-    context = spark.sparkContext
-    useful = max(context.defaultParallelism, 1 if context.master.startswith("local") else _MIN_CLUSTER_PARTITIONS)
-    return min(useful, int(spark.conf.get(_PARTITIONS)))
+def stream_with_crosswalk(
+    feeds: Feeds, table: str, row_number: str, files_per_batch: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """A table's stream and the crosswalk, ready to be joined."""
+    return ready_to_join(feeds, feeds.stream(table, files_per_batch), feeds.crosswalk(), "geo_crosswalk", row_number)
 
 
 def catch_up(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
@@ -47,13 +42,16 @@ def catch_up(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
     _finish(_start(writer, outputs, name))
 
 
-def catch_up_with_state(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
-    """The same for a stream that keeps state, in a fitting number of partitions."""
+def catch_up_with_state(writer: DataStreamWriter, outputs: Outputs, name: str, partitions: int | None) -> None:
+    """The same for a stream that keeps state in so many ``partitions``, by default one per core.
+
+    Each costs files in every batch, and their number is fixed when the stream first starts.
+    """
     settings = outputs.spark.conf
     # A query copies the session's settings as it starts, so the change is undone right away.
     with _SETTINGS_LOCK:
         usual = settings.get(_PARTITIONS)
-        settings.set(_PARTITIONS, _state_partitions(outputs.spark))
+        settings.set(_PARTITIONS, partitions or outputs.spark.sparkContext.defaultParallelism)
         try:
             query = _start(writer, outputs, name)
         finally:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from metrolens.operators.geography import is_nation
 from metrolens.operators.panel import METRO_MONTH
-from metrolens.sinks.incremental import BatchedTable, MergedTable, read_if_written
+from metrolens.runtime import broadcast_if_small
+from metrolens.sinks.incremental import AppendedTable, BatchedTable, partition_values, read_if_written
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import sales
 from metrolens.sources.feeds import Feeds
@@ -23,12 +24,17 @@ def _arriving_rows(feeds: Feeds, files_per_batch: int | None) -> DataFrame:
 
 
 def stream_sales_dedup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    max_appends: int = 16,
 ) -> DataFrame:
     """Append arriving sales rows to ``distinct_sales``, dropping unchanged resends and keeping revisions.
 
     A resend can come years late, so no watermark could ever release streaming state. Each batch is
-    instead checked against the stored rows of the years it touches.
+    instead checked against the stored rows of the months it touches. A month is compacted after ``max_appends``.
     """
     outputs = Outputs(spark, output_dir)
     rows = _arriving_rows(Feeds(spark, data_dir), files_per_batch).select(
@@ -39,15 +45,15 @@ def stream_sales_dedup(
         "new_listings",
         "price_drops",
         "inventory",
-        F.year("month").alias("year"),
     )
-    table = BatchedTable(spark, outputs.tables.path("distinct_sales"), rows.schema)
+    table = AppendedTable(spark, outputs.tables.path("distinct_sales"), rows.schema, "month")
 
-    def append(batch: DataFrame, number: int) -> None:
-        table.append_unseen(number, batch, partition="year")
+    def append(batch: DataFrame, _: int) -> None:
+        table.append_unseen(batch)
+        table.compact(max_appends)
 
     catch_up(rows.writeStream.foreachBatch(append), outputs, "distinct_sales")
-    return table.read().drop("year", table.batch_column)
+    return table.read()
 
 
 def _snapshots(rows: DataFrame) -> DataFrame:
@@ -74,26 +80,42 @@ def _snapshots(rows: DataFrame) -> DataFrame:
     )
 
 
-def _combine_snapshots(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return _snapshots(stored.unionByName(arrived).select("geo_id", F.inline("recent")))
+def _resolved(versions: DataFrame) -> DataFrame:
+    """One snapshot per market out of any number of partial ones, repeated or not."""
+    return _snapshots(versions.select("geo_id", F.inline("recent")))
 
 
 def stream_market_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    max_appends: int = 16,
 ) -> DataFrame:
     """Keep ``market_snapshot`` current: each market's latest price, and those a month and a year before it.
 
-    A late row corrects the earlier prices but never moves the latest month back.
+    A late row corrects the earlier prices but never moves the latest month back. A batch appends what it knows of
+    its own markets, and the versions of a market are resolved on reading, and for good after ``max_appends``.
     """
     feeds, outputs = Feeds(spark, data_dir), Outputs(spark, output_dir)
     rows = _arriving_rows(feeds, files_per_batch).select(*METRO_MONTH, *sales.ARRIVAL_ORDER, "price")
-    table = MergedTable(spark, outputs.tables.path("market_snapshot"), _snapshots(rows).schema, "bucket")
+    table = AppendedTable(spark, outputs.tables.path("market_snapshot"), _snapshots(rows).schema, "bucket")
+
+    def append(batch: DataFrame, _: int) -> None:
+        table.append(_snapshots(batch))
+        table.compact(max_appends, _resolved)
+
+    catch_up(rows.writeStream.foreachBatch(append), outputs, "market_snapshot")
+    return _resolved(table.read()).select(*METRO_MONTH, *_SNAPSHOT_PRICES)
 
-    def merge(batch: DataFrame, _: int) -> None:
-        table.merge(_snapshots(batch), _combine_snapshots)
 
-    catch_up(rows.writeStream.foreachBatch(merge), outputs, "market_snapshot")
-    return table.read().select(*METRO_MONTH, *_SNAPSHOT_PRICES)
+def _pairs(rows: DataFrame, nation: DataFrame, max_days_apart: int) -> DataFrame:
+    """The metro rows among ``rows``, each with the national rows of its month that were loaded close enough to it."""
+    partners = nation.selectExpr("row_id AS national_row_id", "month", "price AS national_value", "loaded_at AS known")
+    close = F.abs(F.col("known") - F.col("loaded_at")) <= F.expr(f"INTERVAL {max_days_apart:d} DAYS")
+    paired = rows.where(~is_nation()).join(partners, "month").where(close)
+    return paired.selectExpr("row_id", "national_row_id", *METRO_MONTH, "price AS market_value", "national_value")
 
 
 def stream_price_vs_nation(
@@ -103,46 +125,29 @@ def stream_price_vs_nation(
     *,
     files_per_batch: int | None = None,
     max_days_apart: int = 45,
-    lanes: int = 256,
 ) -> DataFrame:
     """Append to ``price_vs_nation`` each metro row paired with the nation's rows for its month.
 
-    Partners may arrive up to ``max_days_apart`` apart in either order, after which a waiting row leaves
-    the join's state. Files must arrive in the order of ``loaded_at``, give or take a day. Nearly all
-    rows in flight share one month, so metros are spread over ``lanes`` and the nation is copied to each.
+    The ``loaded_at`` of partners is at most ``max_days_apart`` apart. Each batch is paired with the stored rows of
+    its months, so rows may arrive in any order and none is ever too late. A pair belongs to its later row's batch.
     """
     outputs = Outputs(spark, output_dir)
-    rows = _arriving_rows(Feeds(spark, data_dir), files_per_batch)
-    arrived = F.col("loaded_at").cast("timestamp_ltz")
-    metros = rows.where((F.col("region_type") == sales.METRO) & ~is_nation()).select(
-        "row_id",
-        *METRO_MONTH,
-        F.col("price").alias("market_value"),
-        "loaded_at",
-        arrived.alias("arrived"),
-        F.pmod(F.hash("row_id"), F.lit(lanes)).alias("lane"),
-    )
-    nation = rows.where(is_nation()).select(
-        F.col("row_id").alias("national_row_id"),
-        "month",
-        F.col("price").alias("national_value"),
-        F.col("loaded_at").alias("nation_loaded_at"),
-        arrived.alias("nation_arrived"),
-        F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
-    )
-    # Watermarks need zoned times, whose days vary in length. Those bound the state with a day to spare,
-    # and the times as loaded decide the pairs, in an equation so that Spark seeks no watermark in it.
-    reach, state_reach = (F.expr(f"INTERVAL {days:d} DAYS") for days in (max_days_apart, max_days_apart + 1))
-    pairs = (
-        metros.withWatermark("arrived", "1 day")
-        .join(nation.withWatermark("nation_arrived", "1 day"), ["month", "lane"])
-        .where(F.col("nation_arrived").between(F.col("arrived") - state_reach, F.col("arrived") + state_reach))
-        .where(F.greatest(F.abs(F.col("nation_loaded_at") - F.col("loaded_at")), reach) == reach)
-        .select("row_id", "national_row_id", *METRO_MONTH, "market_value", "national_value")
-    )
-    path = outputs.tables.path("price_vs_nation")
-    catch_up_with_state(pairs.writeStream.format("parquet").option("path", path), outputs, "price_vs_nation")
-    return read_if_written(spark, path, pairs.schema)
+    dated = _arriving_rows(Feeds(spark, data_dir), files_per_batch)
+    rows = dated.where((F.col("region_type") == sales.METRO) | is_nation())
+    rows = rows.select(*METRO_MONTH, *sales.ARRIVAL_ORDER, "price")
+    received = BatchedTable(spark, outputs.tables.path("price_rows_received"), rows.schema)
+    pairs = BatchedTable(spark, outputs.tables.path("price_vs_nation"), _pairs(rows, rows, max_days_apart).schema)
+
+    def pair(batch: DataFrame, number: int) -> None:
+        received.write_batch(number, batch.hint("rebalance", "month"), partition="month")
+        new = received.read_batch(number)
+        old = received.read_before(number).where(F.col("month").isin(partition_values(new, "month")))
+        new_nation, whole_nation = (broadcast_if_small(df.where(is_nation())) for df in (new, new.unionByName(old)))
+        found = _pairs(new, whole_nation, max_days_apart).unionByName(_pairs(old, new_nation, max_days_apart))
+        pairs.write_batch(number, found)
+
+    catch_up(rows.writeStream.foreachBatch(pair), outputs, "price_vs_nation")
+    return pairs.read().drop(pairs.batch_column)
 
 
 def stream_arrival_monitor(
@@ -152,6 +157,7 @@ def stream_arrival_monitor(
     *,
     files_per_batch: int | None = None,
     late_after_days: int = 60,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep ``sales_arrivals`` current: per day, how many rows arrived, were unusable, or came late.
 
@@ -173,5 +179,6 @@ def stream_arrival_monitor(
     def replace(all_days: DataFrame, _: int) -> None:
         outputs.tables.overwrite_table("sales_arrivals", all_days)
 
-    catch_up_with_state(days.writeStream.outputMode("complete").foreachBatch(replace), outputs, "sales_arrivals")
+    writer = days.writeStream.outputMode("complete").foreachBatch(replace)
+    catch_up_with_state(writer, outputs, "sales_arrivals", state_partitions)
     return read_if_written(spark, outputs.tables.path("sales_arrivals"), days.schema)

@@ -51,6 +51,14 @@ def write_feeds(folder: Path, **tables: Iterable[dict | tuple] | None) -> str:
     return str(folder)
 
 
+def land(folder: Path, files: Mapping[str, Iterable[str]]) -> str:
+    """Write raw files, given by their paths and lines."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(folder)
+
+
 def download(region_id: str | None, name: str | None, cells: Mapping[dt.date, float | None], **more: object) -> dict:
     """One row of a wide housing table."""
     row = {"region_id": region_id, "region_name": name, "file_name": "Metro_zhvi.csv", **more}

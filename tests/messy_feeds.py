@@ -6,8 +6,10 @@ import datetime as dt
 import math
 from random import Random
 
-from metrolens.schemas import HOUSING_TYPE_VARIABLES, POPULATION_VARIABLES, STATED_CHANGES
+from metrolens.periods import DEFAULT_PERIODS
+from metrolens.schemas import HOUSING_TYPE_VARIABLES, STATED_CHANGES
 from tests.building import PERMIT_HEADERS, download, file_lines, labor_line, month, numbered, permit_line, sale
+from tests.pulls import pulled_lines
 
 _METROS = ["26420", "00100", "0A200", "30000", "40000", "50000", "60000", "70000"]
 _NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
@@ -20,7 +22,7 @@ class _Dice(Random):
 
 
 def messy_tables(seed: int = 7) -> dict[str, list]:
-    """The rows of all twelve input tables."""
+    """The rows of all thirteen input tables."""
     dice = _Dice(seed)
     return {
         **_dimensions(),
@@ -32,6 +34,7 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
         "national_rate_lines": _national(dice),
         "permit_lines": _permits(dice),
         "sales_export": _sales(dice),
+        "download_lines": pulled_lines(),
     }
 
 
@@ -73,7 +76,7 @@ def _dimensions() -> dict[str, list]:
 
 
 def _attributes(dice: _Dice) -> list[dict]:
-    counts = [*POPULATION_VARIABLES, "owner_cy", "renter_cy", "vacant_cy", "tothu_cy"]
+    counts = [*DEFAULT_PERIODS.population_years, "owner_cy", "renter_cy", "vacant_cy", "tothu_cy"]
     return [
         {
             "std_geography_id": geo_id,

@@ -7,6 +7,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from metrolens.plans.landing.ingest import ingest_landed_files
 from metrolens.plans.landing.typed import stack_downloads
@@ -14,7 +15,7 @@ from metrolens.plans.landing.validation import validate_sales_export
 from metrolens.schemas import INPUT_SCHEMAS, MissingColumnsError
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import files
-from tests.building import month
+from tests.building import land, month
 from tests.comparing import assert_rows
 from tests.settings import configured
 
@@ -68,7 +69,7 @@ def test_each_download_keeps_its_own_months(spark, tmp_path):
         ("home_value", "008", "B", month(2014, 3), None),
         ("value", "009", "C", month(2015, 1), 5.0),
     ]
-    assert_rows(stack_downloads(files.scan_wide_metrics(spark, str(tmp_path))), expected)
+    assert_rows(stack_downloads([files.scan_wide_metrics(spark, str(tmp_path))]), expected)
 
 
 def test_every_export_row_is_accepted_or_quarantined(spark, tmp_path, output_dir):
@@ -87,6 +88,32 @@ def test_every_export_row_is_accepted_or_quarantined(spark, tmp_path, output_dir
     assert_rows(accepted, [(1, "007", name, 3), (2, "007", None, 3), (5, "007", None, 3)])
 
 
+def test_figures_that_cannot_be_typed_are_a_finding_but_no_reason_for_quarantine(spark, tmp_path, output_dir):
+    row = {"table_id": "1", "period_begin": "6/1/20", "inventory": "1,234", "price_drops": "12.5%", "median_dom": " "}
+    write_export(tmp_path / "export" / "a.csv", [row], EXPORT_COLUMNS)
+    assert validate_sales_export(spark, str(tmp_path / "export"), output_dir).isEmpty()
+    failed = Outputs(spark, output_dir).findings.scan_table("failed_sales_casts")
+    assert_rows(failed, [("a.csv", 1, "inventory", "1,234"), ("a.csv", 1, "price_drops", "12.5%")])
+
+
+def test_one_large_csv_without_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    lines = ["RegionID,RegionName,2014-01", *[f'{n},"A, B",{n}' for n in range(900)]]
+    folder = land(tmp_path, {"Metro_zhvi.csv": lines})
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = files.scan_wide_metrics(spark, folder, multiline=False)
+        assert rows.select(F.spark_partition_id()).distinct().count() > 4
+        assert_rows(rows.select("region_id", "region_name", "amount"), [(str(n), "A, B", [n]) for n in range(900)])
+
+
+def test_a_download_may_be_a_folder_of_parts(spark, tmp_path):
+    parts = {f"Metro_zhvi.csv/part-0000{n}.csv": ["RegionID,RegionName,2014-01", f"{n},A,5"] for n in (1, 0)}
+    folder = land(tmp_path, parts)
+    rows = files.scan_wide_metrics(spark, folder).select("file_name", "region_id")
+    assert_rows(rows, [("Metro_zhvi.csv", "0"), ("Metro_zhvi.csv", "1")])
+    lines = files.scan_text_lines(spark, folder).where("line_no % 2 = 0").drop("landed_at")
+    assert_rows(lines, [("Metro_zhvi.csv", 2, "0,A,5"), ("Metro_zhvi.csv", 4, "1,A,5")])
+
+
 def test_a_missing_column_stops_the_run_before_anything_is_written(spark, tmp_path, output_dir):
     write_export(tmp_path / "sales" / "cut.csv", [], [name for name in EXPORT_COLUMNS if name != "period_begin"])
     with pytest.raises(MissingColumnsError, match="cut.csv lacks required columns: period_begin"):

@@ -8,6 +8,7 @@ import pytest
 
 from metrolens.catalog import JOBS
 from metrolens.sources.feeds import Feeds
+from metrolens.sources.permits import file_layouts
 from tests.settings import configured
 
 
@@ -38,9 +39,9 @@ def test_no_python_no_cross_join_and_no_window_over_a_whole_table(spark, small_d
     assert not re.search(r"Window .*\n.*Sort .*\n.*SinglePartition", text)
 
 
-def test_only_calendar_sized_tables_are_forced_into_a_broadcast(feeds, plan):
+def test_only_calendar_sized_or_counted_tables_are_forced_into_a_broadcast(feeds, plan):
     joins = re.findall(r"BroadcastHashJoin \[(.*?)\]", plan(feeds.trends()))
-    assert joins and all(re.fullmatch(r"year#\d+, month_number#\d+", keys) for keys in joins)
+    assert joins and all(re.fullmatch(r"year#\d+, month_number#\d+|file_path#\d+", keys) for keys in joins)
 
 
 def test_months_before_the_first_year_are_never_read(feeds, plan):
@@ -62,8 +63,41 @@ def test_a_filter_on_arrival_time_reaches_the_scan(feeds, plan):
 
 
 def test_only_header_lines_are_gathered_per_permit_file(feeds, plan):
-    assert re.search(r"WindowGroupLimit .* 2, Partial", plan(feeds.monthly_permits()))
+    assert re.search(r"WindowGroupLimit .* 2, Partial", plan(file_layouts(feeds.table("permit_lines"))))
 
 
 def test_labor_lines_are_split_once(feeds, plan):
     assert plan(feeds.rate_records()).count("split(line_text") == 1
+
+
+def test_one_markets_codes_reach_the_sales_scan(feeds, plan):
+    alias = feeds.crosswalk().where("feed = 'sales'").first()
+    (pushed,) = re.findall(r"PushedFilters: \[.*?In\(table_id, \[(.*?)\]", plan(feeds.market_sales([alias.new_id])))
+    assert {alias.old_id, alias.new_id, "1400"} <= set(pushed.split(","))
+
+
+@pytest.mark.parametrize(
+    ("job", "most_scans"),
+    [
+        ("median_price_comparison", {"sales_export": 1}),
+        ("market_changes", {"sales_export": 1}),
+        ("single_metro_report", {"sales_export": 1, "permit_lines": 2}),
+        ("permits_monthly", {"permit_lines": 2}),
+    ],
+)
+def test_large_tables_are_scanned_no_more_often_than_needed(spark, small_dir, monkeypatch, job, most_scans):
+    read, opened = {name: spark.sparkContext.accumulator(0) for name in most_scans}, Feeds.table
+    sizes = {name: Feeds(spark, small_dir).table(name).count() for name in most_scans}
+
+    def counted(name, rows):
+        def count(batches, total=read[name]):
+            for batch in batches:
+                total.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema)
+
+    watched = {name: counted(name, Feeds(spark, small_dir).table(name)) for name in most_scans}
+    monkeypatch.setattr(Feeds, "table", lambda self, name: watched[name] if name in watched else opened(self, name))
+    JOBS[job](spark, small_dir).collect()
+    assert {name: read[name].value / sizes[name] for name in most_scans} == most_scans

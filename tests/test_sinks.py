@@ -8,12 +8,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from metrolens.runtime import broadcast_if_small, run_together, shared_folder
 from metrolens.sinks.outputs import Outputs
 from metrolens.sinks.stores import JdbcStore
 from tests.comparing import assert_rows
 from tests.settings import configured
+from tests.stopping import stopped
 
 
 def test_any_text_survives_a_csv_report(spark, output_dir):
@@ -82,11 +84,22 @@ def test_concurrent_actions_keep_their_order_and_raise_their_failures(spark):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)
 
 
-def test_a_database_table_is_read_whole_by_several_filtered_queries(spark, capsys):
-    ids = [(geo_id,) for geo_id in [*map(str, range(100, 125)), "100", "0A20B", "", "5 ", None]]
+def test_a_database_table_has_a_declared_key_and_is_read_whole_by_its_ranges(spark):
+    ids = [(geo_id,) for geo_id in [*map(str, range(10_000, 50_000, 500)), "20000", "0A20B", "", "5 ", "Z"]]
     database = JdbcStore(spark, f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true", connections=4)
     stored = database.overwrite_table("metros", spark.createDataFrame(ids, "geo_id string"))
     assert_rows(stored, ids)
-    stored.explain()
-    scans = [line for line in capsys.readouterr().out.splitlines() if "JDBCRelation" in line]
-    assert len(scans) == 4 and all("StringEndsWith" in scan for scan in scans)
+    assert stored.schema["geo_id"].metadata["jdbcClientType"] == "VARCHAR"
+    assert stored.where("geo_id = '20000'").count() == 2
+    assert sorted(row["count"] for row in stored.groupBy(F.spark_partition_id()).count().collect()) == [20, 21, 22, 22]
+    assert_rows(database.overwrite_table("metros", spark.createDataFrame([(None,)], "geo_id string")), [(None,)])
+
+
+def test_a_failed_write_leaves_the_old_database_table_and_nothing_else(spark):
+    url = f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true"
+    database = JdbcStore(spark, url)
+    database.overwrite_table("numbers", spark.range(2))
+    with stopped(JdbcStore, "_row_count"):
+        database.overwrite_table("numbers", spark.range(5))
+    assert_rows(database.scan_table("numbers"), [(0,), (1,)])
+    assert_rows(spark.read.jdbc(url, "SYS.SYSTABLES").where("TABLETYPE = 'T'").select("TABLENAME"), [("NUMBERS",)])

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from metrolens.catalog import JOBS
 from metrolens.definitions import sql_definition
 from metrolens.operators.geography import listed_metros, restrict_to_metros
-from metrolens.operators.panel import build_trends, merge_metrics
+from metrolens.operators.panel import build_trends
 from metrolens.operators.skew import join_repeated
 from metrolens.sources.feeds import Feeds
-from metrolens.sources.housing import METRIC_TABLES
 from metrolens.sources.permits import parse_permit_lines
 from tests.building import PERMIT_HEADERS, permit_line
 from tests.comparing import assert_matches_sql, assert_rows
@@ -51,6 +50,15 @@ def test_copies_on_the_right_of_a_left_join_are_spread(spark):
     assert busiest_share(join_repeated(left, copies, ["key"], "left", rows_per_task=200)) < 0.3
 
 
+@pytest.mark.parametrize("value", ["7", "id"])
+def test_a_key_is_split_by_the_size_of_its_output(spark, value):
+    left, right = (spark.range(3000).selectExpr("id DIV 3000 AS key", f"{value} AS {name}") for name in "ab")
+    joined, digest = join_repeated(left, right, ["key"], "inner"), ("count(*)", "sum(hash(a, b))")
+    assert joined.selectExpr(*digest).first() == left.join(right, "key").selectExpr(*digest).first()
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 4 and max(sizes) <= 0.45 * sum(sizes)
+
+
 def test_a_dominant_metro_is_spread_when_matched_with_the_list(spark):
     metros = listed_metros(spark.range(10).selectExpr("string(id) AS geo_id", "'Name' AS geo_name"))
     rows = spark.range(20_000, numPartitions=8).selectExpr("string(id DIV 19990) AS geo_id", "xxhash64(id) AS value")
@@ -68,9 +76,7 @@ def test_one_huge_permit_file_is_parsed_by_many_tasks(spark):
 
 def test_trends_are_the_same_when_every_repeat_is_salted(spark, messy_dir):
     feeds = Feeds(spark, messy_dir)
-    anchor, *others = [feeds.listed_cells(metric) for metric in METRIC_TABLES]
-    housing = merge_metrics(anchor, others, rows_per_task=1)
-    trends = build_trends(housing, feeds.unemployment(), feeds.monthly_permits(), rows_per_task=1)
+    trends = build_trends(feeds.listed_metrics(), feeds.unemployment(), feeds.monthly_permits(), rows_per_task=1)
     assert_matches_sql(trends, sql_definition("market_trends"), messy_dir)
 
 

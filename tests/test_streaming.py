@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metrolens.definitions import sql_definition
-from metrolens.sinks.incremental import BatchedTable, MergedTable
+from metrolens.sinks.incremental import AppendedTable, BatchedTable, MergedTable
 from metrolens.sinks.outputs import Outputs
 from metrolens.sinks.stores import ParquetStore
 from metrolens.streaming.labor import stream_unemployment_alerts
@@ -60,19 +60,15 @@ def by_arrival(rows: list) -> list[list]:
     return in_thirds(sorted(rows, key=lambda row: row["loaded_at"]))
 
 
-def by_whole_files(rows: list) -> list[list]:
-    paths = shuffled(sorted({row["file_path"] for row in rows}))
-    return [[row for row in rows if row["file_path"] in chosen] for chosen in paths]
-
-
 @pytest.mark.parametrize(
     ("job", "table", "cut", "write"),
     [
-        (stream_sales_dedup, "sales_export", shuffled, (BatchedTable, "write_batch")),
-        (stream_market_snapshot, "sales_export", shuffled, (MergedTable, "merge")),
+        (stream_sales_dedup, "sales_export", shuffled, (AppendedTable, "append")),
+        (stream_market_snapshot, "sales_export", shuffled, (AppendedTable, "append")),
+        (stream_price_vs_nation, "sales_export", shuffled, (BatchedTable, "write_batch")),
         (stream_arrival_monitor, "sales_export", by_arrival, (ParquetStore, "overwrite_table")),
         (stream_unemployment_alerts, "labor_lines", shuffled, (MergedTable, "merge")),
-        (stream_permit_totals, "permit_lines", by_whole_files, (MergedTable, "merge")),
+        (stream_permit_totals, "permit_lines", shuffled, (MergedTable, "merge")),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -88,17 +84,43 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, tmp_path,
     assert_matches_sql(job(spark, data_dir, output_dir, files_per_batch=1), sql_definition(job.__name__), data_dir)
 
 
-def test_pairs_with_the_nation_span_restarts_and_old_rows_leave_the_state(spark, tmp_path, output_dir):
-    tables = messy_tables()
-    data_dir = write_feeds(tmp_path, **(tables | {"sales_export": None}))
-    for delivery in by_arrival(tables["sales_export"]):
+def test_a_row_that_arrives_out_of_order_is_paired_once(spark, tmp_path, output_dir):
+    data_dir, start = write_feeds(tmp_path, sales_export=None), dt.datetime(2020, 2, 1)
+    arrivals = [("1400", 0), ("a", 400), ("b", 10), ("c", 7), ("1400", 4)]
+    rows = numbered(sale(code, month(2020, 1), 1, loaded_at=start + dt.timedelta(days)) for code, days in arrivals)
+    for delivery in (rows[:3], rows[3:4], rows[4:]):
         deliver(data_dir, "sales_export", delivery)
         pairs = stream_price_vs_nation(spark, data_dir, output_dir)
-    assert_matches_sql(pairs, sql_definition("stream_price_vs_nation"), data_dir)
+    assert_rows(pairs.select("row_id", "national_row_id"), [(3, 1), (4, 1), (3, 5), (4, 5)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(stream_market_snapshot, "market_snapshot"), (stream_sales_dedup, "distinct_sales")]
+)
+def test_a_small_batch_leaves_stored_files_alone_until_they_are_compacted(spark, tmp_path, output_dir, job, table):
+    data_dir, folder = write_feeds(tmp_path, sales_export=None), Path(output_dir, "tables", table)
+    rows = numbered(sale(str(number % 500), month(2020, 1), number) for number in range(572))
+
+    def files_after(delivery):
+        deliver(data_dir, "sales_export", delivery)
+        assert_matches_sql(job(spark, data_dir, output_dir, max_appends=2), sql_definition(job.__name__), data_dir)
+        return set(folder.rglob("*.parquet"))
+
+    first, second = files_after(rows[:500]), files_after(rows[500:536])
+    assert first < second and spark.read.parquet(*map(str, second - first)).count() == 36
+    assert len(files_after(rows[536:])) == len(first)
+
 
-    progress = Outputs(spark, output_dir).progress_path("price_vs_nation")
-    waiting = spark.read.format("statestore").option("joinSide", "left").load(progress)
-    assert waiting.agg(F.min("value.loaded_at")).first()[0] > dt.datetime(2020, 1, 1)
+def test_resends_are_looked_for_only_in_the_months_of_a_batch(spark, tmp_path, output_dir):
+    data_dir = write_feeds(tmp_path, sales_export=None)
+    rows = numbered(sale("a", month(2020, number), price) for number, price in [(1, 1), (2, 2), (2, 2), (2, 3)])
+    deliver(data_dir, "sales_export", rows[:2])
+    stream_sales_dedup(spark, data_dir, output_dir)
+    for file in Path(output_dir, "tables", "distinct_sales", "month=2020-01-01").glob("*.parquet"):
+        file.write_text("damaged on purpose, so that reading it would fail")
+    deliver(data_dir, "sales_export", rows[2:])
+    february = stream_sales_dedup(spark, data_dir, output_dir).where(F.col("month") == month(2020, 2))
+    assert_rows(february.select("median_sale_price"), [(2,), (3,)])
 
 
 def test_a_stream_resumes_after_its_crosswalk_outgrows_a_broadcast(spark, tmp_path, output_dir, monkeypatch):
@@ -145,9 +167,10 @@ def test_a_permit_file_that_is_delivered_again_counts_once(spark, tmp_path):
     assert_rows(totals, [("1", 2020, 1, month(2020, 1), 1, 2, 3, None)])
 
 
-def test_state_is_not_split_as_finely_as_batch_shuffles(spark, messy_dir, output_dir):
+@pytest.mark.parametrize("partitions", [None, 3])
+def test_state_is_not_split_as_finely_as_batch_shuffles(spark, messy_dir, output_dir, partitions):
     with configured(spark, {"spark.sql.shuffle.partitions": "5000"}):
-        stream_arrival_monitor(spark, messy_dir, output_dir)
+        stream_arrival_monitor(spark, messy_dir, output_dir, state_partitions=partitions)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
     stores = Path(Outputs(spark, output_dir).progress_path("sales_arrivals"), "state", "0").glob("[0-9]*")
-    assert len(list(stores)) == spark.sparkContext.defaultParallelism
+    assert len(list(stores)) == (partitions or spark.sparkContext.defaultParallelism)

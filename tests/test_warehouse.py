@@ -12,9 +12,11 @@ from metrolens.cli import main
 from metrolens.periods import Periods
 from metrolens.plans.landing.ingest import ingest_landed_files
 from metrolens.plans.landing.typed import labor_observations
+from metrolens.plans.reports.permits import permits_annual
+from metrolens.plans.trends.own_store import separate_store_runs
 from metrolens.plans.trends.panels import housing_monthly
 from metrolens.plans.trends.views import latest_scorecard
-from metrolens.plans.trends.warehouse import market_trends, sql_database_publish, warehouse_refresh
+from metrolens.plans.trends.warehouse import market_trends, permits_monthly, sql_database_publish, warehouse_refresh
 from metrolens.schemas import INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
 from metrolens.sinks.outputs import Outputs
 from metrolens.sinks.stores import CatalogStore, JdbcStore, ParquetStore
@@ -87,7 +89,7 @@ def data_dir(spark, tmp_path_factory):
         (landing / name).parent.mkdir(exist_ok=True)
         (landing / name).write_text("\r\n".join(lines), encoding="utf-8")
     counts = dict(ingest_landed_files(spark, str(landing), tables).collect())
-    assert (counts["home_values_wide"], counts["labor_lines"], counts["geo_crosswalk"]) == (3, 8, 37)
+    assert (counts["housing_downloads"], counts["labor_lines"], counts["geo_crosswalk"]) == (4, 8, 37)
     return tables
 
 
@@ -176,3 +178,31 @@ def test_publishing_reads_the_databases_lookup_and_replaces_its_tables(spark, da
     (tmp_path / "database.json").write_text(json.dumps({"url": url}))
     main(["sql_database_publish", data_dir, "--jdbc", str(tmp_path / "database.json"), "--show", "0"])
     assert_rows(database.scan_table("market_trends"), TRENDS[:2])
+
+
+def test_separate_runs_meet_in_a_database_with_its_own_names(spark, data_dir, tmp_path):
+    url = f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true"
+    raw = JdbcStore(spark, url)
+    raw.overwrite_table("regions", spark.createDataFrame([("26420", 501)], ["METRO", "region_id"]))
+    raw.overwrite_table("factors", spark.createDataFrame([("26420", "US.CBSA", 0.5)], ["geo_id", "geo_type", "factor"]))
+    names = {"region_lookup": "regions", "region_lookup.geo_id": "metro", "population_yearly": "people"}
+    names |= {"rate_multipliers": "factors", "rate_multipliers.unemployment_multiplier": "factor"}
+    names |= {"market_trends": "panel", "market_trends.geo_id": "metro"}
+    overview = separate_store_runs(spark, data_dir, store=JdbcStore(spark, url, names=names))
+    assert_rows(overview, [("26420", 1, 11, 2, "500.0%"), ("14460", 0, 0, 0, None), ("99999", 0, 11, 0, None)])
+
+    (tmp_path / "database.json").write_text(json.dumps({"url": url}))
+    options = ["--names", "population_yearly=people", "--population-variables", "totpop_cy=2021", "--show", "0"]
+    main(["population_yearly", data_dir, "--jdbc", str(tmp_path / "database.json"), *options])
+    assert_rows(raw.scan_table("people", ["geo_id", "year"]), [("26420", 2021), ("99999", 2021)])
+    assert raw.scan_table("panel").columns[0] == "metro"
+    assert_rows(raw.scan_table("panel"), TRENDS[:2])
+
+
+def test_holding_back_the_months_after_a_gap_can_be_turned_off(spark, data_dir):
+    for stop, units in ((True, [100]), (False, [100, 1])):
+        periods = Periods(open_year=2014, stop_at_missing_month=stop)
+        monthly = permits_monthly(spark, data_dir, periods=periods).where("geo_id = '26420'")
+        annual = permits_annual(spark, data_dir, periods=periods, geo_ids=["26420"])
+        assert_rows(monthly.select("permit_1unit"), [(count,) for count in units])
+        assert_rows(annual.select("permit_1unit"), [(sum(units),)])
