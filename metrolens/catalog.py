@@ -19,6 +19,7 @@ from metrolens.plans.incremental.permits import permits_incremental_load
 from metrolens.plans.incremental.sales import sales_revision_history, sales_revision_impact, sales_upsert
 from metrolens.plans.incremental.trends import trends_incremental_refresh
 from metrolens.plans.landing.ingest import ingest_landed_files
+from metrolens.plans.landing.pulls import downloads_incremental_ingest, housing_all_metrics
 from metrolens.plans.landing.typed import housing_metrics_long, labor_observations, permit_records, sales_monthly
 from metrolens.plans.landing.validation import validate_sales_export
 from metrolens.plans.models.cycles import market_turning_points, unemployment_seasonal_adjustment
@@ -117,6 +118,7 @@ from metrolens.plans.steps.trends import (
     stored_population_figures,
     stored_region_lookup,
 )
+from metrolens.plans.trends.own_store import separate_store_runs
 from metrolens.plans.trends.panels import housing_monthly, unemployment_monthly
 from metrolens.plans.trends.views import latest_scorecard, panel_population, trends_period_rollup, trends_with_sales
 from metrolens.plans.trends.warehouse import (
@@ -146,6 +148,7 @@ TOPICS = {
         population_yearly,
         geo_lookup,
         sql_database_publish,
+        separate_store_runs,
         panel_population,
         trends_with_sales,
         trends_period_rollup,
@@ -163,6 +166,8 @@ TOPICS = {
     ),
     "landing": (
         ingest_landed_files,
+        downloads_incremental_ingest,
+        housing_all_metrics,
         housing_metrics_long,
         labor_observations,
         permit_records,
