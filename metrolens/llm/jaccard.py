@@ -14,6 +14,7 @@ candidates together. A pair is verified only if it also shares a prefix shingle
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -75,15 +76,30 @@ def similarity_classes(
     shingles are told apart by 64-bit hashes. Rows that share an id are one document with the shingles of all of
     them. Null ids are left out, other columns are ignored, and no rows give no rows.
     """
-    rows = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).cast("string").alias("text"))
-    documents = settle(_shared_shingles(rows.where("doc_id IS NOT NULL"), similarity))
-    linkable = documents.where("digest IS NOT NULL")
-    summaries = F.min("doc_id").alias("set_id"), F.first("n_shingles").alias("size"), F.first("shared").alias("shared")
-    sets = settle(linkable.groupBy("digest").agg(*summaries))
-
+    documents, sets = _documents_and_sets(docs, similarity, id_col, text_col)
     classes = with_component(sets.select("set_id", "digest"), _join(sets.drop("digest"), similarity))
-    linked = linkable.join(as_lookup(classes, "digest"), "digest").select("doc_id", "n_shingles", "component_id")
-    return linked.union(documents.where("digest IS NULL").select("doc_id", "n_shingles", "doc_id"))
+    return _by_document(documents, classes, "component_id")
+
+
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, *, id_col: str = "doc_id", text_col: str = "text"
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself: every link between different sets, and which documents have each set.
+
+    A set is named by its smallest document. Links are ``set_id``, a greater ``other_id``, and the sizes of their
+    ``intersection`` and ``union``. Members are ``doc_id``, ``n_shingles`` and ``set_id``. Odd rows are treated as by
+    ``similarity_classes``, which is far cheaper where thousands of near copies would make millions of links.
+    """
+    documents, sets = _documents_and_sets(docs, similarity, id_col, text_col)
+    groups = _groups(sets, similarity)
+    hosts = groups.selectExpr("set_id", "leader", "true AS is_host", "lanes AS host_lanes", "0L AS guest_lanes")
+    links = per_tile(
+        tiled(hosts, "set_id").join(sets.drop("digest"), "set_id"),
+        ["leader", "low", "high"],
+        lambda tile: _list_tile(tile, similarity),
+        "set_id long, other_id long, intersection long, union long",
+    )
+    return links.distinct(), _by_document(documents, sets, "set_id")
 
 
 def drop_near_duplicates(
@@ -97,6 +113,23 @@ def drop_near_duplicates(
     return kept.select(*map(column, docs.columns))
 
 
+def _documents_and_sets(
+    docs: DataFrame, similarity: Similarity, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """All documents, and the distinct sets among those that could link."""
+    rows = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).cast("string").alias("text"))
+    documents = settle(_shared_shingles(rows.where("doc_id IS NOT NULL"), similarity))
+    summaries = F.min("doc_id").alias("set_id"), F.first("n_shingles").alias("size"), F.first("shared").alias("shared")
+    return documents, settle(documents.where("digest IS NOT NULL").groupBy("digest").agg(*summaries))
+
+
+def _by_document(documents: DataFrame, sets: DataFrame, label: str) -> DataFrame:
+    """Each document with its set's ``label``, or with its own id if it could link with nothing."""
+    labelled = documents.join(as_lookup(sets.select("digest", label), "digest"), "digest")
+    alone = documents.where("digest IS NULL").select("doc_id", "n_shingles", "doc_id")
+    return labelled.select("doc_id", "n_shingles", label).union(alone)
+
+
 def _shared_shingles(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Every document's size. If it shares enough shingles to link: those, rarest first, and a digest of its set."""
     shards = Shards(rows, similarity.shard_bytes)
@@ -196,10 +229,9 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Just enough verified links between a tile's low and high lane to connect all that its links connect."""
     tile = tile.sort_by([("lane", "ascending"), ("set_id", "ascending")])
     sets = PrefixFilters(tile["shared"].combine_chunks(), tile["size"].to_numpy(), similarity)
-    lanes, classes, links = tile["lane"].to_numpy(), tile["component_id"].to_numpy().copy(), []
-    targets = np.flatnonzero(lanes == tile["high"][0].as_py())
-    for row in np.flatnonzero(lanes == tile["low"][0].as_py()).tolist():
-        apart = targets[(targets > row) & (classes[targets] != classes[row])]
+    classes, links = tile["component_id"].to_numpy().copy(), []
+    for row, later in _meetings(tile):
+        apart = later[classes[later] != classes[row]]
         if len(apart) and len(partners := sets.verified(row, sets.candidates(row, apart))):
             merged, firsts = np.unique(classes[partners], return_index=True)
             classes[np.isin(classes, merged)] = classes[row]
@@ -208,6 +240,25 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"set_id": ends[:, 0], "other_id": ends[:, 1]})
 
 
+def _list_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """All links between a tile's low and high lane."""
+    tile = tile.sort_by([("lane", "ascending"), ("set_id", "ascending")])
+    ids, sizes, links = tile["set_id"].to_numpy(), tile["size"].to_numpy(), [np.empty((4, 0), np.int64)]
+    sets = PrefixFilters(tile["shared"].combine_chunks(), sizes, similarity)
+    for row, later in _meetings(tile):
+        partners = sets.verified(row, sets.candidates(row, later))
+        ends, common = (ids[row], ids[partners]), sets.intersections(row, partners)
+        links.append([np.minimum(*ends), np.maximum(*ends), common, sizes[row] + sizes[partners] - common])
+    return pa.table(list(np.hstack(links)), ["set_id", "other_id", "intersection", "union"])
+
+
+def _meetings(tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a sorted tile's low lane, with the later rows of its high lane."""
+    lanes = tile["lane"].to_numpy()
+    targets = np.flatnonzero(lanes == tile["high"][0].as_py())
+    return ((row, targets[targets > row]) for row in np.flatnonzero(lanes == tile["low"][0].as_py()).tolist())
+
+
 class PrefixFilters:
     """Sets in memory, given by their ``sizes`` and their ``shared`` shingles, rarest first."""
 
@@ -233,7 +284,11 @@ class PrefixFilters:
 
     def verified(self, row: int, others: np.ndarray) -> np.ndarray:
         """Those of ``others`` that reach the threshold with ``row``."""
-        return others[self._overlaps(self._orders[0], self._counts, row, others) >= self._needed(row, others)]
+        return others[self.intersections(row, others) >= self._needed(row, others)]
+
+    def intersections(self, row: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles each of ``others`` has in common with ``row``."""
+        return self._overlaps(self._orders[0], self._counts, row, others)
 
     def _needed(self, row: int, others: np.ndarray) -> np.ndarray:
         return -(-(self._sizes[row] + self._sizes[others]) * self._above // (self._above + self._below))

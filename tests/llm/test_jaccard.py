@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from metrolens.llm.jaccard import PrefixFilters, Similarity, drop_near_duplicates, similarity_classes
+from metrolens.llm.jaccard import PrefixFilters, Similarity, drop_near_duplicates, similar_pairs, similarity_classes
 from tests.comparing import assert_rows
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, edited, frame, prose, smallest_reached, words_of
 
@@ -46,6 +46,17 @@ def test_links_between_lanes_that_do_not_involve_the_leader(spark):
     assert_rows(similarity_classes(frame(spark, enumerate(texts)), similarity), brute_force(texts, similarity))
 
 
+def test_the_join_lists_every_link_between_different_sets_once(spark):
+    dice = random.Random(14)
+    sets = [frozenset(dice.sample(range(14), dice.randint(5, 12))) for _ in range(150)]
+    docs = frame(spark, enumerate([" ".join(map(str, words)) for words in sets * 2] + [None]))
+    links, members = similar_pairs(docs, Similarity(1, 0.8, lane_shingles=5000))
+    distinct = sorted({sets.index(words): words for words in sets}.items())
+    pairs = [(one, other, len(a & b), len(a | b)) for (one, a), (other, b) in combinations(distinct, 2)]
+    assert_rows(links, [pair for pair in pairs if 10 * pair[2] >= 8 * pair[3]])
+    assert_rows(members, [(one, len(words), sets.index(words)) for one, words in enumerate(sets * 2)] + [(300, 0, 300)])
+
+
 def test_exactly_on_the_threshold_and_very_long_texts(spark):
     words, long = [f"v{number}" for number in range(24)], prose(random.Random(7), 100_000)
     texts = [words[:23], words[:20], words[4:], long, long[:90_000], long[:50_000] + long[::-1][:50_000]]
