@@ -11,6 +11,7 @@ Only the last step handles single occurrences, so a passage in a third of all do
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import chain
 
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metrolens.llm.support.arrays import changes, ranges, stretches
+from metrolens.llm.support.arrays import changes, ranges, row_sums, stretches
 from metrolens.llm.support.census import SHARD_BYTES, Shards, totals_of
 from metrolens.llm.support.frames import column
 from metrolens.llm.support.words import Words
@@ -29,7 +30,7 @@ from metrolens.llm.support.words import Words
 AUTOMATON_WORDS = 400_000
 _WINDOWS_PER_PASSAGE = 256
 _PASSAGES = "shard int, digest binary, doc_id long, first long, length long, copies long, counted long"
-_DIGIT_BITS = 5
+_LETTERS = 2
 
 
 def remove_repeated_passages(
@@ -108,9 +109,10 @@ def _recurring_passages(shards: Shards, window: int) -> DataFrame:
 
 def _confirmed(passages: DataFrame) -> DataFrame:
     """Add how often each passage's text occurs in all shards, and whether this shard has it first."""
-    same_text, place = Window.partitionBy("digest"), F.struct(F.isnull("doc_id"), "doc_id")
+    in_order = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"))
+    same_text = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return passages.withColumns(
-        {"occurrences": F.sum("copies").over(same_text), "is_first": place.eqNullSafe(F.min(place).over(same_text))}
+        {"occurrences": F.sum("copies").over(same_text), "is_first": F.row_number().over(in_order) == 1}
     )
 
 
@@ -152,23 +154,30 @@ def _distinct(
     return passages.append_column("doc_id", doc_ids).append_column("shard", pa.repeat(shard["shard"][0], len(doc_ids)))
 
 
-def _spell(words: Words) -> tuple[str, int]:
-    """All words as codes of one width, which is returned too.
+def _spell(words: Words, in_passages: np.ndarray) -> str:
+    """All words as codes of two letters, which keeps the automata small. Words of no passage share one code.
 
-    A code is about half as long as its word, and its first letter is of its own kind, so matches start at words.
+    First and second letters come from different alphabets, so a match always starts at a word.
     """
-    codes = words.spelled.dictionary_encode().indices.to_numpy()
-    shifts = np.arange(0, int(codes.max(initial=1)).bit_length(), _DIGIT_BITS, dtype=np.int32)
-    letters = ((codes[:, None] >> shifts) & ((1 << _DIGIT_BITS) - 1)).astype(np.uint8)
-    letters[:, 0] += 1 << _DIGIT_BITS
-    return (letters + ord("0")).tobytes().decode("ascii"), len(shifts)
+    entries = words.spelled.dictionary_encode().indices.to_numpy()
+    needed = np.zeros(entries.max(initial=0) + 1, bool)
+    needed[entries[in_passages]] = True
+    base = math.isqrt(np.count_nonzero(needed)) + 1
+    first, second = np.divmod(np.cumsum(needed) * needed, base)
+    return (np.stack([first, second + base], axis=1) + 1).astype("<u2")[entries].tobytes().decode("utf-16-le")
+
+
+def _covered(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` words lie in any of these runs."""
+    opened, closed = (np.bincount(edges, minlength=size + 1) for edges in (starts, starts + lengths))
+    return np.cumsum(opened - closed)[:-1] > 0
 
 
 def _locate(words: Words, passages: pa.Table, automaton_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every occurrence of the passages: its first word, its row in ``passages``, and whether it is the first."""
     firsts, lengths = passages["first"].to_numpy(), passages["length"].to_numpy()
-    text, width = _spell(words)
-    spans = np.stack([firsts * width, (firsts + lengths) * width], axis=1)
+    text = _spell(words, _covered(firsts, lengths, len(words)))
+    spans = np.stack([firsts, firsts + lengths], axis=1) * _LETTERS
 
     def matches(rows: slice) -> Iterator[int]:
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
@@ -179,8 +188,8 @@ def _locate(words: Words, passages: pa.Table, automaton_words: int) -> tuple[np.
 
     found = np.fromiter(chain.from_iterable(map(matches, stretches(lengths, automaton_words))), np.int64)
     last_letters, rows = found.reshape(-1, 2).T
-    starts = (last_letters + 1) // width - lengths[rows]
-    in_one_text = words.text_of(starts) == words.text_of(last_letters // width)
+    starts = (last_letters + 1) // _LETTERS - lengths[rows]
+    in_one_text = words.text_of(starts) == words.text_of(last_letters // _LETTERS)
     starts, rows = starts[in_one_text], rows[in_one_text]
     return starts, rows, passages["is_first"].to_numpy()[rows] & (starts == firsts[rows])
 
@@ -188,13 +197,10 @@ def _locate(words: Words, passages: pa.Table, automaton_words: int) -> tuple[np.
 def _cut_repeats(shard: pa.Table, passages: pa.Table, automaton_words: int) -> pa.Table:
     words = Words(shard["text"])
     starts, rows, is_first = _locate(words, passages, automaton_words)
-    ends = starts + passages["length"].to_numpy()[rows]
-    opened, closed = (np.bincount(edges[~is_first], minlength=len(words) + 1) for edges in (starts, ends))
-    removed = np.cumsum(opened - closed)[:-1] > 0
+    removed = _covered(starts[~is_first], passages["length"].to_numpy()[rows[~is_first]], len(words))
     texts = pc.if_else(pc.is_valid(shard["text"]), words.texts_without(removed), None)
-    n_removed = np.bincount(words.text_of(np.flatnonzero(removed)), minlength=len(shard))
     carried = {name: shard[name] for name in shard.column_names if name not in ("doc_id", "shard")}
-    return pa.table(carried | {"text": texts, "n_words": words.counts, "n_removed": n_removed})
+    return pa.table(carried | {"text": texts, "n_words": words.counts, "n_removed": row_sums(removed, words.counts)})
 
 
 def _list_occurrences(shard: pa.Table, passages: pa.Table, automaton_words: int) -> pa.Table:

@@ -88,7 +88,8 @@ def test_every_occurrence_is_located(spark):
 def test_all_passes_share_one_scan_and_shuffle_of_the_texts(spark, small_dir):
     cut = remove_repeated_passages(spark.read.parquet(f"{small_dir}/documents.parquet"))
     cut.collect()
-    assert plan_of(cut).split("== Initial Plan ==")[0].count("FileScan") == 1
+    plan = plan_of(cut).split("== Initial Plan ==")[0]
+    assert (plan.count("FileScan"), plan.count("FlatMapCoGroupsInArrow")) == (1, 3)
 
 
 def test_no_rows(spark):
