@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from metrolens.llm.support.arrays import offsets_of
 
@@ -23,11 +24,16 @@ class WordCache:
         self, words: pa.Array, counts: np.ndarray, encode_new: Callable[[pa.Array], pa.ListArray]
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that have ``counts`` of these UTF-8 words each, and how many ids each text has."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, encode_new(self._words[known:])])
-        ids = self._ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # Known words are looked up among the batch's, whose table is the smaller one.
+        in_batch = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        entries, known = np.full(len(coded.dictionary), -1), np.flatnonzero(in_batch >= 0)
+        entries[in_batch[known]] = known
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, unseen := coded.dictionary.take(new)])
+        self._ids = pa.concat_arrays([self._ids, encode_new(unseen)])
+        ids = self._ids.take(entries).take(coded.indices)
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]

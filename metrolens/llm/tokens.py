@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from metrolens.llm.support.arrays import pack
+from metrolens.llm.support.arrays import as_lists, pack, unpack
 from metrolens.llm.support.frames import column, with_computed
 from metrolens.llm.support.word_cache import WordCache
 from metrolens.llm.support.words import Words
 
 TOKEN_BYTES = 4
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_ENDINGS = ("", *".,;:!?")
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)(.?) ")
+_MARKS = ".,;:!?"
 
 
 def tokenize(
@@ -37,46 +36,60 @@ def tokenize(
 
 class _Encoder:
     def __init__(self, definition: str, end_id: int, by_word: bool) -> None:
-        self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
+        self._tokenizer, self._end_id, self._by_word = Tokenizer.from_str(definition), end_id, by_word
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache() if by_word else None
+        self._words, self._stems = WordCache(), WordCache()
         self._spellings = _plain_spellings(self._tokenizer) if by_word else {}
 
     def encode(self, texts: pa.Array) -> dict[str, pa.Array]:
-        if self._cache:
+        if self._by_word:
             words = Words(texts)
-            ids, counts = self._cache.encode(words.spelled, words.counts, self._encode_words)
+            ids, counts = self._words.encode(words.spelled, words.counts, self._encode_words)
         else:
-            lists = pa.array([self._ids(text or "") for text in texts.to_pylist()], pa.list_(pa.int32()))
+            lists = self._encode_texts(texts.fill_null(""))
             ids, counts = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
         return {"tokens": pack(np.insert(ids.astype("<u4"), np.cumsum(counts), self._end_id), counts + 1)}
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_numpy(False))
+        return pa.array((encoding.ids for encoding in encodings), pa.list_(pa.int32()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Plain words go straight to the tokenizer's model, as the steps before it take most of the time."""
-        cut, spellings, encoded = self._tokenizer.model.tokenize, self._spellings, []
-        endings = {end: self._ids(end) for end in _ENDINGS if self._ids(f"a{end}") == self._ids("a") + self._ids(end)}
-        for word in words.cast(pa.string()).to_numpy(False):
-            if spellings and (plain := _PLAIN_WORD.fullmatch(word)) and plain[2] in endings:
-                encoded.append([token.id for token in cut(plain[1].translate(spellings))] + endings[plain[2]])
-            else:
-                encoded.append(self._ids(word))
-        return pa.array(encoded, pa.list_(pa.int32()))
+        """Plain words are taken apart, so that all their forms with a capital or a mark share the work."""
+        words = words.cast(pa.string())
+        if not self._spellings:
+            return self._encode_texts(words)
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]? $").to_numpy(False)
+        plain = pc.utf8_lower(pc.ascii_rtrim(words.filter(is_plain), " "))
+        (data, sizes), stem_sizes = unpack(plain), pc.binary_length(pc.ascii_rtrim(plain, _MARKS)).to_numpy()
+        parts = pack(data, np.stack([stem_sizes, sizes - stem_sizes], axis=1).ravel())
+        encoded = as_lists(*self._stems.encode(parts, np.full(len(plain), 2), self._encode_stems))
+        both = pa.concat_arrays([encoded, self._encode_texts(words.filter(~is_plain))])
+        return both.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
+
+    def _encode_stems(self, stems: pa.Array) -> pa.ListArray:
+        """These go straight to the tokenizer's model, as the steps before it take most of the time."""
+        cut, spellings, ids, ends = self._tokenizer.model.tokenize, self._spellings, [], [0]
+        for stem in stems.cast(pa.string()).to_numpy(False):
+            ids += [token.id for token in cut(stem.translate(spellings))]
+            ends.append(len(ids))
+        return as_lists(np.array(ids, np.int32), np.diff(ends))
 
 
 def _plain_spellings(tokenizer: Tokenizer) -> dict[int, str]:
-    """What each Latin letter has become when it reaches the model; nothing unless words get there letter by letter."""
+    """What each Latin letter and mark has become when it reaches the model.
+
+    Nothing, unless the tokenizer ignores case, passes on a word letter by letter, and sets a mark apart from it.
+    """
 
     def prepared(text: str) -> list[str]:
         text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
         return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if not tokenizer.pre_tokenizer or any(set(token) <= {*_LETTERS, *_ENDINGS} for token in added):
+    if not tokenizer.pre_tokenizer or any(set(token) <= {*_LETTERS, *_MARKS} for token in added):
         return {}
-    spellings = {ord(letter): "".join(prepared(letter)) for letter in _LETTERS}
-    probe = _LETTERS + _LETTERS[::-1]
-    return spellings if prepared(probe) == [probe.translate(spellings)] else {}
+    spellings, word = {ord(sign): "".join(prepared(sign)) for sign in _LETTERS + _MARKS}, _LETTERS + _LETTERS[::-1]
+    stem = word.lower().translate(spellings)
+    return spellings if all(prepared(word + mark) == [stem, spellings[ord(mark)]] for mark in _MARKS) else {}
