@@ -50,8 +50,7 @@ def top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(F.abs(component) < float("inf"), F.floor(component.cast("double") * 64))
 
     vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.transform("embedding", quantized))
-    matches = top_k_search(vectors, vectors.where("vec_id % 20 = 0"), 20, skip_own_id=True)
-    return matches.withColumn("score", F.col("score").try_cast("long"))
+    return top_k_search(vectors, vectors.where("vec_id % 20 = 0"), 20, skip_own_id=True)
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:

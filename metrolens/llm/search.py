@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from metrolens.llm.support.arrays import as_matrix, runs
 from metrolens.llm.support.frames import finite_vectors, settle
@@ -39,9 +40,10 @@ def top_k_search(
 ) -> DataFrame:
     """Each query's ``k`` highest-scoring documents, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    A vector holds one weight per term; a shorter or empty one has weight 0 for the rest. Scores are doubles, so
-    they are exact for whole-number weights up to 2**53. Ties go to the smaller id. With ``skip_own_id`` a query
-    does not find the document of its own id. A task holds about ``task_weights`` weights of either side.
+    A vector holds one weight per term; a shorter or empty one has weight 0 for the rest. Ties go to the
+    smaller id. The search compares doubles, which hold whole numbers exactly up to 2**53. If both sides have integer
+    weights, the scores that it returns are exact longs, held at the ends of that range. With ``skip_own_id`` a
+    query does not find the document of its own id. A task holds about ``task_weights`` weights of either side.
 
     Rows with a null id, a null vector, or a null or non-finite component take no part. A repeated id counts
     once, with its greatest vector. Other columns are ignored, and an empty side gives no rows.
@@ -54,6 +56,7 @@ def top_k_search(
     cores = documents.sparkSession.sparkContext.defaultParallelism
     shards = max(_parts(documents, task_weights), math.ceil(cores / batches))
 
+    whole = all(isinstance(side.schema["vector"].dataType.elementType, IntegralType) for side in (documents, queries))
     id_range = F.expr(f"vec_id DIV {block_size}")
     indexed = documents.select("*", F.lit(False), _one_of(shards, id_range), _each_of(batches))
     asking = queries.select("*", F.lit(True), _each_of(shards), _one_of(batches, F.col("vec_id")))
@@ -61,7 +64,7 @@ def top_k_search(
         indexed.union(asking).toDF("vec_id", "vector", "is_query", "shard", "batch"),
         ["shard", "batch"],
         lambda tile: _search_tile(tile, k, block_size, skip_own_id),
-        "query_id long, vec_id long, score double",
+        f"query_id long, vec_id long, score {'long' if whole else 'double'}",
     )
     best = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
@@ -147,14 +150,25 @@ def _search_tile(tile: pa.Table, k: int, block_size: int, skip_own_id: bool) ->
     """The best documents of one shard for one batch of queries."""
     width = pc.max(pc.list_value_length(tile["vector"])).as_py()
     documents, queries = tile.filter(pc.invert(tile["is_query"])).sort_by("vec_id"), tile.filter(tile["is_query"])
-    found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
+    whole = pa.types.is_integer(tile["vector"].type.value_type)
+    columns = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64() if whole else pa.float64()}
+    found = [pa.schema(columns).empty_table()]
     if not len(documents) or not len(queries):
         return found[0]
     index, ids = BlockMaxIndex(as_matrix(documents["vector"], width), block_size), documents["vec_id"].to_numpy()
+    integers = as_matrix(documents["vector"], width, np.int64) if whole else None
     depth = min(k + skip_own_id, len(documents))
     for batch in queries.combine_chunks().to_batches(max(1, _BOUNDS_AT_ONCE // (len(index) + depth))):
         rows, scores = index.search(as_matrix(batch["vector"], width), depth)
+        if whole:
+            scores = _exact(scores, as_matrix(batch["vector"], width, np.int64), integers, rows)
         askers = np.broadcast_to(batch["vec_id"].to_numpy()[:, None], rows.shape)
         real = (rows >= 0) & ~(skip_own_id & (ids[rows] == askers))
         found.append(pa.table({"query_id": askers[real], "vec_id": ids[rows[real]], "score": scores[real]}))
     return pa.concat_tables(found)
+
+
+def _exact(scores: np.ndarray, queries: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The scores of the rows that were found, computed again without rounding."""
+    exact, limits = np.stack([(queries * weights[row]).sum(axis=1) for row in rows.T], axis=1), np.iinfo(np.int64)
+    return np.select([scores >= limits.max, scores <= limits.min], [limits.max, limits.min], exact)

@@ -81,8 +81,8 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray, nulls: pa.Array
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values, mask=nulls)
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists of numbers as rows of doubles, filled up with zeros to ``width``."""
-    matrix = np.zeros((len(vectors), width))
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix, filled up with zeros to ``width``."""
+    matrix = np.zeros((len(vectors), width), dtype)
     matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix

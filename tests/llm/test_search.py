@@ -46,6 +46,13 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_rows(top_k_search(table, table, 20, skip_own_id=True), brute_force(good, good, 20, True))
 
 
+def test_integer_scores_keep_their_last_digits_and_do_not_wrap_around(spark):
+    large, schema = 2**30 + 1, "vec_id long, embedding array<long>"
+    documents = frame(spark, [(1, [large, 1]), (2, [2**40]), (3, [-(2**40)])], schema)
+    found = top_k_search(documents, frame(spark, [(0, [large, 2])], schema))
+    assert_rows(found, [(0, 1, 2, 2**63 - 1), (0, 2, 1, large**2 + 2), (0, 3, 3, -(2**63))])
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = frame(spark, [(1, [1.0])], VECTORS), frame(spark, [], VECTORS)
     assert top_k_search(some, none).count() == top_k_search(none, some).count() == 0
