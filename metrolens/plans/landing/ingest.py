@@ -13,6 +13,7 @@ from metrolens.operators.rows import tag_rows, union_labelled
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.runtime import materialize, run_together
 from metrolens.schemas import HOUSING_TYPE_VARIABLES, INPUT_SCHEMAS, attributes_schema, conform_schema, failed_casts
+from metrolens.sinks.incremental import partition_values
 from metrolens.sinks.landing import AppendOnlyTables
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import files, housing
@@ -64,14 +65,21 @@ class _Landing:
 def _new_deliveries(landing: _Landing, feeds: list[str], tables: AppendOnlyTables) -> tuple[dict, DataFrame]:
     """The rows of unseen files by table, their list among them, and the seen files that have changed since."""
     seen, same = tables.read("ingested_files", StructType.fromDDL(_SEEN)), ["feed", "part_path"]
+    for feed in set(feeds) - set(partition_values(seen, "feed")):
+        if filesystem.exists(landing.spark, path := table_path(tables.data_dir, GROWING_FEEDS[feed])):
+            raise FileExistsError(f"{path} has no record of its files, so appending could double its rows.")
     listed = union_labelled({feed: files.list_parts(landing.spark, f"{landing.root}/{feed}") for feed in feeds}, "feed")
     unseen = materialize(listed.join(seen, same, "left_anti"))
     changed = listed.join(seen, same, "left_semi").join(seen, [*same, "bytes", "landed_at"], "left_anti")
     rows = {
         GROWING_FEEDS[feed]: landing.delivery(feed, unseen.where(F.col("feed") == feed).drop("feed"), tables)
-        for (feed,) in unseen.select("feed").distinct().collect()
+        for feed in partition_values(unseen, "feed")
     }
-    return rows and rows | {"ingested_files": tag_rows(unseen, load_run=tables.next_run)}, changed
+    if "sales" in landing.failures:
+        rows["failed_sales_casts"] = landing.failures["sales"]
+    if rows:
+        rows["ingested_files"] = tag_rows(unseen, load_run=tables.next_run)
+    return rows, changed
 
 
 def ingest_landed_files(
@@ -90,13 +98,14 @@ def ingest_landed_files(
     ``region_lookup``, ``rate_multipliers`` and ``geo_crosswalk`` are downloaded or edited whole, and so replaced.
     A crosswalk that exists nowhere is filled with the standard replacements.
 
-    Values that cannot be typed, and seen files that have changed since, are recorded as findings. Turn
-    ``multiline`` off if no CSV field holds a line break; large files are then read by many tasks.
+    Values that cannot be typed, and seen files that have changed since, are recorded as findings; as a sales file
+    is read only once, its values also stay in the table ``failed_sales_casts``. Turn ``multiline`` off if no CSV
+    field holds a line break; large files are then read by many tasks.
     """
     landed = [feed for feed in filesystem.child_names(spark, landing_dir) if feed in GROWING_FEEDS | WHOLE_FEEDS]
     if not landed:
         raise FileNotFoundError(f"No feed folders in {landing_dir}")
-    landing, tables = _Landing(spark, landing_dir, periods, multiline), AppendOnlyTables(spark, output_dir)
+    landing, tables = _Landing(spark, landing_dir, periods, multiline), AppendOnlyTables(spark, output_dir, "ingest")
 
     # All feeds are opened before anything is written, so that a bad download changes no table.
     scans = {WHOLE_FEEDS[feed]: partial(landing.whole, feed) for feed in landed if feed in WHOLE_FEEDS}
@@ -113,5 +122,5 @@ def ingest_landed_files(
     record = Outputs(spark, output_dir).record_finding
     run_together(spark, *writes, *[partial(record, name, rows) for name, rows in findings.items()])
     names, size = [*whole, *map(GROWING_FEEDS.get, growing)], F.count("*").alias("row_count")
-    counts = {name: spark.read.parquet(table_path(output_dir, name)).agg(size) for name in names}
+    counts = {name: tables.read(name, StructType()).agg(size) for name in names}
     return union_labelled(counts, "table_name")

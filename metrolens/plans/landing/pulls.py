@@ -38,7 +38,7 @@ class DownloadLoader:
 
     def __init__(self, lines: DataFrame, store_dir: str) -> None:
         self._lines, self._files = lines, materialize(landed_files(lines))
-        self.tables = AppendOnlyTables(lines.sparkSession, store_dir)
+        self.tables = AppendOnlyTables(lines.sparkSession, store_dir, "pulls")
 
     def run(self, number: int | None = None, landed_before: dt.date | None = None) -> None:
         """Load what is new. A run whose ``number`` has taken place is skipped; without one it takes the next."""

@@ -19,14 +19,16 @@ class AppendOnlyTables:
     """The tables of a data folder that only ever gain files, which is what a stream over them needs.
 
     A run writes all its rows beside the tables, raises a marker, and then moves the files in. If it stops before
-    the marker it never happened, and if it stops after it, opening the folder finishes the moves.
+    the marker it never happened, and if it stops after it, opening the folder finishes the moves. Each ``job``
+    numbers its own runs.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, job: str) -> None:
         self.spark, self.data_dir = spark, data_dir.rstrip("/")
+        self._work = f"{self.data_dir}/progress/{job}"
         self.runs: set[int] = set()
-        for name in filesystem.child_names(spark, f"{self.data_dir}/ingest_runs"):
-            folder = f"{self.data_dir}/ingest_runs/{name}"
+        for name in filesystem.child_names(spark, self._work):
+            folder = f"{self._work}/{name}"
             if filesystem.marker_is_raised(spark, f"{folder}/_WRITTEN"):
                 self._publish(folder)
                 self.runs.add(int(name.partition("-")[0]))
@@ -42,7 +44,7 @@ class AppendOnlyTables:
 
     def append(self, run: int, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to all of these tables as the run of that number, and leave their stored files untouched."""
-        folder = f"{self.data_dir}/ingest_runs/{run:06d}-{uuid.uuid4().hex}"
+        folder = f"{self._work}/{run:06d}-{uuid.uuid4().hex}"
         run_together(self.spark, *[partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()])
         filesystem.set_marker(self.spark, f"{folder}/_WRITTEN")
         self._publish(folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from metrolens.catalog import TOPICS
@@ -16,7 +17,7 @@ from metrolens.schemas import INPUT_SCHEMAS
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources.feeds import Feeds
 from metrolens.streaming.permits import stream_permit_totals
-from tests.building import PERMIT_HEADERS, labor_line, land, month, permit_line
+from tests.building import PERMIT_HEADERS, labor_line, land, month, permit_line, write_feeds
 from tests.comparing import assert_rows
 from tests.settings import configured
 
@@ -58,9 +59,15 @@ def test_streams_over_a_second_ingest_equal_a_fresh_run(spark, tmp_path, output_
     counts = ingest_landed_files(spark, land(landing, {"labor/a.txt": ["edited"]}), data_dir)
     assert {("sales_export", 4), ("labor_lines", 3), ("permit_lines", 6)} <= set(counts.collect())
     assert_rows(findings.scan_table("changed_files", ["feed", "part_path"]), [("labor", "a.txt")])
+    assert_rows(Feeds(spark, data_dir).table("failed_sales_casts"), [("a.csv", "inventory", "1,234")])
     assert_rows(Feeds(spark, data_dir).sales().select("row_id", "price"), enumerate([9000, 1000, 2000, 3000], 1))
 
 
+def test_a_table_of_unknown_origin_is_not_appended_to(spark, tmp_path):
+    with pytest.raises(FileExistsError, match="labor_lines"):
+        ingest_landed_files(spark, land(tmp_path / "landing", {"labor/a.txt": ["a"]}), write_feeds(tmp_path / "data"))
+
+
 def test_downloads_keep_their_own_months_and_any_metric_reaches_the_panel(spark, tmp_path, output_dir):
     downloads = {
         "housing/Metro_zhvi_old.csv": ["RegionID,RegionName,2013-12-31,2020-01-31", "1,Alpha,n/a,100"],
