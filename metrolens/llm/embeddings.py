@@ -180,15 +180,25 @@ class _Tile:
             limits = np.searchsorted(sweep[self._high_start :], [sweep[start] - reach, sweep[rows[-1]] + reach])
             first, last = np.maximum(self._high_start + limits, start)
             partners, pairs = _narrowed(np.arange(first, last), self._near(self._block, rows, slice(first, last)))
-            products = self._vectors[rows] @ self._vectors[partners].T
-            similar = products / np.outer(self._lengths[rows], self._lengths[partners]) >= self._space.threshold
-            partners, pairs = _narrowed(partners, pairs & similar & (rows[:, None] < partners))
+            partners, pairs = _narrowed(partners, self._verified(rows, partners, pairs))
             for block in range(self._block):
                 if len(partners):
                     partners, pairs = _narrowed(partners, pairs & ~self._near(block, rows, partners))
             if len(partners):
                 yield rows, partners, pairs
 
+    def _verified(self, rows: np.ndarray, partners: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """The candidate pairs that are in order and reach the threshold. In a crowd, one product serves them all."""
+        places = np.divmod(np.flatnonzero(pairs), max(len(partners), 1))
+        left, right = rows[places[0]], partners[places[1]]
+        if len(left) > 2 * len(partners):
+            products = (self._vectors[rows] @ self._vectors[partners].T)[places]
+        else:
+            products = np.einsum("ij,ij->i", self._vectors[left], self._vectors[right])
+        cosines = products / (self._lengths[left] * self._lengths[right])
+        pairs[places] = (cosines >= self._space.threshold) & (left < right)
+        return pairs
+
     def _near(self, block: int, rows: np.ndarray, partners: np.ndarray | slice) -> np.ndarray:
         return self._left[block][rows] @ self._right[block][:, partners] <= self._space.budget
 
@@ -196,4 +206,4 @@ class _Tile:
 def _narrowed(partners: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Leave out the partners that are in no pair."""
     used = np.flatnonzero(pairs.any(axis=0))
-    return partners[used], pairs[:, used]
+    return partners[used], pairs.take(used, axis=1)
