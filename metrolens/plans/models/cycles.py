@@ -18,7 +18,7 @@ _TREND_SLOTS, _MIN_TREND_SLOTS = 24, 20
 _MIN_COMPLETE_YEARS = 5
 # A value this close to its earlier peak counts as having regained it.
 _NEAR_PEAK = 0.99
-# Values that grow by less than this in half a year stand still.
+# Values that grow by less than this in half a year stand still, unless they are just leaving a trough.
 _REAL_GROWTH = 0.005
 
 
@@ -97,9 +97,10 @@ def market_phases(panel: DataFrame) -> DataFrame:
         acceleration.alias("acceleration"),
         (value >= _NEAR_PEAK * F.max(value).over(timeline())).alias("at_peak"),
     )
+    rebounding = ~F.col("at_peak") & (F.col("acceleration") > 0)
     phase = (
         F.when(F.col("value_growth") < 0, "decline")
-        .when(F.col("value_growth") < _REAL_GROWTH, "cooling")
+        .when((F.col("value_growth") < _REAL_GROWTH) & ~rebounding, "cooling")
         .when(F.coalesce(F.nullifzero("momentum"), "acceleration") < 0, "cooling")
         .when(F.col("at_peak"), "boom")
         .otherwise("recovery")
