@@ -25,7 +25,8 @@ from metrolens.llm.support.frames import finite_vectors, let, settle, with_compu
 from metrolens.llm.support.tiles import per_tile, tiled
 from metrolens.operators.skew import as_lookup
 
-BLOCK_DIMS = 8
+BLOCK_DIMS = 16
+_MAX_DEPTH = 8
 # Rotated coordinates are whole multiples of 1 / _GRID. Their squared distances are then exact in single
 # precision, so all tasks agree on which block finds a pair first.
 _GRID = 1024
@@ -120,12 +121,12 @@ class Subspaces:
 
 def _range_joins(points: DataFrame, threshold: float, lane_rows: int, seed: int) -> DataFrame:
     """Per tile and linked point: its ``links`` there, counting copies, and the ``root_id`` of its tree."""
-    depth = min(BLOCK_DIMS, (5 * points.count() // (4 * lane_rows)).bit_length())
+    depth = min(_MAX_DEPTH, (5 * points.count() // (4 * lane_rows)).bit_length())
     space = Subspaces(_mean_direction(points), threshold, depth, seed)
     schema = "visits array<struct<block: long, cell: long, is_host: boolean>>"
     placed = settle(with_computed(points, F.col("vector"), lambda: space.visits, schema))
     visits = placed.select(*points.columns, F.inline("visits"))
-    # At most 2 ** BLOCK_DIMS rows per block.
+    # At most 2 ** _MAX_DEPTH rows per block.
     cells = visits.groupBy("block", "cell").agg(
         F.ceil(F.count_if("is_host") / lane_rows).alias("host_lanes"),
         F.ceil(F.count_if(~F.col("is_host")) / lane_rows).alias("guest_lanes"),
