@@ -14,22 +14,7 @@ from metrolens.sources.feeds import Feeds
 from metrolens.sources.permits import parse_permit_lines
 from tests.building import PERMIT_HEADERS, permit_line
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.settings import configured
-
-# Makes a few thousand rows count as large: nothing is broadcast, and kilobytes are worth splitting.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-}
-
-
-def busiest_share(df) -> float:
-    """The share of the result's rows that its busiest task produces."""
-    with configured(df.sparkSession, AS_IF_LARGE):
-        sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+from tests.settings import busiest_share
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
