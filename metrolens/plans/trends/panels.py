@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from metrolens.operators.checks import coverage_gaps
 from metrolens.operators.geography import translate_region_ids
 from metrolens.periods import DEFAULT_PERIODS, Periods
+from metrolens.runtime import run_together
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources.feeds import Feeds
 from metrolens.sources.housing import metro_series
+from metrolens.sources.labor import labor_records, short_lines
 
 
 def report_housing_coverage(feeds: Feeds, outputs: Outputs) -> None:
@@ -21,7 +25,7 @@ def report_housing_coverage(feeds: Feeds, outputs: Outputs) -> None:
 
 def report_short_labor_lines(feeds: Feeds, outputs: Outputs) -> None:
     """Record the labor lines that lacked their last field and were padded."""
-    repaired = feeds.labor_records().where("repaired")
+    repaired = labor_records(short_lines(feeds.table("labor_lines")))
     outputs.record_finding("short_labor_lines", repaired.select("file_path", "line_no", "series_id"))
 
 
@@ -34,8 +38,8 @@ def housing_monthly(
     lacks are recorded as a finding.
     """
     feeds = Feeds(spark, data_dir, periods)
-    report_housing_coverage(feeds, Outputs(spark, output_dir))
-    return feeds.housing()
+    panel, _ = run_together(spark, feeds.housing, partial(report_housing_coverage, feeds, Outputs(spark, output_dir)))
+    return panel
 
 
 def unemployment_monthly(

@@ -91,7 +91,8 @@ class Feeds(InputTables):
 
     def rate_records(self) -> DataFrame:
         """The monthly unadjusted unemployment rates under canonical ids, superseded ones included."""
-        return labor.monthly_records(labor.filter_labor_series(self.labor_records()), self.crosswalk())
+        records = labor.labor_records(labor.lines_of_measure(self.table("labor_lines")))
+        return labor.monthly_records(labor.filter_labor_series(records), self.crosswalk())
 
     def current_rates(self) -> DataFrame:
         """One unemployment rate per metro-month, after revisions."""

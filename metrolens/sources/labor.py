@@ -64,6 +64,16 @@ def is_record(line: Column) -> Column:
     return _is_record(F.split(line, "\t", len(_FIELDS)))
 
 
+def lines_of_measure(lines: DataFrame, measure: str = RATE) -> DataFrame:
+    """Drop, before they are split, the lines whose series is of another measure: three in four."""
+    return lines.where(trimmed(F.substring_index("line_text", "\t", 1)).endswith(measure))
+
+
+def short_lines(lines: DataFrame) -> DataFrame:
+    """Drop, before they are split, the lines that have all their fields: nearly all."""
+    return lines.where(F.substring_index("line_text", "\t", len(_FIELDS) - 1) == F.col("line_text"))
+
+
 def series_geo_id(series_id: Column) -> Column:
     """The area code inside a series id such as ``LAUMT482642000000003``: characters 8 to 12."""
     return F.substring(series_id, 8, 5)
