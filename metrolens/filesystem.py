@@ -27,6 +27,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def set_marker(spark: SparkSession, path: str, raised: bool = True) -> None:
     """Raise or lower a marker: a file that holds one byte while raised and none otherwise."""
     system, location = _locate(spark, path)

@@ -16,7 +16,7 @@ from metrolens.schemas import HOUSING_TYPE_VARIABLES, INPUT_SCHEMAS, attributes_
 from metrolens.sinks.incremental import partition_values
 from metrolens.sinks.landing import AppendOnlyTables
 from metrolens.sinks.outputs import Outputs
-from metrolens.sources import files, housing
+from metrolens.sources import files, housing, permits
 from metrolens.sources.crosswalk import standard_crosswalk
 from metrolens.sources.tables import table_path
 
@@ -53,8 +53,11 @@ class _Landing:
 
     def delivery(self, feed: str, parts: DataFrame, tables: AppendOnlyTables) -> DataFrame:
         folder, schema = f"{self.root}/{feed}", INPUT_SCHEMAS[GROWING_FEEDS[feed]]
-        if feed != "sales":
-            return (files.scan_labor_series if feed == "labor" else files.scan_permit_files)(self.spark, folder, parts)
+        if feed == "labor":
+            return files.scan_labor_series(self.spark, folder, parts)
+        if feed == "permits":
+            lines = files.scan_permit_files(self.spark, folder, parts)
+            return lines if tables.is_flat(GROWING_FEEDS[feed]) else permits.with_period_folders(lines)
         (last_row_id,) = tables.read(GROWING_FEEDS[feed], schema).agg(F.max("row_id")).first()
         export = files.CsvFiles(self.spark, folder, self.multiline, parts)
         text = materialize(files.sales_export_text(export, last_row_id or 0))
@@ -96,7 +99,8 @@ def ingest_landed_files(
     ``sales``, only files that were not seen before are read, and appended: stored rows and their ``row_id`` stay,
     so streams see each row once. ``housing``, ``national_rate``, ``demographics``, ``metro_list``,
     ``region_lookup``, ``rate_multipliers`` and ``geo_crosswalk`` are downloaded or edited whole, and so replaced.
-    A crosswalk that exists nowhere is filled with the standard replacements.
+    A crosswalk that exists nowhere is filled with the standard replacements. Permit lines are stored in a folder
+    per grain and year, so that a job opens only the years that it needs.
 
     Values that cannot be typed, and seen files that have changed since, are recorded as findings; as a sales file
     is read only once, its values also stay in the table ``failed_sales_casts``. Turn ``multiline`` off if no CSV
@@ -115,7 +119,7 @@ def ingest_landed_files(
     writes = [partial(rows.write.parquet, table_path(output_dir, name), "overwrite") for name, rows in whole.items()]
     if growing := [feed for feed in landed if feed in GROWING_FEEDS]:
         delivered, findings["changed_files"] = _new_deliveries(landing, growing, tables)
-        writes += [partial(tables.append, tables.next_run, delivered)] if delivered else []
+        writes += [partial(tables.append, tables.next_run, delivered, permits.PERIOD_FOLDERS)] if delivered else []
     if landing.failures:
         findings["failed_casts"] = union_labelled(landing.failures, "feed")
 

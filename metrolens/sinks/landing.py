@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +40,23 @@ class AppendOnlyTables:
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A table as it is now; empty if it has not been written yet."""
-        return read_if_written(self.spark, table_path(self.data_dir, name), schema)
+        return read_if_written(self.spark, self._path(name), schema)
 
-    def append(self, run: int, tables: Mapping[str, DataFrame]) -> None:
-        """Add rows to all of these tables as the run of that number, and leave their stored files untouched."""
+    def is_flat(self, name: str) -> bool:
+        """Whether the table has files outside partition folders, which readers would miss once there were any."""
+        return any(file.startswith("part-") for file in filesystem.child_names(self.spark, self._path(name)))
+
+    def append(self, run: int, tables: Mapping[str, DataFrame], partitions: Sequence[str] = ()) -> None:
+        """Add rows to all of these tables as the run of that number, and leave their stored files untouched.
+
+        Each is partitioned by those of the columns ``partitions`` that its rows have.
+        """
         folder = f"{self._work}/{run:06d}-{uuid.uuid4().hex}"
-        run_together(self.spark, *[partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()])
+
+        def write(name: str, rows: DataFrame) -> None:
+            rows.write.parquet(f"{folder}/{name}", partitionBy=[by for by in partitions if by in rows.columns] or None)
+
+        run_together(self.spark, *[partial(write, name, rows) for name, rows in tables.items()])
         filesystem.set_marker(self.spark, f"{folder}/_WRITTEN")
         self._publish(folder)
         self.runs.add(run)
@@ -55,7 +66,16 @@ class AppendOnlyTables:
         if "_PUBLISHED" in names:
             return
         for name in (name for name in names if not name.startswith("_")):
-            for file in filesystem.child_names(self.spark, f"{folder}/{name}"):
-                if file.startswith("part-"):
-                    filesystem.move(self.spark, f"{folder}/{name}/{file}", f"{table_path(self.data_dir, name)}/{file}")
+            filesystem.make_folder(self.spark, self._path(name))
+            self._move_parts(f"{folder}/{name}", self._path(name))
         filesystem.set_marker(self.spark, f"{folder}/_PUBLISHED")
+
+    def _move_parts(self, source: str, target: str) -> None:
+        for name in filesystem.child_names(self.spark, source):
+            if name.startswith("part-"):
+                filesystem.move(self.spark, f"{source}/{name}", f"{target}/{name}")
+            elif "=" in name:
+                self._move_parts(f"{source}/{name}", f"{target}/{name}")
+
+    def _path(self, name: str) -> str:
+        return table_path(self.data_dir, name)

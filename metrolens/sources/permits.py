@@ -17,6 +17,8 @@ from metrolens.schemas import PERMIT_COLUMNS
 
 MONTHLY, ANNUAL = "monthly", "annual"
 ALL_YEARS, NO_YEARS = None, range(0)
+# The columns by which ingest partitions the stored lines.
+PERIOD_FOLDERS = ("file_grain", "file_year")
 
 # Building sizes, each with the way the files' first header row spells it.
 BUILDING_SIZES = {"1unit": "1-unit", "2unit": "2-units", "3to4unit": "3-4 units", "5plus": "5+ units"}
@@ -31,14 +33,31 @@ _PADDING = " " * 5
 def select_period_files(df: DataFrame, monthly: range | None = NO_YEARS, annual: range | None = NO_YEARS) -> DataFrame:
     """Keep the rows of the monthly and the annual files of the given years, judging by ``file_path``.
 
-    Monthly files are named like ``ma1401c.txt`` and annual ones like ``ma2014a.txt``.
+    Monthly files are named like ``ma1401c.txt`` and annual ones like ``ma2014a.txt``. Of a table that is stored
+    in ``PERIOD_FOLDERS``, the other periods are not even opened.
     """
+
+    def in_folders(grain: str, years: range | None) -> Column:
+        return (F.col("file_grain") == grain) & (years is ALL_YEARS or F.col("file_year").isin(list(years)))
+
+    if set(PERIOD_FOLDERS) <= set(df.columns):
+        df = df.where(in_folders(MONTHLY, monthly) | in_folders(ANNUAL, annual)).drop(*PERIOD_FOLDERS)
+    return df.where(_is_named_for(monthly, annual))
+
+
+def with_period_folders(lines: DataFrame) -> DataFrame:
+    """Add the ``PERIOD_FOLDERS`` of each line. Files with other names go under the grain ``other`` and year 0."""
+    known = _is_named_for(ALL_YEARS, ALL_YEARS)
+    folders = F.when(known, F.col("grain")).otherwise("other"), F.when(known, F.col("year")).otherwise(0)
+    return with_file_period(lines).select(*lines.columns, *folders).toDF(*lines.columns, *PERIOD_FOLDERS)
+
+
+def _is_named_for(monthly: range | None, annual: range | None) -> Column:
     short_years = ["[0-9]{2}"] if monthly is ALL_YEARS else [f"{y % 100:02}" for y in monthly if y // 100 == 20]
     full_years = ["[0-9]{4}"] if annual is ALL_YEARS else [f"{y:04}" for y in annual]
     endings = {f"(?:{MONTH_DIGITS})c": short_years, "a": full_years}
     periods = "|".join(f"(?:{'|'.join(years)}){ending}" for ending, years in endings.items() if years)
-    wanted = matches(F.substring_index("file_path", "/", -1), rf"ma(?:{periods})\.txt")
-    return df.where(wanted if periods else F.lit(False))
+    return matches(F.substring_index("file_path", "/", -1), rf"ma(?:{periods})\.txt") if periods else F.lit(False)
 
 
 def with_file_period(files: DataFrame) -> DataFrame:

@@ -39,8 +39,8 @@ class InputTables:
         return self._tables[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """An input table as a stream of its Parquet files, oldest first."""
-        reader = self.spark.readStream.schema(self._schemas[name])
+        """An input table as a stream of its Parquet files, oldest first, whatever folders they lie in."""
+        reader = self.spark.readStream.schema(self._schemas[name]).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.

@@ -14,6 +14,7 @@ from metrolens.plans.landing.ingest import ingest_landed_files
 from metrolens.plans.landing.typed import housing_metrics_long
 from metrolens.runtime import run_together
 from metrolens.schemas import INPUT_SCHEMAS
+from metrolens.sinks.landing import AppendOnlyTables
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources.feeds import Feeds
 from metrolens.streaming.permits import stream_permit_totals
@@ -91,12 +92,32 @@ def test_a_permit_file_that_ingest_splits_over_several_parts_counts_in_full(spar
     lines = [*PERMIT_HEADERS, *[permit_line("202001", "10000", "Alpha", 1, 0, 0, 2)] * 3000]
     with configured(spark, {"spark.sql.files.maxRecordsPerFile": "1200"}):
         ingest_landed_files(spark, land(tmp_path / "landing", {"permits/ma2001c.txt": lines}), output_dir)
-    assert len(list(Path(output_dir, "permit_lines.parquet").glob("*.parquet"))) > 1
+    assert len(list(Path(output_dir, "permit_lines.parquet").rglob("*.parquet"))) > 1
     for files_per_batch in (None, 1):
         totals = stream_permit_totals(spark, output_dir, files_per_batch=files_per_batch)
         assert_rows(totals, [("10000", 2020, 3000, JANUARY, 3000, 0, 0, 6000)])
 
 
+def test_permit_jobs_open_only_the_folders_of_their_years(spark, tmp_path, output_dir):
+    lines = [*PERMIT_HEADERS, permit_line("202001", "10000", "Alpha", 1, 2, 3, 4)]
+    names = ["ma2001c.txt", "ma1901c.txt", "ma2019a.txt", "ma2020a.txt", "notes.txt"]
+    ingest_landed_files(spark, land(tmp_path / "landing", {f"permits/{name}": lines for name in names}), output_dir)
+    assert Feeds(spark, output_dir).table("permit_lines").count() == 15
+    for unwanted in ("monthly/file_year=2019", "annual/file_year=2020", "other/file_year=0"):
+        (file,) = Path(output_dir, f"permit_lines.parquet/file_grain={unwanted}").glob("*.parquet")
+        file.write_text("damaged on purpose, so that opening it fails")
+    files = Feeds(spark, output_dir).permit_files(monthly=range(2020, 2021), annual=range(2019, 2020))
+    assert_rows(files.select("grain", "year"), [("monthly", 2020), ("annual", 2019)])
+
+
+def test_a_permit_table_without_folders_stays_so(spark, tmp_path, output_dir, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(AppendOnlyTables, "is_flat", lambda self, name: True)
+        ingest_landed_files(spark, land(tmp_path / "landing", {"permits/ma2001c.txt": PERMIT_HEADERS}), output_dir)
+    ingest_landed_files(spark, land(tmp_path / "landing", {"permits/ma2002c.txt": PERMIT_HEADERS}), output_dir)
+    assert_rows(Feeds(spark, output_dir).permit_files(range(2020, 2021)).select("month_number"), [(1,), (2,)])
+
+
 def test_population_years_follow_the_open_year_or_are_named(spark, tmp_path, output_dir):
     names, later = [*INPUT_SCHEMAS["geo_attributes"].names, "tspop20_cy"], Periods(open_year=2021)
     figures = {"std_geography_id": "10000", "tspop19_cy": "19", "tspop20_cy": "20", "totpop_cy": "21"}
