@@ -30,6 +30,7 @@ from metrolens.llm.support.arrays import as_lists, changes, offsets_of, ranges,
 from metrolens.llm.support.census import SHARD_BYTES, Shards, totals_of
 from metrolens.llm.support.components import connected_components, with_component
 from metrolens.llm.support.frames import column, settle, unused_name
+from metrolens.llm.support.repeats import without_crowded_copies
 from metrolens.llm.support.tiles import lane_of, per_tile, tiled
 from metrolens.llm.support.words import Words
 from metrolens.operators.rows import top_rows
@@ -108,8 +109,8 @@ def drop_near_duplicates(
     """One whole row of each of the ``similarity_classes``: that with the smallest id, then the greatest text."""
     classes = similarity_classes(docs, similarity, id_col=id_col, text_col=text_col)
     keepers = classes.where("doc_id = component_id").select(F.col("doc_id").alias(id_col))
-    place = unused_name(docs, "place")
-    kept = top_rows(docs.join(keepers, id_col, "left_semi"), [id_col], [column(text_col).desc()], 1, place)
+    rows = without_crowded_copies(docs, id_col).join(keepers, id_col, "left_semi")
+    kept = top_rows(rows, [id_col], [column(text_col).desc()], 1, unused_name(docs, "place"))
     return kept.select(*map(column, docs.columns))
 
 
@@ -118,7 +119,8 @@ def _documents_and_sets(
 ) -> tuple[DataFrame, DataFrame]:
     """All documents, and the distinct sets among those that could link."""
     rows = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).cast("string").alias("text"))
-    documents = settle(_shared_shingles(rows.where("doc_id IS NOT NULL"), similarity))
+    rows = without_crowded_copies(rows.where("doc_id IS NOT NULL"), "doc_id")
+    documents = settle(_shared_shingles(rows, similarity))
     summaries = F.min("doc_id").alias("set_id"), F.first("n_shingles").alias("size"), F.first("shared").alias("shared")
     return documents, settle(documents.where("digest IS NOT NULL").groupBy("digest").agg(*summaries))
 

@@ -2,8 +2,8 @@
 
 The first pass scatters the rows over memory-sized buckets by a seeded hash. The second puts each bucket in
 Fisher-Yates order. The buckets, one after another, are then a uniformly random order of all rows, which is cut
-into shards of equal row counts. The rows cross the network once, and only Spark's own expressions are used.
-Every draw is a hash, so a retried task repeats it.
+into shards of equal row counts. A row with an id of its own crosses the network once. Only Spark's own
+expressions are used, and every draw is a hash, so a retried task repeats it.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrolens.llm.support.frames import column, let, other_columns, settle, unused_name
+from metrolens.llm.support.repeats import with_turn
 
 _ROW_BYTES = 256
 _BUCKETS_PER_GROUP = 4096
@@ -34,25 +35,24 @@ def shuffle_into_shards(
     """Add each row's ``shard``, from 0, and its ``slot`` there, gapless from 0. Shards differ by one row at most.
 
     The order follows from the rows and the arguments, not from the partitioning. Rows are scattered by id, so equal
-    texts and large sources spread out; rows with a null id are scattered by their text. Null, empty and very long
-    texts are rows like any other, and repeated rows get slots of their own. Other columns pass through, and those
-    named ``shard`` or ``slot`` are replaced. No rows give no rows.
+    texts and large sources spread out. Rows that share an id or have none, repeated rows among them, each get a draw
+    and a slot of their own, so no bucket is crowded. Null, empty and very long texts are rows like any other. Other
+    columns pass through, and those named ``shard`` or ``slot`` are replaced. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     key, text = column(id_col), column(text_col).cast("string")
     rows, size = docs.agg(F.count("*"), F.sum(F.octet_length(text))).first()
     buckets = max(min_buckets, math.ceil(((size or 0) + rows * _ROW_BYTES) / bucket_bytes))
-    bucket, step, order, position = (unused_name(docs, name) for name in ("bucket", "step", "places", "position"))
+    names = ("turn", "bucket", "step", "places", "position")
+    turn, bucket, step, order, position = (unused_name(docs, name) for name in names)
 
-    def scattered(part: DataFrame, by: Column) -> DataFrame:
-        return part.withColumn(bucket, F.pmod(F.xxhash64(F.lit(seed), by), F.lit(buckets)))
-
-    dealt = scattered(docs.where(key.isNotNull()), key).union(scattered(docs.where(key.isNull()), text))
+    draw = F.xxhash64(F.lit(seed), key, turn)
+    dealt = with_turn(docs, id_col, turn, together=1).withColumn(bucket, F.pmod(draw, F.lit(buckets)))
     layout = settle(_with_offsets(dealt.groupBy(bucket).count().toDF("bucket", "size")))
     places = fisher_yates(F.col("size").cast("int"), F.lit(seed), F.col("bucket"))
     orders = layout.repartition("bucket").select("bucket", F.transform(places, lambda place: place + F.col("offset")))
-    lined_up = dealt.withColumn(step, F.row_number().over(Window.partitionBy(bucket).orderBy(key, text)))
+    lined_up = dealt.withColumn(step, F.row_number().over(Window.partitionBy(bucket).orderBy(key, turn)))
     placed = lined_up.join(orders.toDF(bucket, order).hint("merge"), bucket)
     placed = placed.withColumn(position, F.element_at(order, F.col(step)))
 

@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from metrolens.llm.support.arrays import changes, ranges, row_sums, stretches
 from metrolens.llm.support.census import SHARD_BYTES, Shards, totals_of
 from metrolens.llm.support.frames import column
+from metrolens.llm.support.repeats import with_turn
 from metrolens.llm.support.words import Words
 
 AUTOMATON_WORDS = 400_000
 _WINDOWS_PER_PASSAGE = 256
-_PASSAGES = "shard int, digest binary, doc_id long, first long, length long, copies long, counted long"
+_PASSAGES = "shard int, digest binary, doc_id long, turn long, first long, length long, copies long, counted long"
+_CORPUS_ORDER = ("doc_id", "turn")
 _LETTERS = 2
 
 
@@ -50,15 +52,16 @@ def remove_repeated_passages(
 
     Every row is returned with its other columns. Null texts stay null and have no words; texts shorter than the
     window stay as they are; texts of any length are read whole. Rows that share an id follow each other in order
-    of their texts, so of a repeated row one copy keeps its text. Null ids come last. No rows give no rows.
+    of their texts, so of a repeated row one copy keeps its text; more than 16 of them follow in order of a hash, so
+    that they spread over the shards. Null ids come last. No rows give no rows.
     """
     names = [name for name in docs.columns if name.lower() not in ("n_words", "n_removed")]
     carried = {name: "text" if name == text_col else f"carried_{place}" for place, name in enumerate(names)}
     extras = {alias: name for name, alias in carried.items() if alias != "text"}
     rows = _documents(docs, id_col, text_col, **extras)
-    shards = Shards(rows, shard_bytes)
+    shards = Shards(rows, shard_bytes, _CORPUS_ORDER)
     removable = _recurring_passages(shards, window).where("NOT is_first OR copies > 1")
-    schema = rows.drop("doc_id").schema.add("n_words", "long").add("n_removed", "long")
+    schema = rows.drop(*_CORPUS_ORDER).schema.add("n_words", "long").add("n_removed", "long")
     cut = shards.visit(
         removable.select("shard", "first", "length", "is_first"),
         lambda shard, passages: _cut_repeats(shard, passages, automaton_words),
@@ -81,7 +84,7 @@ def passage_occurrences(
     Gives ``doc_id``, ``start`` and ``length`` in words, the passage's ``digest``, its number of ``occurrences``
     and whether this one ``is_first``. A long repeat may be told as several overlapping passages.
     """
-    shards = Shards(_documents(docs, id_col, text_col), shard_bytes)
+    shards = Shards(_documents(docs, id_col, text_col), shard_bytes, _CORPUS_ORDER)
     return shards.visit(
         _recurring_passages(shards, window),
         lambda shard, passages: _list_occurrences(shard, passages, automaton_words),
@@ -91,7 +94,8 @@ def passage_occurrences(
 
 def _documents(docs: DataFrame, id_col: str, text_col: str, **extras: str) -> DataFrame:
     keys = column(id_col).cast("long").alias("doc_id"), column(text_col).cast("string").alias("text")
-    return docs.select(*keys, *[column(name).alias(alias) for alias, name in extras.items()])
+    rows = docs.select(*keys, *[column(name).alias(alias) for alias, name in extras.items()])
+    return with_turn(rows, "doc_id", "turn")
 
 
 def _recurring_passages(shards: Shards, window: int) -> DataFrame:
@@ -109,7 +113,7 @@ def _recurring_passages(shards: Shards, window: int) -> DataFrame:
 
 def _confirmed(passages: DataFrame) -> DataFrame:
     """Add how often each passage's text occurs in all shards, and whether this shard has it first."""
-    in_order = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"))
+    in_order = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), "turn")
     same_text = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return passages.withColumns(
         {"occurrences": F.sum("copies").over(same_text), "is_first": F.row_number().over(in_order) == 1}
@@ -150,8 +154,8 @@ def _distinct(
     runs = pa.table([words.digests(firsts, lengths), firsts, lengths, copies, counted.astype(np.int64)], names)
     summaries = [("first", "min"), ("length", "min"), ("copies", "sum"), ("counted", "min")]
     passages = runs.group_by("digest", use_threads=False).aggregate(summaries).rename_columns(names)
-    doc_ids = shard["doc_id"].take(words.text_of(passages["first"].to_numpy()))
-    return passages.append_column("doc_id", doc_ids).append_column("shard", pa.repeat(shard["shard"][0], len(doc_ids)))
+    owners = shard.select(["shard", *_CORPUS_ORDER]).take(words.text_of(passages["first"].to_numpy()))
+    return pa.table(passages.columns + owners.columns, names + owners.column_names)
 
 
 def _spell(words: Words, in_passages: np.ndarray) -> str:
@@ -199,7 +203,7 @@ def _cut_repeats(shard: pa.Table, passages: pa.Table, automaton_words: int) -> p
     starts, rows, is_first = _locate(words, passages, automaton_words)
     removed = _covered(starts[~is_first], passages["length"].to_numpy()[rows[~is_first]], len(words))
     texts = pc.if_else(pc.is_valid(shard["text"]), words.texts_without(removed), None)
-    carried = {name: shard[name] for name in shard.column_names if name not in ("doc_id", "shard")}
+    carried = {name: shard[name] for name in shard.column_names if name not in (*_CORPUS_ORDER, "shard")}
     return pa.table(carried | {"text": texts, "n_words": words.counts, "n_removed": row_sums(removed, words.counts)})
 
 

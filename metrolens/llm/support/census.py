@@ -8,7 +8,7 @@ one that stands in every document reaches its bucket only once per shard.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +25,23 @@ _MAX_COUNT = np.iinfo(np.uint32).max
 
 
 class Shards:
-    """Rows with a ``doc_id`` and a ``text``, dealt by id into shards of about ``shard_bytes`` at most.
+    """Rows with a ``text``, dealt by their ``keys`` into shards of about ``shard_bytes`` at most.
 
-    Kernels always see a shard in order of id and text. The passes of one query share one shuffle of the texts.
+    Kernels always see a shard in order of keys and text. The passes of one query share one shuffle of the texts.
     """
 
-    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> None:
+    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES, keys: Sequence[str] = ("doc_id",)) -> None:
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 1
         self._tasks = shuffle_partitions(docs)
         self.count = self._tasks * math.ceil(size / shard_bytes / self._tasks)
-        self._docs = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).cast("int"))
+        self._docs = docs.withColumn("shard", F.pmod(F.xxhash64(*keys), F.lit(self.count)).cast("int"))
+        self._order = [(name, "ascending") for name in (*keys, "text")]
 
     def census(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count the 64-bit hashes that ``hashes_of`` finds in all shards. ``totals_of`` reads a shard's replies."""
-        buckets = self.count
+        buckets, order = self.count, self._order
         tallies = self._by(self._docs, "shard").applyInArrow(
-            lambda shard: _tally(shard, hashes_of(_in_order(shard)), buckets),
+            lambda shard: _tally(shard, hashes_of(shard.sort_by(order)), buckets),
             "bucket int, shard int, keys binary, counts binary",
         )
         return self._by(tallies, "bucket").applyInArrow(_add_up, "bucket int, shard int, totals binary")
@@ -49,8 +50,8 @@ class Shards:
         self, messages: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Apply ``kernel`` to each shard and the rows of ``messages`` that name it as their ``shard``."""
-        both = self._by(self._docs, "shard").cogroup(self._by(messages, "shard"))
-        return both.applyInArrow(lambda shard, received: kernel(_in_order(shard), received), schema)
+        both, order = self._by(self._docs, "shard").cogroup(self._by(messages, "shard")), self._order
+        return both.applyInArrow(lambda shard, received: kernel(shard.sort_by(order), received), schema)
 
     def _by(self, rows: DataFrame, key: str) -> GroupedData:
         return rows.repartitionById(self._tasks, key).groupBy(key)
@@ -66,10 +67,6 @@ def totals_of(hashes: np.ndarray, replies: pa.Table, buckets: int) -> np.ndarray
     return totals[np.unique(_slots(hashes, buckets), return_inverse=True)[1]]
 
 
-def _in_order(shard: pa.Table) -> pa.Table:
-    return shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-
-
 def _slots(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket in the upper half and the key in the lower."""
     return (((hashes >> 32) * buckets) >> 32 << 32) | (hashes & 0xFFFFFFFF)
