@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.llm.support.arrays import as_lists, offsets_of, row_sums, stretches, unpack
-from metrolens.llm.support.frames import column, let, lottery, settle, with_computed
+from metrolens.llm.support.frames import column, let, lottery, settle, unused_name, with_computed
 from metrolens.operators.rows import top_rows
 from metrolens.operators.skew import as_lookup
+from metrolens.runtime import broadcast_if_small
 
 UNDETERMINED = "und"
 
@@ -156,6 +157,29 @@ def identify_languages(
     )
 
 
+def keep_accepted(
+    docs: DataFrame,
+    model: LanguageModel,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    address_col: str | None = None,
+    declared_col: str | None = None,
+    wanted: Collection[str] | None = None,
+    min_probability: float = 0.5,
+) -> DataFrame:
+    """The whole rows that ``identify_languages`` accepts, each on its own evidence even if its id is null or shared.
+
+    The rejected rows are what is looked up, so the texts are not shuffled while those are few enough to broadcast.
+    """
+    key, context = unused_name(docs, "key"), [column(name) for name in (id_col, address_col, declared_col) if name]
+    keyed = docs.withColumn(key, F.struct(F.xxhash64(column(text_col)), F.xxhash64(*context)))
+    columns = {"id_col": key, "text_col": text_col, "address_col": address_col, "declared_col": declared_col}
+    judged = identify_languages(keyed, model, **columns, wanted=wanted, min_probability=min_probability)
+    rejected = broadcast_if_small(judged.where("NOT accepted").select(key).distinct())
+    return keyed.join(rejected, key, "left_anti").select(*map(column, docs.columns))
+
+
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash of the three bytes around each byte, whether all are letters or gaps, and the count per text."""
     data, sizes = unpack(pc.utf8_lower(texts))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from metrolens.llm.language import declared_language, fit_language_model, identify_languages
+from metrolens.llm.language import declared_language, fit_language_model, identify_languages, keep_accepted
 from tests.comparing import assert_rows
 from tests.llm.corpora import DOCUMENTS, frame
 
@@ -62,6 +62,12 @@ def test_odd_rows_and_clashing_columns(spark, model):
     assert_rows(found.select("doc_id", "text_language", "accepted"), expected + [(4, "fr", False)] * 2)
 
 
+def test_rows_that_share_an_id_are_kept_or_dropped_one_by_one(spark, model):
+    kept = [(1, GERMAN, "mine"), (1, GERMAN, "mine"), (None, GERMAN, None)]
+    docs = frame(spark, [*kept, (1, FRENCH, "x"), (1, "1234 $$$", "x"), (None, None, None)], f"{DOCUMENTS}, key string")
+    assert_rows(keep_accepted(docs, model, wanted=["de"]), kept)
+
+
 def test_a_tie_goes_to_the_first_language(spark, model):
     assert_rows(identify_languages(frame(spark, [(1, None)]), model), [(1, "de", 0.5, "und", False)])
 
