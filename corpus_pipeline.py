@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from metrolens import filesystem
 from metrolens.llm.jaccard import Similarity, drop_near_duplicates
-from metrolens.llm.language import fit_language_model, identify_languages
+from metrolens.llm.language import fit_language_model, keep_accepted
 from metrolens.llm.packing import bucket_sequences
 from metrolens.llm.queries import document_pieces, read_table
 from metrolens.llm.secret_scan import redact, scan_secrets
 from metrolens.llm.substrings import remove_repeated_passages
-from metrolens.llm.support.frames import column, other_columns
+from metrolens.llm.support.frames import other_columns
 from metrolens.runtime import new_scratch_folder
 from metrolens.session import build_session
 
@@ -29,13 +29,13 @@ PASSAGE_WORDS = 50
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that read as none of the corpus's labelled languages, null and empty ones among them.
 
-    Documents without an id go too. If no document has a label, nothing can be judged and all stay.
+    Rows that share an id are judged one by one, and those without an id go. If no document has a label, nothing can
+    be judged and all stay.
     """
     model = fit_language_model(docs)
     if not model.languages:
         return docs
-    accepted = identify_languages(docs, model, address_col="source").where("accepted").select("doc_id")
-    return docs.join(accepted, "doc_id", "left_semi").select(*map(column, docs.columns))
+    return keep_accepted(docs, model, address_col="source").where("doc_id IS NOT NULL")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
