@@ -29,7 +29,7 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, out
     kept[8] = f"{own[:200]} password = madeUp123 {rest[:200]}"
     dropped = {3: original, 4: f"{original} taren", 9: "#### 1234 %%%% 5678", 10: "", 11: None, None: rest}
     rows = [(doc_id, text, None if doc_id == 6 else "en") for doc_id, text in [*(kept | dropped).items(), (1, clean)]]
-    data_dir = stored_documents(spark, tmp_path, rows)
+    data_dir = stored_documents(spark, tmp_path, [*rows, (2, "~~~~ 1234 ~~~~ 5678", "en")])
 
     def stop(*_):
         raise InterruptedError
