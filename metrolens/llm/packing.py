@@ -11,24 +11,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrolens.llm.support.frames import column, shuffle_partitions, unused_name
-from metrolens.llm.tokens import TOKEN_BYTES
+from metrolens.llm.support.repeats import with_turn
+from metrolens.llm.tokens import TOKEN_BYTES, tokenize
 
 _LENGTH_CLASSES = 32
 
 
+def decompose_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    max_length: int = 4096,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    by_word: bool = False,
+) -> DataFrame:
+    """``tokenize`` and then ``decompose``, for documents whose ids may be null or repeated.
+
+    Rows that share an id, even equal ones, each get a ``turn`` of their own. So their pieces can be told apart, and
+    spread over all lanes of their buckets. Only the ids are read for that, so every text is tokenized once.
+    """
+    rows = docs.select(column(id_col).alias("doc_id"), column(text_col).cast("string").alias("text"))
+    tokenized = tokenize(with_turn(rows, "doc_id", "turn", together=1), tokenizer_path, end_id, by_word=by_word)
+    return decompose(tokenized, max_length, turn_col="turn")
+
+
 def decompose(
-    tokenized: DataFrame, max_length: int = 4096, *, id_col: str = "doc_id", tokens_col: str = "tokens"
+    tokenized: DataFrame,
+    max_length: int = 4096,
+    *,
+    id_col: str = "doc_id",
+    tokens_col: str = "tokens",
+    turn_col: str | None = None,
 ) -> DataFrame:
     """Cut each document into as many pieces of ``max_length`` tokens as fit, and then ever smaller powers of two.
 
-    Gives ``doc_id``, ``start``, ``length``, the document's ``doc_tokens`` and the piece's ``tokens``. Every token of
-    a document of any length is in exactly one piece. Null or empty tokens give none, though ``tokenize`` gives even
-    a null text its end id. Rows are cut one by one whatever their ids, other columns are ignored, and no rows give
-    no rows.
+    Gives ``doc_id``, ``turn``, ``start``, ``length``, the document's ``doc_tokens`` and the piece's ``tokens``. The
+    turn tells apart rows with one id, and is 0 without a ``turn_col``. Every token of a document of any length is in
+    exactly one piece. Null or empty tokens give none, though ``tokenize`` gives even a null text its end id. Rows
+    are cut one by one whatever their ids, other columns are ignored, and no rows give no rows.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
-    rows = tokenized.select(column(id_col).alias("doc_id"), column(tokens_col).alias("tokens"))
+    turn = (column(turn_col) if turn_col else F.lit(0)).cast("long")
+    rows = tokenized.select(column(id_col), turn, column(tokens_col)).toDF("doc_id", "turn", "tokens")
     rows, total = rows.withColumn("doc_tokens", F.expr(f"length(tokens) DIV {TOKEN_BYTES}")), F.col("doc_tokens")
     starts = F.sequence(F.lit(0), total - max_length, F.lit(max_length))
     full = F.when(total >= max_length, F.transform(starts, lambda start: _piece(start, max_length)))
@@ -36,7 +63,7 @@ def decompose(
     rest = [F.when(total.bitwiseAND(length) > 0, _piece(total.bitwiseAND(-2 * length), length)) for length in lengths]
     pieces = rows.select("*", F.inline(F.concat(F.coalesce(full, F.array()), F.array_compact(F.array(*rest)))))
     tokens = F.expr(f"substring(tokens, int(start) * {TOKEN_BYTES} + 1, int(length) * {TOKEN_BYTES})")
-    return pieces.select("doc_id", "start", "length", "doc_tokens", tokens.alias("tokens"))
+    return pieces.select("doc_id", "turn", "start", "length", "doc_tokens", tokens.alias("tokens"))
 
 
 def bucket_sequences(
@@ -50,7 +77,7 @@ def bucket_sequences(
     pieces get ids of their own. Other columns pass through, and those with the new names are replaced.
     """
     lanes = lanes or shuffle_partitions(pieces)
-    draw, length = F.xxhash64(F.lit(seed), "doc_id", "start"), F.col("length")
+    draw, length = F.xxhash64(F.lit(seed), "doc_id", "turn", "start"), F.col("length")
     lane, place = unused_name(pieces, "lane"), unused_name(pieces, "place")
     dealt = pieces.withColumn(lane, F.pmod(draw, F.lit(lanes)))
     shuffled = Window.partitionBy(length, lane).orderBy(draw, F.xxhash64(*map(column, pieces.columns)))

@@ -17,13 +17,12 @@ from metrolens.llm.embeddings import embedding_duplicates
 from metrolens.llm.extraction import extract_main_text, fit_content_model
 from metrolens.llm.jaccard import Similarity, similarity_classes
 from metrolens.llm.language import declared_language, fit_language_model, identify_languages
-from metrolens.llm.packing import bucket_sequences, decompose
+from metrolens.llm.packing import bucket_sequences, decompose_documents
 from metrolens.llm.pieces import encode_pieces, load_piece_model
 from metrolens.llm.search import top_k_search
 from metrolens.llm.secret_scan import BASE_RULES, scan_secrets
 from metrolens.llm.sharding import shuffle_into_shards
 from metrolens.llm.substrings import remove_repeated_passages
-from metrolens.llm.tokens import tokenize
 from metrolens.runtime import new_scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -39,8 +38,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents, tokenized with the word vocabulary and cut into pieces of binary lengths."""
-    tokenized = tokenize(docs, _vocabulary(WORD_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT, by_word=True)
-    return decompose(tokenized, SEQUENCE_LENGTH)
+    vocabulary = _vocabulary(WORD_VOCABULARY, tokenizer_dir)
+    return decompose_documents(docs, vocabulary, END_OF_DOCUMENT, SEQUENCE_LENGTH, by_word=True)
 
 
 def top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +121,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_manifest(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Which part of which document each training sequence holds, with a checksum in place of its tokens."""
     pieces = document_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
-    checked = pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens")
+    sequences = bucket_sequences(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
     offset = F.lit(0).cast("long").alias("offset")
-    return bucket_sequences(checked).select(*checked.columns, "sequence_id", offset, "batch_id")
+    return sequences.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", offset, "batch_id")
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

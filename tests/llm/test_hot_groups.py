@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from metrolens.llm.embeddings import embedding_duplicates
 from metrolens.llm.jaccard import drop_near_duplicates, similarity_classes
 from metrolens.llm.language import fit_language_model, identify_languages
+from metrolens.llm.packing import bucket_sequences
+from metrolens.llm.queries import document_pieces
 from metrolens.llm.secret_scan import scan_secrets
 from metrolens.llm.sharding import shuffle_into_shards
 from metrolens.llm.substrings import remove_repeated_passages
@@ -46,6 +48,17 @@ def test_a_repeated_row_is_scattered_over_all_buckets_and_shards(spark, hot_id):
     assert_spread(sharded)
 
 
+@pytest.mark.parametrize("hot_id", ["7", "NULL"])
+def test_a_repeated_row_is_packed_in_all_lanes(spark, hot_id):
+    docs = table(spark, f"if(hot, {hot_id}, id) AS doc_id", "'the same' AS text", "'x' AS turn", rows=4000)
+    sequences = bucket_sequences(document_pieces(docs))
+    rows = sequences.collect()
+    assert len({row.sequence_id for row in rows}) == len({(row.doc_id, row.turn, row.start) for row in rows}) == 8000
+    assert len(rows) == 8000 and {(row.start, row.length) for row in rows} == {(0, 2), (2, 1)}
+    assert_rows(bucket_sequences(document_pieces(docs.repartition(3))), rows)
+    assert_spread(sequences)
+
+
 def test_of_many_rows_without_an_id_one_keeps_their_common_passage(spark):
     docs = table(spark, "if(hot, NULL, id) AS doc_id", "concat(if(hot, 'a b c ', ''), id DIV 4) AS text", rows=4000)
     cut = remove_repeated_passages(docs, 3)
