@@ -69,7 +69,7 @@ def _new_deliveries(landing: _Landing, feeds: list[str], tables: AppendOnlyTable
     """The rows of unseen files by table, their list among them, and the seen files that have changed since."""
     seen, same = tables.read("ingested_files", StructType.fromDDL(_SEEN)), ["feed", "part_path"]
     for feed in set(feeds) - set(partition_values(seen, "feed")):
-        if filesystem.exists(landing.spark, path := table_path(tables.data_dir, GROWING_FEEDS[feed])):
+        if filesystem.child_names(landing.spark, path := table_path(tables.data_dir, GROWING_FEEDS[feed])):
             raise FileExistsError(f"{path} has no record of its files, so appending could double its rows.")
     listed = union_labelled({feed: files.list_parts(landing.spark, f"{landing.root}/{feed}") for feed in feeds}, "feed")
     unseen = materialize(listed.join(seen, same, "left_anti"))
@@ -100,7 +100,8 @@ def ingest_landed_files(
     so streams see each row once. ``housing``, ``national_rate``, ``demographics``, ``metro_list``,
     ``region_lookup``, ``rate_multipliers`` and ``geo_crosswalk`` are downloaded or edited whole, and so replaced.
     A crosswalk that exists nowhere is filled with the standard replacements. Permit lines are stored in a folder
-    per grain and year, so that a job opens only the years that it needs.
+    per grain and year, so that a job opens only the years that it needs. An appended feed whose subfolder is still
+    empty gets an empty table, so that jobs can run before its first delivery.
 
     Values that cannot be typed, and seen files that have changed since, are recorded as findings; as a sales file
     is read only once, its values also stay in the table ``failed_sales_casts``. Turn ``multiline`` off if no CSV
@@ -120,6 +121,8 @@ def ingest_landed_files(
     if growing := [feed for feed in landed if feed in GROWING_FEEDS]:
         delivered, findings["changed_files"] = _new_deliveries(landing, growing, tables)
         writes += [partial(tables.append, tables.next_run, delivered, permits.PERIOD_FOLDERS)] if delivered else []
+        folders = [table_path(output_dir, GROWING_FEEDS[feed]) for feed in growing]
+        writes += [partial(filesystem.make_folder, spark, folder) for folder in folders]
     if landing.failures:
         findings["failed_casts"] = union_labelled(landing.failures, "feed")
 

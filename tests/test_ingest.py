@@ -127,3 +127,14 @@ def test_population_years_follow_the_open_year_or_are_named(spark, tmp_path, out
     assert_rows(recent.select("year", "population"), [(2019, 19), (2020, 20), (2021, 21)])
     named = Feeds(spark, output_dir, Periods(population_variables={"totpop_cy": 1999})).population()
     assert_rows(named, [("10000", 1999, None, 21)])
+
+
+def test_a_feed_is_an_empty_table_until_its_first_delivery(spark, tmp_path):
+    landing, data_dir = tmp_path / "landing", str(tmp_path / "data")
+    (landing / "permits").mkdir(parents=True)
+    assert dict(ingest_landed_files(spark, str(landing), data_dir).collect())["permit_lines"] == 0
+    assert Feeds(spark, data_dir).monthly_permits().collect() == []
+
+    delivery = {"permits/ma2001c.txt": [*PERMIT_HEADERS, permit_line("202001", "10000", "Alpha", 1, 2, 3, 4)]}
+    ingest_landed_files(spark, land(landing, delivery), data_dir)
+    assert_rows(Feeds(spark, data_dir).monthly_permits(), [("10000", JANUARY, "Alpha", 1, 2, 3, 4)])
