@@ -30,10 +30,9 @@ from metrolens.llm.support.arrays import as_lists, changes, offsets_of, ranges,
 from metrolens.llm.support.census import SHARD_BYTES, Shards, totals_of
 from metrolens.llm.support.components import connected_components, with_component
 from metrolens.llm.support.frames import column, settle, unused_name
-from metrolens.llm.support.repeats import without_crowded_copies
+from metrolens.llm.support.repeats import with_turn
 from metrolens.llm.support.tiles import lane_of, per_tile, tiled
 from metrolens.llm.support.words import Words
-from metrolens.operators.rows import top_rows
 from metrolens.operators.skew import as_lookup
 
 # What a set weighs in a lane besides its shingles, which bounds the number of tiny sets in one.
@@ -74,12 +73,11 @@ def similarity_classes(
 
     Words are separated by ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle is
     one shingle. Null and blank texts have none and link with nothing. Texts of any length are read whole, and
-    shingles are told apart by 64-bit hashes. Rows that share an id are one document with the shingles of all of
-    them. Null ids are left out, other columns are ignored, and no rows give no rows.
+    shingles are told apart by 64-bit hashes. Rows that share an id are each compared and answered by themselves;
+    the id alone does not link them. Null ids are left out, other columns are ignored, and no rows give no rows.
     """
-    documents, sets = _documents_and_sets(docs, similarity, id_col, text_col)
-    classes = with_component(sets.select("set_id", "digest"), _join(sets.drop("digest"), similarity))
-    return _by_document(documents, classes, "component_id")
+    classes = _with_class_heads(_keyed_texts(docs, id_col, text_col), similarity)
+    return classes.select("doc_id", "n_shingles", F.col("head.doc_id").alias("component_id"))
 
 
 def similar_pairs(
@@ -87,77 +85,103 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """The join itself: every link between different sets, and which documents have each set.
 
-    A set is named by its smallest document. Links are ``set_id``, a greater ``other_id``, and the sizes of their
-    ``intersection`` and ``union``. Members are ``doc_id``, ``n_shingles`` and ``set_id``. Odd rows are treated as by
-    ``similarity_classes``, which is far cheaper where thousands of near copies would make millions of links.
+    A set is named by its smallest document, where a hash stands in for an id that several rows share. Links are
+    ``set_id``, a greater ``other_id``, and the sizes of their ``intersection`` and ``union``. Members are ``doc_id``,
+    ``n_shingles`` and ``set_id``. Odd rows are treated as by ``similarity_classes``, which is far cheaper where
+    thousands of near copies would make millions of links.
     """
-    documents, sets = _documents_and_sets(docs, similarity, id_col, text_col)
+    documents, sets = _documents_and_sets(_keyed_texts(docs, id_col, text_col), similarity)
     groups = _groups(sets, similarity)
     hosts = groups.selectExpr("set_id", "leader", "true AS is_host", "lanes AS host_lanes", "0L AS guest_lanes")
     links = per_tile(
-        tiled(hosts, "set_id").join(sets.drop("digest"), "set_id"),
+        tiled(hosts, "set_id").join(sets.drop("digest", "head"), "set_id"),
         ["leader", "low", "high"],
         lambda tile: _list_tile(tile, similarity),
         "set_id long, other_id long, intersection long, union long",
     )
-    return links.distinct(), _by_document(documents, sets, "set_id")
+    return links.distinct(), _by_document(documents, sets, "set_id", F.col("row_key")).drop("row_key")
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One whole row of each of the ``similarity_classes``: that with the smallest id, then the greatest text."""
-    classes = similarity_classes(docs, similarity, id_col=id_col, text_col=text_col)
-    keepers = classes.where("doc_id = component_id").select(F.col("doc_id").alias(id_col))
-    rows = without_crowded_copies(docs, id_col).join(keepers, id_col, "left_semi")
-    kept = top_rows(rows, [id_col], [column(text_col).desc()], 1, unused_name(docs, "place"))
-    return kept.select(*map(column, docs.columns))
+    """One whole row of each of the ``similarity_classes``: that with the smallest id. A hash of the rows breaks ties.
 
+    Rows that share an id but are in different classes all stay.
+    """
+    key = unused_name(docs, "row_key")
+    keyed = _with_key(docs, id_col, key)
+    rows = keyed.select(column(id_col).cast("long"), column(text_col).cast("string"), key)
+    classes = _with_class_heads(rows.toDF("doc_id", "text", "row_key"), similarity)
+    keepers = classes.where("row_key = head.row_key").select(F.col("row_key").alias(key))
+    return keyed.join(keepers, key, "left_semi").select(*map(column, docs.columns))
 
-def _documents_and_sets(
-    docs: DataFrame, similarity: Similarity, id_col: str, text_col: str
-) -> tuple[DataFrame, DataFrame]:
-    """All documents, and the distinct sets among those that could link."""
+
+def _with_key(docs: DataFrame, id_col: str, key: str) -> DataFrame:
+    """The rows that have an id, each with a ``key`` of its own: that id, or a hash if other rows have it too."""
+    doc_id = column(id_col).cast("long")
+    turned = with_turn(docs.where(doc_id.isNotNull()), id_col, key, together=1)
+    return turned.withColumn(key, F.when(F.col(key) == 0, doc_id).otherwise(F.col(key)))
+
+
+def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).cast("string").alias("text"))
-    rows = without_crowded_copies(rows.where("doc_id IS NOT NULL"), "doc_id")
+    return _with_key(rows, "doc_id", "row_key")
+
+
+def _as_head() -> Column:
+    """What names a document as the first of its set or class, and decides which that is."""
+    return F.struct("doc_id", "row_key")
+
+
+def _with_class_heads(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document with the ``head`` of its class."""
+    documents, sets = _documents_and_sets(rows, similarity)
+    classes = with_component(sets.select("set_id", "digest", "head"), _join(sets.drop("digest", "head"), similarity))
+    heads = as_lookup(classes.groupBy("component_id").agg(F.min("head").alias("head")), "component_id")
+    return _by_document(documents, classes.drop("head").join(heads, "component_id"), "head", _as_head())
+
+
+def _documents_and_sets(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """All documents, and the distinct sets among those that could link."""
     documents = settle(_shared_shingles(rows, similarity))
-    summaries = F.min("doc_id").alias("set_id"), F.first("n_shingles").alias("size"), F.first("shared").alias("shared")
-    return documents, settle(documents.where("digest IS NOT NULL").groupBy("digest").agg(*summaries))
+    names = F.min("row_key").alias("set_id"), F.min(_as_head()).alias("head")
+    contents = F.first("n_shingles").alias("size"), F.first("shared").alias("shared")
+    return documents, settle(documents.where("digest IS NOT NULL").groupBy("digest").agg(*names, *contents))
 
 
-def _by_document(documents: DataFrame, sets: DataFrame, label: str) -> DataFrame:
-    """Each document with its set's ``label``, or with its own id if it could link with nothing."""
-    labelled = documents.join(as_lookup(sets.select("digest", label), "digest"), "digest")
-    alone = documents.where("digest IS NULL").select("doc_id", "n_shingles", "doc_id")
-    return labelled.select("doc_id", "n_shingles", label).union(alone)
+def _by_document(documents: DataFrame, sets: DataFrame, label: str, own: Column) -> DataFrame:
+    """Each document with its set's ``label``, or with its ``own`` if it could link with nothing."""
+    names, labelled = ("doc_id", "row_key", "n_shingles"), as_lookup(sets.select("digest", label), "digest")
+    alone = documents.where("digest IS NULL").select(*names, own)
+    return documents.join(labelled, "digest").select(*names, label).union(alone)
 
 
 def _shared_shingles(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Every document's size. If it shares enough shingles to link: those, rarest first, and a digest of its set."""
-    shards = Shards(rows, similarity.shard_bytes)
+    shards = Shards(rows, similarity.shard_bytes, ["row_key"])
     buckets = shards.count
     return shards.visit(
-        shards.census(lambda shard: _shingle_sets(shard, similarity.shingle_words)[1]),
+        shards.census(lambda shard: _shingle_sets(shard, similarity.shingle_words)[0]),
         lambda shard, replies: _keep_shared(shard, replies, buckets, similarity),
-        "doc_id long, n_shingles long, digest binary, shared array<long>",
+        "doc_id long, row_key long, n_shingles long, digest binary, shared array<long>",
     )
 
 
-def _shingle_sets(shard: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shard's ids, the sorted distinct shingles of one after another, and how many each has."""
-    words, ids = Words(pc.ascii_lower(shard["text"])), shard["doc_id"].to_numpy()
+def _shingle_sets(shard: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct shingles of one document after another, and how many each has."""
+    words = Words(pc.ascii_lower(shard["text"]))
     lengths = np.minimum(words.counts, shingle_words)
     counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
     hashes = words.hashes(ranges(words.firsts, counts), np.repeat(lengths, counts))
-    counts = np.add.reduceat(counts, np.flatnonzero(changes(ids)))
     for start, end in pairwise(offsets_of(counts).tolist()):
         hashes[start:end].sort()
     distinct = changes(hashes) | changes(rows_of(counts))
-    return ids[changes(ids)], hashes[distinct], row_sums(distinct, counts)
+    return hashes[distinct], row_sums(distinct, counts)
 
 
 def _keep_shared(shard: pa.Table, replies: pa.Table, buckets: int, similarity: Similarity) -> pa.Table:
-    ids, hashes, sizes = _shingle_sets(shard, similarity.shingle_words)
+    hashes, sizes = _shingle_sets(shard, similarity.shingle_words)
     totals, (above, below) = totals_of(hashes, replies, buckets), similarity.ratio
     shared = row_sums(totals > 1, sizes)
     linkable, owners = (sizes > 0) & (shared * below >= sizes * above), rows_of(sizes)
@@ -165,8 +189,8 @@ def _keep_shared(shard: pa.Table, replies: pa.Table, buckets: int, similarity: S
     digests = [xxhash.xxh3_128_digest(hashes[start:end]) if wanted else None for wanted, (start, end) in spans]
     kept = np.flatnonzero((totals > 1) & linkable[owners])
     rarest_first = hashes[kept[np.lexsort((totals[kept], owners[kept]))]].view(np.int64)
-    columns = [ids, sizes, pa.array(digests, pa.binary()), as_lists(rarest_first, shared * linkable)]
-    return pa.table(columns, ["doc_id", "n_shingles", "digest", "shared"])
+    found = {"digest": pa.array(digests, pa.binary()), "shared": as_lists(rarest_first, shared * linkable)}
+    return pa.table({"doc_id": shard["doc_id"], "row_key": shard["row_key"], "n_shingles": sizes} | found)
 
 
 def _join(sets: DataFrame, similarity: Similarity) -> DataFrame:

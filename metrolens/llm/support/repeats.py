@@ -34,13 +34,6 @@ def with_turn(docs: DataFrame, id_col: str, name: str, together: int = ROWS_TOGE
     return ordinary.union(numbered.select(*columns, F.xxhash64(digest, copy)))
 
 
-def without_crowded_copies(docs: DataFrame, id_col: str) -> DataFrame:
-    """The same rows, but those of a crowded id only once each, for work to which repeats make no difference."""
-    copies = unused_name(docs, "copies")
-    ordinary, distinct = _split(docs, id_col, ROWS_TOGETHER, copies)
-    return ordinary if distinct is None else ordinary.union(distinct.drop(copies))
-
-
 def _split(docs: DataFrame, id_col: str, together: int, copies: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary ids, and the distinct rows of the crowded ones, if any, with their number of ``copies``."""
     key, columns = unused_name(docs, "key"), list(map(column, docs.columns))

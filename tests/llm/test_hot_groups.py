@@ -73,6 +73,12 @@ def test_a_repeated_row_is_one_document(spark):
     assert_rows(drop_near_duplicates(docs), [(0, "0"), (7, "same"), (20, "20"), (30, "30")])
 
 
+def test_different_texts_of_one_id_are_compared_in_many_tasks(spark):
+    classes = similarity_classes(table(spark, "if(hot, 7, id) AS doc_id", "string(id) AS text", rows=4000))
+    assert classes.count() == 4000
+    assert_spread(classes)
+
+
 def test_copies_of_one_text_get_their_class_in_many_tasks(spark):
     assert_spread(similarity_classes(table(spark, "xxhash64(id) AS doc_id", "if(hot, 'same', string(id)) AS text")))
 

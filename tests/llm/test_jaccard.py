@@ -79,5 +79,14 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert_rows(drop_near_duplicates(docs), [(2, "a b", 1, "x"), (4, None, 3, "x"), (5, None, None, "x")])
 
 
+def test_rows_that_share_an_id_are_compared_one_by_one(spark):
+    long = [f"v{number}" for number in range(60)]
+    whole, shorter = " ".join(long), " ".join(long[1:])
+    docs = frame(spark, [(1, "alone"), (1, "copied"), (2, "copied"), (2, whole), (3, shorter), (3, shorter), (3, None)])
+    assert_rows(drop_near_duplicates(docs), [(1, "alone"), (1, "copied"), (2, whole), (3, None)])
+    classes = [(1, 1, 1), (1, 1, 1), (2, 1, 1), (2, 56, 2), (3, 55, 2), (3, 55, 2), (3, 0, 3)]
+    assert_rows(similarity_classes(docs), classes)
+
+
 def test_no_rows(spark):
     assert similarity_classes(frame(spark, [])).count() == 0
