@@ -1,8 +1,8 @@
 """Each corpus operator applied to a whole table of a data folder, with a result that is easy to compare or audit.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings`` (vec_id, embedding) and
-``pages`` (page_id, url, html) as Parquet. Vocabulary files are looked up in ``tokenizer_dir``, by default the
-folder that the environment variable ``TOKENIZER_DIR`` names.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings`` (vec_id, embedding),
+``pages`` (page_id, url, html) and ``benchmark`` (item_id, text) as Parquet. Vocabulary files are looked up in
+``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -13,22 +13,27 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metrolens.llm.byte_tokens import tokenize_bytes
 from metrolens.llm.embeddings import embedding_duplicates
 from metrolens.llm.extraction import extract_main_text, fit_content_model
+from metrolens.llm.genetic_packing import cut_to_fit, pack_pieces
 from metrolens.llm.jaccard import Similarity, similarity_classes
 from metrolens.llm.language import declared_language, fit_language_model, identify_languages
 from metrolens.llm.packing import bucket_sequences, decompose_documents
 from metrolens.llm.pieces import encode_pieces, load_piece_model
+from metrolens.llm.resampling import draw, fit_importance, weigh
 from metrolens.llm.search import top_k_search
 from metrolens.llm.secret_scan import BASE_RULES, scan_secrets
 from metrolens.llm.sharding import shuffle_into_shards
 from metrolens.llm.substrings import remove_repeated_passages
+from metrolens.llm.whitening import fit_whitening, identity_error, whiten
 from metrolens.runtime import new_scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH = 4096
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -141,5 +146,49 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is in the quarter drawn by that weight."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    weighed = weigh(docs, fit_importance(docs, read_table(spark, data_dir, "benchmark"))).drop("text")
+    return draw(weighed, 0.25, min_words=20, seed=7).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def best_fit_manifest(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = cut_to_fit(tokenize_bytes(docs, _vocabulary(BYTE_VOCABULARY, tokenizer_dir), end_id=0).drop("text"), 2048)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), 2048)
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 32 whitened coordinates of every embedding, with the figures by which to audit them.
+
+    Entries are taken in whole steps of 1/64 and moved by a million, which only a centred covariance survives.
+    ``deviation`` is a vector's exact squared distance from the mean, times the square of the number ``n`` of vectors;
+    it is null if a long cannot hold it. Vectors with an entry that is null, not finite or beyond a long are left out.
+    """
+
+    def shifted(entry: Column) -> Column:
+        return F.when(F.abs(entry) < 2.0**56, F.floor(entry.cast("double") * 64) + 1_000_000)
+
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.transform("embedding", shifted))
+    model = fit_whitening(vectors, 32)
+    fitted = vectors.where((F.size("embedding") == model.dimensions) & F.forall("embedding", F.isnotnull))
+    totals = fitted.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col"))
+    n, sums = F.lit(model.moments.count).cast("long"), [F.lit(total) for _, total in sorted(totals.collect())]
+    gaps = F.zip_with("embedding", F.array(*sums), lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    rows = whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained)[F.col("place")].alias("explained"),
+        F.lit(identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
 def _vocabulary(name: str, tokenizer_dir: str | None) -> str:
     return str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
