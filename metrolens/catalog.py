@@ -50,6 +50,7 @@ from metrolens.plans.quality.values import (
 )
 from metrolens.plans.reports.export import market_report_export, single_metro_report
 from metrolens.plans.reports.market import market_changes, median_price_comparison, supply_comparison
+from metrolens.plans.reports.per_metro import per_metro_reports
 from metrolens.plans.reports.permits import permits_annual
 from metrolens.plans.reports.profile import demographic_profile, housing_type_shares
 from metrolens.plans.sales.markets import listing_seasonality, market_heat_ranking
@@ -157,6 +158,7 @@ TOPICS = {
     "reports": (
         market_report_export,
         single_metro_report,
+        per_metro_reports,
         market_changes,
         median_price_comparison,
         supply_comparison,

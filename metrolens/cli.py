@@ -16,8 +16,10 @@ from pyspark.sql import SparkSession
 from metrolens.catalog import JOBS, TOPICS
 from metrolens.periods import Periods
 from metrolens.session import build_session
-from metrolens.sinks.outputs import REPORT_FORMATS, Outputs
-from metrolens.sinks.stores import CatalogStore, JdbcStore, TableStore
+from metrolens.sinks.database import JdbcStore
+from metrolens.sinks.layout import FILE_FORMATS
+from metrolens.sinks.outputs import Outputs
+from metrolens.sinks.stores import CatalogStore, TableStore
 
 
 class _Pairs(argparse.Action):
@@ -61,7 +63,7 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
     needs_output = output is not None and output.default is output.empty
     parser.add_argument("input", help="the folder to read")
     parser.add_argument("--output", required=needs_output, help="the folder to write to")
-    parser.add_argument("--save", choices=REPORT_FORMATS, help="also write the result to OUTPUT/reports/JOB")
+    parser.add_argument("--save", choices=FILE_FORMATS, help="also write the result to OUTPUT/reports/JOB")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     for keyword in _keywords(job):

@@ -5,11 +5,17 @@ Table data never passes through here, and nothing here deletes.
 
 from __future__ import annotations
 
+import re
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -71,3 +77,48 @@ def depth(spark: SparkSession, path: str) -> int:
     """How many names lead from the root of its file system to ``path``."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).depth()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The last of some files that are numbered from 1 without gaps, or 0. They are bisected, not listed."""
+    present, absent = 0, 1
+    while exists(spark, path_of(absent)):
+        present, absent = absent, 2 * absent
+    return present + bisect_left(range(present + 1, absent), True, key=lambda one: not exists(spark, path_of(one)))
+
+
+def escaped(path: str) -> str:
+    """A pattern for Spark's readers that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def create_whole(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear with all of its content at once. Returns false if one lies there already."""
+    system, location = _locate(spark, path)
+    _, unfinished = _locate(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    with closing(system.create(unfinished, False)) as stream:
+        stream.write(text.encode())
+    if system.exists(location):
+        return False
+    if not (renamed := system.rename(unfinished, location)) and not system.exists(location):
+        raise OSError(f"Could not create {path}")
+    return renamed

@@ -11,8 +11,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrolens.operators.skew import SALT, as_lookup
-from metrolens.runtime import broadcast_if_small
+from metrolens.operators.skew import ROWS_PER_TASK, SALT, as_lookup, join_thin
 
 NATION = "99999"
 NATION_NAME = "United States"
@@ -88,14 +87,16 @@ def unmatched_keys(df: DataFrame, other: DataFrame, key: str = "geo_id") -> Data
     return distinct_keys(df, key).join(distinct_keys(other, key), key, "left_anti")
 
 
-def join_national(df: DataFrame, measures: Mapping[str, str], on: str = "month") -> DataFrame:
+def join_national(
+    df: DataFrame, measures: Mapping[str, str], on: str = "month", rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Pair each market row with every national row of the same period; unpaired rows drop out.
 
-    ``measures`` maps each column taken from the nation to its new name. The nation's rows may
-    repeat without limit, so they are counted before being broadcast.
+    ``measures`` maps each column taken from the nation to its new name. Both sides may repeat without limit; a
+    period in which the nation does is spread over as many tasks as its pairs need.
     """
     nation = df.where(is_nation()).select(on, *[F.col(old).alias(new) for old, new in measures.items()])
-    return df.where(~is_nation()).join(broadcast_if_small(nation), on)
+    return join_thin(df.where(~is_nation()), nation, [on], rows_per_task)
 
 
 def beside_nation(metros: DataFrame, nation: DataFrame, on: str, measure: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Joins that assemble the metro-by-month panel.
 
 Repeated keys multiply on purpose; the quality jobs report them. A metro-month that gives more than
-``rows_per_task`` rows is spread over several tasks, as ``join_all_repeated`` describes.
+``rows_per_task`` rows is spread over several tasks, as ``join_all_repeated`` describes. A side that comes with
+its sketch is computed once; the keys of any other are counted in a pass of their own.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrolens.operators.frequency import JoinSide, Sketched
 from metrolens.operators.geography import distinct_geographies, restrict_to_metros
+from metrolens.operators.rows import quoted
 from metrolens.operators.skew import ROWS_PER_TASK, as_lookup, join_all_repeated
 
 METRO_MONTH = ["geo_id", "month"]
@@ -23,7 +26,7 @@ def filter_min_year(df: DataFrame, year: int) -> DataFrame:
     return df.where(F.col("month") >= dt.date(year, 1, 1))
 
 
-def merge_metrics(anchor: DataFrame, others: Iterable[DataFrame], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def merge_metrics(anchor: JoinSide, others: Iterable[JoinSide], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Attach further metrics to the anchor, which decides the rows that exist and their names."""
     return _attach(anchor, [(other, "left") for other in others], rows_per_task)
 
@@ -35,27 +38,31 @@ def merge_series(anchor: DataFrame, *others: DataFrame) -> DataFrame:
     return anchor
 
 
-def join_unemployment(housing: DataFrame, unemployment: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def join_unemployment(housing: JoinSide, unemployment: JoinSide, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Add the unemployment rate, keeping only the metro-months that both sides have."""
     return _attach(housing, [(unemployment, "inner")], rows_per_task)
 
 
-def join_permits(panel: DataFrame, permits: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def join_permits(panel: JoinSide, permits: JoinSide, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Add the permit counts. A month without permits gets nulls, never zeros."""
     return merge_metrics(panel, [permits], rows_per_task)
 
 
 def build_trends(
-    metrics: Sequence[DataFrame], unemployment: DataFrame, permits: DataFrame, rows_per_task: int = ROWS_PER_TASK
+    metrics: Sequence[JoinSide], unemployment: JoinSide, permits: JoinSide, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """The trends panel: ``merge_metrics``, ``join_unemployment`` and ``join_permits`` with one count of the keys."""
-    anchor, *others = metrics
-    joins = [*[(other, "left") for other in others], (unemployment, "inner"), (permits, "left")]
-    return _attach(anchor, joins, rows_per_task)
+    """The trends panel: ``merge_metrics``, ``join_unemployment`` and ``join_permits`` with one look at the sketches.
 
+    Permits are joined first, so that if they lie in buckets, every other side is shuffled once, into those.
+    """
+    sides = [Sketched.of(side, METRO_MONTH) for side in (*metrics, unemployment, permits)]
+    anchor, *others, rates, counts = sides
+    panel = _attach(anchor, [(counts, "left"), (rates, "inner"), *[(one, "left") for one in others]], rows_per_task)
+    return panel.select(*map(quoted, dict.fromkeys(name for side in sides for name in side.rows.columns)))
 
-def _attach(anchor: DataFrame, joins: Sequence[tuple[DataFrame, str]], rows_per_task: int) -> DataFrame:
-    return join_all_repeated(anchor, [(df.drop("geo_name"), how) for df, how in joins], METRO_MONTH, rows_per_task)
+
+def _attach(anchor: JoinSide, joins: Sequence[tuple[JoinSide, str]], rows_per_task: int) -> DataFrame:
+    return join_all_repeated(anchor, [(side.drop("geo_name"), how) for side, how in joins], METRO_MONTH, rows_per_task)
 
 
 def build_geo_lookup(housing: DataFrame, unemployment: DataFrame) -> DataFrame:

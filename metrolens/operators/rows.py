@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def quoted(name: str) -> str:
@@ -36,6 +37,11 @@ def tag_rows(df: DataFrame, **constants: object) -> DataFrame:
     return df.withColumns({name: F.lit(value) for name, value in constants.items()})
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table with these columns."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
 def union_batches(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats. A column that one lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

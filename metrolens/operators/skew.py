@@ -9,11 +9,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrolens.operators.rows import union_batches, with_once
-from metrolens.runtime import broadcast_if_small
+from metrolens.operators.frequency import FrequencySketch, JoinSide, Sketched
+from metrolens.operators.rows import tag_rows, union_batches, with_once
+from metrolens.runtime import broadcast_if_small, counted_side, shuffle_tasks
 
 ROWS_PER_TASK = 1_000_000
 SALT = "_salt"
+# Keys that are not crowded may meet in one task, as all the months of a metro do in its bucket.
+_KEYS_TOGETHER = 256
+_FEW_PARTNERS = 16
 
 
 def as_lookup(df: DataFrame, key: str) -> DataFrame:
@@ -32,23 +36,40 @@ def salted(rows: DataFrame, lookup: DataFrame, row_number: str, ways: int) -> tu
 
 
 def join_repeated(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, rows_per_task: int = ROWS_PER_TASK
+    left: JoinSide, right: JoinSide, keys: Sequence[str], how: str, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """An inner or left join in which no task has to produce much more than ``rows_per_task`` rows of one key."""
     return join_all_repeated(left, [(right, how)], keys, rows_per_task)
 
 
+def join_thin(rows: DataFrame, thin: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """An inner join with a side that is normally small and has a row or two per key, but may repeat any without limit.
+
+    Where it has few, ``rows`` are joined in place, as no task can then produce much more than it read. Only the
+    keys that it repeats more often are counted in ``rows`` too, and split by the size of their output.
+    """
+    keys, thin = list(keys), broadcast_if_small(thin)
+    repeated, found = counted_side(FrequencySketch.of(thin, keys, _FEW_PARTNERS).counts.select(*keys))
+    if not found:
+        return rows.join(thin, keys)
+    ordinary = rows.join(broadcast_if_small(thin.join(repeated, keys, "left_anti")), keys)
+    left, right = (side.join(repeated, keys, "left_semi") for side in (rows, thin))
+    return ordinary.unionByName(join_repeated(left, right, keys, "inner", rows_per_task))
+
+
 def join_all_repeated(
-    first: DataFrame, others: Sequence[tuple[DataFrame, str]], keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    first: JoinSide, others: Sequence[tuple[JoinSide, str]], keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """A chain of inner and left joins on the same keys, with every key split by the size of its output.
 
     Adaptive execution sees only the bytes that go into a join, and can split neither the right side of a left join
-    nor the later joins of a chain. So the keys alone are counted first, and only the crowded ones are stored. Each
+    nor the later joins of a chain. So the sides' sketches are multiplied first, and the crowded keys are stored. Each
     gets a grid with an axis per table: a row takes one place on its own axis, and is copied along the others.
     """
-    keys, sides = list(keys), [first, *(side for side, _ in others)]
-    crowded = broadcast_if_small(_crowded_keys(sides, keys, rows_per_task))
+    keys = list(keys)
+    sketched = [Sketched.of(side, keys) for side in (first, *(side for side, _ in others))]
+    sides = [side.rows for side in sketched]
+    crowded, found = counted_side(_crowded_keys([side.sketch for side in sketched], keys, rows_per_task))
 
     def chain(parts: Sequence[DataFrame], on: list[str]) -> DataFrame:
         joined = parts[0]
@@ -56,30 +77,37 @@ def join_all_repeated(
             joined = joined.join(part, on, how)
         return joined
 
-    if crowded.isEmpty():
+    if not found:
         return chain(sides, keys)
     ordinary = chain([side.join(crowded, keys, "left_anti") for side in sides], keys)
     # Cells are tiny until they are joined, so their tasks are fixed in number lest they be merged again.
-    cell, tasks = [*keys, "_lanes", "_cell"], int(first.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell, tasks = [*keys, "_lanes", "_cell"], shuffle_tasks(crowded.sparkSession)
     gridded = [_on_grid(side.join(crowded, keys), axis).repartition(tasks, *cell) for axis, side in enumerate(sides)]
     cells = chain(gridded, cell)
     copies = [F.col(f"_copies_{axis}") for axis in range(len(sides))]
     # A cell that happens to get no row of a table must not pass for a missing match.
-    genuine = reduce(operator.and_, [own.isNotNull() | (F.col("_lanes")[axis] == 0) for axis, own in enumerate(copies)])
+    genuine = reduce(operator.and_, [own.isNotNull() | (F.col("_lanes")[axis] == 1) for axis, own in enumerate(copies)])
     repeats = F.sequence(F.lit(1), reduce(operator.mul, [F.coalesce(own, F.lit(1)) for own in copies]))
     return ordinary.unionByName(cells.where(genuine).select("*", F.explode(repeats)).select(*ordinary.columns))
 
 
-def _crowded_keys(sides: Sequence[DataFrame], keys: list[str], rows_per_task: int) -> DataFrame:
-    """The keys whose counts multiply to more than the limit, with their ``_lanes`` per table: 0 where it has none."""
-    labelled = union_batches(side.select(*keys, F.lit(axis).alias("_axis")) for axis, side in enumerate(sides))
-    counts = F.array(*[F.count_if(F.col("_axis") == axis) for axis in range(len(sides))])
-    output = F.aggregate("_counts", F.lit(1.0), lambda product, count: product * F.greatest(count, F.lit(1)))
-    counted = labelled.dropna().groupBy(*keys).agg(counts.alias("_counts")).withColumn("_output", output)
+def _crowded_keys(sketches: Sequence[FrequencySketch], keys: list[str], rows_per_task: int) -> DataFrame:
+    """The keys whose output may be a noticeable part of a task's, with their ``_lanes`` per table.
+
+    A table gets several lanes only if its sketch proves that it has the key.
+    """
+    labelled = union_batches(tag_rows(sketch.counts, _axis=axis) for axis, sketch in enumerate(sketches))
+
+    def bound(name: str, axis: int, otherwise: int) -> Column:
+        return F.coalesce(F.max(F.when(F.col("_axis") == axis, F.col(name))), F.lit(otherwise)).cast("double")
+
+    least = F.array(*[bound("least", axis, 1) for axis in range(len(sketches))])
+    output = reduce(operator.mul, [bound("most", axis, sketch.slack) for axis, sketch in enumerate(sketches)])
+    bounded = labelled.groupBy(*keys).agg(least.alias("_counts"), output.alias("_output"))
     # Raising all counts to one power shares the tasks out so that the most repeated table is cut most.
-    power = 1 - F.log(F.lit(float(rows_per_task))) / F.log("_output")
+    power = F.greatest(1 - F.log(F.lit(float(rows_per_task))) / F.log("_output"), F.lit(0))
     lanes = F.transform("_counts", lambda count: F.ceil(F.pow(count, power)))
-    return counted.where(F.col("_output") > rows_per_task).select(*keys, lanes.alias("_lanes"))
+    return bounded.where(F.col("_output") > rows_per_task / _KEYS_TOGETHER).select(*keys, lanes.alias("_lanes"))
 
 
 def _on_grid(rows: DataFrame, axis: int) -> DataFrame:

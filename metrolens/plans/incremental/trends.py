@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from metrolens.operators.frequency import Sketched
 from metrolens.operators.geography import restrict_to_metros
 from metrolens.operators.panel import METRO_MONTH, build_trends
 from metrolens.operators.rows import tag_rows
@@ -37,17 +38,20 @@ def trends_incremental_refresh(
     feeds, tables = Feeds(spark, data_dir, periods), Outputs(spark, output_dir).tables
     table = MergedTable(spark, tables.path("refreshed_trends"), _SCHEMA, "year")
     lines, is_addendum = feeds.table("labor_lines"), F.col("file_path").endswith(ADDENDUM_SUFFIX)
-    permits = materialize(feeds.monthly_permits())
+    main, addenda = (feeds.replacing(labor_lines=lines.where(kept)) for kept in (~is_addendum, is_addendum))
+    addenda = addenda.replacing(national_rate_lines=feeds.table("national_rate_lines").limit(0))
+    permits, rates, added = run_together(
+        spark, feeds.sketched_permits, main.sketched_unemployment, addenda.sketched_unemployment
+    )
 
     def merge(trends: DataFrame, refreshed: bool) -> None:
         table.merge(tag_rows(trends, refreshed=refreshed).withColumn("year", F.year("month")), _replace_metro_months)
 
     if not table.exists():
-        merge(feeds.replacing(labor_lines=lines.where(~is_addendum)).trends(permits), refreshed=False)
+        merge(build_trends(feeds.listed_metrics(), rates, permits), refreshed=False)
 
-    addenda = feeds.replacing(labor_lines=lines.where(is_addendum)).rate_records()
-    touched = materialize(addenda.select(*METRO_MONTH).distinct())
+    touched, rates = materialize(added.rows.select(*METRO_MONTH).distinct()), rates.union(added)
     narrowed = feeds.replacing(metro_list=restrict_to_metros(feeds.table("metro_list"), touched))
-    rates = narrowed.unemployment().join(touched, METRO_MONTH, "left_semi")
-    merge(build_trends(narrowed.listed_metrics(), rates, permits), refreshed=True)
+    touched_rates = Sketched(rates.rows.join(touched, METRO_MONTH, "left_semi"), rates.sketch)
+    merge(build_trends(narrowed.listed_metrics(), touched_rates, permits), refreshed=True)
     return table.read().drop("year")

@@ -51,15 +51,17 @@ def market_report_export(
     *,
     periods: Periods = DEFAULT_PERIODS,
     file_format: str = "parquet",
+    by_metro: bool = False,
     store: TableStore | None = None,
 ) -> DataFrame:
     """Write the five report datasets for all listed metros, and count each metro's rows in each.
 
-    The counts are taken from the written files; a metro that a feed lacks shows 0 there. Running
-    again replaces the datasets. The ``rate_multipliers`` are those of the ``store`` if it has any.
+    The counts are taken from the written files; a metro that a feed lacks shows 0 there. Running again replaces all
+    datasets together. With ``by_metro``, each has a folder per metro. The ``rate_multipliers`` are those of the
+    ``store`` if it has any.
     """
     feeds = Feeds(spark, data_dir, periods, **stored_inputs(store, "rate_multipliers"))
-    written = Outputs(spark, output_dir).write_report_tables(market_report(feeds), file_format)
+    written = Outputs(spark, output_dir).write_report_tables(market_report(feeds), file_format, by_metro)
     sources = {**written, "metro_list": feeds.metros().where(~is_nation())}
     rows = union_labelled({name: df.select("geo_id") for name, df in sources.items()}, "source")
     counts = rows.groupBy("geo_id").agg(*[F.count_if(F.col("source") == name).alias(name) for name in written])

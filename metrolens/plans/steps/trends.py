@@ -16,20 +16,20 @@ from metrolens.sources.feeds import Feeds
 def home_values_with_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed metros' home values with each rent of the same month."""
     feeds = Feeds(spark, data_dir)
-    rents = feeds.listed_cells("average_rent")
-    return panel.merge_metrics(feeds.listed_cells(), [rents])
+    rents = feeds.sketched_cells("average_rent")
+    return panel.merge_metrics(feeds.sketched_cells(), [rents])
 
 
 def home_values_with_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed metros' home values in the months that also have an unemployment rate."""
     feeds = Feeds(spark, data_dir)
-    return panel.join_unemployment(feeds.listed_cells(), feeds.unemployment())
+    return panel.join_unemployment(feeds.sketched_cells(), feeds.sketched_unemployment())
 
 
 def home_values_with_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed metros' home values with their month's permits, whether or not unemployment is known."""
     feeds = Feeds(spark, data_dir)
-    return panel.join_permits(feeds.listed_cells(), feeds.monthly_permits())
+    return panel.join_permits(feeds.sketched_cells(), feeds.sketched_permits())
 
 
 def minimal_trends(spark: SparkSession, data_dir: str) -> DataFrame:

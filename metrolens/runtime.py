@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
+_ONE_BLOCK_AT_A_TIME = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,14 +45,48 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def measured(df: DataFrame, *aggregates: Column) -> tuple:
+    """``materialize(df)``, followed by the value of each aggregate, which are observed while the rows are written."""
+    observation, named = Observation(), {f"measure_{place}": one for place, one in enumerate(aggregates)}
+    stored = materialize(df.observe(observation, *[one.alias(name) for name, one in named.items()]))
+    values = observation.get
+    return stored, *[values[name] for name in named]
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a join side of fixed-width rows and mark it for broadcast only if it is small.
 
     Meant for a thin slice of a large table, whose size Spark overestimates: it would shuffle the
     other side before finding out. A side above the limit is left to a shuffle join.
     """
-    stored = materialize(df)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return counted_side(df, max_rows)[0]
+
+
+def counted_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """The same, together with its number of rows."""
+    stored, rows = measured(df, F.count("*"))
+    return F.broadcast(stored) if rows <= max_rows else stored, rows
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def joining_by_buckets(spark: SparkSession) -> Iterator[None]:
+    """Let the joins that run in this block keep a side's buckets, even if those cover only some of their keys.
+
+    Spark's default is to shuffle by all keys, which is safer for joins that do not split their crowded keys.
+    """
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    with _ONE_BLOCK_AT_A_TIME:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, "false")
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metrolens import filesystem
+from metrolens.operators.rows import no_rows
 from metrolens.runtime import materialize
 
 # The id that Spark gives to all files of one write.
@@ -27,8 +28,7 @@ def partition_values(df: DataFrame, column: str) -> list:
 def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty one if nothing has been written there yet."""
     if not filesystem.exists(spark, path):
-        nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return spark.range(0).select(*nothing).limit(0)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

@@ -8,14 +8,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metrolens.csv_dialect import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from metrolens.runtime import new_scratch_folder, run_together
+from metrolens.sinks.layout import Layout
 from metrolens.sinks.stores import ParquetStore
 
 log = logging.getLogger(__name__)
 
-REPORT_FORMATS = ("parquet", "csv")
-
 
 class Outputs:
     """A folder with ``tables/``, ``reports/``, ``findings/`` and the ``progress/`` of streams.
@@ -37,24 +35,23 @@ class Outputs:
 
     def write_report(self, name: str, df: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a report dataset, keeping the order of its rows, and return it as read back."""
-        if file_format not in REPORT_FORMATS:
-            raise ValueError(f"Reports are written as one of {REPORT_FORMATS}, not as {file_format!r}.")
-        if file_format == "parquet":
-            return self.reports.overwrite_table(name, df)
-        path = self.reports.path(name)
-        df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-        return self.spark.read.schema(df.schema).options(**CSV_READ_OPTIONS).csv(path)
+        return self.reports.overwrite_table(name, df, Layout(file_format))
 
     def write_report_tables(
-        self, tables: Mapping[str, DataFrame], file_format: str = "parquet"
+        self, tables: Mapping[str, DataFrame], file_format: str = "parquet", by_metro: bool = False
     ) -> dict[str, DataFrame]:
-        """Replace several report datasets at once and return them as read back."""
-        writes = [partial(self.write_report, name, df, file_format) for name, df in tables.items()]
-        return dict(zip(tables, run_together(self.spark, *writes), strict=True))
+        """Replace several report datasets together, or none if one fails, and return them as read back.
+
+        ``by_metro`` gives each dataset a folder per ``geo_id``, which ``reports.scan_metro`` reads without the others.
+        """
+        layout = Layout(file_format, by_metro=by_metro)
+        with self.reports.release() as draft:
+            writes = [partial(draft.overwrite_table, name, df, layout) for name, df in tables.items()]
+            return dict(zip(tables, run_together(self.spark, *writes), strict=True))
 
     def record_finding(self, name: str, df: DataFrame) -> DataFrame:
-        """Store rows that need someone's attention and warn if there are any. The run goes on."""
-        stored = self.findings.overwrite_table(name, df)
-        if rows := stored.count():
-            log.warning("%s: %d rows, see %s", name, rows, self.findings.path(name))
+        """Store rows that need someone's attention, and warn if the write counted any. The run goes on."""
+        stored, findings = self.findings.overwrite_table(name, df), self.findings.snapshot()
+        if rows := findings.row_count(name):
+            log.warning("%s: %d rows, see %s", name, rows, findings.path(name))
         return stored

@@ -1,26 +1,35 @@
-"""Named tables that are replaced whole, in files, in the Spark catalog or in a SQL database."""
+"""Named tables that are replaced whole and atomically, alone or several together.
+
+A new version is written beside the table that it replaces, and only then made current. So a write that fails, at
+whatever point, leaves the earlier tables whole and readable.
+"""
 
 from __future__ import annotations
 
+import copy
+import json
+import threading
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from contextlib import closing
-from itertools import pairwise
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metrolens import filesystem
-from metrolens.operators.rows import quoted
+from metrolens.csv_dialect import CSV_READ_OPTIONS
+from metrolens.operators.frequency import FEED_SLACK, FrequencySketch, Sketched
+from metrolens.operators.rows import no_rows, quoted
 from metrolens.runtime import materialize
 from metrolens.schemas import INPUT_SCHEMAS, conform_schema
+from metrolens.sinks.layout import Layout, metro_folder
 
-KEY, KEY_WIDTH = "geo_id", 10
-# Metro codes lie between these numbers, which is used only to balance the ranges of a parallel read.
-_FIRST_CODE, _LAST_CODE = 10_000, 50_000
-# The databases that rename a table by other than the usual statement.
-_RENAMES = {"derby": "RENAME TABLE {} TO {}", "db2": "RENAME TABLE {} TO {}", "sqlserver": "EXEC sp_rename {}, {}"}
+KEY = "geo_id"
+_PUBLISHING = threading.Lock()
 
 
 def checked_name(name: str) -> str:
@@ -30,6 +39,17 @@ def checked_name(name: str) -> str:
     return name
 
 
+@dataclass(frozen=True)
+class Version:
+    """One written state of a table: the folder or table that is its ``place``, and what is known of its content."""
+
+    place: str
+    rows: int | None = None
+    schema: str | None = None
+    layout: Layout = Layout()
+    key: str = KEY
+
+
 class TableStore(ABC):
     """A place for named tables.
 
@@ -39,43 +59,115 @@ class TableStore(ABC):
 
     def __init__(self, spark: SparkSession, names: Mapping[str, str] | None = None) -> None:
         self.spark, self._names = spark, dict(names or {})
+        self._staged: dict[str, Version] = {}
+        self._is_draft = False
 
-    def overwrite_table(self, name: str, df: DataFrame) -> DataFrame:
-        """Create the table, or replace its columns and rows, and return it as stored."""
-        columns = self._columns(name)
-        own = df.toDF(*[columns.get(column, column) for column in df.columns])
-        return self._translated(name, self._replace(self._table(name), own, columns.get(KEY, KEY)))
+    @contextmanager
+    def release(self) -> Iterator[Self]:
+        """A draft of the store, whose new tables all become current as the block ends, or none if it fails.
+
+        Only the draft sees them until then. A release inside a draft is part of that draft.
+        """
+        if self._is_draft:
+            yield self
+            return
+        draft = self.snapshot()
+        draft._staged, draft._is_draft = {}, True
+        try:
+            yield draft
+            if draft._staged:
+                self._publish(draft._staged)
+        except BaseException:
+            for version in draft._staged.values():
+                self._discard(version.place)
+            raise
+
+    def snapshot(self) -> Self:
+        """A view in which all tables are of one release, as far as the store keeps earlier ones."""
+        return copy.copy(self)
+
+    def overwrite_table(self, name: str, df: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Create the table, or replace its columns and rows, and return it as stored. ``df`` may read the old table."""
+        table, own = self._table(name), df.toDF(*self._own_columns(name, df.columns))
+        layout = replace(layout, sketch_keys=self._own_columns(name, layout.sketch_keys))
+        with self.release() as draft:
+            if table in draft._staged:
+                raise ValueError(f"Table {name} is written twice in one release.")
+            draft._staged[table] = self._stage(table, own, self._key(name), layout)
+        return self.scan_table(name)
 
     def scan_table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Read a table, whole or by column."""
-        stored = self._load(self._table(name), self._columns(name).get(KEY, KEY))
-        return self._translated(name, stored).select(*(columns or ["*"]))
+        return self._translated(name, self._open(self._version(name))).select(*(columns or ["*"]))
+
+    def scan_metro(self, name: str, geo_id: str) -> DataFrame:
+        """Read one metro's rows, from its own bucket, folder or index entries where the table has those."""
+        return self.scan_table(name).where(F.col(KEY) == geo_id)
+
+    def scan_sketched(self, name: str, keys: Sequence[str]) -> Sketched:
+        """Read a table once, for a join on ``keys``."""
+        return Sketched.of(materialize(self.scan_table(name)), keys, FEED_SLACK)
+
+    def row_count(self, name: str) -> int:
+        """A table's rows. They are not counted again if their number was noted as they were written."""
+        rows = self._version(name).rows
+        return self.scan_table(name).count() if rows is None else rows
+
+    def buckets(self, name: str) -> int | None:
+        """The number of buckets that a table's metros lie in, if they do."""
+        return self._version(name).layout.buckets
+
+    def has(self, name: str) -> bool:
+        """Whether the table exists."""
+        return self._exists(self._version(name).place)
 
     def provides(self, name: str) -> bool:
         """Whether the table exists, or has been given a name and so is expected to."""
-        return name in self._names or self._exists(self._table(name))
+        return name in self._names or self.has(name)
+
+    def _version(self, name: str) -> Version:
+        table = self._table(name)
+        return self._staged.get(table) or self._current(table) or Version(table, key=self._key(name))
 
     def _table(self, name: str) -> str:
         return checked_name(self._names.get(name, name))
 
+    def _key(self, name: str) -> str:
+        return self._columns(name).get(KEY, KEY)
+
     def _columns(self, name: str) -> dict[str, str]:
         return {key.removeprefix(f"{name}."): own for key, own in self._names.items() if key.startswith(f"{name}.")}
 
+    def _own_columns(self, name: str, columns: Sequence[str]) -> list[str]:
+        return [self._columns(name).get(column, column) for column in columns]
+
     def _translated(self, name: str, stored: DataFrame) -> DataFrame:
         usual = {own.lower(): column for column, own in self._columns(name).items()}
         return stored.toDF(*[usual.get(own.lower(), own) for own in stored.columns])
 
+    def _current(self, table: str) -> Version | None:
+        """The current version of a table, unless that simply lies under the table's name."""
+        return None
+
     @abstractmethod
-    def _replace(self, table: str, df: DataFrame, key: str) -> DataFrame:
-        """Write a table under the store's own names. ``key`` names the metro id, if it has one."""
+    def _stage(self, table: str, df: DataFrame, key: str, layout: Layout) -> Version:
+        """Write a version under the store's own names, where no reader sees it. ``key`` names the metro id."""
 
     @abstractmethod
-    def _load(self, table: str, key: str) -> DataFrame:
-        """The whole table, under the store's own names."""
+    def _publish(self, versions: Mapping[str, Version]) -> None:
+        """Make these versions of their tables current."""
 
     @abstractmethod
-    def _exists(self, table: str) -> bool:
-        """Whether there is such a table."""
+    def _discard(self, place: str) -> None:
+        """Give up a version that this run staged."""
+
+    @abstractmethod
+    def _open(self, version: Version) -> DataFrame:
+        """The rows of a version, under the store's own names."""
+
+    @abstractmethod
+    def _exists(self, place: str) -> bool:
+        """Whether a table lies there."""
 
 
 def stored_inputs(store: TableStore | None, *names: str) -> dict[str, DataFrame]:
@@ -88,135 +180,186 @@ def stored_inputs(store: TableStore | None, *names: str) -> dict[str, DataFrame]
 
 
 class ParquetStore(TableStore):
-    """One folder of Parquet files per table, under a common root."""
+    """Tables in files under a common root: Parquet, unless their layout says otherwise.
+
+    Every version of a table has a folder of its own, ``<table>/v-<id>``, that never changes. A small file per
+    release, ``_releases/<number>.json``, names the folder of each table, and the one with the highest number is
+    current. It appears by a single rename, so a reader sees all of a release or nothing of it, and can go on reading
+    while later ones are published. Nothing is deleted; ``unused_folders`` lists what may be. A plain folder under a
+    table's name is read as that table until a release has one.
+    """
 
     def __init__(self, spark: SparkSession, root: str, names: Mapping[str, str] | None = None) -> None:
         super().__init__(spark, names)
         self.root = root.rstrip("/")
+        self._pinned: dict[str, Version] | None = None
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        """The table's folder."""
-        return f"{self.root}/{self._table(name)}"
+        """The folder that holds the table's current files."""
+        return f"{self.root}/{self._version(name).place}"
+
+    def latest_release(self) -> int:
+        """The number of the current release; 0 before the first."""
+        return filesystem.last_number(self.spark, self._release_file)
+
+    def snapshot(self, release: int | None = None) -> Self:
+        """The store as it is now, or as it was at an earlier ``release``, whatever is published afterwards."""
+        view = super().snapshot()
+        if release is not None or self._pinned is None:
+            view._pinned = self._tables_of(self.latest_release() if release is None else release)
+        return view
+
+    def restore(self, release: int, *names: str) -> None:
+        """Make these tables what they were at an earlier release, by a new one. No data is copied."""
+        earlier = self._tables_of(release)
+        self._publish({table: earlier[table] for table in map(self._table, names)})
+
+    def point_to(self, name: str, folder: str) -> None:
+        """Let the table be what lies in this folder of the root, which its own writer keeps up to date."""
+        if self._version(name).place != folder:
+            self._publish({self._table(name): Version(folder)})
+
+    def unused_folders(self, kept_releases: int = 2) -> list[str]:
+        """The version folders that none of the latest releases names. They can go once no job is running."""
+        latest, children = self.latest_release(), filesystem.child_names
+        kept = range(max(latest - kept_releases, 0) + 1, latest + 1)
+        used = {version.place for number in {*kept, latest} for version in self._tables_of(number).values()}
+        tables = filter(str.isidentifier, children(self.spark, self.root))
+        places = [f"{table}/{name}" for table in tables for name in children(self.spark, f"{self.root}/{table}")]
+        return [f"{self.root}/{place}" for place in places if "/v-" in place and place.partition(".")[0] not in used]
+
+    def scan_metro(self, name: str, geo_id: str) -> DataFrame:
+        version = self._version(name)
+        if not version.layout.by_metro:
+            return super().scan_metro(name, geo_id)
+        own = replace(version, place=f"{version.place}/{metro_folder(geo_id)}")
+        rows = self._open(own) if self._exists(own.place) else no_rows(self.spark, StructType.fromDDL(version.schema))
+        return self._translated(name, rows)
+
+    def scan_sketched(self, name: str, keys: Sequence[str]) -> Sketched:
+        view = self.snapshot()
+        version, rows = view._version(name), view.scan_table(name)
+        if list(version.layout.sketch_keys) != self._own_columns(name, keys):
+            return Sketched.of(rows, keys, FEED_SLACK)
+        schema = self._sketch(version).counts.schema
+        counts = self.spark.read.schema(schema).parquet(f"{self.root}/{version.place}.sketch")
+        return Sketched(rows, FrequencySketch(self._translated(name, counts), FEED_SLACK))
+
+    def _current(self, table: str) -> Version | None:
+        return self.snapshot()._pinned.get(table)
+
+    def _stage(self, table: str, df: DataFrame, key: str, layout: Layout) -> Version:
+        place, written = f"{table}/v-{uuid.uuid4().hex}", Observation()
+        writer, folder = layout.writer(df, key, written), f"{self.root}/{place}"
+        if layout.buckets:
+            with self._passing_table() as name:
+                writer.saveAsTable(name, path=filesystem.qualified(self.spark, folder))
+        else:
+            writer.save(folder)
+        version = Version(place, written.get["rows"], df.schema.toNullable().toDDL(), layout, key)
+        if layout.sketch_keys:
+            self._sketch(version).counts.write.parquet(f"{folder}.sketch")
+        return version
+
+    def _sketch(self, version: Version) -> FrequencySketch:
+        return FrequencySketch.of(self._open(version), version.layout.sketch_keys, FEED_SLACK)
+
+    def _publish(self, versions: Mapping[str, Version]) -> None:
+        """If another writer takes the next number first, its tables are kept and the number after it is tried."""
+        with _PUBLISHING:
+            published = False
+            while not published:
+                latest = self.latest_release()
+                tables = {table: asdict(version) for table, version in {**self._tables_of(latest), **versions}.items()}
+                published = filesystem.create_whole(self.spark, self._release_file(latest + 1), json.dumps(tables))
+
+    def _discard(self, place: str) -> None:
+        """No release names the folder, so it is among the ``unused_folders``."""
+
+    def _open(self, version: Version) -> DataFrame:
+        if version.schema is None:
+            return self.spark.read.parquet(f"{self.root}/{version.place}")
+        if version.place not in self._opened:
+            self._opened[version.place] = self._read(version)
+        return self._opened[version.place]
+
+    def _read(self, version: Version) -> DataFrame:
+        folder, layout = f"{self.root}/{version.place}", version.layout
+        if not layout.buckets:
+            schema = StructType.fromDDL(version.schema)
+            reader = self.spark.read.options(**CSV_READ_OPTIONS) if layout.file_format == "csv" else self.spark.read
+            return reader.load(folder, layout.file_format, schema).select(*map(quoted, schema.names))
+        location = filesystem.qualified(self.spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+        buckets = f"CLUSTERED BY ({quoted(version.key)}) INTO {layout.buckets} BUCKETS"
+        with self._passing_table() as name:
+            self.spark.sql(f"CREATE TABLE {name} ({version.schema}) USING parquet {buckets} LOCATION '{location}'")
+            return self.spark.table(name)
+
+    @contextmanager
+    def _passing_table(self) -> Iterator[str]:
+        """Spark knows of buckets only through its catalog. The entry is an external one, so it leaves its files."""
+        name = f"metrolens_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def _replace(self, table: str, df: DataFrame, key: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{self.root}/{table}")
-        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{table}")
+    def _exists(self, place: str) -> bool:
+        if "/" in place:
+            return filesystem.exists(self.spark, f"{self.root}/{place}")
+        return any(not name.startswith("v-") for name in filesystem.child_names(self.spark, f"{self.root}/{place}"))
 
-    def _load(self, table: str, key: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{table}")
+    def _release_file(self, number: int) -> str:
+        return f"{self.root}/_releases/{number:010d}.json"
 
-    def _exists(self, table: str) -> bool:
-        return filesystem.exists(self.spark, f"{self.root}/{table}")
+    def _tables_of(self, release: int) -> dict[str, Version]:
+        tables = json.loads(filesystem.read_text(self.spark, self._release_file(release))) if release else {}
+        return {table: Version(**entry | {"layout": Layout(**entry["layout"])}) for table, entry in tables.items()}
 
 
 class CatalogStore(TableStore):
-    """Tables in an existing database of the session's catalog."""
+    """Tables in an existing database of the session's catalog.
+
+    A failed write changes nothing. But a catalog has no transactions, so the finished tables of a release take their
+    names one after another, and a reader at that moment may miss one.
+    """
 
     def __init__(self, spark: SparkSession, database: str, names: Mapping[str, str] | None = None) -> None:
         super().__init__(spark, names)
         self.database = database
 
-    def _replace(self, table: str, df: DataFrame, key: str) -> DataFrame:
-        df.write.mode("overwrite").saveAsTable(f"{self.database}.{table}")
-        return self._load(table, key)
-
-    def _load(self, table: str, key: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{table}")
+    def buckets(self, name: str) -> int | None:
+        (described,) = self.spark.sql(f"DESCRIBE EXTENDED {self.database}.{self._version(name).place} AS JSON").first()
+        about = json.loads(described)
+        return about["num_buckets"] if about.get("bucket_columns") == [self._key(name)] else None
 
-    def _exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{table}")
+    def scan_sketched(self, name: str, keys: Sequence[str]) -> Sketched:
+        return Sketched.of(self.scan_table(name), keys, FEED_SLACK)
 
+    def _stage(self, table: str, df: DataFrame, key: str, layout: Layout) -> Version:
+        staging, written = f"{table}_new_{uuid.uuid4().hex[:8]}", Observation()
+        layout.writer(df, key, written).saveAsTable(f"{self.database}.{staging}")
+        return Version(staging, written.get["rows"])
 
-class JdbcStore(TableStore):
-    """Tables in a SQL database. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
-
-    A table is read and written by up to ``connections`` tasks at once.
-    """
+    def _publish(self, versions: Mapping[str, Version]) -> None:
+        former = {table: f"{table}_old_{uuid.uuid4().hex[:8]}" for table in versions if self._exists(table)}
+        with ExitStack() as undoing:
+            for old, new in [*former.items(), *[(version.place, table) for table, version in versions.items()]]:
+                self._rename(old, new)
+                undoing.callback(self._rename, new, old)
+            undoing.pop_all()
+        for table in former.values():
+            self.spark.sql(f"DROP TABLE {self.database}.{table}")
 
-    _ATTEMPTS = 3
+    def _rename(self, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.database}.{old} RENAME TO {self.database}.{new}")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        options: Mapping[str, str] | None = None,
-        connections: int = 6,
-        names: Mapping[str, str] | None = None,
-    ) -> None:
-        super().__init__(spark, names)
-        self._url, self._connections = url, connections
-        self._options = {"batchsize": "10000", "fetchsize": "10000"} | {k: str(v) for k, v in (options or {}).items()}
-        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    def _discard(self, place: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{place}")
 
-    def _replace(self, table: str, df: DataFrame, key: str) -> DataFrame:
-        """Fill a staging table and swap it in, so that the old table stays whole and readable if the write fails.
+    def _open(self, version: Version) -> DataFrame:
+        return self.spark.table(f"{self.database}.{version.place}")
 
-        A metro id without nulls is declared as ``VARCHAR`` and indexed; Derby refuses nulls from Spark in one.
-        """
-        rows, suffix = materialize(df), uuid.uuid4().hex[:8]
-        staging, former = f"{table}_new_{suffix}", f"{table}_old_{suffix}"
-        ids = F.col(quoted(key)) if (key, "string") in rows.dtypes else None
-        expected, known, widest = rows.agg(F.count("*"), F.count(F.lit(ids)), F.max(F.length(F.lit(ids)))).first()
-        writer = rows.coalesce(self._connections).write.mode("overwrite")
-        if has_key := ids is not None and known == expected:
-            writer = writer.option("createTableColumnTypes", f"{quoted(key)} VARCHAR({max(KEY_WIDTH, widest or 0)})")
-        try:
-            self._fill(writer, staging, expected)
-            if has_key:
-                self._execute(f"CREATE INDEX {table}_{suffix} ON {staging} ({self._dialect.quoteIdentifier(key)})")
-            rename = _RENAMES.get(self._url.split(":")[1], "ALTER TABLE {} RENAME TO {}").format
-            swap = [rename(staging, table)]
-            if self._exists(table):
-                swap = [rename(table, former), *swap, f"DROP TABLE {former}"]
-            self._execute(*swap)
-        finally:
-            if self._exists(staging):
-                self._execute(f"DROP TABLE {staging}")
-        return self._load(table, key)
-
-    def _fill(self, writer: DataFrameWriter, table: str, expected: int) -> None:
-        """A task whose executor is lost just after committing inserts its rows twice; all is then written anew."""
-        for _ in range(self._ATTEMPTS):
-            writer.jdbc(self._url, table, properties=self._options)
-            if self._row_count(table) == expected:
-                return
-        raise RuntimeError(f"Table {table} does not hold the {expected} rows that were written to it.")
-
-    def _row_count(self, table: str) -> int:
-        counted = f"(SELECT COUNT(*) AS row_total FROM {table}) counted"
-        return self.spark.read.jdbc(self._url, counted, properties=self._options).first()[0]
-
-    def _load(self, table: str, key: str) -> DataFrame:
-        """The table, in one query per range of metro ids if the database can compare those."""
-        whole = self.spark.read.jdbc(self._url, table, properties=self._options)
-        comparable = (field for field in whole.schema if "CHAR" in field.metadata.get("jdbcClientType", "").upper())
-        name = next((field.name for field in comparable if field.name.lower() == key.lower()), None)
-        if not name or self._connections < 2:
-            return whole
-        column, step = self._dialect.quoteIdentifier(name), (_LAST_CODE - _FIRST_CODE) // self._connections
-        cuts = [f"'{_FIRST_CODE + step * place}'" for place in range(1, self._connections)]
-        inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-        ranges = [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
-        return self.spark.read.jdbc(self._url, table, predicates=ranges, properties=self._options)
-
-    def _exists(self, table: str) -> bool:
-        with closing(self._connect()) as connection:
-            about, place = connection.getMetaData(), (connection.getCatalog(), connection.getSchema())
-            return any(about.getTables(*place, name, None).next() for name in {table, table.upper(), table.lower()})
-
-    def _execute(self, *statements: str) -> None:
-        """Run statements in one transaction, as far as the database has transactions for them."""
-        with closing(self._connect()) as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
-                connection.commit()
-            finally:
-                connection.rollback()
-
-    def _connect(self):
-        java = self.spark._jvm
-        settings = java.PythonUtils.toScalaMap({"url": self._url, "dbtable": "unused", **self._options})
-        options = java.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        return self._dialect.createConnectionFactory(options).apply(-1)
+    def _exists(self, place: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{place}")

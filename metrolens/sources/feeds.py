@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.operators import geography, panel
-from metrolens.runtime import broadcast_if_small, materialize
+from metrolens.operators.frequency import FEED_SLACK, JoinSide, Sketched
+from metrolens.runtime import broadcast_if_small, materialize, run_together
 from metrolens.sources import demographics, housing, labor, permits, sales
 from metrolens.sources.files import MAX_BROADCAST_FILES, column_name
 from metrolens.sources.permits import NO_YEARS
@@ -74,9 +75,14 @@ class Feeds(InputTables):
         download = self.download(metric)
         return housing.listed_metric(download, metric, self.region_lookup(), self.metros(), self.periods.housing_from)
 
-    def listed_metrics(self) -> list[DataFrame]:
-        """Those cells for every metric, the home values first."""
-        return [self.listed_cells(metric) for metric in self.metrics]
+    def sketched_cells(self, metric: str = "home_value") -> Sketched:
+        """Those cells, ready to be joined by metro and month."""
+        sketch = housing.cell_sketch(self.download(metric), self.region_lookup(), self.periods.housing_from)
+        return Sketched(self.listed_cells(metric), sketch)
+
+    def listed_metrics(self) -> list[Sketched]:
+        """The same for every metric, the home values first."""
+        return [self.sketched_cells(metric) for metric in self.metrics]
 
     def housing(self) -> DataFrame:
         """The housing panel of the listed metros. A standard metric that was not supplied is null."""
@@ -108,6 +114,10 @@ class Feeds(InputTables):
             self.rate_records(), self.national_observations(), self.metros(), self.periods.labor_from
         )
 
+    def sketched_unemployment(self) -> Sketched:
+        """Its rates, ready to be joined by metro and month. The labor lines are parsed once, and the rates stored."""
+        return Sketched.of(materialize(self.unemployment().drop("geo_name")), panel.METRO_MONTH, FEED_SLACK)
+
     # Permits
 
     def permit_lines(self, monthly: range | None = NO_YEARS, annual: range | None = NO_YEARS) -> DataFrame:
@@ -149,6 +159,10 @@ class Feeds(InputTables):
         parsed, files = self.read_permits(self.periods.monthly_permit_years)
         return permits.monthly_permits(parsed, files, self.crosswalk(), self.periods.stop_at_missing_month)
 
+    def sketched_permits(self) -> Sketched:
+        """The same rows, stored and ready to be joined by metro and month."""
+        return Sketched.of(materialize(self.monthly_permits().drop("geo_name")), panel.METRO_MONTH, FEED_SLACK)
+
     def annual_permits(self, areas: Collection[str] | None = None) -> DataFrame:
         """Permits per area and year: closed years from annual files, the open year summed to date."""
         parsed, files = self.staged_permits(**self.periods.permit_report_years, areas=areas)
@@ -202,10 +216,10 @@ class Feeds(InputTables):
 
     # Trends
 
-    def trends(self, loaded_permits: DataFrame | None = None) -> DataFrame:
+    def trends(self, loaded_permits: JoinSide | None = None) -> DataFrame:
         """The trends panel, optionally with monthly permits that were loaded before."""
-        monthly = self.monthly_permits() if loaded_permits is None else loaded_permits
-        return panel.build_trends(self.listed_metrics(), self.unemployment(), monthly)
+        monthly = self.sketched_permits if loaded_permits is None else lambda: loaded_permits
+        return panel.build_trends(*run_together(self.spark, self.listed_metrics, self.sketched_unemployment, monthly))
 
     def geo_lookup(self) -> DataFrame:
         """The ids and names in the trends panel."""

@@ -6,11 +6,12 @@ import datetime as dt
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrolens.functions.dates import MONTH_DIGITS
 from metrolens.functions.numbers import finite
+from metrolens.operators.frequency import FrequencySketch
 from metrolens.operators.geography import restrict_to_metros, translate_region_ids
 from metrolens.operators.panel import METRO_MONTH
 from metrolens.operators.rows import quoted
@@ -105,3 +106,16 @@ def listed_metric(download: DataFrame, name: str, lookup: DataFrame, metros: Dat
     """The listed metros' cells of one download in the column ``name``, under the download's own names."""
     cells = metro_cells(download, restrict_to_metros(lookup, metros), min_year)
     return cells.select(*METRO_MONTH, F.col("region_name").alias("geo_name"), F.col("amount").alias(name))
+
+
+def cell_sketch(download: DataFrame, lookup: DataFrame, min_year: int = dt.MINYEAR) -> FrequencySketch:
+    """The metro-months that have several of the ``metro_cells``, found without reading a cell.
+
+    Only a metro with several rows, or with a row that has a month twice, can have any; the others are not unpivoted.
+    """
+    series = metro_series(translate_region_ids(download, lookup), min_year, "geo_id")
+    alike = series.groupBy("geo_id", "month").agg(F.count("*").alias("copies"))
+    doubled = F.size(F.array_distinct("month")) < F.size("month")
+    repeating = alike.withColumn("repeats", (F.sum("copies").over(Window.partitionBy("geo_id")) > 1) | doubled)
+    cells = repeating.where("repeats").withColumn("month", F.explode("month"))
+    return FrequencySketch.of(cells, METRO_MONTH, weight=F.col("copies"))

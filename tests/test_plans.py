@@ -40,7 +40,8 @@ def test_no_python_no_cross_join_and_no_window_over_a_whole_table(spark, small_d
 
 
 def test_only_calendar_sized_or_counted_tables_are_forced_into_a_broadcast(feeds, plan):
-    joins = re.findall(r"BroadcastHashJoin \[(.*?)\]", plan(feeds.trends()))
+    text = plan(feeds.trends(feeds.monthly_permits())) + plan(feeds.unemployment())
+    joins = re.findall(r"BroadcastHashJoin \[(.*?)\]", text)
     assert joins and all(re.fullmatch(r"year#\d+, month_number#\d+|file_path#\d+", keys) for keys in joins)
 
 
@@ -83,6 +84,9 @@ def test_one_markets_codes_reach_the_sales_scan(feeds, plan):
         ("market_changes", {"sales_export": 1}),
         ("single_metro_report", {"sales_export": 1, "permit_lines": 2}),
         ("permits_monthly", {"permit_lines": 2}),
+        ("market_trends", {"labor_lines": 1, "permit_lines": 2}),
+        ("home_values_with_unemployment", {"labor_lines": 1}),
+        ("home_values_with_permits", {"permit_lines": 2}),
     ],
 )
 def test_large_tables_are_scanned_no_more_often_than_needed(spark, small_dir, monkeypatch, job, most_scans):

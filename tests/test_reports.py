@@ -108,4 +108,4 @@ def test_one_metros_report_is_its_part_of_the_full_one(spark, messy_dir, exporte
 
 def test_an_unlisted_metro_gets_empty_datasets(spark, messy_dir, output_dir):
     assert single_metro_report(spark, messy_dir, output_dir, geo_id="70000").isEmpty()
-    assert {path.name for path in Path(output_dir, "reports").iterdir()} == set(DATASETS)
+    assert {path.name for path in Path(output_dir, "reports").iterdir()} == {*DATASETS, "_releases"}

@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from metrolens.runtime import broadcast_if_small, run_together, shared_folder
+from metrolens.sinks.database import JdbcStore
 from metrolens.sinks.outputs import Outputs
-from metrolens.sinks.stores import JdbcStore
 from tests.comparing import assert_rows
 from tests.settings import configured
 from tests.stopping import stopped
@@ -91,7 +91,7 @@ def test_a_database_table_has_a_declared_key_and_is_read_whole_by_its_ranges(spa
     assert_rows(stored, ids)
     assert stored.schema["geo_id"].metadata["jdbcClientType"] == "VARCHAR"
     assert stored.where("geo_id = '20000'").count() == 2
-    assert sorted(row["count"] for row in stored.groupBy(F.spark_partition_id()).count().collect()) == [20, 21, 22, 22]
+    assert sorted(row["count"] for row in stored.groupBy(F.spark_partition_id()).count().collect()) == [21, 21, 21, 22]
     assert_rows(database.overwrite_table("metros", spark.createDataFrame([(None,)], "geo_id string")), [(None,)])
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from metrolens.catalog import JOBS
 from metrolens.definitions import sql_definition
-from metrolens.operators.geography import listed_metros, restrict_to_metros
+from metrolens.operators.frequency import FrequencySketch, Sketched
+from metrolens.operators.geography import NATION, is_nation, join_national, listed_metros, restrict_to_metros
 from metrolens.operators.panel import build_trends
 from metrolens.operators.skew import join_repeated
 from metrolens.sources.feeds import Feeds
@@ -69,3 +73,41 @@ def test_trends_are_the_same_when_every_repeat_is_salted(spark, messy_dir):
 def test_streams_are_the_same_with_a_crosswalk_too_large_to_broadcast(spark, messy_dir, monkeypatch, job):
     monkeypatch.setattr("metrolens.streaming.running.MAX_BROADCAST_BYTES", 0)
     assert_matches_sql(JOBS[job](spark, messy_dir), sql_definition(job), messy_dir)
+
+
+def test_a_month_that_both_markets_and_nation_repeat_is_spread(spark):
+    geo_id = F.when(F.col("id") % 2 == 0, NATION).otherwise("a").alias("geo_id")
+    crowded = spark.range(6000, numPartitions=1).select(geo_id, F.lit(1).alias("month"), "id")
+    rows = crowded.union(spark.createDataFrame([("a", 2, 1), (NATION, 2, 2), ("b", 3, 3), (NATION, None, 4)]))
+    pairs, digest = join_national(rows, {"id": "national_id"}), ("count(*)", "sum(hash(month, id, national_id))")
+    plain = rows.where(~is_nation()).join(rows.where(is_nation()).selectExpr("month", "id AS national_id"), "month")
+    assert pairs.selectExpr(*digest).first() == plain.selectExpr(*digest).first()
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9_000_001 and len(sizes) >= 4 and max(sizes) <= 0.45 * sum(sizes)
+
+
+def test_merged_sketches_bound_every_key(spark):
+    dice = random.Random(1)
+    parts = [[int(dice.paretovariate(0.7)) for _ in range(300)] for _ in range(3)]
+    tables = [spark.createDataFrame([(key,) for key in [*part, None, None]], "key long") for part in parts]
+    first, second, third = map(FrequencySketch.of, tables, [["key"]] * 3, (1, 4, 2))
+    merged = first.merge(second).merge(third)
+    bounds = {key: (least, most) for key, least, most in merged.counts.collect()}
+    counts = Counter(key for part in parts for key in part)
+    assert merged.slack == 7 and bounds[1] == (counts[1], counts[1]) and len(bounds) < len(counts) / 2
+    assert all(bounds.get(key, (0, 7))[0] <= rows <= bounds.get(key, (0, 7))[1] for key, rows in counts.items())
+
+
+def test_a_side_whose_sketch_misses_a_crowded_key_still_matches_or_not(spark):
+    left = spark.range(4000).selectExpr("id % 2 AS key", "id AS a")
+    right = spark.createDataFrame([(0, 1), (0, 2), (0, 2)], "key long, b long")
+    joined = join_repeated(left, Sketched.of(right, ["key"], slack=4), ["key"], "left", rows_per_task=100)
+    assert_rows(joined, left.join(right, "key", "left").collect())
+    assert busiest_share(joined) < 0.3
+
+
+def test_the_sketch_of_housing_rows_equals_that_of_their_cells(spark, messy_dir):
+    feeds = Feeds(spark, messy_dir)
+    counted = FrequencySketch.of(feeds.cells("home_value", 2014), ["geo_id", "month"]).counts.collect()
+    assert counted
+    assert_rows(feeds.sketched_cells().sketch.counts, counted)

@@ -18,8 +18,9 @@ from metrolens.plans.trends.panels import housing_monthly
 from metrolens.plans.trends.views import latest_scorecard
 from metrolens.plans.trends.warehouse import market_trends, permits_monthly, sql_database_publish, warehouse_refresh
 from metrolens.schemas import INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
+from metrolens.sinks.database import JdbcStore
 from metrolens.sinks.outputs import Outputs
-from metrolens.sinks.stores import CatalogStore, JdbcStore, ParquetStore
+from metrolens.sinks.stores import CatalogStore, ParquetStore
 from tests.building import PERMIT_HEADERS, download, month, permit_line, write_feeds
 from tests.comparing import assert_rows
 
