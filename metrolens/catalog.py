@@ -20,6 +20,7 @@ from metrolens.plans.incremental.sales import sales_revision_history, sales_revi
 from metrolens.plans.incremental.trends import trends_incremental_refresh
 from metrolens.plans.landing.ingest import ingest_landed_files
 from metrolens.plans.landing.pulls import downloads_incremental_ingest, housing_all_metrics
+from metrolens.plans.landing.refetch import downloads_refetch_sync, sales_download_load, trends_change_report
 from metrolens.plans.landing.typed import housing_metrics_long, labor_observations, permit_records, sales_monthly
 from metrolens.plans.landing.validation import validate_sales_export
 from metrolens.plans.models.cycles import market_turning_points, unemployment_seasonal_adjustment
@@ -168,7 +169,10 @@ TOPICS = {
     ),
     "landing": (
         ingest_landed_files,
+        downloads_refetch_sync,
         downloads_incremental_ingest,
+        trends_change_report,
+        sales_download_load,
         housing_all_metrics,
         housing_metrics_long,
         labor_observations,

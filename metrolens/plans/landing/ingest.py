@@ -9,80 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metrolens import filesystem
-from metrolens.operators.rows import tag_rows, union_labelled
+from metrolens.operators.rows import union_labelled
 from metrolens.periods import DEFAULT_PERIODS, Periods
-from metrolens.runtime import materialize, run_together
-from metrolens.schemas import HOUSING_TYPE_VARIABLES, INPUT_SCHEMAS, attributes_schema, conform_schema, failed_casts
-from metrolens.sinks.incremental import partition_values
-from metrolens.sinks.landing import AppendOnlyTables
+from metrolens.plans.landing.sync import FolderSync
+from metrolens.runtime import run_together
 from metrolens.sinks.outputs import Outputs
-from metrolens.sources import files, housing, permits
-from metrolens.sources.crosswalk import standard_crosswalk
-from metrolens.sources.tables import table_path
+from metrolens.sources import downloads
+from metrolens.sources.csv_records import EXPORTED
+from metrolens.sources.downloads import TYPE_TABLES, Readers
+from metrolens.sources.landing import FeedFolders
 
-# The subfolder and the table of each feed that arrives delivery by delivery, and of each that is kept whole.
-GROWING_FEEDS = {"labor": "labor_lines", "permits": "permit_lines", "sales": "sales_export"}
-WHOLE_FEEDS = {
-    "housing": housing.PACKED_TABLE,
-    "national_rate": "national_rate_lines",
-    "demographics": "geo_attributes",
-    **{name: name for name in ("metro_list", "region_lookup", "rate_multipliers", "geo_crosswalk")},
-}
-_SEEN = "feed string, part_path string, landed_at timestamp_ntz, bytes bigint, load_run int"
-
-
-class _Landing:
-    """The readers of a landing folder. They gather the values that could not be typed in ``failures``."""
-
-    def __init__(self, spark: SparkSession, root: str, periods: Periods, multiline: bool) -> None:
-        self.spark, self.root, self.periods, self.multiline = spark, root.rstrip("/"), periods, multiline
-        self.failures: dict[str, DataFrame] = {}
-
-    def whole(self, feed: str) -> DataFrame:
-        folder = f"{self.root}/{feed}"
-        if feed == "national_rate":
-            return files.scan_national_series(self.spark, folder)
-        if feed == "housing":
-            rows = materialize(files.scan_wide_metrics(self.spark, folder, self.multiline))
-            self.failures[feed] = rows.select("file_path", F.inline("unreadable"))
-            return rows.drop("file_path", "unreadable").withColumn("metric", housing.stored_metric(F.col("file_name")))
-        schema = attributes_schema(self.periods.population_years) if feed == "demographics" else INPUT_SCHEMAS[feed]
-        text = files.csv_text(files.CsvFiles(self.spark, folder, self.multiline), schema, HOUSING_TYPE_VARIABLES)
-        self.failures[feed] = failed_casts(text, schema, "file_path")
-        return conform_schema(text, schema).drop("file_path")
-
-    def delivery(self, feed: str, parts: DataFrame, tables: AppendOnlyTables) -> DataFrame:
-        folder, schema = f"{self.root}/{feed}", INPUT_SCHEMAS[GROWING_FEEDS[feed]]
-        if feed == "labor":
-            return files.scan_labor_series(self.spark, folder, parts)
-        if feed == "permits":
-            lines = files.scan_permit_files(self.spark, folder, parts)
-            return lines if tables.is_flat(GROWING_FEEDS[feed]) else permits.with_period_folders(lines)
-        (last_row_id,) = tables.read(GROWING_FEEDS[feed], schema).agg(F.max("row_id")).first()
-        export = files.CsvFiles(self.spark, folder, self.multiline, parts)
-        text = materialize(files.sales_export_text(export, last_row_id or 0))
-        self.failures[feed] = failed_casts(text, schema, "file_path")
-        return files.typed_sales_export(text)
-
-
-def _new_deliveries(landing: _Landing, feeds: list[str], tables: AppendOnlyTables) -> tuple[dict, DataFrame]:
-    """The rows of unseen files by table, their list among them, and the seen files that have changed since."""
-    seen, same = tables.read("ingested_files", StructType.fromDDL(_SEEN)), ["feed", "part_path"]
-    for feed in set(feeds) - set(partition_values(seen, "feed")):
-        if filesystem.child_names(landing.spark, path := table_path(tables.data_dir, GROWING_FEEDS[feed])):
-            raise FileExistsError(f"{path} has no record of its files, so appending could double its rows.")
-    listed = union_labelled({feed: files.list_parts(landing.spark, f"{landing.root}/{feed}") for feed in feeds}, "feed")
-    unseen = materialize(listed.join(seen, same, "left_anti"))
-    changed = listed.join(seen, same, "left_semi").join(seen, [*same, "bytes", "landed_at"], "left_anti")
-    rows = {
-        GROWING_FEEDS[feed]: landing.delivery(feed, unseen.where(F.col("feed") == feed).drop("feed"), tables)
-        for feed in partition_values(unseen, "feed")
-    }
-    if "sales" in landing.failures:
-        rows["failed_sales_casts"] = landing.failures["sales"]
-    if rows:
-        rows["ingested_files"] = tag_rows(unseen, load_run=tables.next_run)
-    return rows, changed
+# The subfolders that are not named after the type of their files.
+_SUBFOLDERS = {downloads.NATIONAL: "national_rate", downloads.ATTRIBUTES: "demographics"}
+# These arrive delivery by delivery, and the others are downloaded or edited whole.
+_GROWING_FEEDS = {downloads.LABOR, downloads.PERMITS, downloads.SALES}
 
 
 def ingest_landed_files(
@@ -95,39 +35,28 @@ def ingest_landed_files(
 ) -> DataFrame:
     """Bring the input tables in ``output_dir`` up to date with the downloads in ``landing_dir``, and count their rows.
 
-    ``landing_dir`` has a subfolder per feed, and a feed without one is left as it is. Of ``labor``, ``permits`` and
-    ``sales``, only files that were not seen before are read, and appended: stored rows and their ``row_id`` stay,
-    so streams see each row once. ``housing``, ``national_rate``, ``demographics``, ``metro_list``,
-    ``region_lookup``, ``rate_multipliers`` and ``geo_crosswalk`` are downloaded or edited whole, and so replaced.
-    A crosswalk that exists nowhere is filled with the standard replacements. Permit lines are stored in a folder
-    per grain and year, so that a job opens only the years that it needs. An appended feed whose subfolder is still
-    empty gets an empty table, so that jobs can run before its first delivery.
+    ``landing_dir`` has a subfolder per feed, and a feed without one is left as it is. Only new and changed files are
+    read, and a changed one replaces its own rows. Files of ``labor``, ``permits`` and ``sales`` may be taken away
+    once they are loaded. The tables of ``housing``, ``national_rate``, ``demographics``, ``metro_list``,
+    ``region_lookup``, ``rate_multipliers`` and ``geo_crosswalk`` hold just the files that are there. A crosswalk that
+    exists nowhere is filled with the standard replacements, and an empty subfolder gives an empty table.
 
-    Values that cannot be typed, and seen files that have changed since, are recorded as findings; as a sales file
-    is read only once, its values also stay in the table ``failed_sales_casts``. Turn ``multiline`` off if no CSV
-    field holds a line break; large files are then read by many tasks.
+    Malformed lines, and values that cannot be typed, are recorded as the findings ``rejected_lines`` and
+    ``failed_casts``. Turn ``multiline`` off if no CSV field holds a line break; a stray quote then spoils one line.
     """
-    landed = [feed for feed in filesystem.child_names(spark, landing_dir) if feed in GROWING_FEEDS | WHOLE_FEEDS]
-    if not landed:
+    kinds = {_SUBFOLDERS.get(kind, kind): kind for kind in TYPE_TABLES}
+    landed = [name for name in filesystem.child_names(spark, landing_dir) if name in kinds]
+    folders = {kinds[name]: f"{landing_dir.rstrip('/')}/{name}" for name in landed}
+    if not folders:
         raise FileNotFoundError(f"No feed folders in {landing_dir}")
-    landing, tables = _Landing(spark, landing_dir, periods, multiline), AppendOnlyTables(spark, output_dir, "ingest")
-
-    # All feeds are opened before anything is written, so that a bad download changes no table.
-    scans = {WHOLE_FEEDS[feed]: partial(landing.whole, feed) for feed in landed if feed in WHOLE_FEEDS}
-    whole, findings = dict(zip(scans, run_together(spark, *scans.values()), strict=True)), {}
-    if "geo_crosswalk" not in whole and not filesystem.exists(spark, table_path(output_dir, "geo_crosswalk")):
-        whole["geo_crosswalk"] = standard_crosswalk(spark)
-    writes = [partial(rows.write.parquet, table_path(output_dir, name), "overwrite") for name, rows in whole.items()]
-    if growing := [feed for feed in landed if feed in GROWING_FEEDS]:
-        delivered, findings["changed_files"] = _new_deliveries(landing, growing, tables)
-        writes += [partial(tables.append, tables.next_run, delivered, permits.PERIOD_FOLDERS)] if delivered else []
-        folders = [table_path(output_dir, GROWING_FEEDS[feed]) for feed in growing]
-        writes += [partial(filesystem.make_folder, spark, folder) for folder in folders]
-    if landing.failures:
-        findings["failed_casts"] = union_labelled(landing.failures, "feed")
+    readers = Readers(EXPORTED, multiline, periods)
+    sync = FolderSync(spark, output_dir, "feed", folders, readers, mirrored=folders.keys() - _GROWING_FEEDS)
+    sync.run(FeedFolders(spark, folders))
+    sync.supply_crosswalk()
 
     record = Outputs(spark, output_dir).record_finding
-    run_together(spark, *writes, *[partial(record, name, rows) for name, rows in findings.items()])
-    names, size = [*whole, *map(GROWING_FEEDS.get, growing)], F.count("*").alias("row_count")
-    counts = {name: tables.read(name, StructType()).agg(size) for name in names}
-    return union_labelled(counts, "table_name")
+    untyped = sync.stored(downloads.BAD_VALUES).selectExpr("file_type AS feed", "file_path", "column_name", "raw_text")
+    findings = {"failed_casts": untyped, "rejected_lines": sync.stored(downloads.REJECTED_LINES)}
+    run_together(spark, *[partial(record, name, rows) for name, rows in findings.items()])
+    names, size = [*[TYPE_TABLES[kind][0] for kind in folders], downloads.CROSSWALK], F.count("*").alias("row_count")
+    return union_labelled({name: sync.tables.read(name, StructType()).agg(size) for name in names}, "table_name")

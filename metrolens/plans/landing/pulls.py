@@ -1,93 +1,36 @@
-"""Jobs over pulls of raw downloads, given as a folder of the files or as a table of their lines."""
+"""Jobs over dated pulls of raw downloads, given as a folder of the files or as a table of their lines."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from metrolens.operators.geography import listed_metros, restrict_to_metros, translate_region_ids
 from metrolens.operators.panel import METRO_MONTH
-from metrolens.operators.rows import tag_rows, union_batches
+from metrolens.operators.rows import tag_rows
 from metrolens.operators.skew import join_repeated
 from metrolens.periods import DEFAULT_PERIODS, Periods
-from metrolens.runtime import broadcast_if_small, materialize
-from metrolens.sinks.landing import AppendOnlyTables
+from metrolens.plans.landing.sync import FolderSync
+from metrolens.runtime import materialize, run_together
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import housing
-from metrolens.sources.downloads import HOUSING, Downloads, file_name, landed_files
-from metrolens.sources.files import MAX_BROADCAST_FILES, scan_text_lines
-from metrolens.sources.tables import InputTables, table_path
+from metrolens.sources.downloads import HAND_KEPT, HOUSING, LABOR, TYPE_TABLES, Readers, file_kind
+from metrolens.sources.landing import Landing, LineArchive, RawFolder
+from metrolens.sources.lines import file_name
+from metrolens.sources.tables import InputTables
 
-SEEN_FILES, REJECTED_LINES, BAD_VALUES = "download_files", "rejected_download_lines", "bad_download_values"
-_SEEN = "file_path string, landed_at timestamp_ntz, kind string, load_run int"
-_HAND_KEPT_TABLES = {"metro_list": "metro_list", "region_lookup": "region_lookup", "geo_crosswalk": "crosswalk_records"}
 _ANCHOR = "home_value"
 
 
-def _download_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _pulls(spark: SparkSession, data_dir: str) -> Landing:
     tables = InputTables(spark, data_dir)
-    return tables.table("download_lines") if tables.has("download_lines") else scan_text_lines(spark, data_dir)
-
-
-class DownloadLoader:
-    """Appends the records of unseen files to the input tables in ``store_dir``, where other jobs can read them."""
-
-    def __init__(self, lines: DataFrame, store_dir: str) -> None:
-        self._lines, self._files = lines, materialize(landed_files(lines))
-        self.tables = AppendOnlyTables(lines.sparkSession, store_dir, "pulls")
-
-    def run(self, number: int | None = None, landed_before: dt.date | None = None) -> None:
-        """Load what is new. A run whose ``number`` has taken place is skipped; without one it takes the next."""
-        if number in self.tables.runs:
-            return
-        landed = self._files.where(F.col("landed_at") < F.lit(landed_before)) if landed_before else self._files
-        seen = self.tables.read(SEEN_FILES, StructType.fromDDL(_SEEN))
-        unseen = materialize(landed.join(seen, "file_path", "left_anti"))
-        (oldest,) = unseen.agg(F.min("landed_at").cast("date")).first()
-        if oldest is None and number is None and self.tables.runs:
-            return
-        # The scan can skip everything that landed before the oldest unseen file.
-        recent = self._lines.where(F.col("landed_at") >= F.lit(oldest))
-        paths = broadcast_if_small(unseen.select("file_path"), MAX_BROADCAST_FILES)
-        new, number = Downloads(recent.join(paths, "file_path", "left_semi")), number or self.tables.next_run
-        rows = {
-            housing.PACKED_TABLE: new.housing(),
-            "labor_lines": new.labor(),
-            **{table: new.hand_kept(kind) for kind, table in _HAND_KEPT_TABLES.items()},
-            REJECTED_LINES: new.rejected(),
-            BAD_VALUES: new.bad_values(),
-            SEEN_FILES: tag_rows(unseen, load_run=number),
-        }
-        self.tables.append(number, rows)
-
-    def settle_crosswalk(self) -> None:
-        """Replace ``geo_crosswalk`` by the complete stored records, with the smallest new code for each old one."""
-        complete = self._stored(_HAND_KEPT_TABLES["geo_crosswalk"]).dropna()
-        pairs = complete.groupBy("old_id", "feed").agg(F.min("new_id").alias("new_id"))
-        pairs.write.parquet(table_path(self.tables.data_dir, "geo_crosswalk"), "overwrite")
-
-    def account(self) -> DataFrame:
-        """What is stored for every seen file."""
-        tallies = [
-            self._stored(housing.PACKED_TABLE).selectExpr("file_path", "1 AS records", "size(amount) AS cells"),
-            *[self._one_each(table, "records") for table in ("labor_lines", *_HAND_KEPT_TABLES.values())],
-            self._one_each(REJECTED_LINES, "rejected_lines"),
-            self._one_each(BAD_VALUES, "bad_values"),
-        ]
-        names = ("records", "cells", "rejected_lines", "bad_values")
-        counts = union_batches(tallies).groupBy("file_path").agg(*[F.sum(name).alias(name) for name in names])
-        files = self._stored(SEEN_FILES).select("file_path", "kind", "load_run")
-        return files.join(counts, "file_path", "left").fillna(0)
-
-    def _stored(self, table: str) -> DataFrame:
-        return self.tables.spark.read.parquet(table_path(self.tables.data_dir, table))
-
-    def _one_each(self, table: str, name: str) -> DataFrame:
-        return self._stored(table).select("file_path", F.lit(1).alias(name))
+    if tables.has("download_lines"):
+        return LineArchive(tag_rows(tables.table("download_lines"), stamp=""), file_kind())
+    return RawFolder(spark, data_dir, file_kind())
 
 
 def downloads_incremental_ingest(
@@ -100,16 +43,18 @@ def downloads_incremental_ingest(
     """Add the downloads that have newly landed to the input tables in ``output_dir``, and account for every file.
 
     ``data_dir`` holds the raw files, or their lines as the table ``download_lines``. Records are appended to a table
-    per kind; rejected lines and values that are no number are kept with their file and line. A run can be repeated
-    or restarted. ``earlier_runs`` are made up first unless they already took place; each sees only the files that
-    landed before its date. Returns each file's kind and run, and its stored records, cells, rejects and bad values.
+    per kind; rejected lines and values that are no number are kept with their file and line. No file is opened
+    twice, and a run can be repeated or restarted. ``earlier_runs`` are made up first unless they already took place;
+    each sees only the files that landed before its date. Returns each file's kind and run, and its stored records,
+    cells, rejects and bad values.
     """
-    loader = DownloadLoader(_download_lines(spark, data_dir), Outputs(spark, output_dir).root)
+    sync = FolderSync(spark, Outputs(spark, output_dir).root, "download", [HOUSING, LABOR, *HAND_KEPT], reload=False)
+    pulls = _pulls(spark, data_dir)
     for number, day in enumerate(earlier_runs, start=1):
-        loader.run(number, landed_before=day)
-    loader.run()
-    loader.settle_crosswalk()
-    return loader.account()
+        sync.run(pulls, number, landed_before=day)
+    sync.run(pulls)
+    counts = "records", "cells", "rejected AS rejected_lines", "bad_values"
+    return sync.account().selectExpr("file_path", "file_type AS kind", "first_run AS load_run", *counts)
 
 
 def housing_all_metrics(
@@ -120,16 +65,19 @@ def housing_all_metrics(
     The metrics are found from the file names, so a new download needs no change here. Each home-value cell gives
     its own row, and for each other metric a row per cell of the same metro and month, or one without an amount.
     """
-    lines = _download_lines(spark, data_dir)
-    downloads, is_anchor = Downloads(lines), F.col("metric") == _ANCHOR
-    lookup = restrict_to_metros(downloads.hand_kept("region_lookup"), listed_metros(downloads.hand_kept("metro_list")))
-    placed = materialize(translate_region_ids(downloads.housing(), lookup))
+    pulls, is_anchor = _pulls(spark, data_dir), F.col("metric") == _ANCHOR
+
+    def records(kind: str) -> DataFrame:
+        return Readers().read(kind, pulls.lines(kind))[TYPE_TABLES[kind][0]]
+
+    reads = [partial(records, kind) for kind in (HOUSING, "region_lookup", "metro_list")]
+    rows, lookup, metros = run_together(spark, *reads)
+    placed = materialize(translate_region_ids(rows.drop("cells"), restrict_to_metros(lookup, listed_metros(metros))))
     cells = housing.unpivot_months(housing.metro_series(placed, periods.housing_from, "geo_id", "metric"))
     anchors = cells.where(is_anchor).selectExpr(*METRO_MONTH, "region_name AS geo_name", "metric", "amount")
 
-    files = landed_files(lines).where(F.col("kind") == HOUSING).withColumn("metric", housing.stored_metric(file_name()))
-    (metrics,) = files.where(~is_anchor).agg(F.collect_set("metric")).first()
-    wanted = anchors.drop("amount").withColumn("metric", F.explode(F.lit(sorted(metrics)).cast("array<string>")))
-    keys = [*METRO_MONTH, "metric"]
+    files = pulls.files().where(F.col("file_type") == HOUSING).withColumn("metric", housing.stored_metric(file_name()))
+    metrics = F.lit(housing.metric_names(files.where(~is_anchor))).cast("array<string>")
+    wanted, keys = anchors.drop("amount").withColumn("metric", F.explode(metrics)), [*METRO_MONTH, "metric"]
     others = join_repeated(wanted, cells.where(~is_anchor).select(*keys, "amount"), keys, "left")
     return Outputs(spark, output_dir).tables.overwrite_table("housing_all_metrics", anchors.unionByName(others))

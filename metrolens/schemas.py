@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metrolens.functions.text import is_blank
 from metrolens.periods import DEFAULT_PERIODS
 
 PERMIT_COLUMNS = ("permit_1unit", "permit_2unit", "permit_3to4unit", "permit_5plus")
@@ -57,6 +56,7 @@ INPUT_SCHEMAS = {
     "national_rate_lines": _schema(line_no=_LONG, line_text=_TEXT),
     "permit_lines": _schema(file_path=_TEXT, line_no=_LONG, line_text=_TEXT, landed_at=_TIME),
     "download_lines": _schema(file_path=_TEXT, line_no=_LONG, line_text=_TEXT, landed_at=_TIME),
+    "fetch_lines": _schema(file_path=_TEXT, line_no=_LONG, line_text=_TEXT, landed_at=_TIME),
     "sales_export": _schema(
         row_id=_LONG,
         **dict.fromkeys(["table_id", "region_type", "region_name", "parent_metro_region"], _TEXT),
@@ -113,15 +113,3 @@ def conform_schema(df: DataFrame, schema: T.StructType, optional: Iterable[str]
         for field in schema
     ]
     return df.select(*typed, *[name for name in present if name not in declared])
-
-
-def failed_casts(df: DataFrame, schema: T.StructType, *keys: str) -> DataFrame:
-    """The texts that ``conform_schema`` would turn into null: ``keys``, the ``column_name`` and the ``raw_text``."""
-
-    def failure(field: T.StructField) -> Column:
-        text = F.col(field.name).cast("string")
-        lost = text.try_cast(field.dataType).isNull() & ~is_blank(text)
-        return F.when(lost, F.struct(F.lit(field.name).alias("column_name"), text.alias("raw_text")))
-
-    typed = [field for field in schema if field.name in df.columns]
-    return df.select(*keys, F.inline(F.array_compact(F.array(*map(failure, typed)))))

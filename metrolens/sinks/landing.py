@@ -1,74 +1,113 @@
-"""Adding one delivery to several input tables, so that it lands in all of them exactly once."""
+"""Adding rows to several input tables and withdrawing others, so that all of it happens exactly once."""
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from metrolens import filesystem
 from metrolens.runtime import run_together
 from metrolens.sinks.incremental import read_if_written
-from metrolens.sources.tables import table_path
+from metrolens.sources.lines import path_below
+from metrolens.sources.tables import INGEST_MARKER, generation, generation_marker, table_path
 
 
-class AppendOnlyTables:
-    """The tables of a data folder that only ever gain files, which is what a stream over them needs.
+@dataclass(frozen=True)
+class Change:
+    """Rows to add to a table, in folders by the columns ``partitions``, and which stored rows to withdraw, if any."""
 
-    A run writes all its rows beside the tables, raises a marker, and then moves the files in. If it stops before
-    the marker it never happened, and if it stops after it, opening the folder finishes the moves. Each ``job``
-    numbers its own runs.
+    added: DataFrame
+    withdrawn: Column | None = None
+    partitions: Sequence[str] = ()
+
+
+class LandedTables:
+    """The plain Parquet tables of a data folder that one ingest ``job`` keeps. One commit runs at a time.
+
+    A commit writes all its files beside the tables, records what is to be done, and then does it. If it stops
+    before the record it never happened, and if it stops after it, opening the folder finishes it.
+
+    Rows are withdrawn by rewriting just the stored files that hold any. Those files are not deleted, but kept in
+    the commit's folder, and their table starts a new generation, by which streams know to start again.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, job: str) -> None:
-        self.spark, self.data_dir = spark, data_dir.rstrip("/")
+        self.spark, self.data_dir, self._job = spark, data_dir.rstrip("/"), job
         self._work = f"{self.data_dir}/progress/{job}"
-        self.runs: set[int] = set()
-        for name in filesystem.child_names(spark, self._work):
-            folder = f"{self._work}/{name}"
-            if filesystem.marker_is_raised(spark, f"{folder}/_WRITTEN"):
-                self._publish(folder)
-                self.runs.add(int(name.partition("-")[0]))
-
-    @property
-    def next_run(self) -> int:
-        """The number after that of the last run that took place."""
-        return max(self.runs, default=0) + 1
+        self.commits, self.last_note = filesystem.last_number(spark, self._record_path), {}
+        if self.commits:
+            self._carry_out(json.loads(filesystem.read_text(spark, self._record_path(self.commits))))
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A table as it is now; empty if it has not been written yet."""
-        return read_if_written(self.spark, self._path(name), schema)
-
-    def is_flat(self, name: str) -> bool:
-        """Whether the table has files outside partition folders, which readers would miss once there were any."""
-        return any(file.startswith("part-") for file in filesystem.child_names(self.spark, self._path(name)))
+        return read_if_written(self.spark, self.path(name), schema)
 
-    def append(self, run: int, tables: Mapping[str, DataFrame], partitions: Sequence[str] = ()) -> None:
-        """Add rows to all of these tables as the run of that number, and leave their stored files untouched.
-
-        Each is partitioned by those of the columns ``partitions`` that its rows have.
-        """
-        folder = f"{self._work}/{run:06d}-{uuid.uuid4().hex}"
-
-        def write(name: str, rows: DataFrame) -> None:
-            rows.write.parquet(f"{folder}/{name}", partitionBy=[by for by in partitions if by in rows.columns] or None)
+    def path(self, name: str) -> str:
+        """A table's folder."""
+        return table_path(self.data_dir, name)
 
-        run_together(self.spark, *[partial(write, name, rows) for name, rows in tables.items()])
-        filesystem.set_marker(self.spark, f"{folder}/_WRITTEN")
-        self._publish(folder)
-        self.runs.add(run)
+    def is_empty(self, name: str) -> bool:
+        """Whether nothing has been stored under this name."""
+        return not filesystem.child_names(self.spark, self.path(name))
 
-    def _publish(self, folder: str) -> None:
-        names = filesystem.child_names(self.spark, folder)
-        if "_PUBLISHED" in names:
-            return
-        for name in (name for name in names if not name.startswith("_")):
-            filesystem.make_folder(self.spark, self._path(name))
-            self._move_parts(f"{folder}/{name}", self._path(name))
-        filesystem.set_marker(self.spark, f"{folder}/_PUBLISHED")
+    def is_flat(self, name: str) -> bool:
+        """Whether the table has files outside partition folders, which readers would miss once there were any."""
+        return any(file.startswith("part-") for file in filesystem.child_names(self.spark, self.path(name)))
+
+    def require_own(self, name: str, shared: bool = False) -> None:
+        """Stop unless the table is empty or was written by this job, or by any ingest job if it is ``shared``."""
+        marker = f"{self.path(name)}/{INGEST_MARKER}" + ("" if shared else f"_{self._job}")
+        if not filesystem.exists(self.spark, marker) and not self.is_empty(name):
+            raise FileExistsError(f"{self.path(name)} was not filled by this job, so adding to it could double rows.")
+
+    def commit(self, changes: Mapping[str, Change], **note: object) -> None:
+        """Apply the changes to all their tables, and keep the ``note`` as ``last_note`` for whoever opens them next."""
+        folder = f"{self.commits + 1:06d}-{uuid.uuid4().hex}"
+        writes = [partial(self._stage, f"{self._work}/{folder}/{name}", name, one) for name, one in changes.items()]
+        tables = dict(zip(changes, run_together(self.spark, *writes), strict=True))
+        record = {"folder": folder, "tables": tables, "note": note}
+        if not filesystem.create_whole(self.spark, self._record_path(self.commits + 1), json.dumps(record)):
+            raise FileExistsError(f"Another run has changed {self.data_dir} meanwhile; start this one again.")
+        self.commits += 1
+        self._carry_out(record)
+
+    def _stage(self, folder: str, name: str, change: Change) -> dict:
+        """Write the added rows, and the rows that stay of the files that have to go. Returns what is left to do."""
+        spark, path, rows, retired = self.spark, self.path(name), change.added, []
+        if change.withdrawn is not None and filesystem.exists(spark, path):
+            reader = spark.read.schema(rows.schema).option("basePath", path)
+            holding = reader.parquet(path).where(change.withdrawn).select(path_below(spark, path)).distinct()
+            if retired := [file for (file,) in holding.collect()]:
+                stored = reader.parquet(*[filesystem.escaped(f"{path}/{file}") for file in retired])
+                rows = rows.unionByName(stored.where(~change.withdrawn))
+        rows.write.parquet(folder, partitionBy=list(change.partitions) or None)
+        return {"retired": retired, "new_generation": generation(spark, path) + 1 if retired else None}
+
+    def _carry_out(self, record: dict) -> None:
+        folder, self.last_note = f"{self._work}/{record['folder']}", record["note"]
+        if not filesystem.exists(self.spark, f"{folder}/_DONE"):
+            switches = [partial(self._switch, folder, name, **left) for name, left in record["tables"].items()]
+            run_together(self.spark, *switches)
+            filesystem.set_marker(self.spark, f"{folder}/_DONE")
+
+    def _switch(self, folder: str, name: str, retired: Sequence[str], new_generation: int | None) -> None:
+        """Old files go before the generation changes and new ones come after it, so no generation has both."""
+        spark, path = self.spark, self.path(name)
+        if not filesystem.exists(spark, own := f"{path}/{INGEST_MARKER}_{self._job}"):
+            filesystem.set_marker(spark, f"{path}/{INGEST_MARKER}")
+            filesystem.set_marker(spark, own)
+        for file in retired:
+            if filesystem.exists(spark, f"{path}/{file}"):
+                filesystem.move(spark, f"{path}/{file}", f"{folder}/withdrawn/{name}/{file}")
+        if new_generation:
+            filesystem.set_marker(spark, generation_marker(path, new_generation))
+        self._move_parts(f"{folder}/{name}", path)
 
     def _move_parts(self, source: str, target: str) -> None:
         for name in filesystem.child_names(self.spark, source):
@@ -77,5 +116,5 @@ class AppendOnlyTables:
             elif "=" in name:
                 self._move_parts(f"{source}/{name}", f"{target}/{name}")
 
-    def _path(self, name: str) -> str:
-        return table_path(self.data_dir, name)
+    def _record_path(self, number: int) -> str:
+        return f"{self._work}/{number:06d}.json"

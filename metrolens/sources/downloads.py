@@ -1,157 +1,220 @@
-"""Raw downloads as lines of text, in folders that mix their kinds: a file's name tells what it holds.
+"""Reading each type of raw file, given as lines, into the rows of its input tables.
 
-Lines are parsed by their own file's header, strictly and one by one, so that each can be accounted for.
+Every line below a header ends up as a record or among the rejected lines, and every value that holds text but
+cannot be typed is reported, so a download can be accounted for.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from metrolens.functions.dates import MONTH_DIGITS, month_from_iso
-from metrolens.functions.text import is_blank, matches, parse_number, trimmed
-from metrolens.operators.rows import with_once
-from metrolens.runtime import broadcast_if_small, materialize
-from metrolens.sources import housing, labor
-from metrolens.sources.files import MAX_BROADCAST_FILES
-
-HOUSING, LABOR, OTHER = "housing", "labor", "other"
-LABOR_FILE = "metro_series_update.txt"
+from pyspark.sql.types import StructType
+
+from metrolens.functions.text import is_blank, parse_money, trimmed
+from metrolens.operators.rows import union_batches, with_once
+from metrolens.operators.skew import as_lookup
+from metrolens.periods import DEFAULT_PERIODS, Periods
+from metrolens.runtime import materialize
+from metrolens.schemas import HOUSING_TYPE_VARIABLES, INPUT_SCHEMAS, PERMIT_COLUMNS, attributes_schema
+from metrolens.sources import housing, labor, permits
+from metrolens.sources.csv_records import DOWNLOADED, CsvRecords, Dialect, without_line_marks
+from metrolens.sources.lines import LINE, file_name, with_place
+from metrolens.sources.sales import sales_month
+
+HOUSING, LABOR, PERMITS, NATIONAL, SALES, OTHER = "housing", "labor", "permits", "national", "sales", "other"
+CROSSWALK, ATTRIBUTES = "geo_crosswalk", "geo_attributes"
+REJECTED_LINES, BAD_VALUES, PERMIT_RECORDS = "rejected_download_lines", "bad_download_values", "permit_records"
+
+# The tables that the files of each type fill; the last holds their records.
+TYPE_TABLES = {
+    HOUSING: (housing.PACKED_TABLE,),
+    LABOR: ("labor_lines",),
+    PERMITS: ("permit_lines", PERMIT_RECORDS),
+    NATIONAL: ("national_rate_lines",),
+    SALES: ("sales_export",),
+    CROSSWALK: ("crosswalk_records",),
+    **{name: (name,) for name in ("metro_list", "region_lookup", "rate_multipliers", ATTRIBUTES)},
+}
 # The hand-kept CSV files, each named after its table, with the heading of each column.
 HAND_KEPT = {
     "metro_list": {"geo_id": "Geo_ID", "geo_name": "Geo_Name"},
     "region_lookup": {"region_id": "RegionID", "geo_id": "Geo_ID"},
-    "geo_crosswalk": {"old_id": "Old_ID", "feed": "Feed", "new_id": "New_ID"},
+    CROSSWALK: {"old_id": "Old_ID", "feed": "Feed", "new_id": "New_ID"},
+}
+_REGION_HEADINGS = {
+    "region_id": "RegionID",
+    "region_name": "RegionName",
+    "size_rank": "SizeRank",
+    "region_type": "RegionType",
+    "state_name": "StateName",
+}
+# Columns that the market report does without, so an export may lack them.
+_OPTIONAL_SALES_COLUMNS = ("row_id", "loaded_at", "region_name", "parent_metro_code", "inventory")
+
+_COUNTS = ", ".join(f"{name} bigint" for name in (*PERMIT_COLUMNS, *permits.ESTIMATED_HEADINGS))
+# What the stored tables have besides their declared columns and the file and line of each row.
+_FURTHER_COLUMNS = {
+    housing.PACKED_TABLE: f"file_name string, metric string, {' string, '.join(_REGION_HEADINGS)} string, "
+    "month array<date>, amount array<double>",
+    "labor_lines": "series_id string, seasonal_code string, state_code string, area_code string, measure_code string, "
+    "year int, period string, month date, amount double, footnotes string, repaired boolean",
+    PERMIT_RECORDS: "grain string, year int, month_number int, status string, survey_date string, area_code string, "
+    f"area_name string, {_COUNTS}",
+    "national_rate_lines": "month date, amount double",
+    "sales_export": "month date, price bigint",
+    "crosswalk_records": "old_id string, feed string, new_id string",
+    REJECTED_LINES: "reason string, line_text string, file_type string",
+    BAD_VALUES: "column_name string, raw_text string, file_type string",
 }
-_REGION_HEADINGS = {"region_id": "RegionID", "region_name": "RegionName", "state_name": "StateName"}
-LINE = ("file_path", "line_no")
-
-# A CSV field is wholly enclosed in quotes, with inner ones doubled, or holds neither a quote nor a comma.
-_FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
-
-
-def file_name() -> Column:
-    """The name of a row's file."""
-    return F.substring_index("file_path", "/", -1)
 
 
 def file_kind() -> Column:
-    """What a row's file holds, judging by its name."""
-    named = {LABOR_FILE: LABOR} | {f"{kind}.csv": kind for kind in HAND_KEPT}
+    """What a file of a dated pull holds, judging by its name."""
+    named = {"metro_series_update.txt": LABOR} | {f"{kind}.csv": kind for kind in HAND_KEPT}
     others = [F.when(file_name() == name, kind) for name, kind in named.items()]
     return F.coalesce(F.when(file_name().contains(housing.METRO_FILE_MARK), HOUSING), *others, F.lit(OTHER))
 
 
-def landed_files(lines: DataFrame) -> DataFrame:
-    """Every file with its ``kind`` and the time it ``landed_at``."""
-    return lines.groupBy("file_path").agg(F.min("landed_at").alias("landed_at")).withColumn("kind", file_kind())
-
-
-def csv_fields(line: Column) -> Column:
-    """The fields of a CSV line, with null for an empty one; null if the line breaks the quoting rule."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(matches(line, f"(?:{_FIELD})(?:,(?:{_FIELD}))*+"), F.transform(fields, unquoted))
+def file_type() -> Column:
+    """What a file in a folder of all feeds holds, judging by its name."""
+    return (
+        F.when(file_kind() != OTHER, file_kind())
+        .when(file_name().startswith("metro_series") & file_name().endswith(".txt"), LABOR)
+        .when(permits.is_named_for(permits.ALL_YEARS, permits.ALL_YEARS), PERMITS)
+        .when(file_name() == "UNRATE.csv", NATIONAL)
+        .when(file_name().startswith("sales_") & file_name().endswith(".csv"), SALES)
+        .otherwise(OTHER)
+    )
 
 
-def _field(heading: str) -> Column:
-    return F.get("fields", F.array_position("headings", heading).cast("int") - 1)
+@dataclass(frozen=True)
+class Readers:
+    """The reader of every type of file. Each gives rows by table, its rejected lines and bad values among them.
 
+    Files are read as the feeds publish them, where only a sales field may span lines and an absent heading gives
+    nulls. In another ``dialect`` they are a user's own exports: a missing column is an error, any field may span
+    lines unless ``multiline`` is off, and a labor file needs no header.
+    """
 
-def _is_no_number(text: Column) -> Column:
-    return parse_number(text).isNull() & ~is_blank(text)
+    dialect: Dialect = DOWNLOADED
+    multiline: bool = True
+    periods: Periods = DEFAULT_PERIODS
+
+    def read(self, kind: str, lines: DataFrame, last_row_id: int = 0) -> dict[str, DataFrame]:
+        """The rows of files of one type. Sales rows without ids of their own are numbered on from ``last_row_id``."""
+        if kind == SALES:
+            return self._sales(lines, last_row_id)
+        readers = {HOUSING: self._housing, LABOR: self._labor, PERMITS: _permits, NATIONAL: _national}
+        return readers[kind](lines) if kind in readers else self._table(kind, lines)
+
+    def schema(self, table: str) -> StructType:
+        """The columns that a table is stored with."""
+        declared = self._declared(table) if table in INPUT_SCHEMAS else []
+        own = ", ".join(filter(None, ["file_path string, line_no bigint", _FURTHER_COLUMNS.get(table)]))
+        return StructType(list({field.name: field for field in [*declared, *StructType.fromDDL(own)]}.values()))
+
+    def _declared(self, table: str) -> StructType:
+        return attributes_schema(self.periods.population_years) if table == ATTRIBUTES else INPUT_SCHEMAS[table]
+
+    def _parse(
+        self, kind: str, lines: DataFrame, columns: Mapping[str, Sequence[str]], optional: Collection[str] = ()
+    ) -> CsvRecords:
+        published = self.dialect is DOWNLOADED
+        multiline, required = self.multiline and (kind == SALES or not published), set(columns) - set(optional)
+        options = {"multiline": multiline, "months": kind == HOUSING, "required": () if published else required}
+        return CsvRecords(lines, columns, self.dialect, **options)
+
+    def _typed(self, texts: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+        """Records with their declared types, and one row per value that this turns into null."""
+        kinds = {field.name: field.dataType.simpleString() for field in schema}
+        typed = {name: self.dialect.typed(F.col(name), kind) for name, kind in kinds.items() if kind != "string"}
+        lost = [_if_lost(F.lit(name), F.col(name), value) for name, value in typed.items()]
+        failures = F.array_compact(F.array(*lost).cast("array<struct<column_name: string, raw_text: string>>"))
+        return texts.withColumns(typed), texts.select("*", F.inline(failures))
+
+    def _table(self, kind: str, lines: DataFrame) -> dict[str, DataFrame]:
+        schema = self._declared(kind)
+        columns = {name: [HAND_KEPT.get(kind, {}).get(name, name)] for name in schema.names}
+        files = self._parse(kind, lines, columns, HOUSING_TYPE_VARIABLES)
+        records, bad_values = self._typed(files.records(), schema)
+        return {TYPE_TABLES[kind][0]: records, REJECTED_LINES: files.rejected(), BAD_VALUES: bad_values}
+
+    def _housing(self, lines: DataFrame) -> dict[str, DataFrame]:
+        columns = {name: [heading] for name, heading in _REGION_HEADINGS.items()}
+        files = self._parse(HOUSING, lines, columns, optional=list(columns)[2:])
+
+        def number(cell: Column) -> Column:
+            return self.dialect.typed(cell, "double")
+
+        lost = F.zip_with("month", "cells", lambda month, cell: _if_lost(month.cast("string"), cell, number(cell)))
+        added = {"file_name": file_name(), "metric": housing.stored_metric(file_name())}
+        return {
+            housing.PACKED_TABLE: files.records().withColumns(added | {"amount": F.transform("cells", number)}),
+            REJECTED_LINES: files.rejected(),
+            BAD_VALUES: files.records().select(*LINE, F.inline(F.array_compact(lost))),
+        }
+
+    def _sales(self, lines: DataFrame, last_row_id: int) -> dict[str, DataFrame]:
+        schema = INPUT_SCHEMAS["sales_export"]
+        as_named = ("parent_metro", "months_of_supply", "row_id", "loaded_at")
+        columns = {one: [one if one.startswith(as_named) else one.replace("_", " ").title()] for one in schema.names}
+        columns["region_name"] = ["Region"] if self.dialect is DOWNLOADED else ["Region Name", "Region"]
+        files = self._parse(SALES, lines, columns, _OPTIONAL_SALES_COLUMNS)
+        texts = files.records()
+        if not files.all_have("row_id"):
+            numbered = with_place(texts, "row_id", file_order=["landed_at", "file_path"])
+            texts = numbered.withColumn("row_id", (F.col("row_id") + last_row_id).cast("string"))
+        records, bad_values = self._typed(texts, schema)
+        parsed = {"month": sales_month(), "price": parse_money(F.col("median_sale_price"))}
+        records = records.withColumns(parsed | {"loaded_at": F.coalesce("loaded_at", "landed_at")})
+        return {"sales_export": records, REJECTED_LINES: files.rejected(), BAD_VALUES: bad_values}
+
+    def _labor(self, lines: DataFrame) -> dict[str, DataFrame]:
+        published = self.dialect is DOWNLOADED
+        if published:
+            ordered = materialize(_by_own_header(lines))
+        else:
+            ordered = materialize(labor.in_usual_order(lines).selectExpr(*LINE, "line_text", "line_text AS written"))
+        is_record = F.coalesce(labor.is_record(F.col("line_text")), F.lit(False))
+        records = labor.labor_records(ordered.withColumn("usual", F.col("line_text")))
+        strays = ordered.where(~is_record) if published else labor.stray_lines(ordered)
+        value = F.col("value") if published else F.get(F.split("usual", "\t"), labor.HEADINGS.index("value"))
+        lost = F.array_compact(F.array(_if_lost(F.lit("value"), value, F.col("amount"))))
+        stored = records.withColumnRenamed("usual", "line_text")
+        return {
+            "labor_lines": stored if published else union_batches([stored, ordered.where(~is_record)]),
+            REJECTED_LINES: strays.selectExpr(*LINE, "'no_labor_record' AS reason", "written AS line_text"),
+            BAD_VALUES: records.select(*LINE, F.inline(lost)),
+        }
+
+
+def _by_own_header(lines: DataFrame) -> DataFrame:
+    """The labor lines below each file's header: as ``written``, in the usual order, and their ``value`` field."""
+    content = without_line_marks(lines).where(~is_blank(F.col("line_text")))
+    headings = F.transform(F.split(F.min_by("line_text", "line_no"), "\t"), trimmed).alias("headings")
+    headers = content.groupBy("file_path").agg(F.min("line_no").alias("header_no"), headings)
+    body = content.join(as_lookup(headers, "file_path"), "file_path").where("line_no > header_no")
+    return with_once(body, "fields", F.split("line_text", F.lit("\t"), F.size("headings"))).select(
+        *LINE,
+        F.col("line_text").alias("written"),
+        labor.usual_line(F.col("fields"), F.col("headings")).alias("line_text"),
+        F.get("fields", F.array_position("headings", "value").cast("int") - 1).alias("value"),
+    )
 
 
-class Downloads:
-    """The records and the rejected lines of the files in ``lines``, parsed once. Files of no known kind are not read.
+def _permits(lines: DataFrame) -> dict[str, DataFrame]:
+    known = permits.select_period_files(lines, permits.ALL_YEARS, permits.ALL_YEARS)
+    parsed = materialize(permits.parse_permit_lines(known, permits.shared_layouts(known)))
+    rejected = permits.rejected(parsed).withColumnRenamed("status", "reason")
+    return {"permit_lines": lines, PERMIT_RECORDS: permits.accepted(parsed), REJECTED_LINES: rejected}
 
-    A line loses a byte-order mark and a carriage return, and is skipped if blank. A file's first line is its header.
-    """
 
-    def __init__(self, lines: DataFrame) -> None:
-        self._lines = lines
-
-    def housing(self) -> DataFrame:
-        """The housing records, each with its ``metric`` and packed with the ``month`` headings of its own file."""
-        return self._records(HOUSING).select(
-            *LINE,
-            file_name().alias("file_name"),
-            housing.stored_metric(file_name()).alias("metric"),
-            *[F.col("values")[place].alias(name) for place, name in enumerate(_REGION_HEADINGS)],
-            "month",
-            F.transform("cells", parse_number).alias("amount"),
-        )
-
-    def hand_kept(self, kind: str) -> DataFrame:
-        """The records of one hand-kept table, repeats included."""
-        columns = [F.col("values")[place].alias(name) for place, name in enumerate(HAND_KEPT[kind])]
-        return self._records(kind).select(*LINE, *columns)
-
-    def labor(self) -> DataFrame:
-        """The typed labor records, each also as a ``line_text`` with its fields in the usual order."""
-        lines = self._records(LABOR).selectExpr(*LINE, "values[0] AS usual", "values[0] AS line_text")
-        return labor.labor_records(lines).withColumnRenamed("usual", "line_text")
-
-    def rejected(self) -> DataFrame:
-        """The lines that are no record, with the ``reason``."""
-        return self._parsed.where(F.col("reason").isNotNull()).select(*LINE, "reason", "line_text")
-
-    def bad_values(self) -> DataFrame:
-        """The cells and labor values of records that hold text but no number."""
-        records = self._parsed.where(F.col("reason").isNull())
-        return records.select(*LINE, F.explode(F.filter("cells", _is_no_number)).alias("raw_text"))
-
-    def _records(self, kind: str) -> DataFrame:
-        return self._parsed.where((F.col("kind") == kind) & F.col("reason").isNull())
-
-    @cached_property
-    def _parsed(self) -> DataFrame:
-        """Every line below a header, with its named ``values`` and numeric ``cells``, or the ``reason`` it has none."""
-        text = F.regexp_replace("line_text", "\\A\ufeff|\r\\z", "")
-        content = with_once(self._lines.where(file_kind() != OTHER).select(*LINE, "line_text"), "line_text", text)
-        content = content.where(~is_blank(F.col("line_text")))
-        headers = broadcast_if_small(_headers(content), MAX_BROADCAST_FILES // 10)
-        body = content.join(headers, "file_path").where(F.col("line_no") > F.col("header_no"))
-
-        line, kind, is_labor = F.col("line_text"), F.col("kind"), F.col("kind") == LABOR
-        fields = F.when(is_labor, F.split(line, F.lit("\t"), F.size("headings"))).otherwise(csv_fields(line))
-        named = {HOUSING: _REGION_HEADINGS} | HAND_KEPT
-        values = F.coalesce(
-            *[F.when(kind == name, F.array(*map(_field, headings.values()))) for name, headings in named.items()],
-            F.array(labor.usual_line(F.col("fields"), F.col("headings"))),
-        )
-        is_record = F.coalesce(labor.is_record(F.col("values")[0]), F.lit(False))
-        reason = (
-            F.when(is_labor, F.when(~is_record, "no_labor_record"))
-            .when(F.col("headings").isNull(), "bad_header")
-            .when(F.col("fields").isNull(), "bad_quoting")
-            .when(F.size("fields") > F.size("headings"), "too_many_fields")
-        )
-        month_cells = F.transform("month_places", lambda place: F.get("fields", place))
-        cells = F.when(is_labor, F.array(_field("value"))).otherwise(month_cells)
-        judged = with_once(with_once(with_once(body, "fields", fields), "values", values), "reason", reason)
-        kept_text = F.when(F.col("reason").isNotNull(), line).alias("line_text")
-        return materialize(judged.select(*LINE, "kind", "reason", kept_text, "values", "month", cells.alias("cells")))
-
-
-def _headers(content: DataFrame) -> DataFrame:
-    """Per file: its ``headings``, null if they break the quoting rule, and its months with their places."""
-    first = content.groupBy("file_path").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
-    )
-    fields = F.when(file_kind() == LABOR, F.split("header", "\t")).otherwise(csv_fields(F.col("header")))
-    headed = with_once(first.withColumn("kind", file_kind()), "headings", F.transform(fields, trimmed))
+def _national(lines: DataFrame) -> dict[str, DataFrame]:
+    return {"national_rate_lines": labor.national_observations(lines, "file_path", "line_text")}
 
-    def month_place(heading: Column, place: Column) -> Column:
-        is_month = (F.col("kind") == HOUSING) & heading.rlike(f"^(?:19|20)[0-9]{{2}}-(?:{MONTH_DIGITS})")
-        return F.when(is_month & (F.array_position("headings", heading) == place + 1), place)
 
-    placed = with_once(headed, "month_places", F.array_compact(F.transform("headings", month_place)))
-    months = F.transform("month_places", lambda place: month_from_iso(F.col("headings")[place]))
-    return placed.withColumn("month", months).drop("header")
+def _if_lost(name: Column, text: Column, value: Column) -> Column:
+    return F.when(value.isNull() & ~is_blank(text), F.struct(name.alias("column_name"), text.alias("raw_text")))

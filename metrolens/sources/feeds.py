@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from metrolens.operators import geography, panel
 from metrolens.operators.frequency import FEED_SLACK, JoinSide, Sketched
-from metrolens.runtime import broadcast_if_small, materialize, run_together
+from metrolens.operators.rows import union_batches
+from metrolens.runtime import materialize, run_together
 from metrolens.sources import demographics, housing, labor, permits, sales
-from metrolens.sources.files import MAX_BROADCAST_FILES, column_name
+from metrolens.sources.downloads import PERMIT_RECORDS, REJECTED_LINES, Readers
+from metrolens.sources.files import column_name
 from metrolens.sources.permits import NO_YEARS
 from metrolens.sources.tables import InputTables
 
@@ -21,6 +23,9 @@ from metrolens.sources.tables import InputTables
 class Feeds(InputTables):
     """The input tables together with their typed, canonical and deduplicated views."""
 
+    def _ingested(self, name: str) -> DataFrame:
+        return self.table(name, Readers().schema(name))
+
     # Geography
 
     def metros(self) -> DataFrame:
@@ -46,15 +51,15 @@ class Feeds(InputTables):
         """Each housing metric's column name, with the names that it is stored under. The standard ones come first."""
         metrics = {metric: [metric] for metric in housing.METRIC_TABLES}
         if self.has(housing.PACKED_TABLE):
-            stored = self.table(housing.PACKED_TABLE).select("metric").distinct()
-            for (metric,) in sorted(stored.where(~F.col("metric").isin(*metrics)).collect()):
+            stored = self._ingested(housing.PACKED_TABLE)
+            for metric in housing.metric_names(stored.where(~F.col("metric").isin(*metrics))):
                 metrics.setdefault(column_name(metric.removesuffix(".csv")), []).append(metric)
         return metrics
 
     def download(self, metric: str) -> DataFrame:
         """A metric's rows, wide or packed. Only home values are required; another that was not supplied is empty."""
         if self.has(housing.PACKED_TABLE):
-            return self.table(housing.PACKED_TABLE).where(F.col("metric").isin(self.metrics[metric])).drop("metric")
+            return self._ingested(housing.PACKED_TABLE).where(F.col("metric").isin(self.metrics[metric])).drop("metric")
         name = housing.METRIC_TABLES[metric]
         return self.table(name) if self.has(name) else self.table(housing.METRIC_TABLES["home_value"]).limit(0)
 
@@ -133,10 +138,16 @@ class Feeds(InputTables):
     ) -> tuple[DataFrame, DataFrame]:
         """Their parsed lines and their list, from one pass for the headers and one for the rest.
 
-        With ``areas``, lines that mention none of these codes are left out.
+        With ``areas``, lines that mention none of these codes may be left out. Lines that an ingest job has parsed
+        are not parsed again.
         """
         lines = self.permit_lines(monthly, annual)
-        layouts = broadcast_if_small(permits.file_layouts(lines), MAX_BROADCAST_FILES)
+        if "permit_lines" not in self._replaced and self.was_ingested(PERMIT_RECORDS):
+            records, quarantine = map(self._ingested, (PERMIT_RECORDS, REJECTED_LINES))
+            rejected = permits.with_file_period(quarantine).withColumnRenamed("reason", "status").drop("file_type")
+            parts = [permits.select_period_files(part, monthly, annual) for part in (records, rejected)]
+            return union_batches(parts), permits.delivered_files(lines)
+        layouts = permits.shared_layouts(lines)
         return permits.parse_permit_lines(permits.mentioning(lines, areas), layouts), layouts
 
     def parsed_permits(self, monthly: range | None = NO_YEARS, annual: range | None = NO_YEARS) -> DataFrame:

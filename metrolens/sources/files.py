@@ -1,37 +1,23 @@
-"""Reading the feeds as they are downloaded, CSV and text, into the layouts of the input tables.
+"""Reading a folder of one feed's files, subfolders included, into the layout of its input table.
 
-Every reader takes a folder and includes its subfolders. A large download may come in parts, as a folder that has
-the file's name and holds files named ``part-*``. Each part of a CSV file then repeats the header.
-
-CSV fields may hold line breaks unless ``multiline`` is off. With it off, even one huge file is read by many tasks.
+Even one huge file is read by many tasks. CSV fields may hold line breaks unless ``multiline`` is off. A CSV entry
+that is malformed never becomes a row: it is recorded, with its file, line and reason, as the finding
+``rejected_<type>_lines`` in ``output_dir``, and a warning says where.
 """
 
 from __future__ import annotations
 
-import csv
-import json
 import re
-from collections.abc import Callable, Iterable
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from metrolens import filesystem
-from metrolens.csv_dialect import CSV_READ_OPTIONS
-from metrolens.functions.text import is_blank
-from metrolens.operators.rows import with_once
-from metrolens.operators.skew import as_lookup
-from metrolens.runtime import broadcast_if_small, materialize
-from metrolens.schemas import INPUT_SCHEMAS, conform_schema, require_columns
-from metrolens.sources.housing import METRO_FILE_MARK, month_columns
-from metrolens.sources.labor import in_usual_order
 
-MAX_BROADCAST_FILES = 100_000
-# Columns that the market report does without, so an export may lack them.
-_OPTIONAL_SALES_COLUMNS = ("row_id", "loaded_at", "region_name", "parent_metro_code", "inventory")
-_REGION_COLUMNS = ("region_id", "region_name", "size_rank", "region_type", "state_name")
-_PART = "/part-[0-9]+[^/]*$"
+from pyspark.sql import DataFrame, SparkSession
+
+from metrolens.schemas import INPUT_SCHEMAS
+from metrolens.sinks.outputs import Outputs
+from metrolens.sources.csv_records import EXPORTED
+from metrolens.sources.downloads import HOUSING, REJECTED_LINES, SALES, TYPE_TABLES, Readers
+from metrolens.sources.labor import in_usual_order
+from metrolens.sources.landing import feed_folder
+from metrolens.sources.lines import scan_lines
 
 
 def column_name(heading: str) -> str:
@@ -41,186 +27,46 @@ def column_name(heading: str) -> str:
     return f"m{name}" if name[:1].isdigit() else name
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("recursiveFileLookup", True)
-
-
-def _provenance(spark: SparkSession, folder: str) -> list[Column]:
-    """A scanned row's file or part of one, relative to ``folder``, the block it was read from, and the part's time."""
-    above = rf"^\w+:(//[^/]*)?(/[^/]+){{{filesystem.depth(spark, folder)}}}/"
-    part = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", above, ""), F.lit("+"), F.lit("%2B")))
-    return [
-        part.alias("part_path"),
-        F.col("_metadata.file_block_start").alias("file_block"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-    ]
+def read_csv_folder(folder: str, kind: str, outputs: Outputs, multiline: bool = True) -> dict[str, DataFrame]:
+    """The rows of the CSV files of one type, by table, once the malformed entries have been quarantined."""
+    tables = Readers(EXPORTED, multiline).read(kind, feed_folder(outputs.spark, folder, kind).lines(kind))
+    outputs.record_finding(f"rejected_{kind}_lines", tables.pop(REJECTED_LINES))
+    return tables
 
 
-def _file_path() -> Column:
-    return F.regexp_replace("part_path", _PART, "").alias("file_path")
+def scan_csv_table(
+    spark: SparkSession, folder: str, kind: str, multiline: bool = True, output_dir: str | None = None
+) -> DataFrame:
+    """The CSV files of one type as its input table: columns are found by name, typed as declared, and ids stay text."""
+    (table,) = TYPE_TABLES[kind]
+    rows = read_csv_folder(folder, kind, Outputs(spark, output_dir), multiline)[table]
+    return rows.select(*INPUT_SCHEMAS.get(table, Readers().schema(table)).names)
 
 
-def list_parts(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``part_path``, ``landed_at`` and ``bytes`` of each file or part of one, without reading any."""
-    listing = _reader(spark).format("binaryFile").load(folder)
-    return listing.select(*_provenance(spark, folder), F.col("length").alias("bytes")).drop("file_block")
+def scan_wide_metrics(
+    spark: SparkSession, folder: str, multiline: bool = True, output_dir: str | None = None
+) -> DataFrame:
+    """The rows of the metro-level housing downloads, each packed with the ``month`` headings of its own file."""
+    return scan_csv_table(spark, folder, HOUSING, multiline, output_dir)
 
 
-def _numbered(scanned: DataFrame, name: str, within: Column, order: list[str]) -> DataFrame:
-    """Number freshly scanned rows by the ``order`` of their parts, starting from 1 for each value of ``within``.
-
-    Only one row per block of a file is sorted, so a huge file is still read by many tasks.
-    """
-    block, rows = ["part_path", "file_block"], materialize(scanned)
-    blocks = rows.groupBy("landed_at", *block).agg(F.count("*").alias("rows"), F.max("serial").alias("last_serial"))
-    so_far = Window.partitionBy(within).orderBy(*order, "file_block")
-    shifts = blocks.select(*block, (F.sum("rows").over(so_far) - F.col("last_serial")).alias("_shift"))
-    return rows.join(as_lookup(shifts, "part_path"), block).withColumn(name, F.col("serial") + F.col("_shift"))
-
-
-def _in_parts(rows: DataFrame, parts: DataFrame | None) -> DataFrame:
-    """Scanned rows with a ``serial`` that counts up within each block; of the listed ``parts`` only, if given.
-
-    Files that are older than all of those are not even opened.
-    """
-    if parts is None:
-        return rows.withColumn("serial", F.monotonically_increasing_id())
-    (oldest,) = parts.agg(F.min("landed_at").cast("string")).first()
-    recent = rows.where(F.col("landed_at") >= F.lit(oldest).cast("timestamp_ntz"))
-    listed = broadcast_if_small(parts.drop("landed_at", "bytes"), MAX_BROADCAST_FILES)
-    return recent.withColumn("serial", F.monotonically_increasing_id()).join(listed, "part_path")
-
-
-def scan_text_lines(spark: SparkSession, folder: str, parts: DataFrame | None = None) -> DataFrame:
-    """The lines of all text files, or of the listed ``parts``, with ``file_path``, ``line_no`` and ``landed_at``."""
-    # Only a line feed ends a line: a stray carriage return is padding, and must not cut a record in two.
-    lines = _reader(spark).text(folder, lineSep="\n").select("value", *_provenance(spark, folder))
-    numbered = _numbered(_in_parts(lines, parts), "line_no", within=_file_path(), order=["part_path"])
-    return numbered.select(_file_path(), "line_no", F.col("value").alias("line_text"), "landed_at")
-
-
-class CsvFiles:
-    """The CSV files of a folder whose path matches ``paths``, in one scan however their headers differ.
-
-    ``rows`` has the fields by position, and the number of their file's ``layout``. Only the distinct headers are
-    collected, as ``layouts``: lists of column names, each under the path of one file that has it.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, multiline: bool = True, parts: DataFrame | None = None, paths: str = ""
-    ) -> None:
-        lines = _reader(spark).text(folder).select("value", *_provenance(spark, folder))
-        starts = lines.where((F.col("file_block") == 0) & _file_path().rlike(paths))
-        first_line = F.min_by("value", "serial").alias("header")
-        headers = materialize(_in_parts(starts, parts).groupBy("part_path", "landed_at").agg(first_line))
-        examples = dict(sorted(headers.groupBy("header").agg(F.min("part_path")).collect()))
-        if not examples:
-            raise FileNotFoundError(f"No CSV files to read in {folder}")
-        self.layouts = {path: _column_names(header) for header, path in examples.items()}
-
-        width = max(map(len, self.layouts.values()))
-        reader = _reader(spark).schema(", ".join(f"field_{place} string" for place in range(width)))
-        fields = reader.options(**CSV_READ_OPTIONS | {"multiLine": multiline}).csv(folder)
-        fields = fields.select("*", *_provenance(spark, folder)).where(_file_path().rlike(paths))
-        layout = (F.array_position(F.lit(list(examples)), F.col("header")) - 1).cast("int").alias("layout")
-        self.rows = _in_parts(fields, headers.select("part_path", "landed_at", _file_path(), layout))
-
-    def require(self, names: Iterable[str], subject: str) -> None:
-        """Stop with an error if any file lacks one of these columns."""
-        for path, layout in self.layouts.items():
-            require_columns(layout, names, f"{subject} {path}")
-
-    def column(self, name: str, *fallbacks: str) -> Column:
-        """The text under the first of these names that a row's file has; null if it has none."""
-        layouts: dict[int, list[int]] = {}
-        for number, layout in enumerate(self.layouts.values()):
-            if found := [layout.index(each) for each in (name, *fallbacks) if each in layout]:
-                layouts.setdefault(found[0], []).append(number)
-        choices = [F.when(F.col("layout").isin(own), F.col(f"field_{place}")) for place, own in layouts.items()]
-        return F.coalesce(*choices, F.lit(None).cast("string")).alias(name)
-
-    def per_layout(self, values: Callable[[list[str]], list], kind: str) -> Column:
-        """An array of ``kind`` that depends on the column names of a row's file alone."""
-        table = json.dumps([values(layout) for layout in self.layouts.values()], default=str)
-        return F.from_json(F.lit(table), f"array<array<{kind}>>")[F.col("layout")]
-
-
-def _column_names(header: str) -> list[str]:
-    return [column_name(heading) for heading in next(csv.reader([header.removeprefix("\ufeff")]))]
-
-
-def csv_text(files: CsvFiles, schema: StructType, optional: Iterable[str] = ()) -> DataFrame:
-    """The declared columns, found by name and still as text, with each row's ``file_path``."""
-    files.require(set(schema.fieldNames()) - set(optional), "The file")
-    return files.rows.select("file_path", *map(files.column, schema.fieldNames()))
-
-
-def scan_csv_table(spark: SparkSession, folder: str, table: str, multiline: bool = True) -> DataFrame:
-    """CSV files as the named input table: columns are found by name, typed as declared, and ids stay text."""
-    schema = INPUT_SCHEMAS[table]
-    return conform_schema(csv_text(CsvFiles(spark, folder, multiline), schema), schema).drop("file_path")
-
-
-def scan_wide_metrics(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
-    """The rows of the metro-level housing downloads, each packed with the ``month`` headings of its own file.
-
-    ``unreadable`` lists the cells that hold text but no number, and so have a null ``amount``.
-    """
-    files = CsvFiles(spark, folder, multiline, paths=f"{METRO_FILE_MARK}[^/]*$")
-    files.require(_REGION_COLUMNS[:2], "The housing download")
-    places = files.per_layout(lambda names: [names.index(name) for name in month_columns(names)], "int")
-    months = files.per_layout(lambda names: list(month_columns(names).values()), "date")
-    rows = with_once(files.rows, "fields", F.array(*[name for name in files.rows.columns if name.startswith("field_")]))
-    texts = rows.select(
-        "file_path",
-        *map(files.column, _REGION_COLUMNS),
-        months.alias("month"),
-        F.transform(places, lambda place: F.col("fields")[place]).alias("texts"),
-    )
-
-    def unreadable(month: Column, text: Column) -> Column:
-        cell = F.struct(month.cast("string").alias("column_name"), text.alias("raw_text"))
-        return F.when(text.try_cast("double").isNull() & ~is_blank(text), cell)
-
-    return texts.withColumns(
-        {
-            "file_name": F.substring_index("file_path", "/", -1),
-            "amount": F.transform("texts", lambda text: text.try_cast("double")),
-            "unreadable": F.array_compact(F.zip_with("month", "texts", unreadable)),
-        }
-    ).drop("texts")
-
-
-def scan_metro_dimension(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
+def scan_metro_dimension(
+    spark: SparkSession, folder: str, multiline: bool = True, output_dir: str | None = None
+) -> DataFrame:
     """The list of metros in scope."""
-    return scan_csv_table(spark, folder, "metro_list", multiline)
-
-
-def sales_export_text(files: CsvFiles, last_row_id: int = 0) -> DataFrame:
-    """The sales export's columns, found by name and still as text, with each row's ``file_path`` and ``landed_at``.
-
-    Unless every file states a ``row_id``, rows are numbered on from ``last_row_id`` in the order of their arrival.
-    """
-    names = INPUT_SCHEMAS["sales_export"].fieldNames()
-    files.require(set(names) - set(_OPTIONAL_SALES_COLUMNS), "The sales export")
-    columns = {name: files.column(name) for name in names} | {"region_name": files.column("region_name", "region")}
-    rows = files.rows
-    if not all("row_id" in layout for layout in files.layouts.values()):
-        rows = _numbered(rows, "place", within=F.lit("export"), order=["landed_at", "part_path"])
-        columns["row_id"] = (F.col("place") + last_row_id).alias("row_id")
-    return rows.select("file_path", "landed_at", *columns.values())
+    return scan_csv_table(spark, folder, "metro_list", multiline, output_dir)
 
 
-def typed_sales_export(text: DataFrame) -> DataFrame:
-    """Those rows with their declared types. ``loaded_at`` defaults to the file's time."""
-    schema = INPUT_SCHEMAS["sales_export"]
-    typed = conform_schema(text, schema).withColumn("loaded_at", F.coalesce("loaded_at", "landed_at"))
-    return typed.select(*schema.fieldNames())
+def scan_sales_export(
+    spark: SparkSession, folder: str, multiline: bool = True, output_dir: str | None = None
+) -> DataFrame:
+    """The sales export. Unless the files state them, ``row_id`` and ``loaded_at`` follow the order of arrival."""
+    return scan_csv_table(spark, folder, SALES, multiline, output_dir)
 
 
-def scan_sales_export(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
-    """The sales export, by column name and with declared types."""
-    return typed_sales_export(sales_export_text(CsvFiles(spark, folder, multiline)))
+def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all text files, with ``file_path``, ``line_no`` and ``landed_at``."""
+    return scan_lines(spark, folder).drop("part")
 
 
 def scan_national_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,11 +74,11 @@ def scan_national_series(spark: SparkSession, folder: str) -> DataFrame:
     return scan_text_lines(spark, folder).select("line_no", "line_text")
 
 
-def scan_labor_series(spark: SparkSession, folder: str, parts: DataFrame | None = None) -> DataFrame:
+def scan_labor_series(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the metro labor files, with their fields in the usual order whatever each file's header says."""
-    return in_usual_order(scan_text_lines(spark, folder, parts).drop("landed_at"))
+    return in_usual_order(scan_text_lines(spark, folder).drop("landed_at"))
 
 
-def scan_permit_files(spark: SparkSession, folder: str, parts: DataFrame | None = None) -> DataFrame:
+def scan_permit_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the building-permit files."""
-    return scan_text_lines(spark, folder, parts)
+    return scan_text_lines(spark, folder)

@@ -27,6 +27,7 @@ METRIC_TABLES = {
 METRO_FILE_MARK = "Metro_"
 METRIC_FILE_MARKS = {"zhvi": "home_value", "ZORI": "average_rent"}
 UNNAMED_METRIC = "value"
+MAX_METRICS = 1000
 # The one table in which the ingest jobs keep all metrics, each row packed with its own download's months.
 PACKED_TABLE = "housing_downloads"
 
@@ -78,6 +79,14 @@ def stored_metric(file_name: Column) -> Column:
     return F.coalesce(*[F.when(file_name.contains(mark), metric) for mark, metric in marks.items()], file_name)
 
 
+def metric_names(rows: DataFrame) -> list[str]:
+    """The distinct ``metric`` names, sorted. Each widens the panel, so more than ``MAX_METRICS`` are an error."""
+    names = sorted(name for (name,) in rows.select("metric").distinct().take(MAX_METRICS + 1))
+    if len(names) > MAX_METRICS:
+        raise ValueError(f"Over {MAX_METRICS} housing metrics, such as {names[0]}; do file names carry dates?")
+    return names
+
+
 def unpivot_months(series: DataFrame) -> DataFrame:
     """One row per packed row and month. Empty cells stay, and NaN becomes null."""
     ids = [name for name in series.columns if name not in ("month", "amount")]

@@ -150,12 +150,11 @@ def current_rates(rates: DataFrame) -> DataFrame:
     return rates.groupBy(*METRO_MONTH).agg(rate).where(F.col("unemployment_rate").isNotNull())
 
 
-def national_observations(lines: DataFrame) -> DataFrame:
+def national_observations(lines: DataFrame, *keep: str) -> DataFrame:
     """The lines of the national download that start with a date, whatever preamble surrounds them."""
     text = F.col("line_text")
-    return lines.where(starts_with_date(text)).select(
-        "line_no", month_from_iso(text).alias("month"), parse_number(F.get(F.split(text, ","), 1)).alias("amount")
-    )
+    amount = parse_number(F.get(F.split(text, ","), 1)).alias("amount")
+    return lines.where(starts_with_date(text)).select(*keep, "line_no", month_from_iso(text).alias("month"), amount)
 
 
 def union_national(rates: DataFrame, observations: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from metrolens.functions.text import is_blank, matches, parse_count, trimmed
 from metrolens.operators.geography import remap_geo_ids
 from metrolens.operators.rows import top_rows, with_once
 from metrolens.operators.skew import as_lookup
+from metrolens.runtime import broadcast_if_small
 from metrolens.schemas import PERMIT_COLUMNS
+from metrolens.sources.lines import MAX_BROADCAST_FILES
 
 MONTHLY, ANNUAL = "monthly", "annual"
 ALL_YEARS, NO_YEARS = None, range(0)
@@ -42,17 +44,18 @@ def select_period_files(df: DataFrame, monthly: range | None = NO_YEARS, annual:
 
     if set(PERIOD_FOLDERS) <= set(df.columns):
         df = df.where(in_folders(MONTHLY, monthly) | in_folders(ANNUAL, annual)).drop(*PERIOD_FOLDERS)
-    return df.where(_is_named_for(monthly, annual))
+    return df.where(is_named_for(monthly, annual))
 
 
 def with_period_folders(lines: DataFrame) -> DataFrame:
     """Add the ``PERIOD_FOLDERS`` of each line. Files with other names go under the grain ``other`` and year 0."""
-    known = _is_named_for(ALL_YEARS, ALL_YEARS)
+    known = is_named_for(ALL_YEARS, ALL_YEARS)
     folders = F.when(known, F.col("grain")).otherwise("other"), F.when(known, F.col("year")).otherwise(0)
     return with_file_period(lines).select(*lines.columns, *folders).toDF(*lines.columns, *PERIOD_FOLDERS)
 
 
-def _is_named_for(monthly: range | None, annual: range | None) -> Column:
+def is_named_for(monthly: range | None, annual: range | None) -> Column:
+    """Whether a row's ``file_path`` names a monthly or an annual permit file of these years."""
     short_years = ["[0-9]{2}"] if monthly is ALL_YEARS else [f"{y % 100:02}" for y in monthly if y // 100 == 20]
     full_years = ["[0-9]{4}"] if annual is ALL_YEARS else [f"{y:04}" for y in annual]
     endings = {f"(?:{MONTH_DIGITS})c": short_years, "a": full_years}
@@ -123,6 +126,11 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     return with_file_period(headed.selectExpr("file_path", "header_end", "size(headings) AS width", *indexes))
 
 
+def shared_layouts(lines: DataFrame) -> DataFrame:
+    """The ``file_layouts``, stored for several joins and broadcast if they are few."""
+    return broadcast_if_small(file_layouts(lines), MAX_BROADCAST_FILES)
+
+
 def mentioning(lines: DataFrame, area_codes: Collection[str] | None) -> DataFrame:
     """Drop, before they are split, the lines that cannot be records of these areas. ``None`` keeps everything."""
     if area_codes is None:

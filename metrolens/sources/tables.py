@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from metrolens import filesystem
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.schemas import INPUT_SCHEMAS, attributes_schema
 
+# A file of this name marks the folder of a table that an ingest job keeps.
+INGEST_MARKER = "_kept_by"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps an input table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def generation_marker(folder: str, number: int) -> str:
+    """The file that says that rows have been withdrawn from a table so many times."""
+    return f"{folder}/_generation_{number}"
+
+
+def generation(spark: SparkSession, folder: str) -> int:
+    """How often rows have been withdrawn from a table. Within one generation it only gains files."""
+    return filesystem.last_number(spark, partial(generation_marker, folder))
+
+
 class InputTables:
     """Lazy DataFrames over a folder of ``<table>.parquet`` inputs, each a file or a folder of files.
 
@@ -31,10 +46,11 @@ class InputTables:
         self._replaced, self._tables = tables, dict(tables)
         self._schemas = INPUT_SCHEMAS | {"geo_attributes": attributes_schema(periods.population_years)}
 
-    def table(self, name: str) -> DataFrame:
-        """An input table as stored, in its declared layout if it has one."""
+    def table(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """An input table as stored, in the given layout or its declared one, if it has any."""
         if name not in self._tables:
-            reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
+            schema = schema or self._schemas.get(name)
+            reader = self.spark.read.schema(schema) if schema else self.spark.read
             self._tables[name] = reader.parquet(table_path(self.data_dir, name))
         return self._tables[name]
 
@@ -54,6 +70,14 @@ class InputTables:
         """Whether the table was supplied."""
         return name in self._tables or filesystem.exists(self.spark, table_path(self.data_dir, name))
 
+    def was_ingested(self, name: str) -> bool:
+        """Whether an ingest job keeps the table."""
+        return filesystem.exists(self.spark, f"{table_path(self.data_dir, name)}/{INGEST_MARKER}")
+
+    def generation(self, name: str) -> int:
+        """How often an ingest job has withdrawn rows from the table."""
+        return generation(self.spark, table_path(self.data_dir, name))
+
     def fits(self, name: str, limit: int) -> bool:
         """Whether the table's files are known to hold at most ``limit`` bytes. A replaced table has no known size."""
         path = table_path(self.data_dir, name)

@@ -2,5 +2,6 @@
 
 Each one processes the input files that have arrived since its last run, updates a stored table and
 returns that table. Progress is kept in the output folder, so a job that is started again with the
-same folder resumes where it stopped, without doubled or lost rows.
+same folder resumes where it stopped, without doubled or lost rows. If ingest has replaced a revised
+file meanwhile, the job reads its input again, and ends with what a fresh run would give.
 """

@@ -13,7 +13,7 @@ from metrolens.sinks.incremental import MergedTable
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import labor
 from metrolens.sources.feeds import Feeds
-from metrolens.streaming.running import catch_up_with_state, ready_to_join, stream_with_crosswalk
+from metrolens.streaming.running import StreamRun, ready_to_join, stream_with_crosswalk
 
 
 def rates_with_prior_year(rates: DataFrame) -> DataFrame:
@@ -57,7 +57,8 @@ def stream_unemployment_alerts(
     A revision corrects or withdraws an alert however late it comes. Only listed metros are kept in the state,
     so one that is listed later is followed from then on. Returns the alerts that stand.
     """
-    feeds, outputs = Feeds(spark, data_dir), Outputs(spark, output_dir)
+    feeds = Feeds(spark, data_dir)
+    run = StreamRun(feeds, Outputs(spark, output_dir), "unemployment_alerts", "labor_lines")
     lines, crosswalk = stream_with_crosswalk(feeds, "labor_lines", "line_no", files_per_batch)
     rates = labor.monthly_records(labor.filter_labor_series(labor.labor_records(lines)), crosswalk)
     rates, listed = ready_to_join(feeds, rates, feeds.metros().select("geo_id"), "metro_list", "line_no")
@@ -66,11 +67,12 @@ def stream_unemployment_alerts(
     verdicts = rates_with_prior_year(rates).withColumns(
         {"active": F.coalesce(rise >= min_rise, F.lit(False)), "year": F.year("month")}
     )
-    table = MergedTable(spark, outputs.tables.path("unemployment_alerts"), verdicts.schema, "year")
+    table = MergedTable(spark, run.path(), verdicts.schema, "year")
 
     def merge(changed: DataFrame, _: int) -> None:
         table.merge(materialize(changed), _apply_verdicts)
 
     writer = verdicts.writeStream.outputMode("update").foreachBatch(merge)
-    catch_up_with_state(writer, outputs, "unemployment_alerts", state_partitions)
+    run.catch_up_with_state(writer, state_partitions)
+    run.publish()
     return table.read().where("active").drop("active", "year")

@@ -14,7 +14,7 @@ from metrolens.sinks.incremental import BatchedTable, MergedTable, partition_val
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import permits
 from metrolens.sources.feeds import Feeds
-from metrolens.streaming.running import catch_up
+from metrolens.streaming.running import StreamRun
 
 _COUNTS = ", ".join(f"{name} bigint" for name in PERMIT_COLUMNS)
 _TOTALS = f"geo_id string, year int, records bigint, latest_month date, {_COUNTS}"
@@ -49,8 +49,9 @@ def stream_permit_totals(
     read anew from all of its lines so far, and its new sums replace its old ones. So lines wait for their headers,
     a late file counts in full, and a line that is delivered again counts once.
     """
-    feeds, outputs = Feeds(spark, data_dir), Outputs(spark, output_dir)
-    path, schema = outputs.tables.path, StructType.fromDDL
+    feeds = Feeds(spark, data_dir)
+    run = StreamRun(feeds, Outputs(spark, output_dir), "permit_totals", "permit_lines")
+    path, schema = run.path, StructType.fromDDL
     received = BatchedTable(spark, path("permit_lines_received"), schema(_LINES))
     sums = BatchedTable(spark, path("permit_file_sums"), schema(f"file_path string, {_TOTALS}"))
     totals = MergedTable(spark, path("permit_totals"), schema(_TOTALS), "year")
@@ -69,5 +70,6 @@ def stream_permit_totals(
 
     arriving = feeds.stream("permit_lines", files_per_batch).drop("landed_at")
     monthly = permits.select_period_files(arriving, monthly=permits.ALL_YEARS)
-    catch_up(monthly.writeStream.foreachBatch(add), outputs, "permit_totals")
+    run.catch_up(monthly.writeStream.foreachBatch(add))
+    run.publish()
     return totals.read().where(F.col("geo_id").isNotNull())

@@ -37,34 +37,57 @@ def stream_with_crosswalk(
     return ready_to_join(feeds, feeds.stream(table, files_per_batch), feeds.crosswalk(), "geo_crosswalk", row_number)
 
 
-def catch_up(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
-    """Process all unprocessed input in as many batches as the source asks for, then stop."""
-    _finish(_start(writer, outputs, name))
+class StreamRun:
+    """A run of the stream that keeps the table ``name`` current from the input table ``source``.
 
-
-def catch_up_with_state(writer: DataStreamWriter, outputs: Outputs, name: str, partitions: int | None) -> None:
-    """The same for a stream that keeps state in so many ``partitions``, by default one per core.
-
-    Each costs files in every batch, and their number is fixed when the stream first starts.
+    While the source only gains files, every run goes on where the last one stopped. Once ingest has withdrawn rows
+    from it, because a file was revised, the stream's state and tables no longer add up. So it reads the source again
+    from the start, into folders of that generation, and the earlier result stays current until it has caught up.
     """
-    settings = outputs.spark.conf
-    # A query copies the session's settings as it starts, so the change is undone right away.
-    with _SETTINGS_LOCK:
-        usual = settings.get(_PARTITIONS)
-        settings.set(_PARTITIONS, partitions or outputs.spark.sparkContext.defaultParallelism)
+
+    def __init__(self, feeds: Feeds, outputs: Outputs, name: str, source: str) -> None:
+        self._feeds, self._outputs, self._name, self._source = feeds, outputs, name, source
+        self._generation = feeds.generation(source)
+
+    def path(self, table: str | None = None) -> str:
+        """The folder of the stream's table, or of one that it works with."""
+        return f"{self._outputs.tables.root}/{self._folder(table or self._name)}"
+
+    def catch_up(self, writer: DataStreamWriter) -> None:
+        """Process all unprocessed input in as many batches as the source asks for, then stop."""
+        self._finish(self._start(writer))
+
+    def catch_up_with_state(self, writer: DataStreamWriter, partitions: int | None) -> None:
+        """The same for a stream that keeps state in so many ``partitions``, by default one per core.
+
+        Each costs files in every batch, and their number is fixed when the stream first starts.
+        """
+        spark = self._outputs.spark
+        # A query copies the session's settings as it starts, so the change is undone right away.
+        with _SETTINGS_LOCK:
+            usual = spark.conf.get(_PARTITIONS)
+            spark.conf.set(_PARTITIONS, partitions or spark.sparkContext.defaultParallelism)
+            try:
+                query = self._start(writer)
+            finally:
+                spark.conf.set(_PARTITIONS, usual)
+        self._finish(query)
+
+    def publish(self) -> None:
+        """Make this generation's folder the one that readers of the table find."""
+        self._outputs.tables.point_to(self._name, self._folder(self._name))
+
+    def _folder(self, name: str) -> str:
+        return f"{name}.{self._generation}" if self._generation else name
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        progress = self._outputs.progress_path(self._folder(self._name))
+        return writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+
+    def _finish(self, query: StreamingQuery) -> None:
         try:
-            query = _start(writer, outputs, name)
+            query.awaitTermination()
         finally:
-            settings.set(_PARTITIONS, usual)
-    _finish(query)
-
-
-def _start(writer: DataStreamWriter, outputs: Outputs, name: str) -> StreamingQuery:
-    return writer.option("checkpointLocation", outputs.progress_path(name)).trigger(availableNow=True).start()
-
-
-def _finish(query: StreamingQuery) -> None:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+            query.stop()
+        if self._feeds.generation(self._source) != self._generation:
+            raise RuntimeError(f"Rows were withdrawn from {self._source} while it was being read; run again.")

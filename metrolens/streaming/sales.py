@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metrolens.operators.geography import is_nation
 from metrolens.operators.panel import METRO_MONTH
-from metrolens.runtime import broadcast_if_small
-from metrolens.sinks.incremental import AppendedTable, BatchedTable, partition_values, read_if_written
+from metrolens.operators.rows import no_rows
+from metrolens.operators.skew import join_thin
+from metrolens.sinks.incremental import AppendedTable, BatchedTable, partition_values
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import sales
 from metrolens.sources.feeds import Feeds
-from metrolens.streaming.running import catch_up, catch_up_with_state, stream_with_crosswalk
+from metrolens.streaming.running import StreamRun, stream_with_crosswalk
 
 _SNAPSHOT_PRICES = {"price": 0, "prior_month_price": 1, "prior_year_price": 12}
 _SNAPSHOT_BUCKETS = 8
+_PAIRS = "row_id long, national_row_id long, geo_id string, month date, market_value long, national_value long"
 
 
 def _arriving_rows(feeds: Feeds, files_per_batch: int | None) -> DataFrame:
@@ -36,8 +39,9 @@ def stream_sales_dedup(
     A resend can come years late, so no watermark could ever release streaming state. Each batch is
     instead checked against the stored rows of the months it touches. A month is compacted after ``max_appends``.
     """
-    outputs = Outputs(spark, output_dir)
-    rows = _arriving_rows(Feeds(spark, data_dir), files_per_batch).select(
+    feeds = Feeds(spark, data_dir)
+    run = StreamRun(feeds, Outputs(spark, output_dir), "distinct_sales", "sales_export")
+    rows = _arriving_rows(feeds, files_per_batch).select(
         *METRO_MONTH,
         F.col("price").alias("median_sale_price"),
         "median_dom",
@@ -46,13 +50,14 @@ def stream_sales_dedup(
         "price_drops",
         "inventory",
     )
-    table = AppendedTable(spark, outputs.tables.path("distinct_sales"), rows.schema, "month")
+    table = AppendedTable(spark, run.path(), rows.schema, "month")
 
     def append(batch: DataFrame, _: int) -> None:
         table.append_unseen(batch)
         table.compact(max_appends)
 
-    catch_up(rows.writeStream.foreachBatch(append), outputs, "distinct_sales")
+    run.catch_up(rows.writeStream.foreachBatch(append))
+    run.publish()
     return table.read()
 
 
@@ -98,15 +103,17 @@ def stream_market_snapshot(
     A late row corrects the earlier prices but never moves the latest month back. A batch appends what it knows of
     its own markets, and the versions of a market are resolved on reading, and for good after ``max_appends``.
     """
-    feeds, outputs = Feeds(spark, data_dir), Outputs(spark, output_dir)
+    feeds = Feeds(spark, data_dir)
+    run = StreamRun(feeds, Outputs(spark, output_dir), "market_snapshot", "sales_export")
     rows = _arriving_rows(feeds, files_per_batch).select(*METRO_MONTH, *sales.ARRIVAL_ORDER, "price")
-    table = AppendedTable(spark, outputs.tables.path("market_snapshot"), _snapshots(rows).schema, "bucket")
+    table = AppendedTable(spark, run.path(), _snapshots(rows).schema, "bucket")
 
     def append(batch: DataFrame, _: int) -> None:
         table.append(_snapshots(batch))
         table.compact(max_appends, _resolved)
 
-    catch_up(rows.writeStream.foreachBatch(append), outputs, "market_snapshot")
+    run.catch_up(rows.writeStream.foreachBatch(append))
+    run.publish()
     return _resolved(table.read()).select(*METRO_MONTH, *_SNAPSHOT_PRICES)
 
 
@@ -114,7 +121,7 @@ def _pairs(rows: DataFrame, nation: DataFrame, max_days_apart: int) -> DataFrame
     """The metro rows among ``rows``, each with the national rows of its month that were loaded close enough to it."""
     partners = nation.selectExpr("row_id AS national_row_id", "month", "price AS national_value", "loaded_at AS known")
     close = F.abs(F.col("known") - F.col("loaded_at")) <= F.expr(f"INTERVAL {max_days_apart:d} DAYS")
-    paired = rows.where(~is_nation()).join(partners, "month").where(close)
+    paired = join_thin(rows.where(~is_nation()), partners, ["month"]).where(close)
     return paired.selectExpr("row_id", "national_row_id", *METRO_MONTH, "price AS market_value", "national_value")
 
 
@@ -131,22 +138,24 @@ def stream_price_vs_nation(
     The ``loaded_at`` of partners is at most ``max_days_apart`` apart. Each batch is paired with the stored rows of
     its months, so rows may arrive in any order and none is ever too late. A pair belongs to its later row's batch.
     """
-    outputs = Outputs(spark, output_dir)
-    dated = _arriving_rows(Feeds(spark, data_dir), files_per_batch)
+    feeds = Feeds(spark, data_dir)
+    run = StreamRun(feeds, Outputs(spark, output_dir), "price_vs_nation", "sales_export")
+    dated = _arriving_rows(feeds, files_per_batch)
     rows = dated.where((F.col("region_type") == sales.METRO) | is_nation())
     rows = rows.select(*METRO_MONTH, *sales.ARRIVAL_ORDER, "price")
-    received = BatchedTable(spark, outputs.tables.path("price_rows_received"), rows.schema)
-    pairs = BatchedTable(spark, outputs.tables.path("price_vs_nation"), _pairs(rows, rows, max_days_apart).schema)
+    received = BatchedTable(spark, run.path("price_rows_received"), rows.schema)
+    pairs = BatchedTable(spark, run.path(), StructType.fromDDL(_PAIRS))
 
     def pair(batch: DataFrame, number: int) -> None:
         received.write_batch(number, batch.hint("rebalance", "month"), partition="month")
         new = received.read_batch(number)
         old = received.read_before(number).where(F.col("month").isin(partition_values(new, "month")))
-        new_nation, whole_nation = (broadcast_if_small(df.where(is_nation())) for df in (new, new.unionByName(old)))
+        new_nation, whole_nation = (df.where(is_nation()) for df in (new, new.unionByName(old)))
         found = _pairs(new, whole_nation, max_days_apart).unionByName(_pairs(old, new_nation, max_days_apart))
         pairs.write_batch(number, found)
 
-    catch_up(rows.writeStream.foreachBatch(pair), outputs, "price_vs_nation")
+    run.catch_up(rows.writeStream.foreachBatch(pair))
+    run.publish()
     return pairs.read().drop(pairs.batch_column)
 
 
@@ -164,9 +173,10 @@ def stream_arrival_monitor(
     A row's delay runs from the first day of the month it describes. The state is one row per day, so
     it needs no watermark and no row is ever dropped.
     """
-    outputs = Outputs(spark, output_dir)
+    feeds, outputs = Feeds(spark, data_dir), Outputs(spark, output_dir)
+    run, tables = StreamRun(feeds, outputs, "sales_arrivals", "sales_export"), outputs.tables
     day, delay = F.col("loaded_at").cast("date"), F.col("delay")
-    rows = sales.parse_sales(Feeds(spark, data_dir).stream("sales_export", files_per_batch)).select(
+    rows = sales.parse_sales(feeds.stream("sales_export", files_per_batch)).select(
         day.alias("arrival_day"), F.when(F.col("table_id").isNotNull(), F.datediff(day, "month")).alias("delay")
     )
     days = rows.groupBy("arrival_day").agg(
@@ -177,8 +187,8 @@ def stream_arrival_monitor(
     )
 
     def replace(all_days: DataFrame, _: int) -> None:
-        outputs.tables.overwrite_table("sales_arrivals", all_days)
+        tables.overwrite_table("sales_arrivals", all_days)
 
     writer = days.writeStream.outputMode("complete").foreachBatch(replace)
-    catch_up_with_state(writer, outputs, "sales_arrivals", state_partitions)
-    return read_if_written(spark, outputs.tables.path("sales_arrivals"), days.schema)
+    run.catch_up_with_state(writer, state_partitions)
+    return tables.scan_table("sales_arrivals") if tables.has("sales_arrivals") else no_rows(spark, days.schema)

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import csv
 import os
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from metrolens.operators.rows import local_rows
 from metrolens.plans.landing.ingest import ingest_landed_files
 from metrolens.plans.landing.typed import stack_downloads
 from metrolens.plans.landing.validation import validate_sales_export
 from metrolens.schemas import INPUT_SCHEMAS, MissingColumnsError
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import files
+from metrolens.sources.entries import join_entries
+from metrolens.sources.lines import scan_lines
 from tests.building import land, month
 from tests.comparing import assert_rows
+from tests.plain_reading import entries
 from tests.settings import configured
 
 EXPORT_COLUMNS = [name for name in INPUT_SCHEMAS["sales_export"].names if name not in ("row_id", "loaded_at")]
@@ -126,3 +131,62 @@ def test_a_missing_column_stops_the_run_before_anything_is_written(spark, tmp_pa
 def test_an_empty_landing_folder_is_an_error(spark, tmp_path, output_dir):
     with pytest.raises(FileNotFoundError):
         ingest_landed_files(spark, str(tmp_path), output_dir)
+
+
+def test_one_large_csv_with_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    names = ['Says "hi",\r\nover\n\nlines', '"\n1,looks like a record\n', "plain", "x\n" * 900]
+    rows = [{"table_id": str(n), "region_name": names[n % 3 if n % 300 else 3]} for n in range(900)]
+    write_export(tmp_path / "export" / "a.csv", rows, EXPORT_COLUMNS)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        assert scan_lines(spark, str(tmp_path / "export")).select(F.spark_partition_id()).distinct().count() > 20
+        export = files.scan_sales_export(spark, str(tmp_path / "export"))
+    expected = [(place, *row.values()) for place, row in enumerate(rows, start=1)]
+    assert_rows(export.select("row_id", "table_id", "region_name"), expected)
+
+
+def random_lines(spark):
+    dice = random.Random(7)
+    texts = {f"{size}.csv": ["".join(dice.choices('aaaaaa,"', k=3)) for _ in range(size)] for size in (1, 2, 30, 400)}
+    texts["unclosed.csv"] = ["a", 'b"', *"cdefghi"]
+    numbered = {path: [(3 * place + 1, text) for place, text in enumerate(own)] for path, own in texts.items()}
+    rows = [(path, 0, *line, None) for path, own in numbered.items() for line in own]
+    columns = "file_path string, part long, line_no long, line_text string, landed_at timestamp_ntz"
+    return numbered, local_rows(spark, dice.sample(rows, len(rows)), columns)
+
+
+@pytest.mark.parametrize("block_lines", [1, 10, 10_000])
+def test_entries_are_the_same_wherever_blocks_are_cut(spark, block_lines):
+    numbered, lines = random_lines(spark)
+    expected = [(path, *entry) for path, own in numbered.items() for entry in entries(own, multiline=True)]
+    assert_rows(join_entries(lines, block_lines).select("file_path", "line_no", "line_text"), expected)
+
+
+def test_an_unclosed_quote_gathers_a_bounded_number_of_lines_and_loses_none(spark):
+    joined = join_entries(random_lines(spark)[1].where("file_path = 'unclosed.csv'"), block_lines=4, max_lines=9)
+    expected = [(1, "a", False), (4, 'b"\nc\nd', False), (13, "e\nf\ng", True), (22, "h\ni", True)]
+    assert_rows(joined.select("line_no", "line_text", "is_rest"), expected)
+
+
+def test_surplus_fields_reach_a_quarantine_and_never_a_table(spark, tmp_path, output_dir, caplog):
+    narrow, wide = "RegionID,RegionName,2014-01,2014-02", "RegionID,RegionName,2014-01,2014-02,2014-03,2014-04"
+    ragged = "1,A,100,1,234"
+    housing = {"Metro_zhvi.csv": [narrow, ragged, "2,B,5"], "Metro_ZORI.csv": [wide, ragged]}
+    rows = files.scan_wide_metrics(spark, land(tmp_path / "housing", housing), output_dir=output_dir)
+    assert_rows(rows.select("metric", "amount"), [("home_value", [5, None]), ("average_rent", [100, 1, 234, None])])
+    metros = land(tmp_path / "metros", {"list.csv": ["Geo_Name,Geo_ID", "Alpha, TX,10000", '"Beta, MA",20000']})
+    assert_rows(files.scan_metro_dimension(spark, metros, output_dir=output_dir), [("20000", "Beta, MA")])
+
+    found = Outputs(spark, output_dir).findings.scan_table
+    assert_rows(found("rejected_housing_lines"), [("Metro_zhvi.csv", 2, "too_many_fields", ragged)])
+    assert_rows(found("rejected_metro_list_lines"), [("list.csv", 2, "too_many_fields", "Alpha, TX,10000")])
+    assert "rejected_housing_lines: 1 rows" in caplog.text
+
+
+def test_an_unquoted_price_with_a_comma_is_not_accepted_as_one_dollar(spark, tmp_path, output_dir):
+    values = {"table_id": "1", "period_begin": "6/1/20", "median_sale_price": "$1,250K"}
+    line = ",".join(values.get(name, "") for name in EXPORT_COLUMNS)
+    folder = land(tmp_path / "export", {"a.csv": [",".join(EXPORT_COLUMNS), line]})
+    assert validate_sales_export(spark, folder, output_dir).isEmpty()
+    outputs = Outputs(spark, output_dir)
+    assert outputs.tables.row_count("accepted_sales") == 0
+    assert_rows(outputs.findings.scan_table("rejected_sales_lines"), [("a.csv", 2, "too_many_fields", line)])

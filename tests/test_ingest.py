@@ -14,7 +14,7 @@ from metrolens.plans.landing.ingest import ingest_landed_files
 from metrolens.plans.landing.typed import housing_metrics_long
 from metrolens.runtime import run_together
 from metrolens.schemas import INPUT_SCHEMAS
-from metrolens.sinks.landing import AppendOnlyTables
+from metrolens.sinks.landing import LandedTables
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources.feeds import Feeds
 from metrolens.streaming.permits import stream_permit_totals
@@ -59,8 +59,8 @@ def test_streams_over_a_second_ingest_equal_a_fresh_run(spark, tmp_path, output_
 
     counts = ingest_landed_files(spark, land(landing, {"labor/a.txt": ["edited"]}), data_dir)
     assert {("sales_export", 4), ("labor_lines", 3), ("permit_lines", 6)} <= set(counts.collect())
-    assert_rows(findings.scan_table("changed_files", ["feed", "part_path"]), [("labor", "a.txt")])
-    assert_rows(Feeds(spark, data_dir).table("failed_sales_casts"), [("a.csv", "inventory", "1,234")])
+    assert_rows(findings.scan_table("rejected_lines"), [("a.txt", 1, "no_labor_record", "edited", "labor")])
+    assert_rows(findings.scan_table("failed_casts"), [("sales", "a.csv", "inventory", "1,234")])
     assert_rows(Feeds(spark, data_dir).sales().select("row_id", "price"), enumerate([9000, 1000, 2000, 3000], 1))
 
 
@@ -112,7 +112,7 @@ def test_permit_jobs_open_only_the_folders_of_their_years(spark, tmp_path, outpu
 
 def test_a_permit_table_without_folders_stays_so(spark, tmp_path, output_dir, monkeypatch):
     with monkeypatch.context() as patch:
-        patch.setattr(AppendOnlyTables, "is_flat", lambda self, name: True)
+        patch.setattr(LandedTables, "is_flat", lambda self, name: True)
         ingest_landed_files(spark, land(tmp_path / "landing", {"permits/ma2001c.txt": PERMIT_HEADERS}), output_dir)
     ingest_landed_files(spark, land(tmp_path / "landing", {"permits/ma2002c.txt": PERMIT_HEADERS}), output_dir)
     assert_rows(Feeds(spark, output_dir).permit_files(range(2020, 2021)).select("month_number"), [(1,), (2,)])

@@ -29,9 +29,10 @@ ACCOUNT = [
     ("late/Metro_price_cut.csv", "housing", 3, 0, 0, 1, 0),
     ("late/metro_list.csv", "metro_list", 3, 0, 0, 0, 0),
 ]
+EMPTY = ("Metro_empty.csv", "housing", 1, 0, 0, 0, 0)
 
 
-@pytest.mark.parametrize(("step", "call"), [("move", 11), ("set_marker", 3)])
+@pytest.mark.parametrize(("step", "call"), [("move", 11), ("create_whole", 2)])
 def test_a_stopped_or_repeated_run_adds_nothing_twice(spark, messy_dir, output_dir, step, call):
     with stopped(filesystem, step, call):
         downloads_incremental_ingest(spark, messy_dir, output_dir)
@@ -42,13 +43,16 @@ def test_a_stopped_or_repeated_run_adds_nothing_twice(spark, messy_dir, output_d
 
 
 def test_raw_files_become_tables_that_other_jobs_read(spark, tmp_path, output_dir):
-    account = downloads_incremental_ingest(spark, land(tmp_path / "pulls", PULLS), output_dir, earlier_runs=())
-    assert_rows(account.drop("load_run"), [(path, kind, *counts) for path, kind, _, *counts in ACCOUNT])
+    folder, expected = land(tmp_path / "pulls", PULLS | {"Metro_empty.csv": []}), [*ACCOUNT, EMPTY]
+    account = downloads_incremental_ingest(spark, folder, output_dir, earlier_runs=())
+    assert_rows(account.drop("load_run"), [(path, kind, *counts) for path, kind, _, *counts in expected])
+    assert housing_all_metrics(spark, folder).where("metric = 'Metro_empty.csv'").count() == 3
     feeds, zhvi, labor = Feeds(spark, output_dir), "july/Metro_zhvi.csv", "august/metro_series_update.txt"
     rejected = [(zhvi, 5, "too_many_fields"), (zhvi, 6, "bad_quoting"), ("late/Metro_price_cut.csv", 2, "bad_header")]
     rejected += [(labor, 4, "no_labor_record"), (labor, 5, "no_labor_record")]
-    assert_rows(feeds.table("rejected_download_lines").drop("line_text"), rejected)
-    assert_rows(feeds.table("bad_download_values"), [(zhvi, 4, "n/a"), (zhvi, 4, "1,234"), (labor, 3, "4.6\tP")])
+    assert_rows(feeds.table("rejected_download_lines").drop("line_text", "file_type"), rejected)
+    bad_values = feeds.table("bad_download_values").select("file_path", "line_no", "raw_text")
+    assert_rows(bad_values, [(zhvi, 4, "n/a"), (zhvi, 4, "1,234"), (labor, 3, "4.6\tP")])
     assert_rows(feeds.current_rates(), [("10000", JANUARY, 4.5)])
     assert_rows(feeds.housing().where("metro_stock > 0"), [("10000", FEBRUARY, "Alpha", 101.0, None, None, 55.0)])
 
