@@ -1,50 +1,48 @@
 """Extracting the main text of web pages as their maximum-scoring subsequence.
 
 After Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence Segmentation" (2009).
-A word scores the probability that such a word is content, and a tag costs in proportion to the probability that
-such a tag is not. One linear scan finds the contiguous region with the highest total.
+A word scores the probability that it is content, and a tag costs the more, the likelier it is to lie outside the
+content. One linear scan finds the contiguous region with the highest total.
 
-The probabilities are counted on labelled pages, per kind of token and its setting: inside or outside the page's
-chief ``article`` or ``main`` element, or on a page without one. Every labelled page also teaches that last setting.
+The probabilities come from a logistic regression on labelled pages. Its features are the names of the elements
+around a token and the part that each plays, the page's headline and densest text, and the length and the share of
+links of the token's line. None of them decides anything by itself.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import lru_cache
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrolens.llm.markup import BLOCK_TAGS, FURNITURE, INLINE_TAGS, LINK_WORDS, OTHER_TAG, WORDS, Token, read_page
-from metrolens.llm.support.frames import Kernel, column, lottery, with_computed
+from metrolens.llm.layouts import labelled_page
+from metrolens.llm.markup import Element, Token, read_page
+from metrolens.llm.support.arrays import offsets_of
+from metrolens.llm.support.frames import column, lottery, with_computed
 
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
-# The words that it takes to make up for one tag that is surely no content.
+# The words that it takes to make up for one tag that is surely outside the content.
 TAG_COST = 3.25
-# What is assumed before any page is seen, and how many observations that is worth.
-_PRIOR_WEIGHT = 20
-_PROSE = frozenset({WORDS, "blockquote", "br", "h1", "h2", "h3", "h4", "p", "pre"} | INLINE_TAGS - {"a", "img"})
+# Words inside the region that are less likely than this to be content interrupt it, as an advert does.
+INTERRUPTION = 0.3
+MAX_EXAMPLES = 2_000_000
+_WORD, _TAG = "word ", "tag "
+_STEPS, _RIDGE = 150, 0.03
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """How often each ``(setting, feature)`` was content, and how often it was seen."""
+    """What each feature of a word, and each of a tag, adds to its log odds of belonging to the content."""
 
-    counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
-
-    def weights(self, setting: str) -> dict[str, float]:
-        """The score of every feature in a setting: positive for words, negative for tags."""
-        scores = {}
-        for feature in {WORDS, LINK_WORDS, FURNITURE, OTHER_TAG} | INLINE_TAGS | BLOCK_TAGS:
-            prior = {INSIDE: 0.999, OUTSIDE: 0.001, UNMARKED: 0.9 if feature in _PROSE else 0.1}[setting]
-            content, seen = self.counts.get((setting, feature), (0, 0))
-            share = (content + _PRIOR_WEIGHT * prior) / (seen + _PRIOR_WEIGHT)
-            scores[feature] = share if feature in (WORDS, LINK_WORDS) else TAG_COST * (share - 1)
-        return scores
+    weights: Mapping[str, float]
 
 
 def fit_content_model(
@@ -54,37 +52,38 @@ def fit_content_model(
     html_col: str = "html",
     label_col: str | None = None,
     max_pages: int = 2000,
+    composed_pages: int = 3000,
 ) -> ContentModel:
-    """Count the weights on a sample, drawn by id, of at most ``max_pages`` whole pages.
+    """Fit the weights on ``composed_pages`` from ``layouts``, and on at most ``max_pages`` whole labelled ``pages``.
 
-    ``label_col`` holds a page's main text, a line per block. A page without it is labelled by its own markup if it
-    has an ``article`` or ``main`` element, and is skipped if not. With no labelled page the model keeps its priors.
+    ``label_col`` holds a page's main text, a line per block; the sample is drawn by id. Pages without a label or
+    without markup teach nothing, so with no such column, or no rows, the model knows the composed layouts alone.
     """
-    label = column(label_col) if label_col else F.lit(None)
-    rows = pages.select(column(html_col).cast("string"), label.cast("string"), lottery(column(id_col)))
-    drawn = rows.toDF("html", "label", "draw").where(F.col("draw") * pages.count() < 1.2 * max_pages)
-    sample = drawn.orderBy("draw", "html").limit(max_pages)
-    tallies = sample.mapInArrow(_count_features, "setting string, feature string, content long, seen long")
-    totals = tallies.groupBy("setting", "feature").sum("content", "seen").collect()
-    return ContentModel({(setting, feature): (content, seen) for setting, feature, content, seen in totals})
+    seeds = pages.sparkSession.range(composed_pages)
+    labelled = seeds.mapInArrow(_compose_pages, "html string, label string")
+    if label_col:
+        rows = pages.select(column(html_col).cast("string"), column(label_col).cast("string"), lottery(column(id_col)))
+        rows = rows.toDF("html", "label", "draw").dropna()
+        drawn = rows.where(F.col("draw") * rows.count() < 1.2 * max_pages)
+        labelled = labelled.union(drawn.orderBy("draw", "html").limit(max_pages).drop("draw"))
+    tallies = labelled.mapInArrow(_count_examples, "features string, content long, seen long")
+    examples = tallies.groupBy("features").sum("content", "seen").limit(MAX_EXAMPLES + 1).toArrow()
+    if examples.num_rows > MAX_EXAMPLES:
+        raise ValueError(f"The sample has over {MAX_EXAMPLES} kinds of token; lower max_pages.")
+    return ContentModel(_regression(*examples.sort_by("features").columns) if examples.num_rows else {})
 
 
 def extract_main_text(pages: DataFrame, model: ContentModel, *, html_col: str = "html") -> DataFrame:
     """Add the main ``text`` of each page, in place of any column of that name.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
-    breaks. Menus, forms, adverts, reader comments and the like are left out even from the middle of the region.
+    breaks. What scores as a menu, form, advert or reader comment is left out even from the middle of the region.
 
     A null or empty page, or one without content, gives the empty text. Pages of any length are read whole, and of
     regions with equal scores the first wins. Pages are read one by one without a shuffle, so repeated rows and
     other columns stay as they are. No rows give no rows.
     """
-    weights = {setting: model.weights(setting) for setting in (INSIDE, OUTSIDE, UNMARKED)}
-
-    def make_kernel() -> Kernel:
-        return lambda batch: {"text": pa.array([_main_text(page or "", weights) for page in batch.to_pylist()])}
-
-    return with_computed(pages, column(html_col).cast("string"), make_kernel, "text string")
+    return with_computed(pages, column(html_col).cast("string"), lambda: _Extractor(model).extract, "text string")
 
 
 def best_region(scores: Sequence[float]) -> slice:
@@ -99,47 +98,91 @@ def best_region(scores: Sequence[float]) -> slice:
     return region
 
 
-def _setting(token: Token, landmark: int | None) -> str:
-    return UNMARKED if landmark is None else INSIDE if token.landmark == landmark else OUTSIDE
+class _Extractor:
+    def __init__(self, model: ContentModel) -> None:
+        self._weights, self._known = model.weights, {name.partition(" ")[2] for name in model.weights}
+        self._chance = lru_cache(maxsize=1 << 14)(self._probability)
+
+    def extract(self, pages: pa.Array) -> dict[str, pa.Array]:
+        return {"text": pa.array([self._main_text(page or "") for page in pages.to_pylist()])}
+
+    def _main_text(self, page: str) -> str:
+        tokens = read_page(page, self._known)
+        judged = [(token, self._chance(token.setting, token.shape)) for token in tokens]
+        region = best_region([chance * one.words if one.words else _cost(one, chance) for one, chance in judged])
+        kept = [token for token, chance in judged[region] if chance >= INTERRUPTION or not token.words]
+        return "\n".join(text for _, text in _lines(kept) if text)
+
+    def _probability(self, setting: frozenset[str], shape: tuple[str, ...]) -> float:
+        return (1 + math.tanh(math.fsum(self._weights.get(one, 0) for one in _features(setting, shape)) / 2)) / 2
 
 
-def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[int, str]]:
-    """Each block's number of tokens and its text. The tags between two blocks come as one without text."""
+def _cost(token: Token, chance: float) -> float:
+    """A doubtful tag costs little, lest it cut a short headline off its article. White space is free."""
+    return 0.0 if token.text else TAG_COST * (chance - 1) ** 3
+
+
+def _features(setting: frozenset[str], shape: tuple[str, ...]) -> list[str]:
+    return [(_WORD if shape else _TAG) + name for name in ("#any", *setting, *shape)]
+
+
+def _lines(tokens: Sequence[Token]) -> Iterator[tuple[int, str]]:
+    """Each line's number of tokens and its text. The tags between two lines come as one without text."""
     for _, group in groupby(tokens, lambda token: token.text is None):
         texts = [token.text or "" for token in group]
         yield len(texts), " ".join("".join(texts).split())
 
 
-def _main_text(page: str, weights: Mapping[str, Mapping[str, float]]) -> str:
-    tokens, landmark = read_page(page)
-    region = best_region([weights[_setting(token, landmark)][token.feature] * token.size for token in tokens])
-    return "\n".join(text for _, text in _blocks(tokens[region]) if text)
+def _labels(tokens: Sequence[Token], main_text: str) -> list[bool]:
+    """A word is content if its line is in ``main_text``, and a tag if it is in or around the box of all such words."""
+    wanted = {" ".join(line.split()) for line in main_text.splitlines()} - {""}
+    in_line = [text in wanted for size, text in _lines(tokens) for _ in range(size)]
+    places = [place for place, token in enumerate(tokens) if in_line[place] and token.words]
+    if not places:
+        return [False] * len(tokens)
+    around_last = set(_lineage(tokens[places[-1]].element))
+    box, *outer = [one for one in _lineage(tokens[places[0]].element) if one in around_last and one.name != "p"]
+    if box.name not in ("", "body"):
+        places += [place for place, token in enumerate(tokens) if token.element is box]
+    region, holders = range(min(places) - 1, max(places) + 2), set(outer)
+    return [in_line[at] if one.words else at in region or one.element in holders for at, one in enumerate(tokens)]
+
+
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
 
 
-def _labels(tokens: Sequence[Token], landmark: int | None, main_text: str | None) -> list[bool]:
-    """Whether each token is content: in the landmark, or else in or between the blocks of ``main_text``."""
-    if main_text is None:
-        return [token.landmark == landmark for token in tokens]
-    lines = {" ".join(line.split()) for line in main_text.splitlines()} - {""}
-    texts = [text for size, text in _blocks(tokens) for _ in range(size)]
-    places = [place for place, text in enumerate(texts) if text in lines]
-    region = range(places[0], places[-1]) if places else ()
-    return [
-        text in lines if text else place in region or token.landmark == landmark
-        for place, (token, text) in enumerate(zip(tokens, texts, strict=True))
-    ]
+def _compose_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pages, labels = zip(*map(labelled_page, batch["id"].to_pylist()), strict=True)
+        yield pa.record_batch({"html": pages, "label": labels})
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tokens that are alike count once per page, so that a long page weighs no more than a short one."""
     seen, content = Counter(), Counter()
     for row in (row for batch in batches for row in batch.to_pylist()):
-        tokens, landmark = read_page(row["html"] or "")
-        if landmark is None and row["label"] is None:
-            continue
-        for token, is_content in zip(tokens, _labels(tokens, landmark, row["label"]), strict=True):
-            for setting in {_setting(token, landmark), UNMARKED}:
-                seen[setting, token.feature] += token.size
-                content[setting, token.feature] += token.size * is_content
+        tokens = read_page(row["html"])
+        for kind, is_content in set(zip([token[:2] for token in tokens], _labels(tokens, row["label"]), strict=True)):
+            seen[kind] += 1
+            content[kind] += is_content
     if seen:
-        rows = [(*key, content[key], count) for key, count in seen.items()]
-        yield pa.record_batch(list(map(list, zip(*rows, strict=True))), ["setting", "feature", "content", "seen"])
+        names = ["\n".join(sorted(_features(*kind))) for kind in seen]
+        yield pa.record_batch({"features": names, "content": list(map(content.get, seen)), "seen": list(seen.values())})
+
+
+def _regression(features: pa.ChunkedArray, content: pa.ChunkedArray, seen: pa.ChunkedArray) -> dict[str, float]:
+    """Ridge logistic regression on examples that each stand for ``seen`` tokens, by gradient steps with momentum."""
+    listed = pc.split_pattern(features.combine_chunks(), "\n")
+    coded, sizes = pc.list_flatten(listed).dictionary_encode(), pc.list_value_length(listed).to_numpy()
+    columns, starts = coded.indices.to_numpy().astype(np.intp), offsets_of(sizes)[:-1]
+    content, seen = content.to_numpy(), seen.to_numpy()
+    weights, momentum, energy = np.zeros((3, len(coded.dictionary)))
+    for step in range(_STEPS):
+        chances = (1 + np.tanh(np.add.reduceat(weights[columns], starts) / 2)) / 2
+        gradient = np.bincount(columns, np.repeat(chances * seen - content, sizes)) + _RIDGE * weights
+        momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.95 * energy + 0.05 * gradient**2
+        weights -= 0.6 * (1 - step / _STEPS) * momentum / np.sqrt(energy + 1e-12)
+    return dict(zip(coded.dictionary.to_pylist(), weights.tolist(), strict=True))

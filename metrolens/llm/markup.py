@@ -1,14 +1,20 @@
-"""Reading a page as a flat sequence of tags and runs of text, in one pass that tolerates broken markup."""
+"""Reading a page as a flat sequence of tags and runs of text, each described by where it stands.
+
+Reading takes linear time and tolerates broken markup. Only what a browser would not show is left out. What any
+name or shape says about content is not decided here, but learned.
+"""
 
 from __future__ import annotations
 
 import html
 import re
 from collections import Counter
+from collections.abc import Container
+from dataclasses import dataclass
+from functools import lru_cache
+from itertools import groupby
 from typing import NamedTuple
 
-WORDS, LINK_WORDS, FURNITURE, OTHER_TAG = "#words", "#link", "#furniture", "#other"
-
 # Elements that do not break a line, those that do, and those without an end tag.
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike "
@@ -21,18 +27,10 @@ BLOCK_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
-
-# Elements, and words of class names, ids and roles, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
-)
-_DESCRIBING_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_UNSHOWN_TAGS = frozenset("audio canvas object svg template video".split())
+# These names say nothing about what an element holds.
+_NEUTRAL_TAGS = INLINE_TAGS - {"label"} | {"", "br", "div", "html", "body"}
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
@@ -47,28 +45,40 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Token(NamedTuple):
-    """A tag or a run of ``size`` words. ``text`` is what it adds to its line; ``None`` ends the line."""
+    """A tag, or a run of so many ``words``. ``text`` is what it adds to its line; ``None`` ends the line.
 
-    feature: str
-    size: int
+    Its ``setting`` describes all elements around it. A run also has the ``shape`` of its line, and a tag has none.
+    """
+
+    setting: frozenset[str]
+    shape: tuple[str, ...]
+    words: int
     text: str | None
-    landmark: int
+    element: Element
 
 
-class _Element(NamedTuple):
-    """An open element. Articles are numbered from 1 as landmarks, the main element is -1, and elsewhere is 0."""
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element and what it holds: words outside and inside links, and those directly in it or in its paragraphs."""
 
     name: str
-    landmark: int
-    is_furniture: bool
-    is_link: bool
-
-
-def read_page(page: str) -> tuple[list[Token], int | None]:
-    """The page's tokens, and its chief landmark: the article with the most words, else the main element, else none.
-
-    Scripts, styles and comments give no tokens. A menu, footer, form, advert or the like gives one, without its text.
-    """
+    parent: Element | None
+    labels: tuple[str, ...] = ()
+    id_words: tuple[str, ...] = ()
+    is_hidden: bool = False
+    is_link: bool = False
+    prose: int = 0
+    linked: int = 0
+    own: int = 0
+    running: int = 0
+    unheaded: int = 0
+    has_heading: bool = False
+    has_headline: bool = False
+    setting: frozenset[str] = frozenset()
+
+
+def read_page(page: str, known: Container[str] | None = None) -> list[Token]:
+    """The page's tokens. If only some features are ``known`` to matter, settings are limited to those."""
     reader, parts = _Reader(), _MARKUP.split(page.removeprefix("\ufeff"))
     reader.text(parts[0])
     for closing, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
@@ -78,73 +88,127 @@ def read_page(page: str) -> tuple[list[Token], int | None]:
             reader.start_tag(name.lower(), attributes)
         if text:
             reader.text(text)
-    landmarks = [landmark for landmark, words in reader.words.items() if landmark and words]
-    return reader.tokens, max(landmarks, key=lambda landmark: (landmark > 0, reader.words[landmark]), default=None)
+    _describe(reader.elements, known)
+
+    tokens = []
+    for _, group in groupby(reader.pieces, lambda piece: piece[1] is None):
+        line = list(group)
+        words, linked = sum(one[0] for one in line), sum(one[0] for one in line if one[2].is_link)
+        shape = f"#words {min(words.bit_length(), 6)}", f"#links {2 * linked // max(words, 1)}"
+        shape += ("#all prose",) if words == reader.elements[0].prose and not linked else ()
+        tokens += [Token(element.setting, shape if size else (), size, text, element) for size, text, element in line]
+    return tokens
+
+
+def _describe(elements: list[Element], known: Container[str] | None) -> None:
+    """Give every element its setting: its parent's, and what its own names and its place on the page add.
+
+    The story is the largest element that a headline heads, and the densest has the most running text of its own.
+    """
+    root, headed = elements[0], []
+    for element in reversed(elements[1:]):
+        parent = element.parent
+        parent.prose, parent.linked = parent.prose + element.prose, parent.linked + element.linked
+        parent.running += element.prose if element.name == "p" or element.name in INLINE_TAGS else 0
+        parent.has_heading |= element.name in _HEADINGS
+        parent.has_headline |= element.has_headline
+        # A headline heads the first element around it that has more to read and is no header.
+        if (element.name == "h1" and element.prose) or (element.unheaded and element.name in ("header", "hgroup")):
+            element.unheaded = element.prose
+        if element.unheaded == element.prose:
+            parent.unheaded += element.unheaded
+        elif (element.unheaded or (element.name == "article" and element.has_headline)) and element.name != "body":
+            headed.append(element)
+    story = max(headed, key=lambda one: one.prose, default=None)
+    boxes = [one for one in elements if one.name != "p" and one.name not in INLINE_TAGS]
+    densest = max(boxes, key=lambda one: one.running + one.own)
+    places = {"#page": root, "#densest": densest}
+    places["#around densest"] = densest.parent if densest.parent and densest.parent.has_heading else None
+    if story:
+        places = {f"{name} beside a story": place for name, place in places.items()} | {"#story": story}
+    for element in elements:
+        features = [*[name for name, place in places.items() if place is element], *_cues(element, root, story)]
+        inherited = element.parent.setting if element.parent else frozenset()
+        added = [one for one in features if one not in inherited and (known is None or one in known)]
+        element.setting = inherited.union(added) if added else inherited
+
+
+def _cues(element: Element, root: Element, story: Element | None) -> list[str]:
+    """An element's names, each with the part that it plays: "sidebar" says less of a box that wraps the story."""
+    tag = () if element.name in _NEUTRAL_TAGS else (f"<{element.name}>",)
+    if not (names := (*tag, *element.labels, *element.id_words)) or element.name in ("html", "body"):
+        return []
+    if element.name in INLINE_TAGS and (element.parent.own or element.parent.name in ("code", "pre")):
+        parts = ["inline"]
+    elif element.name in _HEADINGS:
+        parts = ["heading"]
+    elif element.has_headline or (not story and 4 * element.prose > 3 * root.prose):
+        parts = ["wrapper"]
+    elif not story and 2 * element.prose > root.prose:
+        parts = ["bulk"]
+    else:
+        parts = ["box", "links" if element.linked > element.prose else "text"]
+    is_section = (element.has_heading or element.name == "section") and 4 * element.linked < element.prose
+    if "box" in parts and is_section and len(element.id_words) > 1:
+        anchors = [f"{word} anchor" for word in element.id_words]
+        return anchors + [f"{name} {part}" for name in (*tag, *element.labels) for part in parts]
+    parts += [f"{parts[0]} alone"] if len(names) - len(tag) == 1 else []
+    return [f"{name} {part}" for name in names for part in parts]
+
+
+@lru_cache(maxsize=1024)
+def _read_attributes(attributes: str) -> tuple[tuple[str, ...], tuple[str, ...], bool, bool]:
+    """The words of a tag's classes and role, those of its id, and whether it is hidden and has an address."""
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    labels, id_words = (
+        tuple(map(str.lower, _NAME_WORD.findall(" ".join(values.get(key, "") for key in keys))))
+        for keys in (("class", "role"), ("id",))
+    )
+    return labels, id_words, "hidden" in values or bool(_INVISIBLE.search(values.get("style", ""))), "href" in values
 
 
 class _Reader:
+    """Gathers all ``elements`` in page order, and ``pieces``: the words, text and element of each token."""
+
     def __init__(self) -> None:
-        self.tokens: list[Token] = []
-        self.words: Counter[int] = Counter()
-        self._open, self._depths, self._articles = [_Element("", 0, False, False)], Counter(), 0
+        self.elements, self.pieces = [Element("", None)], []
+        self._open, self._depths = list(self.elements), Counter()
 
     def text(self, source: str) -> None:
         inside = self._open[-1]
-        if not inside.is_furniture:
+        if not inside.is_hidden:
             text = html.unescape(source)
-            self.tokens.append(Token(LINK_WORDS if inside.is_link else WORDS, len(text.split()), text, inside.landmark))
-            self.words[inside.landmark] += self.tokens[-1].size
+            self.pieces.append((words := len(text.split()), text, inside))
+            if inside.is_link:
+                inside.linked += words
+            else:
+                inside.prose, inside.own = inside.prose + words, inside.own + words
 
     def start_tag(self, name: str, attributes: str) -> None:
         if self._depths["p"] and name in BLOCK_TAGS and name != "br":
             self._close("p")
-        if name in _ENDED_BY_SIBLING and self._open[-1].name == name:
-            self._close(name)
-        parent = self._open[-1]
-        element = self._element(name, attributes, parent)
-        if not parent.is_furniture:
-            self._tag(name, FURNITURE if element.is_furniture else None)
+        if (name in _ENDED_BY_SIBLING and self._open[-1].name == name) or (name == "body" and self._depths["head"]):
+            self._close("head" if name == "body" else name)
+        parent, (labels, id_words, is_hidden, has_address) = self._open[-1], _read_attributes(attributes)
+        is_hidden |= parent.is_hidden or name in _UNSHOWN_TAGS
+        element = Element(name, parent, labels, id_words, is_hidden, parent.is_link or (name == "a" and has_address))
+        element.has_headline = name in ("h1", "main") and not is_hidden
+        self.elements.append(element)
+        self._tag(name, element)
         if name not in _VOID_TAGS and not (attributes.endswith("/") and attributes[-2:-1] in " \"'"):
             self._open.append(element)
             self._depths[name] += 1
 
     def end_tag(self, name: str) -> None:
-        closed = self._close(name) if self._depths[name] else self._open[-1]
-        if not closed.is_furniture:
-            self._tag(name)
+        self._tag(name, self._close(name) if self._depths[name] else self._open[-1])
 
-    def _tag(self, name: str, feature: str | None = None) -> None:
-        feature = feature or (name if name in BLOCK_TAGS or name in INLINE_TAGS else OTHER_TAG)
-        self.tokens.append(Token(feature, 1, None if name in BLOCK_TAGS else "", self._open[-1].landmark))
+    def _tag(self, name: str, element: Element) -> None:
+        if not element.is_hidden:
+            self.pieces.append((0, None if name in BLOCK_TAGS else "", element))
 
-    def _close(self, name: str) -> _Element:
+    def _close(self, name: str) -> Element:
         while True:
             closed = self._open.pop()
             self._depths[closed.name] -= 1
             if closed.name == name:
                 return closed
-
-    def _element(self, name: str, attributes: str, parent: _Element) -> _Element:
-        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        if name == "main" or values.get("role") == "main":
-            # It is content even inside a form or a wrapper that spans the whole page.
-            return _Element(name, parent.landmark or -1, "hidden" in values, False)
-        landmark = parent.landmark
-        if name == "article" and landmark <= 0:
-            landmark = self._articles = self._articles + 1
-        is_furniture = parent.is_furniture or (name not in ("html", "body") and _is_furniture(name, values, landmark))
-        return _Element(name, landmark, is_furniture, parent.is_link or (name == "a" and "href" in values))
-
-
-def _is_furniture(name: str, attributes: dict[str, str], landmark: int) -> bool:
-    """A header counts only outside landmarks; inside one it holds the headline."""
-    if name in _FURNITURE_TAGS or (name == "header" and not landmark):
-        return True
-    if not attributes:
-        return False
-    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        return True
-    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    named = " ".join(label for label in labels if not label.startswith(_DESCRIBING_PREFIXES))
-    words = {word.lower() for word in _NAME_WORD.findall(named)}
-    return not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and not landmark)

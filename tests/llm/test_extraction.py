@@ -10,13 +10,22 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from metrolens.llm.extraction import UNMARKED, ContentModel, best_region, extract_main_text, fit_content_model
+from metrolens.llm.extraction import ContentModel, best_region, extract_main_text, fit_content_model
+from metrolens.llm.layouts import labelled_page
 from tests.comparing import assert_rows
 from tests.llm.corpora import frame
+from tests.llm.pages import FILLER, HELD_OUT, STORY
 
 PAGES = "page_id long, html string"
-FILLER = "these are many more words than the whole of a short article has " * 3
-STORY = "The story goes on for quite a while and has enough words to outweigh the tags around it."
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return fit_content_model(frame(spark, [], PAGES))
+
+
+def texts_of(spark, model, pages):
+    return [row.text for row in sorted(extract_main_text(frame(spark, enumerate(pages), PAGES), model).collect())]
 
 
 @given(st.lists(st.integers(-5, 5), max_size=12))
@@ -30,10 +39,9 @@ def test_of_equal_regions_the_first_wins():
 
 
 @pytest.mark.parametrize("wrapper", ["article", "div"])
-def test_held_out_pages_with_and_without_their_landmark(spark, sample_dir, wrapper):
+def test_held_out_pages_with_and_without_their_landmark(spark, model, sample_dir, wrapper):
     pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
-    model = fit_content_model(pages.where("page_id % 2 = 0"), max_pages=50)
-    held_out = pages.where("page_id % 2 = 1").withColumn("shown", F.regexp_replace("html", "article>", f"{wrapper}>"))
+    held_out = pages.withColumn("shown", F.regexp_replace("html", "article>", f"{wrapper}>"))
     exact = []
     for row in extract_main_text(held_out, model, html_col="shown").collect():
         blocks = re.split("<[^>]*>", row.html.partition("<article>")[2].partition("</article>")[0])
@@ -41,7 +49,7 @@ def test_held_out_pages_with_and_without_their_landmark(spark, sample_dir, wrapp
     assert sum(exact) / len(exact) >= (1 if wrapper == "article" else 0.95)
 
 
-def test_all_that_surrounds_or_interrupts_an_article_is_left_out(spark):
+def test_all_that_surrounds_or_interrupts_an_article_is_left_out(spark, model):
     around = (
         f'<header>{FILLER}</header><div id="cookieNotice"><p>{FILLER}</div><ul class="top-menu"><li>{FILLER}</ul>{{}}'
         f'<aside>{FILLER}</aside><section class="comments"><article>{FILLER}</article></section><footer>{FILLER}'
@@ -53,27 +61,44 @@ def test_all_that_surrounds_or_interrupts_an_article_is_left_out(spark):
     )
     pages = [around.format(f"<{tag}>{body}</{tag}>") for tag in ("article", "main", "div")]
     pages.append(f'<body class="sidebar"><form><div class="has-sidebar"><main>{body}</main>{FILLER}</div></form>')
-    texts = extract_main_text(frame(spark, enumerate(pages), PAGES), ContentModel()).select("text")
+    texts = extract_main_text(frame(spark, enumerate(pages), PAGES), model).select("text")
     assert_rows(texts, [(f"A title & more\n{STORY}\nUnbroken <i> 1 < 2. {STORY}",)] * 4)
 
 
-def test_the_region_ends_at_unnamed_lists_of_links_and_at_teasers(spark):
+def test_the_region_ends_at_unnamed_lists_of_links_and_at_teasers(spark, model):
     links = "<div>" + "<div><a href=/>Two words</a></div>" * 6 + "Site of someone</div>"
     pages = [f"{links}<div><p>{STORY}</p></div>{links}", f"<article>{STORY}</article><article>{STORY[:60]}</article>"]
-    assert_rows(extract_main_text(frame(spark, enumerate(pages), PAGES), ContentModel()).select("text"), [(STORY,)] * 2)
+    assert_rows(extract_main_text(frame(spark, enumerate(pages), PAGES), model).select("text"), [(STORY,)] * 2)
+
+
+def test_hand_written_layouts_need_the_fitted_weights(spark, model):
+    pages, expected = zip(*HELD_OUT.values(), strict=True)
+    assert dict(zip(HELD_OUT, texts_of(spark, model, pages), strict=True)) == dict(zip(HELD_OUT, expected, strict=True))
+    for constant in (-1.0, 0.0, 1.0):
+        blind = texts_of(spark, ContentModel(dict.fromkeys(model.weights, constant)), pages)
+        assert sum(map(str.__eq__, blind, expected)) < 0.7 * len(pages)
+
+
+def test_words_of_composed_layouts_that_were_held_out(spark, model):
+    pages, labels = zip(*map(labelled_page, range(10**6, 10**6 + 400)), strict=True)
+    found, wanted = (
+        {(page, line) for page, text in enumerate(texts) for line in text.splitlines()}
+        for texts in (texts_of(spark, model, pages), labels)
+    )
+    shared, *totals = (sum(len(line.split()) for _, line in lines) for lines in (found & wanted, found, wanted))
+    assert shared > 0.95 * max(totals)
 
 
-def test_labelled_pages_teach_that_list_items_are_content(spark):
-    page = f"<div><a href=/>Home</a></div><div><p>{STORY}</p><ul>{'<li>an item</li>' * 9}</ul><p>The end of it</div>"
-    label = "\n".join([STORY, *["an item"] * 9, "The end of it"])
-    pages = frame(spark, [(number, page, label) for number in range(100)], f"{PAGES}, label string")
-    model = fit_content_model(pages, label_col="label")
-    assert all((weight > 0) == (name in ("#words", "#link")) for name, weight in model.weights(UNMARKED).items())
-    assert extract_main_text(pages, ContentModel()).first().text == STORY
-    assert extract_main_text(pages, model).first().text == label
+def test_labelled_pages_teach_a_sites_own_names(spark, model):
+    items = "<li>an item</li>" * 9
+    page = f"<div><a href=/>Home</a></div><div><p>{STORY}</p><p class=reklam>{FILLER}<ul>{items}</ul><p>The end</div>"
+    label = "\n".join([STORY, *["an item"] * 9, "The end"])
+    rows = [(number, page, label) for number in range(100)] + [(None, None, "x"), (0, page, None)]
+    taught = fit_content_model(frame(spark, rows, f"{PAGES}, label string"), label_col="label", max_pages=50)
+    assert FILLER.strip() in texts_of(spark, model, [page])[0] and texts_of(spark, taught, [page]) == [label]
 
 
-def test_odd_rows_and_clashing_columns(spark):
+def test_odd_rows_and_clashing_columns(spark, model):
     cases = {
         None: "",
         "": "",
@@ -85,9 +110,9 @@ def test_odd_rows_and_clashing_columns(spark):
         "<article>" + "<p>line</p>" * 50_000: "\n".join(["line"] * 50_000),
     }
     pages = frame(spark, [(None, page, 0) for page in cases] * 2, f"{PAGES}, text int")
-    assert_rows(extract_main_text(pages, fit_content_model(pages)).drop("page_id"), list(cases.items()) * 2)
+    assert_rows(extract_main_text(pages, model).drop("page_id"), list(cases.items()) * 2)
 
 
 def test_no_rows(spark):
     pages = frame(spark, [], PAGES)
-    assert extract_main_text(pages, fit_content_model(pages)).count() == 0
+    assert extract_main_text(pages, fit_content_model(pages, label_col="html", composed_pages=0)).count() == 0
