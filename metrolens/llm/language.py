@@ -82,16 +82,19 @@ def fit_language_model(
     text_col: str = "text",
     label_col: str = "lang",
     rows_per_language: int = 1000,
-    max_languages: int = 200,
+    max_languages: int = 1000,
 ) -> LanguageModel:
-    """Fit the text model on at most ``rows_per_language`` whole texts of each of the most common labels.
+    """Fit the text model on at most ``rows_per_language`` whole texts of every label.
 
-    The sample is drawn by id. Rows without a label or a text are skipped; with none left the model is empty.
+    The sample is drawn by id. Rows without a label or a text are skipped; with none left the model is empty. A
+    language takes 256 kB in every task, so more than ``max_languages`` labels are an error; none is ever left out.
     """
     label, text = column(label_col).cast("string").alias("label"), column(text_col).cast("string").alias("text")
     rows = labelled.select(label, text, lottery(column(id_col)).alias("draw"))
     sizes = rows.where(~F.col("label").isin("", UNDETERMINED)).groupBy("label").count()
-    sizes = dict(sorted(sizes.orderBy(F.desc("count"), "label").take(max_languages)))
+    sizes = dict(sorted(sizes.take(max_languages + 1)))
+    if len(sizes) > max_languages:
+        raise ValueError(f"{label_col} has over {max_languages} labels; clean them, or raise max_languages.")
     counts = np.zeros((len(sizes), 1 << _TRIGRAM_BITS))
     if sizes:
         numbered = rows.withColumn("language", _number(F.col("label"), list(sizes)) - 1)

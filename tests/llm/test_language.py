@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +86,45 @@ def test_declarations_in_markup(spark):
     pages = ['<HTML class="x" LANG="en-GB">', "<meta http-equiv=Content-Language content='de'>", "<p lang=fr>", None]
     declared = frame(spark, enumerate(pages)).select("doc_id", declared_language("text"))
     assert_rows(declared, enumerate(["en", "de", None, None]))
+
+
+def test_the_rarest_of_many_labels_is_learned_and_too_many_are_an_error(spark):
+    rows = [(number, GERMAN, f"l{number % 200}") for number in range(400)] + [(400, "жук жук кот", "ru")]
+    docs = frame(spark, rows, f"{DOCUMENTS}, lang string")
+    many = fit_language_model(docs)
+    (evidence,) = many.evidence(pa.array(["кот жук"]))["evidence"].to_pylist()
+    assert len(many.languages) == 201 and max(evidence) == evidence[many.languages.index("ru")] > 0
+    with pytest.raises(ValueError, match="over 200 labels"):
+        fit_language_model(docs, max_languages=200)
+
+
+def test_the_posterior_equals_a_plain_computation(spark, model):
+    dice, texts = random.Random(8), [GERMAN, FRENCH, EITHER, "oso os", "osoo", None]
+    hosts = [(suffix, domain, host) for suffix in ("com", "fr") for domain in "xy" for host in "abc"]
+    rows = [(dice.choice(texts), dice.choice(hosts), dice.choice([None, "xx", "de", "fr"])) for _ in range(60)]
+    ratios = np.array(model.evidence(pa.array([text for text, _, _ in rows]))["evidence"].to_pylist())
+    readable = ratios.max(axis=1, keepdims=True) > 0
+    likelihoods = np.exp(ratios * readable)
+    votes = readable * likelihoods / likelihoods.sum(axis=1, keepdims=True)
+    paths = [(*host, number) for number, (_, host, _) in enumerate(rows)]
+
+    def shares(weights):
+        return weights / (weights.sum() or 1)
+
+    def pool(group, without=None):
+        members = {path[: len(group) + 1] for path in paths if path[: len(group)] == group} - {without}
+        return sum((votes[one[3]] if len(one) == 4 else shares(pool(one)) for one in members), np.zeros(2))
+
+    trust = {"xx": [0.1, 0.1], "de": [0.8, 0.1], "fr": [0.1, 0.8]}
+    seen = {tag: votes[[row[2] == tag for row in rows]].sum(axis=0) + 5 * np.array(own) for tag, own in trust.items()}
+    expected = []
+    for path, (_, _, tag), likelihood in zip(paths, rows, likelihoods, strict=True):
+        prior = shares(shares(votes.sum(axis=0) + 1) + [0, path[0] == "fr"])
+        for level in (1, 2, 3):
+            prior = shares(pool(path[:level], without=path[: level + 1]) + 5 * prior)
+        expected.append(shares(prior * likelihood * (seen[tag] / sum(seen.values()) if tag else 1)))
+
+    pages = [(number, text, ".".join(host[::-1]), tag) for number, (text, host, tag) in enumerate(rows)]
+    found = identify_languages(frame(spark, pages, PAGES), model, address_col="url", declared_col="declared")
+    for row, posterior in zip(sorted(found.collect()), expected, strict=True):
+        assert (row.language, row.confidence) == (model.languages[posterior.argmax()], pytest.approx(posterior.max()))
