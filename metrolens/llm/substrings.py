@@ -12,21 +12,23 @@ Only the last step handles single occurrences, so a passage in a third of all do
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.llm.support.arrays import changes, ranges, row_sums, stretches
 from metrolens.llm.support.census import SHARD_BYTES, Shards, totals_of
-from metrolens.llm.support.frames import column
+from metrolens.llm.support.frames import column, shuffle_partitions
 from metrolens.llm.support.repeats import with_turn
 from metrolens.llm.support.words import Words
+from metrolens.operators.skew import as_lookup
 
 AUTOMATON_WORDS = 400_000
 _WINDOWS_PER_PASSAGE = 256
@@ -43,17 +45,19 @@ def remove_repeated_passages(
     text_col: str = "text",
     shard_bytes: int = SHARD_BYTES,
     automaton_words: int = AUTOMATON_WORDS,
+    unbroken: Sequence[str] = (),
 ) -> DataFrame:
     """Cut from the texts every word inside a run of ``window`` words that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one, judged on the input. Words are
     separated by ASCII white space and compared as they are. A word goes with the white space after it, and the
     rest of a text stays byte for byte. ``n_words`` and ``n_removed`` are added, or replace columns of those names.
+    A match of one of the ``unbroken`` ASCII patterns is never cut in two: if any of its words stays, all do.
 
     Every row is returned with its other columns. Null texts stay null and have no words; texts shorter than the
     window stay as they are; texts of any length are read whole. Rows that share an id follow each other in order
-    of their texts, so of a repeated row one copy keeps its text; more than 16 of them follow in order of a hash, so
-    that they spread over the shards. Null ids come last. No rows give no rows.
+    of a hash of the row, which spreads them over the shards, and of a repeated row one copy keeps its text. Null ids
+    come last. No rows give no rows.
     """
     names = [name for name in docs.columns if name.lower() not in ("n_words", "n_removed")]
     carried = {name: "text" if name == text_col else f"carried_{place}" for place, name in enumerate(names)}
@@ -64,7 +68,7 @@ def remove_repeated_passages(
     schema = rows.drop(*_CORPUS_ORDER).schema.add("n_words", "long").add("n_removed", "long")
     cut = shards.visit(
         removable.select("shard", "first", "length", "is_first"),
-        lambda shard, passages: _cut_repeats(shard, passages, automaton_words),
+        lambda shard, passages: _cut_repeats(shard, passages, automaton_words, unbroken),
         schema,
     )
     return cut.select(*[F.col(alias).alias(name) for name, alias in carried.items()], "n_words", "n_removed")
@@ -83,6 +87,9 @@ def passage_occurrences(
 
     Gives ``doc_id``, ``start`` and ``length`` in words, the passage's ``digest``, its number of ``occurrences``
     and whether this one ``is_first``. A long repeat may be told as several overlapping passages.
+
+    Null, empty and short texts have no occurrence, and long ones are read whole. Each copy of a repeated row is
+    listed, and a null id as null. Other columns are ignored. No rows give no rows.
     """
     shards = Shards(_documents(docs, id_col, text_col), shard_bytes, _CORPUS_ORDER)
     return shards.visit(
@@ -95,7 +102,7 @@ def passage_occurrences(
 def _documents(docs: DataFrame, id_col: str, text_col: str, **extras: str) -> DataFrame:
     keys = column(id_col).cast("long").alias("doc_id"), column(text_col).cast("string").alias("text")
     rows = docs.select(*keys, *[column(name).alias(alias) for alias, name in extras.items()])
-    return with_turn(rows, "doc_id", "turn")
+    return with_turn(rows, "doc_id", "turn", together=1)
 
 
 def _recurring_passages(shards: Shards, window: int) -> DataFrame:
@@ -105,19 +112,21 @@ def _recurring_passages(shards: Shards, window: int) -> DataFrame:
     buckets = shards.count
     totals = shards.census(lambda shard: _windows(Words(shard["text"]), window)[1])
     proposed = shards.visit(totals, lambda shard, replies: _propose(shard, replies, window, buckets), _PASSAGES)
-    passages, whole = _confirmed(proposed), F.col("occurrences") == F.col("counted")
-    doubtful = passages.where(~whole).drop("is_first")
+    passages, whole = _confirmed(proposed), F.col("occurrences") - F.col("counted") == 0
+    doubtful = passages.where(~whole)
     windows = _confirmed(shards.visit(doubtful, lambda shard, rest: _take_apart(shard, rest, window), _PASSAGES))
     return passages.where(whole).unionByName(windows.where("occurrences > 1"))
 
 
 def _confirmed(passages: DataFrame) -> DataFrame:
     """Add how often each passage's text occurs in all shards, and whether this shard has it first."""
-    in_order = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), "turn")
-    same_text = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return passages.withColumns(
-        {"occurrences": F.sum("copies").over(same_text), "is_first": F.row_number().over(in_order) == 1}
-    )
+    # All uses of the passages read the same rows and columns of one shuffle, so that Spark computes them once.
+    complete = passages.where("digest IS NOT NULL AND counted IS NOT NULL")
+    rows = complete.repartitionById(shuffle_partitions(passages), "shard")
+    place = F.struct(F.isnull("doc_id"), *_CORPUS_ORDER, *rows.drop("digest", *_CORPUS_ORDER).columns)
+    totals = rows.groupBy("digest").agg(F.sum("copies").alias("occurrences"), F.min(place).alias("earliest"))
+    confirmed = rows.join(as_lookup(totals, "digest").hint("merge"), "digest")
+    return confirmed.withColumn("is_first", place.eqNullSafe(F.col("earliest"))).drop("earliest")
 
 
 def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -198,15 +207,31 @@ def _locate(words: Words, passages: pa.Table, automaton_words: int) -> tuple[np.
     return starts, rows, passages["is_first"].to_numpy()[rows] & (starts == firsts[rows])
 
 
-def _cut_repeats(shard: pa.Table, passages: pa.Table, automaton_words: int) -> pa.Table:
+def _cut_repeats(shard: pa.Table, passages: pa.Table, automaton_words: int, unbroken: Sequence[str]) -> pa.Table:
     words = Words(shard["text"])
     starts, rows, is_first = _locate(words, passages, automaton_words)
     removed = _covered(starts[~is_first], passages["length"].to_numpy()[rows[~is_first]], len(words))
+    if unbroken:
+        _spare_broken_matches(words, removed, [re.compile(pattern.encode()) for pattern in unbroken])
     texts = pc.if_else(pc.is_valid(shard["text"]), words.texts_without(removed), None)
     carried = {name: shard[name] for name in shard.column_names if name not in (*_CORPUS_ORDER, "shard")}
     return pa.table(carried | {"text": texts, "n_words": words.counts, "n_removed": row_sums(removed, words.counts)})
 
 
+def _spare_broken_matches(words: Words, removed: np.ndarray, patterns: Sequence[re.Pattern[bytes]]) -> None:
+    """Unmark the words of every match that is only partly ``removed``. Matches that share a word count as one."""
+    cut = row_sums(removed, words.counts)
+    for text in np.flatnonzero((cut > 0) & (cut < words.counts)):
+        chained: list[list[int]] = []
+        for first, end in sorted(span for pattern in patterns for span in words.matching(text, pattern)):
+            if chained and first < chained[-1][1]:
+                chained[-1][1] = max(chained[-1][1], end)
+            else:
+                chained.append([first, end])
+        for first, end in chained:
+            removed[first:end] = removed[first:end].all()
+
+
 def _list_occurrences(shard: pa.Table, passages: pa.Table, automaton_words: int) -> pa.Table:
     words = Words(shard["text"])
     starts, rows, is_first = _locate(words, passages, automaton_words)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -56,6 +59,13 @@ class Words:
         spans = zip(self._offsets[firsts].tolist(), self._offsets[firsts + lengths].tolist(), strict=True)
         return pa.array([xxhash.xxh3_128_digest(text[start:end]) for start, end in spans], pa.binary())
 
+    def matching(self, text: int, pattern: re.Pattern[bytes]) -> Iterator[tuple[int, int]]:
+        """For each match in one text, the first word that it touches and the one after its last."""
+        start, end = self._bounds[text], self._bounds[text + 1] - 1
+        for match in pattern.finditer(self._data[start:end].tobytes()):
+            first, last = np.searchsorted(self._starts, [start + match.start(), start + match.end() - 1], side="right")
+            yield max(first - 1, self.firsts[text]), last
+
     def texts_without(self, removed: np.ndarray) -> pa.Array:
         """The texts without the marked words and the white space after each. All else stays as it was."""
         text_ends = self._bounds[1:] - 1

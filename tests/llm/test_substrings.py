@@ -94,3 +94,24 @@ def test_all_passes_share_one_scan_and_shuffle_of_the_texts(spark, small_dir):
 
 def test_no_rows(spark):
     assert remove_repeated_passages(frame(spark, [])).count() == 0
+
+
+def test_one_more_row_of_an_id_does_not_change_which_keeps_a_passage(spark):
+    def keepers(count):
+        rows = [(doc_id, f"a b {doc_id} {n}" if n < 4 else str(n)) for doc_id in range(9) for n in range(count)]
+        return sorted(remove_repeated_passages(frame(spark, rows), 3).where("text LIKE 'a b %'").collect())
+
+    assert len(fewer := keepers(16)) == 9 and fewer == keepers(17)
+
+
+def test_an_unbroken_match_goes_whole_or_stays_whole(spark):
+    texts = ["a b c k: k: 1", "a b c k: k: 2", "x a b c k: k: 1"]
+    cut = remove_repeated_passages(frame(spark, enumerate(texts)), 3, unbroken=[r"k: \d", "k: k"])
+    assert_rows(cut.select("doc_id", "text"), enumerate([texts[0], "k: k: 2", "x "]))
+
+
+def test_occurrences_in_odd_and_repeated_rows(spark):
+    rows = [(3, text, "mine") for text in ODD_TEXTS] + [(None, "p q r", "mine"), *[(1, "p q r", None)] * 2]
+    found = passage_occurrences(frame(spark, rows, f"{DOCUMENTS}, start string"), 3)
+    assert_rows(found.select("doc_id", "start", "is_first"), [(1, 0, True), (1, 0, False), (None, 0, False)])
+    assert passage_occurrences(frame(spark, [])).count() == 0
