@@ -2,8 +2,9 @@
 
 A blob is a distinct text, addressed by its SHA-256. The ledger is a Parquet table with a row per blob and rule
 version that was ever scanned, holding the spans found, but never the secrets. A run scans only the pairs that the
-ledger lacks, appends them, and joins the findings back to all rows with those blobs. A row records the scan and
-its findings together, so a run that stops halfway loses nothing. Only Spark's own expressions are used.
+ledger lacks, appends them, and joins the findings back to all rows with those blobs. The texts that need no scan
+are dropped before any is shuffled. A row records the scan and its findings together, so a run that stops halfway
+loses nothing. Only Spark's own expressions are used.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +24,9 @@ from metrolens.operators.skew import as_lookup
 
 _SPANS = "array<struct<start: long, end: long>>"
 LEDGER_COLUMNS = {"blob_id": "binary", "rule_version": "string", "spans": _SPANS}
-_MAX_BROADCAST_BLOBS = 20_000
+# The Bloom filter of pending blobs has at most so many of Spark's 4 kB bitmaps, and a blob sets so many bits of one.
+FILTER_BITMAPS, _PROBES = 4096, 4
+_BITMAP_BITS = 32_768
 
 
 @dataclass(frozen=True)
@@ -102,13 +107,32 @@ def update_ledger(
     blobs, pairs = pending.agg(F.count("*"), F.sum(F.size("pending"))).first()
     if not blobs:
         return 0
-    if blobs <= _MAX_BROADCAST_BLOBS:
-        # Few enough ids to send to every task, so that the texts already scanned are not even shuffled.
-        texts = texts.join(F.broadcast(pending.select("blob_id")), "blob_id", "left_semi")
-    _scan(texts.dropDuplicates(["blob_id"]).join(pending, "blob_id"), rules).write.mode("append").parquet(ledger_dir)
+    candidates = probably_among(texts, pending).dropDuplicates(["blob_id"])
+    _scan(candidates.join(pending, "blob_id"), rules).write.mode("append").parquet(ledger_dir)
     return pairs
 
 
+def probably_among(rows: DataFrame, blobs: DataFrame, bitmaps: int = FILTER_BITMAPS) -> DataFrame:
+    """The rows whose ``blob_id`` is one of ``blobs``, and a few others, found without shuffling ``rows``.
+
+    A blocked Bloom filter is broadcast, which takes 16 MB at most by default. Of the other rows it lets through one
+    in a million for a million blobs, and one in 200 for ten million.
+    """
+
+    def digits(start: int, size: int) -> Column:
+        return F.conv(F.hex(F.substring("blob_id", start, size)), 16, 10).cast("long")
+
+    def is_set(bit: Column) -> Column:
+        byte = F.conv(F.hex(F.substr("bitmap", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10)
+        return F.getbit(byte.cast("int"), (bit % 8).cast("int")) == 1
+
+    block, bits = (digits(1, 4) % bitmaps).alias("block"), [digits(5 + 2 * n, 2) % _BITMAP_BITS for n in range(_PROBES)]
+    probes = blobs.select(block, F.explode(F.array(*bits)).alias("bit"))
+    marked = probes.repartition("block").groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    met = rows.select("*", block).join(F.broadcast(marked), "block")
+    return met.where(reduce(and_, map(is_set, bits))).select(*rows.columns)
+
+
 def read_ledger(spark: SparkSession, ledger_dir: str, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """The ledger's rows for the current versions of these rules; none before the first scan."""
     if not filesystem.exists(spark, ledger_dir):

@@ -14,10 +14,9 @@ from tokenizers import Tokenizer
 
 from metrolens.definitions import sql_definition
 from metrolens.llm import queries
-from metrolens.llm.secret_scan import BASE_RULES
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.test_packing import packed
-from tests.llm.test_secret_scan import brute_force
+from tests.llm.test_secret_scan import BASE_RULES, brute_force
 from tests.llm.test_sharding import assert_even_and_gapless
 
 
