@@ -7,6 +7,9 @@ block that finds it. Tasks return counts and a spanning forest, never pairs, so
 
 A block's space is cut into cells by the side of the corpus mean on which its leading coordinates lie. A vector is
 a host in its own cell and a guest in the higher-numbered cells within its reach. Crowded cells are cut into tiles.
+Cells pay only if the reach is short. Where they would bring more pairs together than there are, as on unstructured
+vectors at a cosine of 0.9, all blocks share one set of tiles instead, and a vector is sent once per tile. That is
+decided from the shape of a bounded sample, not from the number of rows, and changes no result.
 """
 
 from __future__ import annotations
@@ -21,12 +24,13 @@ from pyspark.sql import functions as F
 
 from metrolens.llm.support.arrays import as_lists, as_matrix
 from metrolens.llm.support.components import connected_components, merge_labels, with_component
-from metrolens.llm.support.frames import finite_vectors, let, settle, with_computed
+from metrolens.llm.support.frames import finite_vectors, let, lottery, settle, with_computed
 from metrolens.llm.support.tiles import per_tile, tiled
 from metrolens.operators.skew import as_lookup
 
 BLOCK_DIMS = 16
-_MAX_DEPTH = 8
+SAMPLE_ROWS = 512
+_DEPTH, _ALL_BLOCKS = 8, -1
 # Rotated coordinates are whole multiples of 1 / _GRID. Their squared distances are then exact in single
 # precision, so all tasks agree on which block finds a pair first.
 _GRID = 1024
@@ -100,6 +104,8 @@ class Subspaces:
 
     def visits(self, vectors: pa.Array) -> dict[str, pa.Array]:
         """For each vector, the cells of all blocks in which it is a host or a guest."""
+        if not self._depth:
+            return {"visits": pa.array([[{"block": _ALL_BLOCKS, "cell": 0, "is_host": True}]] * len(vectors))}
         matrix, lengths = self.directions(vectors)
         offsets = (self.blocks(matrix / lengths[:, None]) - self._centre).transpose(1, 0, 2)
         blocks, offsets = offsets.shape[1], offsets.reshape(-1, BLOCK_DIMS)
@@ -119,14 +125,25 @@ class Subspaces:
         return {"visits": as_lists(visits, np.bincount(origins // blocks))}
 
 
+def fitting_subspaces(mean: np.ndarray, sample: pa.Array, threshold: float, seed: int) -> Subspaces:
+    """Subspaces with cells if fewer pairs of the sample meet in all of those together than it has, else without."""
+    divided = Subspaces(mean, threshold, _DEPTH, seed)
+    if len(sample):
+        blocks, cells, is_host = (field.to_numpy(False) for field in divided.visits(sample)["visits"].values.flatten())
+        hosts, visitors = (np.bincount(blocks << _DEPTH | cells, weights) for weights in (is_host, None))
+        if hosts @ (2 * visitors - hosts - 1) < len(sample) * (len(sample) - 1):
+            return divided
+    return Subspaces(mean, threshold, 0, seed)
+
+
 def _range_joins(points: DataFrame, threshold: float, lane_rows: int, seed: int) -> DataFrame:
     """Per tile and linked point: its ``links`` there, counting copies, and the ``root_id`` of its tree."""
-    depth = min(_MAX_DEPTH, (5 * points.count() // (4 * lane_rows)).bit_length())
-    space = Subspaces(_mean_direction(points), threshold, depth, seed)
+    sample = points.orderBy(lottery("point_id")).limit(SAMPLE_ROWS).select("vector").toArrow()["vector"]
+    space = fitting_subspaces(_mean_direction(points), sample.combine_chunks(), threshold, seed)
     schema = "visits array<struct<block: long, cell: long, is_host: boolean>>"
     placed = settle(with_computed(points, F.col("vector"), lambda: space.visits, schema))
     visits = placed.select(*points.columns, F.inline("visits"))
-    # At most 2 ** _MAX_DEPTH rows per block.
+    # At most 2 ** _DEPTH rows per block.
     cells = visits.groupBy("block", "cell").agg(
         F.ceil(F.count_if("is_host") / lane_rows).alias("host_lanes"),
         F.ceil(F.count_if(~F.col("is_host")) / lane_rows).alias("guest_lanes"),
@@ -134,7 +151,7 @@ def _range_joins(points: DataFrame, threshold: float, lane_rows: int, seed: int)
     return per_tile(
         tiled(visits.join(F.broadcast(cells), ["block", "cell"]), "point_id"),
         ["block", "cell", "low", "high"],
-        lambda tile: _Tile(tile, space).summary(),
+        lambda tile: _join_tile(tile, space),
         "point_id long, links long, root_id long",
     )
 
@@ -146,13 +163,24 @@ def _mean_direction(points: DataFrame) -> np.ndarray:
     return np.array([mean for _, mean in sorted(means.collect())])
 
 
+def _join_tile(rows: pa.Table, space: Subspaces) -> pa.Table:
+    """The range join of a tile's block, or of one block after another if it serves them all."""
+    (vectors, lengths), block = space.directions(rows["vector"]), rows["block"][0].as_py()
+    grid = space.blocks(vectors / lengths[:, None])
+    blocks = range(len(grid)) if block == _ALL_BLOCKS else [block]
+    return pa.concat_tables(_Tile(rows, space, vectors, lengths, grid[: one + 1]).summary() for one in blocks)
+
+
 class _Tile:
-    """One or two lanes of a cell, each in order of the block's last coordinate so that a sweep can join them."""
+    """One or two lanes of a cell, each in order of the block's last coordinate so that a sweep can join them.
+
+    The block is the last of ``grid``.
+    """
 
-    def __init__(self, rows: pa.Table, space: Subspaces) -> None:
-        self._space, self._block = space, rows["block"][0].as_py()
-        vectors, lengths = space.directions(rows["vector"])
-        grid, lanes = space.blocks(vectors / lengths[:, None])[: self._block + 1], rows["lane"].to_numpy()
+    def __init__(
+        self, rows: pa.Table, space: Subspaces, vectors: np.ndarray, lengths: np.ndarray, grid: np.ndarray
+    ) -> None:
+        self._space, self._block, lanes = space, len(grid) - 1, rows["lane"].to_numpy()
         order = np.lexsort((grid[-1, :, -1], lanes))
         self._vectors, self._lengths, grid, lanes = vectors[order], lengths[order], grid[:, order], lanes[order]
         self._ids, self._copies = rows["point_id"].to_numpy()[order], rows["copies"].to_numpy()[order]

@@ -5,25 +5,38 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from metrolens.llm.embeddings import embedding_duplicates
+from metrolens.llm.embeddings import embedding_duplicates, fitting_subspaces
 from tests.comparing import assert_rows
 from tests.llm.corpora import VECTORS, frame, smallest_reached
 
 
-@pytest.mark.parametrize(("dims", "offset", "lane_rows"), [(64, 0.0, 32_768), (64, 0.0, 70), (11, 1.0, 150)])
-def test_chains_copies_and_pairs_close_to_the_threshold(spark, dims, offset, lane_rows):
+@pytest.mark.parametrize(
+    ("dims", "offset", "lane_rows", "threshold"),
+    [(64, 0.0, 32_768, 0.9), (64, 0.0, 70, 0.9), (11, 1.0, 150, 0.9), (32, 0.0, 70, 0.99), (768, 0.0, 250, 0.9)],
+)
+def test_chains_copies_and_pairs_close_to_the_threshold(spark, dims, offset, lane_rows, threshold):
     dice = np.random.default_rng(dims)
     centres = dice.normal(size=(60, dims)) + offset
-    around = centres[dice.integers(60, size=340)] + 0.33 * dice.normal(size=(340, dims))
+    around = centres[dice.integers(60, size=340)] + math.sqrt(1 / threshold - 1) * dice.normal(size=(340, dims))
     crowd = centres[0] + 0.05 * dice.normal(size=(200, dims))
     vectors = dice.permutation(np.vstack([around, crowd, around[:30], 3 * around[30:60]]))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = units @ units.T >= 0.9
+    linked = units @ units.T >= threshold
     least = smallest_reached(range(len(units)), np.argwhere(linked).tolist())
     expected = [(one, int(linked[one].sum()) - 1, least[one], least[one] == one) for one in least]
-    assert_rows(embedding_duplicates(frame(spark, enumerate(vectors.tolist()), VECTORS), lane_rows=lane_rows), expected)
+    table = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    assert_rows(embedding_duplicates(table, threshold, lane_rows=lane_rows), expected)
+
+
+@pytest.mark.parametrize("rows", [100, 512])
+@pytest.mark.parametrize(("dims", "threshold", "has_cells"), [(64, 0.9, False), (768, 0.9, False), (32, 0.99, True)])
+def test_a_vector_visits_cells_only_where_that_cuts_the_pairs(rows, dims, threshold, has_cells):
+    sample = pa.array(np.random.default_rng(1).normal(size=(rows, dims)).tolist())
+    visits = fitting_subspaces(np.zeros(dims), sample, threshold, seed=0).visits(sample)["visits"]
+    assert (len(visits.values) > rows) == has_cells
 
 
 def test_odd_rows_and_clashing_columns(spark):
