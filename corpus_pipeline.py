@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage is a function of a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given. Run it as ``spark-submit corpus_pipeline.py DATA_DIR WORK_DIR``.
+the last return the columns that they were given, whatever their names. All read texts of any length whole, and give
+no rows for no rows. Run it as ``spark-submit corpus_pipeline.py DATA_DIR WORK_DIR``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from metrolens.llm.jaccard import Similarity, drop_near_duplicates
 from metrolens.llm.language import fit_language_model, keep_accepted
 from metrolens.llm.packing import bucket_sequences
 from metrolens.llm.queries import document_pieces, read_table
-from metrolens.llm.secret_scan import redact, scan_secrets
+from metrolens.llm.secret_scan import DEFAULT_RULES, redact, scan_secrets
 from metrolens.llm.substrings import remove_repeated_passages
 from metrolens.llm.support.frames import other_columns
 from metrolens.runtime import new_scratch_folder
@@ -29,36 +30,47 @@ PASSAGE_WORDS = 50
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that read as none of the corpus's labelled languages, null and empty ones among them.
 
-    Rows that share an id are judged one by one, and those without an id go. If no document has a label, nothing can
-    be judged and all stay.
+    Rows that share an id are judged one by one, and those without an id go. A ``source`` is evidence if there is
+    such a column. If no document has a label in ``lang``, nothing can be judged and all stay.
     """
-    model = fit_language_model(docs)
-    if not model.languages:
+    model = fit_language_model(docs) if "lang" in docs.columns else None
+    if not model or not model.languages:
         return docs
-    return keep_accepted(docs, model, address_col="source").where("doc_id IS NOT NULL")
+    address = "source" if "source" in docs.columns else None
+    return keep_accepted(docs, model, address_col=address).where("doc_id IS NOT NULL")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, and of repeated rows, keep the document with the smallest id."""
+    """Of each group of exact and near copies, and of repeated rows, keep the document with the smallest id.
+
+    A null or empty text is a copy of nothing, and stays.
+    """
     return drop_near_duplicates(docs, NEAR_DUPLICATES)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 50 words or more that occurred before, and drop the documents that held nothing else."""
-    cut = remove_repeated_passages(_wrapped(docs), PASSAGE_WORDS)
+    """Cut every passage of 50 words or more that occurred before, and drop the documents that held nothing else.
+
+    A secret is never cut in two, nor from the key by which the next stage knows it. Null, empty and shorter texts
+    stay as they are, and of a repeated longer one a single copy does.
+    """
+    cut = remove_repeated_passages(_wrapped(docs), PASSAGE_WORDS, unbroken=[rule.pattern for rule in DEFAULT_RULES])
     kept = cut.where("n_removed = 0 OR n_removed < n_words")
     return _unwrapped(kept.withColumn("changed", F.col("n_removed") > 0), docs.columns)
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask. All documents stay."""
-    scanned = scan_secrets(_wrapped(docs), new_scratch_folder(spark))
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Replace every secret by a mask. All rows stay, repeated ones too, and a null text stays null."""
+    scanned = scan_secrets(_wrapped(docs), ledger_dir or new_scratch_folder(spark))
     changes = {"text": redact(F.col("text"), F.col("secrets")), "changed": F.size("secrets") > 0}
     return _unwrapped(scanned.withColumns(changes), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its ``tokens``, its batch and the part of a document that it holds."""
+    """One row per training sequence, with its ``tokens``, its batch and the part of a document that it holds.
+
+    A null or empty text gives just its end id, and each copy of a repeated row is packed.
+    """
     return bucket_sequences(document_pieces(docs))
 
 
@@ -71,22 +83,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None, ledger_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the training sequences.
 
     Each stage is written as Parquet under ``work_dir``, by default a new folder in the shared scratch space, and
-    read back for the next. Started again with the same ``work_dir``, a run goes on after the last finished stage.
+    read back for the next. Started again with the same ``work_dir``, a run goes on after the last finished stage;
+    if the input files or the settings have changed, it is refused. Runs that share a ``ledger_dir`` scan no text
+    for secrets twice.
     """
     work_dir, docs = work_dir or new_scratch_folder(spark), read_table(spark, sf_dir, "documents")
+    _claim(spark, work_dir, f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         attempts = [f"{work_dir}/{name}/{attempt}" for attempt in filesystem.child_names(spark, f"{work_dir}/{name}")]
         if not attempts or not filesystem.exists(spark, f"{attempts[-1]}/_SUCCESS"):
             attempts.append(f"{work_dir}/{name}/attempt-{len(attempts) + 1:04d}")
-            stage(spark, docs, sf_dir).write.parquet(attempts[-1])
+            options = {"ledger_dir": ledger_dir} if stage is mask_secrets else {}
+            stage(spark, docs, sf_dir, **options).write.parquet(attempts[-1])
         docs = spark.read.parquet(attempts[-1])
     return docs
 
 
+def _claim(spark: SparkSession, work_dir: str, documents: str) -> None:
+    """Note in ``work_dir`` which files and settings its stages come from, or stop if it has noted others."""
+    files = spark.read.format("binaryFile").load(documents)
+    listing = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    origin = repr((*listing, NEAR_DUPLICATES, PASSAGE_WORDS, [rule.version for rule in DEFAULT_RULES]))
+    if not filesystem.exists(spark, note := f"{work_dir}/_origin"):
+        filesystem.create_whole(spark, note, origin)
+    if filesystem.read_text(spark, note) != origin:
+        raise FileExistsError(f"{work_dir} holds the stages of other documents or settings; name a new folder.")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and text, with all else out of reach of the columns that an operator adds."""
     return docs.select("doc_id", "text", F.struct(*other_columns(docs, "text")).alias("original"))
@@ -104,5 +131,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn a folder's documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("work_dir", help="where each stage's result is written")
+    parser.add_argument("--ledger-dir", help="where the secret scan keeps its ledger from run to run")
     arguments = parser.parse_args()
-    print(run(build_session(), arguments.data_dir, arguments.work_dir).count(), "sequences")
+    print(run(build_session(), arguments.data_dir, arguments.work_dir, arguments.ledger_dir).count(), "sequences")
