@@ -86,7 +86,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel, *, ids_col: str = "piec
 
     A null list gives null and an empty one the empty text. Null ids and ids outside the vocabulary read as the
     unknown id, and bytes that are no UTF-8 as U+FFFD. As in SentencePiece, a space mark in the original text
-    comes back as a space.
+    comes back as a space. Every row stays, repeated or not, with its other columns. No rows give no rows.
     """
 
     def make_kernel() -> Kernel:

@@ -24,7 +24,7 @@ from metrolens.llm.pieces import encode_pieces, load_piece_model
 from metrolens.llm.resampling import draw, fit_importance, weigh
 from metrolens.llm.search import top_k_search
 from metrolens.llm.secret_scan import BASE_RULES, scan_secrets
-from metrolens.llm.sharding import shuffle_into_shards
+from metrolens.llm.sharding import shuffle_into_shards, write_shards
 from metrolens.llm.substrings import remove_repeated_passages
 from metrolens.llm.whitening import fit_whitening, identity_error, whiten
 from metrolens.runtime import new_scratch_folder
@@ -117,7 +117,7 @@ def secret_report(spark: SparkSession, data_dir: str, ledger_dir: str | None = N
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page, with weights from a sample of the pages that mark their article."""
+    """The main text of every page, with weights fitted on composed layouts, as the pages have no labels."""
     pages = read_table(spark, data_dir, "pages")
     texts = extract_main_text(pages, fit_content_model(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
@@ -131,11 +131,15 @@ def packing_manifest(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return sequences.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", offset, "batch_id")
 
 
-def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place among eight shuffled shards of equal row counts, with its size and checksum."""
+def shard_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write eight shuffled shards of equal row counts, and give each document's place, size and checksum as read back.
+
+    ``output_dir`` must be new; by default it is a folder in the shared scratch space.
+    """
     sharded = shuffle_into_shards(read_table(spark, data_dir, "documents"), shards=8)
+    write_shards(sharded, folder := output_dir or new_scratch_folder(spark))
     content = F.coalesce("text", F.lit("")).cast("binary")
-    return sharded.select(
+    return spark.read.schema(sharded.schema).parquet(folder).select(
         "doc_id",
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),

@@ -26,8 +26,8 @@ def tokenize(
     """Add ``tokens``: the ids of each whole text and then ``end_id``, as little-endian unsigned 32-bit integers.
 
     Set ``by_word`` for a tokenizer that drops white space. The ids are then the same, but each distinct word of a
-    task is encoded only once. Only this process needs to see the file. A null text counts as empty, and a column
-    named ``tokens`` is replaced.
+    task is encoded only once. Only this process needs to see the file. A null text counts as empty. Every row
+    stays, repeated or not, with its other columns, of which one named ``tokens`` is replaced. No rows give no rows.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     source = column(text_col).cast("string")

@@ -49,6 +49,22 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, out
     assert_rows(results[-1].drop("lang"), [(one, final[one], None, len(final[one]), "mine", None) for one in ids[-1]])
     whole = sequences.groupBy("doc_id", "doc_tokens").sum("length").where("doc_tokens = `sum(length)`")
     assert sorted(row.doc_id for row in whole.collect()) == ids[-1]
+    with pytest.raises(FileExistsError, match="other documents"):
+        corpus_pipeline.run(spark, stored_documents(spark, tmp_path / "other", [(77, clean, "en")]), output_dir)
+
+
+def test_a_secret_whose_key_ends_a_repeated_passage_is_still_masked(spark, output_dir):
+    template = " ".join(f"setting{number}" for number in range(60))
+    texts = [f"{template} password = madeUp{doc_id} done" for doc_id in range(2)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, frame(spark, enumerate(texts)), "unused")
+    masked = corpus_pipeline.mask_secrets(spark, frame(spark, cut.collect()), "unused", ledger_dir=output_dir)
+    assert_rows(masked, [(0, f"{template} password = [REDACTED] done"), (1, "password = [REDACTED] done")])
+
+
+@pytest.mark.parametrize(("place", "rows"), list(enumerate([3, 1, 1, 3, 3])))
+def test_each_stage_takes_repeated_rows_without_a_source(spark, place, rows):
+    docs = frame(spark, [(1, " ".join(["the"] * 49 + ["end"] * 14), "en")] * 3, "doc_id long, text string, lang string")
+    assert corpus_pipeline.STAGES[place][1](spark, docs, "unused").count() == rows
 
 
 def test_no_documents(spark, tmp_path):
