@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.operators.rows import quoted, union_batches
+from metrolens.runtime import materialize
 
 # Resent and revised lines repeat a feed's keys a few times as a matter of course.
 FEED_SLACK = 4
@@ -61,6 +62,10 @@ class Sketched:
         """The same rows without these columns, which must be no keys."""
         return Sketched(self.rows.drop(*columns), self.sketch)
 
+    def counted(self) -> Sketched:
+        """The same side with its sketch computed now, say while other sides are still being loaded."""
+        return Sketched(self.rows, FrequencySketch(materialize(self.sketch.counts), self.sketch.slack))
+
     def union(self, other: Sketched) -> Sketched:
         """The rows of both sides, with their sketches merged."""
         return Sketched(self.rows.unionByName(other.rows), self.sketch.merge(other.sketch))

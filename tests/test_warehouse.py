@@ -149,8 +149,8 @@ def test_first_year_is_a_setting(spark, data_dir):
 
 def test_restart_after_a_stop_leaves_no_trace_of_earlier_contents(spark, data_dir, output_dir):
     class StoppingStore(ParquetStore):
-        def overwrite_table(self, name, df):
-            stored = super().overwrite_table(name, df)
+        def overwrite_table(self, name, df, layout):
+            stored = super().overwrite_table(name, df, layout)
             if name == "market_trends":
                 raise InterruptedError
             return stored
@@ -160,6 +160,7 @@ def test_restart_after_a_stop_leaves_no_trace_of_earlier_contents(spark, data_di
         tables.overwrite_table(name, spark.range(5))
     with pytest.raises(InterruptedError):
         warehouse_refresh(spark, data_dir, output_dir, store=StoppingStore(spark, tables.root))
+    assert [tables.scan_table(name).columns for name in WAREHOUSE_SCHEMAS] == [["id"]] * 4
     assert_rows(warehouse_refresh(spark, data_dir, output_dir), SUMMARY)
     assert tables.scan_table("geo_lookup").columns == ["geo_id", "geo_name"]
 
