@@ -182,8 +182,9 @@ def _spell(words: Words, in_passages: np.ndarray) -> str:
 
 def _covered(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` words lie in any of these runs."""
-    opened, closed = (np.bincount(edges, minlength=size + 1) for edges in (starts, starts + lengths))
-    return np.cumsum(opened - closed)[:-1] > 0
+    reach = np.zeros(size, np.int32)
+    np.maximum.at(reach, starts, (starts + lengths).astype(np.int32))
+    return np.maximum.accumulate(reach, out=reach) > np.arange(size, dtype=np.int32)
 
 
 def _locate(words: Words, passages: pa.Table, automaton_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -7,7 +7,9 @@ one that stands in every document reaches its bucket only once per shard.
 
 from __future__ import annotations
 
+import ctypes
 import math
+import sys
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -41,7 +43,7 @@ class Shards:
         """Count the 64-bit hashes that ``hashes_of`` finds in all shards. ``totals_of`` reads a shard's replies."""
         buckets, order = self.count, self._order
         tallies = self._by(self._docs, "shard").applyInArrow(
-            lambda shard: _tally(shard, hashes_of(shard.sort_by(order)), buckets),
+            lambda shard: _tidied(_tally(shard, hashes_of(shard.sort_by(order)), buckets)),
             "bucket int, shard int, keys binary, counts binary",
         )
         return self._by(tallies, "bucket").applyInArrow(_add_up, "bucket int, shard int, totals binary")
@@ -51,7 +53,7 @@ class Shards:
     ) -> DataFrame:
         """Apply ``kernel`` to each shard and the rows of ``messages`` that name it as their ``shard``."""
         both, order = self._by(self._docs, "shard").cogroup(self._by(messages, "shard")), self._order
-        return both.applyInArrow(lambda shard, received: kernel(shard.sort_by(order), received), schema)
+        return both.applyInArrow(lambda shard, received: _tidied(kernel(shard.sort_by(order), received)), schema)
 
     def _by(self, rows: DataFrame, key: str) -> GroupedData:
         return rows.repartitionById(self._tasks, key).groupBy(key)
@@ -67,6 +69,14 @@ def totals_of(hashes: np.ndarray, replies: pa.Table, buckets: int) -> np.ndarray
     return totals[np.unique(_slots(hashes, buckets), return_inverse=True)[1]]
 
 
+def _tidied(result: pa.Table) -> pa.Table:
+    """Give a kernel's freed memory back. Workers are reused, and NumPy's and Arrow's heaps would each keep a peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+    return result
+
+
 def _slots(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket in the upper half and the key in the lower."""
     return (((hashes >> 32) * buckets) >> 32 << 32) | (hashes & 0xFFFFFFFF)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from metrolens.llm.support.arrays import offsets_of, pack, ranges, row_sums, rows_of, unpack
+from metrolens.llm.support.arrays import offsets_of, pack, unpack
 
 _SPACE, _TAB, _RETURN = b" \t\r"
 _BASE = 0x9E3779B97F4A7C15
@@ -28,7 +28,8 @@ class Words:
         self._data = np.insert(data, np.cumsum(self._sizes), _SPACE)
         self._bounds = offsets_of(self._sizes + 1)
         solid = (self._data != _SPACE) & ((self._data < _TAB) | (self._data > _RETURN))
-        self._starts, ends = np.flatnonzero(np.diff(solid, prepend=False)).reshape(-1, 2).T
+        edges = np.flatnonzero(np.diff(solid, prepend=False)).astype(np.int32)
+        self._starts, ends = edges[::2].copy(), edges[1::2]
         firsts = np.searchsorted(self._starts, self._bounds)
         self.firsts, self.counts = firsts[:-1], np.diff(firsts)
 
@@ -50,8 +51,11 @@ class Words:
         coded = self.spelled.dictionary_encode()
         values = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
         sums = np.zeros(len(self) + 1, np.uint64)
-        np.cumsum(values[coded.indices.to_numpy()] * self._powers(_BASE), out=sums[1:])
-        return (sums[firsts + lengths] - sums[firsts]) * self._powers(_INVERSE_BASE)[firsts]
+        np.multiply(values[coded.indices.to_numpy()], self._powers(_BASE), out=sums[1:])
+        hashes = np.cumsum(sums, out=sums)[firsts + lengths]
+        hashes -= sums[firsts]
+        hashes *= self._powers(_INVERSE_BASE)[firsts]
+        return hashes
 
     def digests(self, firsts: np.ndarray, lengths: np.ndarray | int) -> pa.Array:
         """A 128-bit digest of the text of each run of words, whatever the white space between them."""
@@ -62,18 +66,24 @@ class Words:
     def matching(self, text: int, pattern: re.Pattern[bytes]) -> Iterator[tuple[int, int]]:
         """For each match in one text, the first word that it touches and the one after its last."""
         start, end = self._bounds[text], self._bounds[text + 1] - 1
+        own = self._starts[self.firsts[text] :][: self.counts[text]] - start
         for match in pattern.finditer(self._data[start:end].tobytes()):
-            first, last = np.searchsorted(self._starts, [start + match.start(), start + match.end() - 1], side="right")
-            yield max(first - 1, self.firsts[text]), last
+            first, last = np.searchsorted(own, [match.start(), match.end() - 1], side="right")
+            yield self.firsts[text] + max(first - 1, 0), self.firsts[text] + last
 
     def texts_without(self, removed: np.ndarray) -> pa.Array:
         """The texts without the marked words and the white space after each. All else stays as it was."""
-        text_ends = self._bounds[1:] - 1
-        stops = np.minimum(np.append(self._starts, len(self._data))[1:], text_ends[rows_of(self.counts)])
-        widths = (stops - self._starts) * removed
-        kept = np.ones(len(self._data), bool)
-        kept[text_ends] = kept[ranges(self._starts, widths)] = False
-        return pack(self._data[kept], self._sizes - row_sums(widths, self.counts)).cast(pa.string())
+        text_ends, words = self._bounds[1:] - 1, np.flatnonzero(removed)
+        texts, starts = self.text_of(words), self._starts[words]
+        stops = np.minimum(np.append(self._starts, np.int32(len(self._data)))[words + 1], text_ends[texts])
+        depths = np.zeros(len(self._data), np.int8)
+        depths[starts] += 1
+        depths[stops] -= 1
+        kept = np.cumsum(depths, dtype=np.int8) == 0
+        kept[text_ends] = False
+        cut = np.bincount(texts, stops - starts, len(text_ends)).astype(np.int64)
+        return pack(self._data[kept], self._sizes - cut).cast(pa.string())
 
     def _powers(self, base: int) -> np.ndarray:
-        return np.cumprod(np.full(len(self), base, np.uint64))
+        powers = np.full(len(self), base, np.uint64)
+        return np.cumprod(powers, out=powers)
