@@ -38,7 +38,7 @@ HELD_OUT = {
     "section anchor": _article(f'<section id="related-work"><h2>Related</h2><p>{MORE}</section>', f"Related\n{MORE}"),
     "heading anchor": _article('<h2 id="social-history">Social history</h2>', "Social history"),
     "code comment": _article('<pre><code>x = 1 <span class="hljs-comment"># one</span></code></pre>', "x = 1 # one"),
-    "list and table": _article("<ul><li>eggs<li>milk</ul><table><tr><th>Year<td>2020</table>", "eggs\nmilk\nYear\n2020"),
+    "list, table": _article("<ul><li>eggs<li>milk</ul><table><tr><th>Year<td>2020</table>", "eggs\nmilk\nYear\n2020"),
     "German advert": _article(f'<div class="werbung"><p>{FILLER}</p></div>'),
     "German comments": _article(f'<div class="kommentare"><p>{FILLER}</p><p>{FILLER}</p></div>'),
     "long box of links": _article(f'<div class="related-posts"><h3>Related posts</h3>{_MENU * 4}</div>'),

@@ -66,7 +66,7 @@ def pieces_of(spark, lengths):
 
 def test_ids_equal_those_of_the_tokenizer(spark, vocabulary, encode):
     dice = random.Random(5)
-    signs = [*"ab Z 1.,'st \n\t\r!é\xa0\x85 　я中😀\x00\x1c\x7f", "  ", "<|endoftext|>", "'ll", "Ġ"]
+    signs = [*"ab Z 1.,'st \n\t\r!é\xa0\x85\u2003\u3000я中😀\x00\x1c\x7f", "  ", "<|endoftext|>", "'ll", "Ġ"]
     texts = [*ODD_TEXTS, *["".join(dice.choices(signs, k=dice.randrange(30))) for _ in range(5000)]]
     tokenized = tokenize_bytes(frame(spark, enumerate(texts)).withColumn("Tokens", F.lit(1)), vocabulary, 0)
     assert_rows(tokenized, [(doc_id, text, encode(text)) for doc_id, text in enumerate(texts)])
