@@ -71,7 +71,7 @@ def entries(lines: list[tuple[int, str]], multiline: bool = False) -> list[tuple
     for place, line in lines:
         if not inside:
             found.append((place, []))
-        found[-1][1].append(line.removeprefix("﻿").removesuffix("\r"))
+        found[-1][1].append(line.removeprefix("\ufeff").removesuffix("\r"))
         inside ^= multiline and line.count('"') % 2 == 1
     return [(place, text) for place, own in found if (text := "\n".join(own)).strip(BLANKS)]
 
@@ -139,9 +139,9 @@ def _permit_figures(_, lines):
     rows = [row for row in rows if row != [""]]
     upper, lower = rows[:2] if len(rows) > 1 else ([], [])
     headings = [f"{low} {high.replace('/', '')}" for low, high in zip(lower, upper + [""] * len(lower), strict=False)]
-    sizes = ("1-unit", "2-units", "3-4 units", "5+ units")
+    reported = [f"Units {size} rep" for size in ("1-unit", "2-units", "3-4 units", "5+ units")]
     records = [by_heading(headings, row) if len(row) == len(headings) else {} for row in rows[2:]]
-    return [[count(one.get(f"Units {size} rep")) for size in sizes] if one.get("Code CBSA") else None for one in records]
+    return [[count(one.get(name)) for name in reported] if one.get("Code CBSA") else None for one in records]
 
 
 def _national_figures(_, lines):
