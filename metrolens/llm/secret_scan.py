@@ -9,6 +9,7 @@ loses nothing. Only Spark's own expressions are used.
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
@@ -27,6 +28,8 @@ LEDGER_COLUMNS = {"blob_id": "binary", "rule_version": "string", "spans": _SPANS
 # The Bloom filter of pending blobs has at most so many of Spark's 4 kB bitmaps, and a blob sets so many bits of one.
 FILTER_BITMAPS, _PROBES = 4096, 4
 _BITMAP_BITS = 32_768
+# An encoding of fixed width. Its decoder takes a leading U+FEFF for a byte-order mark, so every slice is given one.
+_FIXED_WIDTH, _CODE_POINT_BYTES, _ORDER_MARK = "UTF-32", 4, codecs.BOM_UTF32_BE
 
 
 @dataclass(frozen=True)
@@ -142,17 +145,22 @@ def read_ledger(spark: SparkSession, ledger_dir: str, rules: Sequence[Rule] = DE
 
 
 def redact(text: Column, secrets: Column, mask: str = "[REDACTED]") -> Column:
-    """``text`` with one ``mask`` in place of each stretch of overlapping or touching ``secrets``."""
+    """``text`` with one ``mask`` in place of each stretch of overlapping or touching ``secrets``; null stays null.
+
+    The text is cut by offsets in a copy of four bytes a character, so time and memory are linear in its length.
+    """
     ends = F.concat(F.array(F.lit(0).cast("long")), F.array_sort(secrets["end"]))
     starts = F.concat(F.array_sort(secrets["start"]), F.array(F.length(text).cast("long") + 1))
     # With starts and ends sorted apart, text is uncovered exactly where an end lies before the next start.
-    between = F.zip_with(ends, starts, lambda end, start: F.array(end + 1, start - end).cast("array<int>"))
+    between = F.zip_with(ends, starts, lambda end, start: F.array(end, start - end).cast("array<int>"))
     gaps = F.filter(between, lambda gap, place: (place == 0) | (gap[1] > 0))
 
-    def kept(characters: Column) -> Column:
-        return F.transform(gaps, lambda gap: F.array_join(F.slice(characters, gap[0], gap[1]), ""))
+    def part(encoded: Column, gap: Column) -> Column:
+        cut = F.substr(encoded, gap[0] * _CODE_POINT_BYTES + 1, gap[1] * _CODE_POINT_BYTES)
+        return F.decode(F.concat(F.lit(_ORDER_MARK), cut), _FIXED_WIDTH)
 
-    return F.when(F.size(secrets) > 0, F.array_join(let(F.split(text, ""), kept), mask)).otherwise(text)
+    kept = let(F.encode(text, _FIXED_WIDTH), lambda encoded: F.transform(gaps, lambda gap: part(encoded, gap)))
+    return F.when(F.size(secrets) > 0, F.array_join(kept, mask)).otherwise(text)
 
 
 def _blob_id(text: Column) -> Column:
