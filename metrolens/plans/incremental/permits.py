@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from metrolens.operators.rows import keep_latest
 from metrolens.operators.skew import as_lookup
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.runtime import materialize
 from metrolens.schemas import INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
-from metrolens.sinks.incremental import BatchedTable
+from metrolens.sinks.incremental import BatchedTable, partition_values
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources import permits
 from metrolens.sources.feeds import Feeds
@@ -29,6 +31,9 @@ class PermitLoader:
 
     A run first claims its files in that list and then loads them. Whichever run comes next finishes
     any claim that a stop left unloaded, so no file is lost or loaded twice.
+
+    A file that has landed again is claimed again, and its earlier rows are withdrawn before the new ones are
+    loaded. A claim without ``landed_at`` only withdraws: the file has gone, or a gap has opened before its month.
     """
 
     def __init__(self, feeds: Feeds, outputs: Outputs) -> None:
@@ -38,13 +43,13 @@ class PermitLoader:
         self.rows = BatchedTable(feeds.spark, outputs.tables.path("permits_loaded"), _ROWS, "load_run")
 
     def run(self, number: int | None = None, landed_before: dt.date | None = None) -> None:
-        """Load what is new and ready. Without a ``number``, the run takes the next free one."""
+        """Load what is new or revised, and ready. Without a ``number``, the run takes the next free one."""
         claimed = self.claims.complete_batches()
         number = max(claimed, default=0) + 1 if number is None else number
         if number not in claimed:
-            taken = self.claims.read().where(F.col("load_run").isin(claimed))
-            self.claims.write_batch(number, self._ready_files(landed_before).join(taken, "file_path", "left_anti"))
+            self.claims.write_batch(number, self._changed_files(landed_before))
         for unloaded in sorted((claimed | {number}) - self.rows.complete_batches()):
+            self._withdraw_replaced(unloaded)
             self._load(unloaded)
 
     def read(self) -> DataFrame:
@@ -57,8 +62,26 @@ class PermitLoader:
         ready = permits.contiguous_months(landed, landed, self.feeds.periods.stop_at_missing_month)
         return ready.select(*_CLAIMS.fieldNames())
 
+    def _latest_claims(self, before: float = math.inf) -> DataFrame:
+        """Each file's last claim among the runs ``before`` this one."""
+        runs = [number for number in self.claims.complete_batches() if number < before]
+        return keep_latest(self.claims.read().where(F.col("load_run").isin(runs)), ["file_path"], ["load_run"])
+
+    def _changed_files(self, landed_before: dt.date | None) -> DataFrame:
+        """The claims to make. A run that does not see all files cannot tell that one has gone."""
+        known = self._latest_claims().select("file_path", F.col("landed_at").alias("known_landing"))
+        files = self._ready_files(landed_before).join(known, "file_path", "left" if landed_before else "full")
+        return files.where(~F.col("landed_at").eqNullSafe(F.col("known_landing"))).drop("known_landing")
+
+    def _withdraw_replaced(self, number: int) -> None:
+        """Take the files that this run claims out of the earlier runs that loaded them. Other runs stay untouched."""
+        loaded = self._latest_claims(before=number).where(F.col("landed_at").isNotNull())
+        replaced = loaded.join(self.claims.read_batch(number), "file_path", "left_semi")
+        for earlier in partition_values(replaced, "load_run"):
+            self.rows.withdraw(earlier, as_lookup(replaced.select("file_path"), "file_path"))
+
     def _load(self, number: int) -> None:
-        claimed = self.claims.read_batch(number)
+        claimed = self._latest_claims().where((F.col("load_run") == number) & F.col("landed_at").isNotNull())
         # The scan can skip everything that landed before the oldest claimed file.
         (oldest,) = claimed.agg(F.min("landed_at").cast("date")).first()
         recent = self.feeds.permit_lines(monthly=permits.ALL_YEARS).where(F.col("landed_at") >= F.lit(oldest))
@@ -80,7 +103,8 @@ def permits_incremental_load(
 
     A month waits while an earlier month of its year has no file, and is released once that lands.
     ``earlier_runs`` are made up first unless they already took place; each sees only the files that
-    landed before its date. ``load_run`` tells which run appended a row.
+    landed before its date. ``load_run`` tells which run appended a row. A revised file replaces its earlier
+    rows, and one that has gone takes them with it. Rows keep the metro codes that they were loaded under.
     """
     loader = PermitLoader(Feeds(spark, data_dir, periods), Outputs(spark, output_dir))
     for number, day in enumerate(earlier_runs, start=1):

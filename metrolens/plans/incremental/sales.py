@@ -12,6 +12,7 @@ from metrolens.operators.panel import METRO_MONTH
 from metrolens.operators.rows import keep_latest
 from metrolens.operators.versions import version_history
 from metrolens.runtime import materialize, run_together
+from metrolens.sinks.derived import DerivedTable
 from metrolens.sinks.incremental import MergedTable, partition_values
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources.feeds import Feeds
@@ -31,12 +32,12 @@ def _newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return keep_latest(stored.unionByName(arrived), METRO_MONTH, ARRIVAL_ORDER)
 
 
-class CurrentSales:
+class CurrentSales(DerivedTable):
     """The stored table ``current_sales``: one row per region and month, partitioned by year."""
 
     def __init__(self, feeds: Feeds, outputs: Outputs) -> None:
-        schema = _as_stored(feeds.sales()).schema
-        self._table = MergedTable(feeds.spark, outputs.tables.path("current_sales"), schema, "year")
+        super().__init__(feeds, outputs, "current_sales", "sales_export", "geo_crosswalk")
+        self._table = MergedTable(feeds.spark, self.path(), _as_stored(feeds.sales()).schema, "year")
 
     def merge(self, delivery: DataFrame) -> None:
         """Merge typed sales rows in. The later arrival wins whole, so order and repetition do not matter."""
@@ -57,7 +58,8 @@ def sales_upsert(
     """Build the table of current sales figures delivery by delivery, late and revised rows included.
 
     Rows loaded before ``deliveries_from`` form the initial table, and each later calendar quarter is
-    one delivery. Rows without a region or month are set aside as a finding.
+    one delivery. Rows without a region or month are set aside as a finding. After a revised file has withdrawn
+    sales rows or code replacements, the table is built anew and then takes the place of the old one.
     """
     feeds, outputs = Feeds(spark, data_dir), Outputs(spark, output_dir)
     sales, table = feeds.sales(), CurrentSales(feeds, outputs)
@@ -71,6 +73,7 @@ def sales_upsert(
     )
     for quarter in sorted(partition_values(deliveries, "quarter")):
         table.merge(deliveries.where(F.col("quarter") == quarter))
+    table.publish()
     return table.read()
 
 

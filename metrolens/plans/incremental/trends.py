@@ -14,11 +14,15 @@ from metrolens.operators.skew import as_lookup
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.runtime import materialize, run_together
 from metrolens.schemas import WAREHOUSE_SCHEMAS
+from metrolens.sinks.derived import DerivedTable
 from metrolens.sinks.incremental import MergedTable
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources.feeds import Feeds
+from metrolens.sources.housing import PACKED_TABLE
 
 ADDENDUM_SUFFIX = "_addendum.txt"
+_FEEDS = PACKED_TABLE, "labor_lines", "national_rate_lines", "permit_lines"
+_LOOKUPS = "metro_list", "region_lookup", "geo_crosswalk"
 _SCHEMA = StructType(list(WAREHOUSE_SCHEMAS["market_trends"])).add("refreshed", "boolean").add("year", "integer")
 
 
@@ -34,9 +38,11 @@ def trends_incremental_refresh(
 
     If the table does not exist, it is first built without them. Then the metro-months that an addendum
     has a rate for are rebuilt from all files and flagged as ``refreshed``; other rows stay as stored.
+    After a revised file has withdrawn rows from any input, the table is built anew and then replaces the old one.
     """
-    feeds, tables = Feeds(spark, data_dir, periods), Outputs(spark, output_dir).tables
-    table = MergedTable(spark, tables.path("refreshed_trends"), _SCHEMA, "year")
+    feeds = Feeds(spark, data_dir, periods)
+    derived = DerivedTable(feeds, Outputs(spark, output_dir), "refreshed_trends", *_FEEDS, *_LOOKUPS)
+    table = MergedTable(spark, derived.path(), _SCHEMA, "year")
     lines, is_addendum = feeds.table("labor_lines"), F.col("file_path").endswith(ADDENDUM_SUFFIX)
     main, addenda = (feeds.replacing(labor_lines=lines.where(kept)) for kept in (~is_addendum, is_addendum))
     addenda = addenda.replacing(national_rate_lines=feeds.table("national_rate_lines").limit(0))
@@ -54,4 +60,5 @@ def trends_incremental_refresh(
     narrowed = feeds.replacing(metro_list=restrict_to_metros(feeds.table("metro_list"), touched))
     touched_rates = Sketched(rates.rows.join(touched, METRO_MONTH, "left_semi"), rates.sketch)
     merge(build_trends(narrowed.listed_metrics(), touched_rates, permits), refreshed=True)
+    derived.publish()
     return table.read().drop("year")

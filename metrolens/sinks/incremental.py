@@ -6,6 +6,7 @@ All kinds are plain partitioned Parquet to their readers, and expect one writer
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,6 +148,18 @@ class BatchedTable:
         df.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy=partition)
         filesystem.set_marker(self.spark, f"{folder}/_COMPLETE")
 
+    def withdraw(self, batch: int, keys: DataFrame) -> None:
+        """Take the rows that match ``keys`` out of a batch that is not partitioned further.
+
+        The rest is written beside the table and swapped in, and the old folder is kept there as ``withdrawn``.
+        A stop during the swap leaves the batch absent, like one that was never written.
+        """
+        folder, work = f"{self.path}/{self.batch_column}={batch}", f"{self.path}.work/{uuid.uuid4().hex}"
+        self.read_batch(batch).join(keys, keys.columns, "left_anti").write.parquet(f"{work}/kept")
+        filesystem.set_marker(self.spark, f"{work}/kept/_COMPLETE")
+        filesystem.move(self.spark, folder, f"{work}/withdrawn")
+        filesystem.move(self.spark, f"{work}/kept", folder)
+
     def complete_batches(self) -> set[int]:
         """The numbers of the batches that were written to their end."""
         prefix = f"{self.batch_column}="

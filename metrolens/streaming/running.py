@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from metrolens.operators.skew import salted
-from metrolens.sinks.outputs import Outputs
+from metrolens.sinks.derived import DerivedTable
 from metrolens.sources.feeds import Feeds
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
@@ -37,22 +37,13 @@ def stream_with_crosswalk(
     return ready_to_join(feeds, feeds.stream(table, files_per_batch), feeds.crosswalk(), "geo_crosswalk", row_number)
 
 
-class StreamRun:
-    """A run of the stream that keeps the table ``name`` current from the input table ``source``.
+class StreamRun(DerivedTable):
+    """A run of the stream that keeps a table current.
 
-    While the source only gains files, every run goes on where the last one stopped. Once ingest has withdrawn rows
-    from it, because a file was revised, the stream's state and tables no longer add up. So it reads the source again
-    from the start, into folders of that generation, and the earlier result stays current until it has caught up.
+    Every run goes on where the last one stopped. State and progress belong to a generation too, so after rows were
+    withdrawn from its source, the stream reads it again from the start.
     """
 
-    def __init__(self, feeds: Feeds, outputs: Outputs, name: str, source: str) -> None:
-        self._feeds, self._outputs, self._name, self._source = feeds, outputs, name, source
-        self._generation = feeds.generation(source)
-
-    def path(self, table: str | None = None) -> str:
-        """The folder of the stream's table, or of one that it works with."""
-        return f"{self._outputs.tables.root}/{self._folder(table or self._name)}"
-
     def catch_up(self, writer: DataStreamWriter) -> None:
         """Process all unprocessed input in as many batches as the source asks for, then stop."""
         self._finish(self._start(writer))
@@ -73,13 +64,6 @@ class StreamRun:
                 spark.conf.set(_PARTITIONS, usual)
         self._finish(query)
 
-    def publish(self) -> None:
-        """Make this generation's folder the one that readers of the table find."""
-        self._outputs.tables.point_to(self._name, self._folder(self._name))
-
-    def _folder(self, name: str) -> str:
-        return f"{name}.{self._generation}" if self._generation else name
-
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         progress = self._outputs.progress_path(self._folder(self._name))
         return writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
@@ -89,5 +73,4 @@ class StreamRun:
             query.awaitTermination()
         finally:
             query.stop()
-        if self._feeds.generation(self._source) != self._generation:
-            raise RuntimeError(f"Rows were withdrawn from {self._source} while it was being read; run again.")
+        self._require_same_generation()
