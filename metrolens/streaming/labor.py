@@ -58,7 +58,8 @@ def stream_unemployment_alerts(
     so one that is listed later is followed from then on. Returns the alerts that stand.
     """
     feeds = Feeds(spark, data_dir)
-    run = StreamRun(feeds, Outputs(spark, output_dir), "unemployment_alerts", "labor_lines")
+    sources = "labor_lines", "geo_crosswalk", "metro_list"
+    run = StreamRun(feeds, Outputs(spark, output_dir), "unemployment_alerts", *sources)
     lines, crosswalk = stream_with_crosswalk(feeds, "labor_lines", "line_no", files_per_batch)
     rates = labor.monthly_records(labor.filter_labor_series(labor.labor_records(lines)), crosswalk)
     rates, listed = ready_to_join(feeds, rates, feeds.metros().select("geo_id"), "metro_list", "line_no")

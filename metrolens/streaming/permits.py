@@ -50,7 +50,7 @@ def stream_permit_totals(
     a late file counts in full, and a line that is delivered again counts once.
     """
     feeds = Feeds(spark, data_dir)
-    run = StreamRun(feeds, Outputs(spark, output_dir), "permit_totals", "permit_lines")
+    run = StreamRun(feeds, Outputs(spark, output_dir), "permit_totals", "permit_lines", "geo_crosswalk")
     path, schema = run.path, StructType.fromDDL
     received = BatchedTable(spark, path("permit_lines_received"), schema(_LINES))
     sums = BatchedTable(spark, path("permit_file_sums"), schema(f"file_path string, {_TOTALS}"))

@@ -41,7 +41,7 @@ class StreamRun(DerivedTable):
     """A run of the stream that keeps a table current.
 
     Every run goes on where the last one stopped. State and progress belong to a generation too, so after rows were
-    withdrawn from its source, the stream reads it again from the start.
+    withdrawn from its feed or from a lookup among its sources, the stream reads the feed again from the start.
     """
 
     def catch_up(self, writer: DataStreamWriter) -> None:

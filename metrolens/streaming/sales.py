@@ -40,7 +40,7 @@ def stream_sales_dedup(
     instead checked against the stored rows of the months it touches. A month is compacted after ``max_appends``.
     """
     feeds = Feeds(spark, data_dir)
-    run = StreamRun(feeds, Outputs(spark, output_dir), "distinct_sales", "sales_export")
+    run = StreamRun(feeds, Outputs(spark, output_dir), "distinct_sales", "sales_export", "geo_crosswalk")
     rows = _arriving_rows(feeds, files_per_batch).select(
         *METRO_MONTH,
         F.col("price").alias("median_sale_price"),
@@ -104,7 +104,7 @@ def stream_market_snapshot(
     its own markets, and the versions of a market are resolved on reading, and for good after ``max_appends``.
     """
     feeds = Feeds(spark, data_dir)
-    run = StreamRun(feeds, Outputs(spark, output_dir), "market_snapshot", "sales_export")
+    run = StreamRun(feeds, Outputs(spark, output_dir), "market_snapshot", "sales_export", "geo_crosswalk")
     rows = _arriving_rows(feeds, files_per_batch).select(*METRO_MONTH, *sales.ARRIVAL_ORDER, "price")
     table = AppendedTable(spark, run.path(), _snapshots(rows).schema, "bucket")
 
@@ -139,7 +139,7 @@ def stream_price_vs_nation(
     its months, so rows may arrive in any order and none is ever too late. A pair belongs to its later row's batch.
     """
     feeds = Feeds(spark, data_dir)
-    run = StreamRun(feeds, Outputs(spark, output_dir), "price_vs_nation", "sales_export")
+    run = StreamRun(feeds, Outputs(spark, output_dir), "price_vs_nation", "sales_export", "geo_crosswalk")
     dated = _arriving_rows(feeds, files_per_batch)
     rows = dated.where((F.col("region_type") == sales.METRO) | is_nation())
     rows = rows.select(*METRO_MONTH, *sales.ARRIVAL_ORDER, "price")

@@ -1,4 +1,4 @@
-"""After files were revised, the incremental jobs hold what a fresh load would. The files are made up."""
+"""After files were revised, the incremental jobs and streams hold what a fresh load would. The files are made up."""
 
 from __future__ import annotations
 
@@ -18,6 +18,9 @@ from metrolens.sinks.derived import DerivedTable
 from metrolens.sinks.outputs import Outputs
 from metrolens.sources.feeds import Feeds
 from metrolens.sources.tables import generation_marker, table_path
+from metrolens.streaming.labor import stream_unemployment_alerts
+from metrolens.streaming.permits import stream_permit_totals
+from metrolens.streaming.sales import stream_market_snapshot, stream_price_vs_nation, stream_sales_dedup
 from tests.building import PERMIT_HEADERS, file_lines, land, permit_line, write_feeds
 from tests.comparing import assert_rows
 from tests.stopping import stopped
@@ -88,6 +91,18 @@ def test_all_incremental_jobs_follow_a_refetch(spark, tmp_path, output_dir):
     assert_rows(trends, [(100.0, 3.0, None), (95.0, 3.0, None), (101.0, 6.0, 2), (101.0, 6.0, 2)])
 
 
+def test_streams_restate_their_rows_under_a_revised_crosswalk(spark, tmp_path, output_dir):
+    store = str(tmp_path / "store")
+    of_sales = stream_market_snapshot, stream_price_vs_nation, stream_sales_dedup
+    streams = stream_permit_totals, stream_unemployment_alerts, *of_sales
+    land(tmp_path / "raw", FIRST | {"metro_list.csv": ["Geo_ID,Geo_Name", "20000,Beta", "30000,Gamma"]})
+    for code in ("20000", "30000"):
+        pairs = ["Old_ID,Feed,New_ID", *[f"10000,{feed},{code}" for feed in ("labor", "permits", "sales")]]
+        downloads_refetch_sync(spark, land(tmp_path / "raw", {"geo_crosswalk.csv": pairs}), store)
+        for result in run_together(spark, *[partial(stream, spark, store, output_dir) for stream in streams]):
+            assert_rows(result.select("geo_id").where("geo_id != '99999'"), [(code,)])
+
+
 def test_a_table_is_not_published_if_a_source_lost_rows_meanwhile(spark, tmp_path, output_dir):
     table = DerivedTable(Feeds(spark, str(tmp_path)), Outputs(spark, output_dir), "totals", "metro_list", "labor_lines")
     filesystem.set_marker(spark, generation_marker(table_path(str(tmp_path), "labor_lines"), 1))
