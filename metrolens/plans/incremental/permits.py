@@ -22,7 +22,7 @@ from metrolens.sources.feeds import Feeds
 
 _PERMITS = WAREHOUSE_SCHEMAS["permits_monthly"]
 _LINES = INPUT_SCHEMAS["permit_lines"]
-_CLAIMS = StructType([_LINES["file_path"], _LINES["landed_at"]])
+_CLAIMS = StructType([_LINES["file_path"], _LINES["landed_at"]]).add("crosswalk_hash", "long")
 _ROWS = StructType([_LINES["file_path"], _LINES["line_no"], *_PERMITS])
 
 
@@ -32,13 +32,15 @@ class PermitLoader:
     A run first claims its files in that list and then loads them. Whichever run comes next finishes
     any claim that a stop left unloaded, so no file is lost or loaded twice.
 
-    A file that has landed again is claimed again, and its earlier rows are withdrawn before the new ones are
-    loaded. A claim without ``landed_at`` only withdraws: the file has gone, or a gap has opened before its month.
+    A file is claimed again if it has landed again, or was loaded under other code replacements than today's. Its
+    earlier rows are withdrawn before the new ones are loaded. A claim without ``landed_at`` only withdraws: the
+    file has gone, or a gap has opened before its month.
     """
 
     def __init__(self, feeds: Feeds, outputs: Outputs) -> None:
         self.feeds = feeds
         self.files = materialize(feeds.permit_files(feeds.periods.monthly_permit_years))
+        self.crosswalk_hash = _permit_codes_hash(feeds.crosswalk())
         self.claims = BatchedTable(feeds.spark, outputs.tables.path("permit_files_loaded"), _CLAIMS, "load_run")
         self.rows = BatchedTable(feeds.spark, outputs.tables.path("permits_loaded"), _ROWS, "load_run")
 
@@ -60,7 +62,7 @@ class PermitLoader:
         """The landed files whose year has a landed file for every earlier month."""
         landed = self.files.where(F.col("landed_at") < F.lit(landed_before)) if landed_before else self.files
         ready = permits.contiguous_months(landed, landed, self.feeds.periods.stop_at_missing_month)
-        return ready.select(*_CLAIMS.fieldNames())
+        return ready.select("file_path", "landed_at", F.lit(self.crosswalk_hash).cast("long").alias("crosswalk_hash"))
 
     def _latest_claims(self, before: float = math.inf) -> DataFrame:
         """Each file's last claim among the runs ``before`` this one."""
@@ -69,9 +71,10 @@ class PermitLoader:
 
     def _changed_files(self, landed_before: dt.date | None) -> DataFrame:
         """The claims to make. A run that does not see all files cannot tell that one has gone."""
-        known = self._latest_claims().select("file_path", F.col("landed_at").alias("known_landing"))
+        version = F.when(F.col("landed_at").isNotNull(), F.struct("landed_at", "crosswalk_hash"))
+        known = self._latest_claims().select("file_path", version.alias("known_version"))
         files = self._ready_files(landed_before).join(known, "file_path", "left" if landed_before else "full")
-        return files.where(~F.col("landed_at").eqNullSafe(F.col("known_landing"))).drop("known_landing")
+        return files.where(~version.eqNullSafe(F.col("known_version"))).drop("known_version")
 
     def _withdraw_replaced(self, number: int) -> None:
         """Take the files that this run claims out of the earlier runs that loaded them. Other runs stay untouched."""
@@ -91,6 +94,12 @@ class PermitLoader:
         self.rows.write_batch(number, rows)
 
 
+def _permit_codes_hash(crosswalk: DataFrame) -> int:
+    """A hash of the permit feed's code replacements, which their order, their repeats and other feeds leave alone."""
+    pairs = crosswalk.where(F.col("feed") == "permits").select("old_id", "new_id").distinct()
+    return pairs.agg(F.bit_xor(F.xxhash64("old_id", "new_id"))).first()[0] or 0
+
+
 def permits_incremental_load(
     spark: SparkSession,
     data_dir: str,
@@ -104,7 +113,8 @@ def permits_incremental_load(
     A month waits while an earlier month of its year has no file, and is released once that lands.
     ``earlier_runs`` are made up first unless they already took place; each sees only the files that
     landed before its date. ``load_run`` tells which run appended a row. A revised file replaces its earlier
-    rows, and one that has gone takes them with it. Rows keep the metro codes that they were loaded under.
+    rows, and one that has gone takes them with it. When the permit feed's code replacements change, all files
+    are loaded again, so the table always holds what a fresh load would.
     """
     loader = PermitLoader(Feeds(spark, data_dir, periods), Outputs(spark, output_dir))
     for number, day in enumerate(earlier_runs, start=1):

@@ -66,6 +66,24 @@ def test_a_revised_permit_file_replaces_its_rows_across_a_restart(load, stop):
     assert_rows(load(revised), [(10, 1), (21, 2), (30, 1)])
 
 
+def test_loaded_permits_are_restated_only_when_their_own_code_replacements_change(spark, tmp_path_factory, output_dir):
+    def load_under(*replacements):
+        lines = [*PERMIT_HEADERS, permit_line("201801", "10000", "Town", 10, 0, 0, 0)]
+        tables = {
+            "permit_lines": file_lines("ma1801c.txt", lines, dt.datetime(2020, 6, 1)),
+            "geo_crosswalk": [{"old_id": "10000", "feed": feed, "new_id": code} for feed, code in replacements],
+        }
+        loaded = load_permits(spark, write_feeds(tmp_path_factory.mktemp("feeds"), **tables), output_dir)
+        return loaded.select("geo_id", "load_run")
+
+    assert_rows(load_under(("permits", "20000")), [("20000", 1)])
+    assert_rows(load_under(("labor", "40000"), ("permits", "20000"), ("permits", "20000")), [("20000", 1)])
+    with stopped(PermitLoader, "_load"):
+        load_under(("permits", "30000"))
+    assert_rows(load_under(("permits", "30000")), [("30000", 3)])
+    assert_rows(load_under(("labor", "40000")), [("10000", 5)])
+
+
 def test_all_incremental_jobs_follow_a_refetch(spark, tmp_path, output_dir):
     def sync(files):
         downloads_refetch_sync(spark, land(tmp_path / "raw", files), store)
