@@ -4,6 +4,9 @@ After Mallia, Suel and Tonellotto, "Faster Learned Sparse Retrieval with Block-M
 negative weights. The documents of a shard form blocks of neighbouring ids, and a block's greatest and smallest
 weight of every term bound the score of all its documents. A query takes the blocks by falling bound and scores
 each through the block's forward index, until the next bound is below its k-th score.
+
+A query first visits one shard alone: that of its own id's block, where a document finds its neighbours. It takes
+its k-th score there to all other shards as a floor, so those without a better block score nothing.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from metrolens.operators.rows import top_rows
 _BOUNDS_AT_ONCE = 1 << 21
 _SCORES_AT_ONCE = 1 << 21
 _ROUNDING = 1e-12
+_NO_ROW = np.iinfo(np.int64).max
 
 
 def top_k_search(
@@ -57,16 +61,23 @@ def top_k_search(
     shards = max(_parts(documents, task_weights), math.ceil(cores / batches))
 
     whole = all(isinstance(side.schema["vector"].dataType.elementType, IntegralType) for side in (documents, queries))
-    id_range = F.expr(f"vec_id DIV {block_size}")
-    indexed = documents.select("*", F.lit(False), _one_of(shards, id_range), _each_of(batches))
-    asking = queries.select("*", F.lit(True), _each_of(shards), _one_of(batches, F.col("vec_id")))
-    found = per_tile(
-        indexed.union(asking).toDF("vec_id", "vector", "is_query", "shard", "batch"),
-        ["shard", "batch"],
-        lambda tile: _search_tile(tile, k, block_size, skip_own_id),
-        f"query_id long, vec_id long, score {'long' if whole else 'double'}",
-    )
-    best = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    home = _one_of(shards, F.expr(f"vec_id DIV {block_size}"))
+
+    def answers(visits: DataFrame, batches: int) -> DataFrame:
+        indexed = documents.select("vec_id", "vector", F.lit(False), F.lit(None), home, _each_of(batches))
+        asking = visits.select("vec_id", "vector", F.lit(True), "floor", "shard", _one_of(batches, F.col("vec_id"), 1))
+        return per_tile(
+            indexed.union(asking).toDF("vec_id", "vector", "is_query", "floor", "shard", "batch"),
+            ["shard", "batch"],
+            lambda tile: _search_tile(tile, k, block_size, skip_own_id),
+            f"query_id long, vec_id long, score {'long' if whole else 'double'}, compared double",
+        )
+
+    at_home = queries.withColumns({"floor": F.lit(-math.inf), "shard": home})
+    first = settle(answers(at_home, math.ceil(batches / shards)))
+    floors = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("compared"))).toDF("vec_id", "floor")
+    away = queries.join(floors, "vec_id", "left").withColumn("shard", _each_of(shards)).where(F.col("shard") != home)
+    best = top_rows(first.union(answers(away, batches)), ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -85,14 +96,14 @@ class BlockMaxIndex:
     def __len__(self) -> int:
         return len(self._firsts)
 
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's ``k`` best rows and their scores, best first; row -1 where there are fewer.
+    def search(self, queries: np.ndarray, k: int, floors: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's ``k`` best rows that reach its floor, and their scores, best first; row -1 if there are fewer.
 
         All queries advance together in waves of blocks, so that those who want the same block share a product.
         """
         bounds = np.maximum(queries, 0) @ self._highest + np.minimum(queries, 0) @ self._lowest
         order = np.argsort(-bounds, axis=1, kind="stable")
-        best = _Leaders(len(queries), k)
+        best = _Leaders(np.full(len(queries), -np.inf) if floors is None else floors, k)
         done, widest = 0, max(1, _SCORES_AT_ONCE // (len(queries) * self._block_size))
         while done < len(self):
             wave = order[:, done : done + min(done + 1, widest)]
@@ -101,7 +112,7 @@ class BlockMaxIndex:
                 break
             self._score(queries, askers, wave[askers, places], best)
             done += wave.shape[1]
-        return best.rows, best.scores
+        return np.where(best.rows == _NO_ROW, -1, best.rows), best.scores
 
     def _score(self, queries: np.ndarray, askers: np.ndarray, blocks: np.ndarray, best: _Leaders) -> None:
         self.blocks_scored += len(blocks)
@@ -116,10 +127,10 @@ class BlockMaxIndex:
 
 
 class _Leaders:
-    """The best rows found so far for each query, with their scores."""
+    """The best rows found so far for each query, with their scores. A free place has the floor, and loses any tie."""
 
-    def __init__(self, queries: int, k: int) -> None:
-        self.rows, self.scores = np.full((queries, k), -1), np.full((queries, k), -np.inf)
+    def __init__(self, floors: np.ndarray, k: int) -> None:
+        self.rows, self.scores = np.full((len(floors), k), _NO_ROW), np.repeat(floors[:, None], k, axis=1)
 
     def admit(self, askers: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
         """Take in rows that score at least as high as their query's k-th."""
@@ -138,8 +149,8 @@ def _parts(vectors: DataFrame, task_weights: int) -> int:
     return max(1, math.ceil(count * (width or 1) / task_weights))
 
 
-def _one_of(parts: int, key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+def _one_of(parts: int, key: Column, salt: int = 0) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(salt)), F.lit(parts)).cast("int")
 
 
 def _each_of(parts: int) -> Column:
@@ -147,24 +158,24 @@ def _each_of(parts: int) -> Column:
 
 
 def _search_tile(tile: pa.Table, k: int, block_size: int, skip_own_id: bool) -> pa.Table:
-    """The best documents of one shard for one batch of queries."""
+    """The best documents of one shard for one batch of queries, with the double that was ``compared`` for each."""
     width = pc.max(pc.list_value_length(tile["vector"])).as_py()
     documents, queries = tile.filter(pc.invert(tile["is_query"])).sort_by("vec_id"), tile.filter(tile["is_query"])
     whole = pa.types.is_integer(tile["vector"].type.value_type)
     columns = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64() if whole else pa.float64()}
-    found = [pa.schema(columns).empty_table()]
+    found = [pa.schema(columns | {"compared": pa.float64()}).empty_table()]
     if not len(documents) or not len(queries):
         return found[0]
     index, ids = BlockMaxIndex(as_matrix(documents["vector"], width), block_size), documents["vec_id"].to_numpy()
     integers = as_matrix(documents["vector"], width, np.int64) if whole else None
     depth = min(k + skip_own_id, len(documents))
     for batch in queries.combine_chunks().to_batches(max(1, _BOUNDS_AT_ONCE // (len(index) + depth))):
-        rows, scores = index.search(as_matrix(batch["vector"], width), depth)
-        if whole:
-            scores = _exact(scores, as_matrix(batch["vector"], width, np.int64), integers, rows)
+        floors = batch["floor"].fill_null(-math.inf).to_numpy()
+        rows, compared = index.search(as_matrix(batch["vector"], width), depth, floors)
+        scores = _exact(compared, as_matrix(batch["vector"], width, np.int64), integers, rows) if whole else compared
         askers = np.broadcast_to(batch["vec_id"].to_numpy()[:, None], rows.shape)
         real = (rows >= 0) & ~(skip_own_id & (ids[rows] == askers))
-        found.append(pa.table({"query_id": askers[real], "vec_id": ids[rows[real]], "score": scores[real]}))
+        found.append(pa.table([askers[real], ids[rows[real]], scores[real], compared[real]], found[0].schema.names))
     return pa.concat_tables(found)
 
 

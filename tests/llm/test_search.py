@@ -38,6 +38,28 @@ def test_most_blocks_are_skipped_where_neighbours_share_their_terms():
     assert index.blocks_scored < 0.05 * len(index) * len(queries)
 
 
+def test_a_shard_scores_nothing_for_a_query_whose_floor_is_above_all_its_bounds():
+    weights = np.random.default_rng(2).integers(0, 4, (400, 8)).astype(float)
+    unseeded, seeded, query = BlockMaxIndex(weights, 8), BlockMaxIndex(weights, 8), np.ones((1, 8))
+    unseeded.search(query, 5)
+    rows, _ = seeded.search(query, 5, np.array([25.0]))
+    assert (rows == -1).all() and seeded.blocks_scored == 0 and unseeded.blocks_scored > len(unseeded) / 2
+
+
+def test_rows_that_tie_with_the_floor_are_found():
+    index = BlockMaxIndex(np.array([[1.0], [2.0], [3.0], [2.0], [0.0]]), 2)
+    rows, _ = index.search(np.ones((2, 1)), 4, np.array([2.0, -np.inf]))
+    assert rows.tolist() == [[2, 1, 3, -1], [2, 1, 3, 0]]
+
+
+@pytest.mark.parametrize("k", [1, 4, 30])
+def test_foreign_queries_whose_first_shard_is_empty_short_or_full_of_ties(spark, k):
+    documents = [(one, [float(one % 3 - 1), -1.0]) for one in range(24)]
+    queries = [(1000 + 7 * one, [float(one % 5 - 2), 3.0]) for one in range(30)]
+    sides = frame(spark, documents, VECTORS), frame(spark, queries, VECTORS)
+    assert_rows(top_k_search(*sides, k, block_size=2, task_weights=4), brute_force(documents, queries, k, False))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     good = [(1, [1.0, -2.0]), (2, [3.0]), (3, []), (4, [0.0, 0.0, 5.0])]
     bad = [(5, None), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [-math.inf, 1.0]), (None, [9.0, 9.0])]
