@@ -12,7 +12,7 @@ from __future__ import annotations
 import codecs
 import hashlib
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -36,18 +36,21 @@ _FIXED_WIDTH, _CODE_POINT_BYTES, _ORDER_MARK = "UTF-32", 4, codecs.BOM_UTF32_BE
 class Rule:
     """A kind of secret: ``group`` of each leftmost, non-overlapping match of a Java ``pattern``, if long enough.
 
-    A match must not be empty, and must end with that group; use a lookahead for what follows the secret.
+    A match must not be empty, and must end with that group; use a lookahead for what follows the secret. With
+    ``whole_match`` the group still has to be long enough, but the span starts with the match, say at a key.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
         """Changes whenever the rule does, so that an edited rule is applied to all blobs again."""
-        return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
+        terms = repr((self.kind, self.pattern, self.group, self.min_length)) + (" whole" if self.whole_match else "")
+        return f"{self.kind}@{hashlib.sha256(terms.encode()).hexdigest()[:12]}"
 
 
 # Assigned credentials, cloud access key ids and long hexadecimal strings.
@@ -190,14 +193,15 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _matches(rule: Rule) -> Column:
-    """For each match, how far its end lies past the previous one's, and the length of its secret if that counts."""
+    """For each match, how far its end lies past the previous one's, and the length of its span if that counts."""
     pattern = F.lit(rule.pattern)
     gaps, wholes = F.split("text", rule.pattern), F.regexp_extract_all("text", pattern, 0)
-    advances = F.zip_with(gaps, wholes, lambda gap, whole: F.length(gap) + F.length(whole))
+    sizes = F.zip_with(gaps, wholes, lambda gap, whole: F.array(F.length(gap), F.length(whole)))
 
-    def measured(advance: Column, secret: Column) -> Column:
-        length = F.length(secret)
-        return F.struct(advance.alias("advance"), F.when(length >= rule.min_length, length).alias("length"))
+    def measured(size: Column, secret: Column) -> Column:
+        gap, whole = size[0], size[1]
+        length = F.when(F.length(secret) >= rule.min_length, whole if rule.whole_match else F.length(secret))
+        return F.struct((gap + whole).alias("advance"), length.alias("length"))
 
-    matches = F.zip_with(advances, F.regexp_extract_all("text", pattern, rule.group), measured)
+    matches = F.zip_with(sizes, F.regexp_extract_all("text", pattern, rule.group), measured)
     return F.when(F.col("text").rlike(rule.pattern), matches)

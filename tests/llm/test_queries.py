@@ -43,9 +43,9 @@ def test_secret_report(spark, sample_dir, texts):
         return ",".join(":".join(map(str, span)) for span in spans)
 
     def report(text):
-        base = brute_force(text, BASE_RULES)
+        base = brute_force(text, BASE_RULES, whole=BASE_RULES)
         counts = [sum(span[0] == kind for span in base) for kind in ("assign", "access", "hex")]
-        return *counts, hashlib.sha256(listed(base).encode()).hexdigest(), listed(brute_force(text))
+        return *counts, hashlib.sha256(listed(base).encode()).hexdigest(), listed(brute_force(text, whole=BASE_RULES))
 
     assert_rows(queries.secret_report(spark, sample_dir), [(doc_id, *report(text)) for doc_id, text in texts.items()])
 
