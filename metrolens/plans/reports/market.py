@@ -47,7 +47,8 @@ def snapshot_periods(dated: DataFrame, offsets: Sequence[int] = SNAPSHOT_OFFSETS
     offset that falls in the row's month, and ``is_latest``, which is true for the newest row alone.
 
     The sales are read once. A row is dropped at once if enough newer ones stand in its own run of the export, so
-    few rows are shuffled, and a much-repeated month is shared by as many tasks as it fills runs.
+    few rows are shuffled, and a much-repeated month is shared by as many tasks as it fills runs. The rows that stay are
+    stored with all columns of ``dated``, so pass only those that are needed.
     """
     depth, offset = max(offsets) + 1, F.col("position") - 1
     in_run = Window.partitionBy("geo_id", F.expr(f"row_id DIV {_ROWS_PER_RUN}")).orderBy(F.desc("month"))
@@ -57,7 +58,7 @@ def snapshot_periods(dated: DataFrame, offsets: Sequence[int] = SNAPSHOT_OFFSETS
         F.min(offset).alias("periods_back"), F.max(F.when(offset == 0, F.col("row_id"))).alias("latest_row")
     )
     chosen = recent.join(as_lookup(months, "geo_id"), METRO_MONTH)
-    return materialize(chosen.withColumn("is_latest", F.expr("row_id <=> latest_row")).drop("latest_row"))
+    return chosen.withColumn("is_latest", F.expr("row_id <=> latest_row")).drop("latest_row")
 
 
 def latest_row_changes(snapshot: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def latest_row_changes(snapshot: DataFrame) -> DataFrame:
 def changes_report(dated: DataFrame) -> DataFrame:
     """The snapshot of every market but the nation, newest first."""
     markets = reported_columns(dated).where(~is_nation())
-    return sort_recent_first(latest_row_changes(snapshot_periods(markets)))
+    return sort_recent_first(latest_row_changes(materialize(snapshot_periods(markets))))
 
 
 def national_comparison(dated: DataFrame, value: Column) -> DataFrame:

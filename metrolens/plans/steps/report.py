@@ -99,18 +99,19 @@ def prices_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.sort_recent_first(Feeds(spark, data_dir).dated_sales().select(*METRO_MONTH, "row_id", "price"))
 
 
-def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.snapshot_periods(market.reported_columns(Feeds(spark, data_dir).dated_sales()).where(~is_nation()))
+def _market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.reported_columns(Feeds(spark, data_dir).dated_sales()).where(~is_nation())
 
 
 def snapshot_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales rows that the snapshot picks, and how many periods back it takes each to be."""
-    return _snapshot(spark, data_dir).select("row_id", *METRO_MONTH, "periods_back", "is_latest")
+    snapshot = market.snapshot_periods(_market_rows(spark, data_dir).select("row_id", *METRO_MONTH))
+    return snapshot.select("row_id", *METRO_MONTH, "periods_back", "is_latest")
 
 
 def latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes shown on each market's newest row."""
-    newest = market.latest_row_changes(_snapshot(spark, data_dir).where("is_latest"))
+    newest = market.latest_row_changes(market.snapshot_periods(_market_rows(spark, data_dir)).where("is_latest"))
     return newest.select(*METRO_MONTH, "price_drops_mom", "price_drops_yoy", *STATED_CHANGES)
 
 

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from metrolens.catalog import JOBS
+from metrolens.plans.reports import market
+from metrolens.runtime import materialize
 from metrolens.sources.feeds import Feeds
 from metrolens.sources.permits import file_layouts
 from tests.settings import configured
@@ -105,3 +107,10 @@ def test_large_tables_are_scanned_no_more_often_than_needed(spark, small_dir, mo
     monkeypatch.setattr(Feeds, "table", lambda self, name: watched[name] if name in watched else opened(self, name))
     JOBS[job](spark, small_dir).collect()
     assert {name: read[name].value / sizes[name] for name in most_scans} == most_scans
+
+
+def test_choosing_the_snapshot_stores_only_keys_and_only_once(spark, small_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(market, "materialize", lambda df: stored.append(df.columns) or materialize(df))
+    assert JOBS["snapshot_choices"](spark, small_dir).count() > 0
+    assert stored == [["row_id", "geo_id", "month"]]
