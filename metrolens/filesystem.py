@@ -122,3 +122,10 @@ def create_whole(spark: SparkSession, path: str, text: str) -> bool:
     if not (renamed := system.rename(unfinished, location)) and not system.exists(location):
         raise OSError(f"Could not create {path}")
     return renamed
+
+
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system knows it, if it lies on a local or mounted disk."""
+    system, location = _locate(spark, path)
+    address = system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None

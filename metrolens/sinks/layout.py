@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from metrolens.csv_dialect import CSV_WRITE_OPTIONS
 from metrolens.functions.text import matches
 from metrolens.operators.rows import quoted
+from metrolens.sinks.small_files import write_parquet_folders
 
 FILE_FORMATS = ("parquet", "csv")
 _FOLDER, _PLAIN_ID = "of_metro", "[0-9A-Z]{1,32}"
+# What Spark's writer calls the folder of a null.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,12 @@ class Layout:
             return writer.bucketBy(self.buckets, key).sortBy(key)
         return writer.partitionBy(_FOLDER) if self.by_metro else writer
 
+    def index_writer(self, df: DataFrame, key: str, written: Observation, root: str) -> DataFrameWriter:
+        """The same for Parquet folders ``by_metro``, written by tasks below a mounted ``root``. It saves the index."""
+        folder = F.concat(F.lit(f"{_FOLDER}="), F.coalesce(_FOLDER, F.lit(NULL_FOLDER)))
+        index = write_parquet_folders(self._arranged(df, key).withColumn(_FOLDER, folder), _FOLDER, root)
+        return index.observe(written, F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).write.format("parquet")
+
     def _arranged(self, df: DataFrame, key: str) -> DataFrame:
         metro = F.col(quoted(key))
         if self.by_metro:

@@ -27,6 +27,7 @@ from metrolens.operators.rows import no_rows, quoted
 from metrolens.runtime import materialize
 from metrolens.schemas import INPUT_SCHEMAS, conform_schema
 from metrolens.sinks.layout import Layout, metro_folder
+from metrolens.sinks.small_files import INDEX, read_parquet_folders
 
 KEY = "geo_id"
 _PUBLISHING = threading.Lock()
@@ -251,17 +252,25 @@ class ParquetStore(TableStore):
 
     def _stage(self, table: str, df: DataFrame, key: str, layout: Layout) -> Version:
         place, written = f"{table}/v-{uuid.uuid4().hex}", Observation()
-        writer, folder = layout.writer(df, key, written), f"{self.root}/{place}"
+        folder = f"{self.root}/{place}"
         if layout.buckets:
             with self._passing_table() as name:
-                writer.saveAsTable(name, path=filesystem.qualified(self.spark, folder))
+                layout.writer(df, key, written).saveAsTable(name, path=filesystem.qualified(self.spark, folder))
+        elif mounted := self._mounted_metros(folder, layout):
+            filesystem.make_folder(self.spark, folder)
+            layout.index_writer(df, key, written, mounted).save(f"{folder}.index")
         else:
-            writer.save(folder)
+            layout.writer(df, key, written).save(folder)
         version = Version(place, written.get["rows"], df.schema.toNullable().toDDL(), layout, key)
         if layout.sketch_keys:
             self._sketch(version).counts.write.parquet(f"{folder}.sketch")
         return version
 
+    def _mounted_metros(self, folder: str, layout: Layout) -> str | None:
+        """The path by which tasks can open a Parquet file per metro themselves, if the table has those and they can."""
+        is_split = layout.by_metro and layout.file_format == "parquet"
+        return filesystem.mounted_path(self.spark, folder) if is_split else None
+
     def _sketch(self, version: Version) -> FrequencySketch:
         return FrequencySketch.of(self._open(version), version.layout.sketch_keys, FEED_SLACK)
 
@@ -288,6 +297,9 @@ class ParquetStore(TableStore):
         folder, layout = f"{self.root}/{version.place}", version.layout
         if not layout.buckets:
             schema = StructType.fromDDL(version.schema)
+            if (mounted := self._mounted_metros(folder, layout)) and filesystem.exists(self.spark, f"{folder}.index"):
+                index = self.spark.read.schema(INDEX).parquet(f"{folder}.index")
+                return read_parquet_folders(index, mounted, schema, version.rows)
             reader = self.spark.read.options(**CSV_READ_OPTIONS) if layout.file_format == "csv" else self.spark.read
             return reader.load(folder, layout.file_format, schema).select(*map(quoted, schema.names))
         location = filesystem.qualified(self.spark, folder).replace("\\", "\\\\").replace("'", "\\'")

@@ -179,6 +179,22 @@ def test_any_id_finds_its_own_folder(spark, output_dir, file_format):
         assert_rows(own, [(place, geo_id)])
 
 
+@pytest.mark.parametrize("count", [0, 900])
+def test_a_table_of_many_metros_is_read_back_without_listing_their_folders(spark, output_dir, count):
+    rows = spark.range(count).selectExpr(
+        "string(id % 300) AS geo_id",
+        "if(id % 7 > 0, named_struct('id', id, 'day', DATE '1500-01-01', 'name', ' é, \"x\" '), NULL) AS sheet",
+        "timestamp_micros(id) AS moment",
+        "array(cast(id AS decimal(9, 2)), NULL) AS amounts",
+    )
+    store = Outputs(spark, output_dir).tables
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        stored = store.overwrite_table("alpha", rows, Layout(by_metro=True))
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rows.collect())) and store.row_count("alpha") == count
+    assert store.scan_metro("alpha", "7").collect() == rows.where("geo_id = '7'").collect()
+    assert not any("of_metro" in file for file in stored.inputFiles()) and store.unused_folders() == []
+
+
 def test_each_metros_report_stands_alone_and_a_later_run_replaces_all(spark, messy_dir, output_dir, monkeypatch):
     per_metro_reports(spark, messy_dir, output_dir)
     files = Path(Outputs(spark, output_dir).reports.path(REPORTS)).rglob("*.parquet")
