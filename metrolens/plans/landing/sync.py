@@ -14,13 +14,13 @@ from dataclasses import dataclass, field
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metrolens import filesystem
 from metrolens.operators.rows import keep_latest, local_rows, no_rows, tag_rows, union_batches
-from metrolens.runtime import materialize, run_together
+from metrolens.runtime import measured, run_together
 from metrolens.schemas import INPUT_SCHEMAS, PERMIT_COLUMNS
 from metrolens.sinks.landing import Change, LandedTables
 from metrolens.sources import downloads, housing, permits
@@ -94,13 +94,16 @@ class FolderSync:
         """
         if number is not None and number <= self.last_run:
             return
-        run, limit = number or self.last_run + 1, self._files_per_commit
-        listed = materialize(landing.files())
-        while self.last_run < run:
-            files = self._pending(listed, landed_before).orderBy("landed_at", *_FILE).take(limit + 1)
-            if not files and number is None and self.tables.last_note.get("run") != run:
-                break
-            self._commit(landing, files[:limit], run, is_last=len(files) <= limit)
+        run = number or self.last_run + 1
+        place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("landed_at", *_FILE))
+        turn = F.ceil(place / self._files_per_commit)
+        pending, last = measured(self._pending(landing.files(), landed_before).withColumn("turn", turn), F.max("turn"))
+        if last:
+            ready = landing.prepared(pending.where(F.col("file_type").isin(*TYPE_TABLES) & F.col("stamp").isNotNull()))
+            for own in range(1, last + 1):
+                self._commit(ready, pending.where(F.col("turn") == own).collect(), run, is_last=own == last)
+        elif number is not None or self.tables.last_note.get("run") == run:
+            self._commit(landing, [], run, is_last=True)
         for name in {name for kind in self._types for name in TYPE_TABLES[kind]} | {CROSSWALK}:
             if not filesystem.exists(self._spark, self.tables.path(name)):
                 filesystem.make_folder(self._spark, self.tables.path(name))

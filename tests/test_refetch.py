@@ -145,6 +145,24 @@ def test_a_stopped_withdrawal_spares_the_files_stored_with_it(spark, tmp_path, o
     assert Feeds(spark, output_dir).generation("national_rate_lines") == 2
 
 
+def test_an_archive_is_scanned_twice_however_many_commits_load_it(spark, output_dir):
+    read, landed = spark.sparkContext.accumulator(0), dt.datetime(2020, 1, 5)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(f"{rate}/UNRATE.csv", 1, f"2020-01-01,{rate}" if rate < 4 else None, landed, "") for rate in range(5)]
+    columns = "file_path string, line_no bigint, line_text string, landed_at timestamp_ntz, stamp string"
+    archive = landing.LineArchive(spark.createDataFrame(rows, columns).mapInArrow(count, columns), file_type())
+    sync = FolderSync(spark, output_dir, "rates", ["national"], files_per_commit=2)
+    sync.run(archive)
+    assert sync.tables.commits == 3 and read.value == 2 * len(rows)
+    expected = [(1, 1, float(rate)) for rate in range(4)] + [(1, 0, 0.0)]
+    assert_rows(sync.account().select("loads", "records", "amount_total"), expected)
+
+
 def test_the_change_report_shows_added_restated_and_removed_figures(spark, tmp_path, output_dir):
     later, first = dt.datetime(2020, 10, 5), {path: lines for path, lines in FIRST.items() if "sales" not in path}
     again = {f"downloads/{path}": lines or [None] for path, lines in AGAIN.items() if "sales" not in path}
