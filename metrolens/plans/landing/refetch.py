@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metrolens.operators.panel import METRO_MONTH
-from metrolens.operators.rows import no_rows, tag_rows, union_batches, union_labelled
+from metrolens.operators.rows import fan_out, no_rows, tag_rows, union_batches, union_labelled
 from metrolens.operators.skew import as_lookup
 from metrolens.periods import DEFAULT_PERIODS, Periods
 from metrolens.plans.landing.sync import FolderSync
@@ -88,20 +88,26 @@ def downloads_refetch_sync(
 def trend_figures(feeds: Feeds) -> DataFrame:
     """Each distinct ``amount`` that the trends table has for a metro, month and ``measure``.
 
-    The feeds are stacked instead of joined, so repeated rows do not multiply.
+    The feeds are stacked instead of joined, so repeated rows do not multiply. Their rows are shuffled once, by metro
+    and month, and only then taken apart into figures.
     """
     rates = materialize(feeds.unemployment().drop("geo_name"))
     sides = [*map(feeds.listed_cells, METRIC_TABLES), rates, feeds.monthly_permits()]
-    stacked = union_batches(side.drop("geo_name").unpivot(METRO_MONTH, None, "measure", "amount") for side in sides)
-    covered = as_lookup(sides[0].select(*METRO_MONTH).intersect(rates.select(*METRO_MONTH)), "geo_id")
-    return stacked.dropna().distinct().join(covered, METRO_MONTH, "left_semi")
+    stacked = union_batches(side.drop("geo_name") for side in sides)
+    needed = union_batches(tag_rows(side.select(*METRO_MONTH), rated=side is rates) for side in (sides[0], rates))
+    in_both = needed.groupBy(*METRO_MONTH).agg((F.min("rated") != F.max("rated")).alias("both")).where("both")
+    covered = stacked.join(as_lookup(in_both.drop("both"), "geo_id"), METRO_MONTH)
+    measures = stacked.drop(*METRO_MONTH).columns
+    figures = [{"measure": F.lit(name), "amount": F.col(name).cast("double")} for name in measures]
+    return fan_out(covered, METRO_MONTH, figures).dropna().distinct()
 
 
 def figure_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The measures whose sets of figures differ, each with the greatest figure that only either side has."""
     keys, sides = [*METRO_MONTH, "measure"], {"old": old, "new": new}
     flags = [F.bool_or(F.col("side") == side).alias(side) for side in sides]
-    figures = union_labelled(sides, "side").groupBy(*keys, "amount").agg(*flags)
+    # Figures are distinct already, so nothing is gained by merging them before this one shuffle for both steps.
+    figures = union_labelled(sides, "side").repartition(*METRO_MONTH).groupBy(*keys, "amount").agg(*flags)
     change = F.when(~F.bool_or("old"), "added").when(~F.bool_or("new"), "removed").otherwise("restated")
     compared = figures.groupBy(*keys).agg(
         change.alias("change"),
