@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
-_ONE_BLOCK_AT_A_TIME = threading.RLock()
+_ONE_BLOCK_AT_A_TIME, _ONE_LISTING_AT_A_TIME = threading.RLock(), threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -89,6 +89,19 @@ def joining_by_buckets(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(setting, usual)
 
 
+@contextmanager
+def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let the readers that are made in this block list their files with a task per core, and not one per path."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with _ONE_LISTING_AT_A_TIME:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from metrolens import filesystem
 from metrolens.operators.rows import local_rows
-from metrolens.runtime import broadcast_if_small, materialize, measured
+from metrolens.runtime import broadcast_if_small, listing_in_few_tasks, materialize, measured
 
 LINE = ("file_path", "line_no")
 MAX_BROADCAST_FILES = 100_000
@@ -27,7 +27,8 @@ def file_name() -> Column:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder``, unread: ``file_path``, ``landed_at``, ``bytes`` and whether it is ``in_parts``."""
-    listing = spark.read.format("binaryFile").load(filesystem.escaped(folder), recursiveFileLookup=True)
+    with listing_in_few_tasks(spark):
+        listing = spark.read.format("binaryFile").load(filesystem.escaped(folder), recursiveFileLookup=True)
     found = listing.select(_relative(spark, folder, "_metadata.file_path"), _arrival(), F.col("length").alias("bytes"))
     (parts, count), addresses = measured(found, F.count("*")), listing.inputFiles()
     if count < len(addresses):
@@ -53,8 +54,9 @@ def scan_lines(
     opened, each once. Only one row per block of a file is sorted to number the lines, and has its path worked out.
     """
     paths = [f"{filesystem.escaped(folder)}/{pattern}" for pattern in patterns]
-    # Only a line feed ends a line: a stray carriage return is padding, and must not cut a record in two.
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    with listing_in_few_tasks(spark):
+        # Only a line feed ends a line: a stray carriage return is padding, and must not cut a record in two.
+        text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     block = {"address": F.col("_metadata.file_path"), "file_block": F.col("_metadata.file_block_start")}
 
     def named(rows: DataFrame) -> DataFrame:

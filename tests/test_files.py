@@ -190,3 +190,16 @@ def test_an_unquoted_price_with_a_comma_is_not_accepted_as_one_dollar(spark, tmp
     outputs = Outputs(spark, output_dir)
     assert outputs.tables.row_count("accepted_sales") == 0
     assert_rows(outputs.findings.scan_table("rejected_sales_lines"), [("a.csv", 2, "too_many_fields", line)])
+
+
+def test_many_files_are_not_listed_by_a_task_each(spark, tmp_path):
+    context = spark.sparkContext
+    names = [f"{number}.txt" for number in range(40 + 4 * context.defaultParallelism)]
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        assert scan_lines(spark, land(tmp_path, dict.fromkeys(names, ["line"])), names).count() == len(names)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < len(names)
