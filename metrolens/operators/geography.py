@@ -1,7 +1,7 @@
 """Bringing every feed onto one metro code, and relating metros to the nation.
 
 The metro list, the region lookup and the crosswalk all grow with the data. None is forced into a
-broadcast: Spark broadcasts them while they are under its size threshold and shuffles them beyond it.
+broadcast here: Spark broadcasts them while they are under its size threshold and shuffles them beyond it.
 """
 
 from __future__ import annotations

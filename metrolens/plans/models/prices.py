@@ -34,7 +34,7 @@ def constant_mix_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feeds = Feeds(spark, data_dir)
     prices = feeds.current_prices("region_type", "parent_metro_code").where(F.col("region_type") == POSTAL_AREA)
-    areas = submarket_rows(prices, feeds.crosswalk()).withColumn("log_price", F.log("price"))
+    areas = submarket_rows(prices, feeds.sales_crosswalk).withColumn("log_price", F.log("price"))
     return month_effects(areas, "metro_id", "geo_id", "log_price").select(
         "metro_id", "month", F.col("members").alias("regions"), (100 * F.exp("effect")).alias("price_index")
     )

@@ -49,7 +49,7 @@ def approx_active_markets(spark: SparkSession, data_dir: str, *, precision: int
     scopes; the default ``precision`` gives a standard error under one percent.
     """
     feeds = Feeds(spark, data_dir)
-    active = submarket_rows(feeds.dated_sales().where(F.col("new_listings") > 0), feeds.crosswalk())
+    active = submarket_rows(feeds.dated_sales().where(F.col("new_listings") > 0), feeds.sales_crosswalk)
     # Hashing first makes the sketch count an empty id, which it would otherwise skip.
     sketches = active.groupBy("metro_id", _year_text().alias("year")).agg(
         F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64("geo_id"), precision).alias("sketch")

@@ -31,7 +31,7 @@ def submarket_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds(spark, data_dir)
     current = feeds.current_sales(*_PLACEMENT, "price", "inventory", "new_listings")
     price, listings = F.col("price"), F.col("new_listings")
-    areas = submarket_rows(current, feeds.crosswalk()).withColumn("price", positive(price))
+    areas = submarket_rows(current, feeds.sales_crosswalk).withColumn("price", positive(price))
     # Areas without a price are ranked apart, where they cannot shift the middle of the others.
     ranked = with_standing(areas.withColumn("priced", price.isNotNull()), [*_SIBLINGS, "priced"], price)
     weight = F.when(F.col("priced"), positive(listings))
@@ -49,7 +49,7 @@ def submarket_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds(spark, data_dir)
     prices = feeds.current_prices(*_PLACEMENT)
     metro_prices = prices.selectExpr("geo_id AS metro_id", "month", "price AS metro_price")
-    areas = submarket_rows(prices, feeds.crosswalk())
+    areas = submarket_rows(prices, feeds.sales_crosswalk)
     compared = areas.join(as_lookup(metro_prices, "metro_id"), ["metro_id", "month"], "left")
     return with_standing(compared, _SIBLINGS, F.col("price")).select(
         *METRO_MONTH,
@@ -68,6 +68,6 @@ def top_submarkets(spark: SparkSession, data_dir: str, *, count: int = 5) -> Dat
     growth = feeds.current_prices(*_PLACEMENT, "region_name").withColumn(
         "year_ratio", F.col("price") / months_away("price", -12)
     )
-    candidates = submarket_rows(growth.where(F.col("year_ratio").isNotNull()), feeds.crosswalk())
+    candidates = submarket_rows(growth.where(F.col("year_ratio").isNotNull()), feeds.sales_crosswalk)
     best = top_rows(candidates, ["metro_id", "month"], [F.desc("year_ratio"), "geo_id"], count)
     return best.select("metro_id", "month", "position", "geo_id", "region_name", "price", "year_ratio")

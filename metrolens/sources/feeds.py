@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from metrolens.operators import geography, panel
 from metrolens.operators.frequency import FEED_SLACK, JoinSide, Sketched
 from metrolens.operators.rows import union_batches
-from metrolens.runtime import materialize, run_together
+from metrolens.runtime import broadcast_if_small, materialize, run_together
 from metrolens.sources import demographics, housing, labor, permits, sales
 from metrolens.sources.downloads import PERMIT_RECORDS, REJECTED_LINES, Readers
 from metrolens.sources.files import column_name
@@ -36,6 +36,14 @@ class Feeds(InputTables):
         """The replacements of alternative and retired codes, per feed."""
         return self.table("geo_crosswalk")
 
+    @cached_property
+    def sales_crosswalk(self) -> DataFrame:
+        """The replacements of the sales export's codes, counted once and broadcast if they are few.
+
+        Spark would judge them by the size of the whole crosswalk, and shuffle the entire export to look them up.
+        """
+        return broadcast_if_small(self.crosswalk().where(F.col("feed") == "sales"))
+
     def renamings(self) -> DataFrame:
         """The successive renamings of area codes, as ``old_id`` and ``new_id``."""
         return self.crosswalk().where(F.col("feed") == "history").drop("feed")
@@ -198,7 +206,7 @@ class Feeds(InputTables):
 
     def sales(self) -> DataFrame:
         """Every row of the sales export, typed and under its canonical id."""
-        return sales.typed_sales(self.table("sales_export"), self.crosswalk())
+        return sales.typed_sales(self.table("sales_export"), self.sales_crosswalk)
 
     def dated_sales(self) -> DataFrame:
         """The sales rows with a region and a month, superseded ones included."""
